@@ -4,6 +4,8 @@ Timestamps carry no zone. `date_trunc`, `date_format` and `timestampdiff` would
 session's zone and shift those that fall in a daylight-saving gap, so this module avoids them.
 """
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def seconds(count: int) -> Column:
     return F.expr(f"INTERVAL '{count:d}' SECOND")
 
 
+def day_literal(day: date | None) -> Column:
+    """A date as a column. It goes through text because `lit` fails on the early years that a message may name."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def to_clock_second(timestamp: Column) -> Column:
     """A timestamp as whole seconds since the clock's origin; the fraction is cut off."""
     return (timestamp - F.expr(CLOCK_ORIGIN)).cast("bigint")

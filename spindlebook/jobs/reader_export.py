@@ -10,6 +10,8 @@ from spindlebook.sinks.csv import read_csv, write_csv
 from spindlebook.sources.tables import Tables, read_table
 from spindlebook.storage import output_folder
 
+READING_ORDER = ("report_date", "ent_id", "row_no")
+
 # The visible columns of each section, in order, with the labels that readers know them by.
 DETAIL_LABELS = {
     "report_date": "report_date",
@@ -53,13 +55,13 @@ SUMMARY_LABELS = {
 
 
 def export_section(section: DataFrame, labels: dict[str, str], path: str) -> DataFrame:
-    """Write the labelled columns report by report, and return them as read back, under their own names.
+    """Write the labelled columns of a sorted section, and return them as read back, under their own names.
 
     `ent_id` and `row_no` go along so that each line can be traced to its report.
     """
     names = ["ent_id", "row_no", *labels]
     labelled = section.select(*names).toDF("ent_id", "row_no", *labels.values())
-    write_csv(labelled, path, ["report_date", "ent_id", "row_no"])
+    write_csv(labelled, path)
     return read_csv(section.sparkSession, path, labelled.schema).toDF(*names)
 
 
@@ -70,11 +72,11 @@ def with_clock_times(detail: DataFrame) -> DataFrame:
 
 def detail_reader_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every detail section as CSV, with durations as clock text, and return what the files hold."""
-    detail = with_clock_times(list_cycles(Tables.read(spark, data_dir)))
+    detail = with_clock_times(list_cycles(Tables.read(spark, data_dir)).orderBy(*READING_ORDER))
     return export_section(detail, DETAIL_LABELS, f"{output_folder(spark, out_dir, 'export')}/detail_csv")
 
 
 def summary_reader_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every summary section as CSV, and return what the files hold."""
-    summary = summary_section(read_table(spark, data_dir, "lot_summary"))
+    summary = summary_section(read_table(spark, data_dir, "lot_summary")).orderBy(*READING_ORDER)
     return export_section(summary, SUMMARY_LABELS, f"{output_folder(spark, out_dir, 'export')}/summary_csv")

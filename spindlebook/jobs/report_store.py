@@ -33,8 +33,8 @@ class Report(NamedTuple):
 class ReportStore:
     """One table per section and an index with one row per report.
 
-    Each is partitioned by day and sorted by enterprise and line. One report is thus read from a few row
-    groups of one partition, without the small file per report that a folder for each would cost.
+    Each is partitioned by day and sorted by enterprise and line. One report is thus read from a few pages
+    of one partition, without the small file per report that a folder for each would cost.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):

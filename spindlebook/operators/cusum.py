@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from spindlebook.operators.groups import BLOCK, HOT, Groups
+from spindlebook.operators.groups import Groups
 from spindlebook.operators.joins import lookup
+from spindlebook.operators.skew import BLOCK, HOT
 from spindlebook.storage import materialize
 
 
@@ -25,7 +26,7 @@ def cusum_alarms(series: Groups) -> Groups:
     """
     rows = series.blocks()
     block_key = [*series.keys, BLOCK]
-    if series.has_hot:
+    if series.hot:
         rows = lookup(rows, _opening_sums(rows.where(HOT), series.keys, series.order), block_key, "left")
     else:
         rows = rows.withColumn("opening", F.lit(0.0))
@@ -43,11 +44,12 @@ def _opening_sums(hot_rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     block_key = [*keys, BLOCK]
     rows = materialize(hot_rows.select(*block_key, *order, "step", "limit"))
     handed_over = F.lag("closing", default=0.0).over(Window.partitionBy(*keys).orderBy(BLOCK))
+    after_restart = F.when(F.col("cusum") > F.col("limit"), 0.0).otherwise(F.col("cusum"))
     unknown = F.lit(None).cast("double")
     blocks = rows.select(*block_key, F.lit(0.0).alias("opening"), unknown.alias("closing")).distinct()
     while not (stale := blocks.where(F.col("closing").isNull()).drop("closing")).isEmpty():
         ends = _run_blocks(lookup(rows, stale, block_key), block_key, order).where("closes_block")
-        closed = ends.select(*block_key, "opening", F.col("cusum").alias("closing"))
+        closed = ends.select(*block_key, "opening", after_restart.alias("closing"))
         blocks = materialize(
             closed.unionByName(blocks.where(F.col("closing").isNotNull())).withColumns(
                 {"opening": handed_over, "closing": F.when(F.col("opening") == handed_over, F.col("closing"))}

@@ -1,10 +1,11 @@
 """Windows and exact quantiles that never put a hot group into one task.
 
-A Spark window sorts each group in a single task, and adaptive execution cannot split it. `Groups` finds the
-groups that are too large for that from a small sample, and uses their sampled rows as cut points between
-consecutive blocks. Windows then run per block and are stitched together from one summary row per block.
-The sample only decides where the cuts lie: every row is processed and every result is exact. Without a hot
-group, the plan is the plain window or aggregation.
+A Spark window sorts each group in a single task, and adaptive execution cannot split it. `Groups` cuts the
+groups that are too large for that into consecutive blocks, runs the window per block and stitches the blocks
+together from one summary row each. Without a hot group, the plan is the plain window or aggregation.
+
+    timelines = Groups.of(cycles, keys=["mkey"], order=["start_ts", "seq"])
+    timelines.with_running(place=RowNumber()).with_totals(median_ms=Quantiles("period_ms", 0.5)).rows
 """
 
 from __future__ import annotations
@@ -16,21 +17,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spindlebook.operators.joins import lookup
 from spindlebook.operators.quantiles import Quantiles
 from spindlebook.operators.running import Previous, RowNumber, Running, RunningSum
+from spindlebook.operators.skew import BLOCK, HOT, HotGroups, Sample, join_bounded
 from spindlebook.storage import materialize
 
-HOT_GROUP_ROWS_SETTING = "spark.spindlebook.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 400_000
-# The sampling rate is such that a group on the verge of being hot has this many sampled rows.
-SAMPLED_WHEN_HOT = 16
-# Bounds every broadcast in this module: cut points, blocks and hot groups each stem from a sampled row.
-MAX_SAMPLE_ROWS = 1_000_000
-
-# In a split frame: true in the rows of hot groups and null in the others, and the row's block from 0.
-HOT = "_hot"
-BLOCK = "_block"
-
 Total = Column | Quantiles
 
 
@@ -42,10 +34,12 @@ class Groups:
     """
 
     frame: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    sample: DataFrame | None = None
-    most_cuts: int = 0
+    keys: Sequence[str]
+    order: Sequence[str]
+    # False once a coarser grouping is known to have no hot group.
+    may_be_hot: bool = False
+    sample: Sample | None = None
+    hot: HotGroups | None = None
 
     @classmethod
     def of(
@@ -56,35 +50,23 @@ class Groups:
         *,
         size: int | None = None,
         identity: str | None = None,
-        finer_keys: Sequence[str] = (),
+        regroup_by: Sequence[str] = (),
     ) -> Groups:
         """Look for hot groups in `rows`, which runs Spark jobs. `order` must tell a group's rows apart.
 
         The other arguments only save work. `size` is a cheap stand-in for `rows.count()`, such as the size
         of the table that the rows were filtered from. `identity` is a unique column of that table, and
-        lets the sampling filter sink below joins. `finer_keys` names columns for later calls of `regroup`.
+        lets the sampling filter sink below joins. `regroup_by` names columns for later calls of `regroup`.
         """
-        hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+        position = [*keys, *order]
         size = rows.count() if size is None else size
-        if size <= hot_rows:
-            return cls(rows, tuple(keys), tuple(order))
-        rate = min(SAMPLED_WHEN_HOT / hot_rows, MAX_SAMPLE_ROWS / (2 * size))
-        draw = F.xxhash64(*([identity] if identity else [*keys, *order])) / 2.0**64 + 0.5
-        sample = rows.where(draw < rate).select(*dict.fromkeys([*keys, *finer_keys, *order])).limit(MAX_SAMPLE_ROWS)
-        return cls._from_sample(rows, keys, order, materialize(sample))
-
-    @classmethod
-    def _from_sample(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sample: DataFrame) -> Groups:
-        most = sample.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-        return cls(rows, tuple(keys), tuple(order), sample, most if most >= SAMPLED_WHEN_HOT else 0)
+        sample = Sample.take(rows, [*position, *regroup_by], [identity] if identity else position, size)
+        hot = sample and sample.hot_groups(keys, order)
+        return cls(rows, keys, order, hot is not None, sample, hot)
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(HOT, BLOCK) if self.has_hot else self.frame
-
-    @property
-    def has_hot(self) -> bool:
-        return self.most_cuts > 0
+        return self.frame.drop(HOT, BLOCK) if self.hot else self.frame
 
     def with_rows(self, rows: DataFrame) -> Groups:
         """The same grouping for rows derived from these, where no group has grown beyond a small factor."""
@@ -101,57 +83,46 @@ class Groups:
 
     def regroup(self, keys: Sequence[str], order: Sequence[str]) -> Groups:
         """The same rows under other keys, which must include those first given to `of`."""
-        if self.sample is None:
-            return Groups(self.rows, tuple(keys), tuple(order))
-        if {*keys, *order} <= set(self.sample.columns):
-            return Groups._from_sample(self.rows, keys, order, self.sample)
-        return Groups.of(materialize(self.rows), keys, order)
+        if not self.may_be_hot:
+            return Groups(self.rows, keys, order)
+        if self.sample and {*keys, *order} <= set(self.sample.drawn.column_names):
+            return replace(self, frame=self.rows, keys=keys, order=order, hot=self.sample.hot_groups(keys, order))
+        return replace(Groups.of(materialize(self.rows), keys, order), may_be_hot=True)
 
     def pipe(self, *steps: Callable[[Groups], Groups]) -> DataFrame:
         """Run steps that regroup by finer keys, with one shuffle for all of them.
 
-        Only the rows of hot groups cannot be brought together, and are shuffled step by step.
+        The rows of hot groups cannot be brought together. They are set aside in the shared folder, so that
+        the extra passes that they need do not read the other rows again.
         """
         ordinary, hot = self.split()
         parts = [Groups(ordinary.repartition(*self.keys), self.keys, self.order)]
         if hot is not None:
-            parts.append(self.with_rows(hot))
+            parts.append(self.with_rows(materialize(hot)))
         for step in steps:
             parts = [step(part) for part in parts]
         return reduce(DataFrame.unionByName, [part.rows for part in parts])
 
     def split(self) -> tuple[DataFrame, DataFrame | None]:
         """The rows of groups that fit in one task, and those of hot groups if there are any."""
-        if not self.has_hot:
-            return self.rows, None
-        hot_keys = self._cuts().select(*self.keys)
-        return _join_small(self.rows, hot_keys, self.keys, "anti"), _join_small(self.rows, hot_keys, self.keys, "semi")
+        return self.hot.separate(self.rows) if self.hot else (self.rows, None)
 
     def blocks(self) -> DataFrame:
-        """The rows with the columns `HOT` and `BLOCK`. A group that is not hot is all in block 0."""
+        """The rows with their `BLOCK`. A group that is not hot is all in block 0."""
         if BLOCK in self.frame.columns:
             return self.frame
-        rows = self.frame.withColumn(BLOCK, F.lit(0))
-        if not self.has_hot:
-            return rows.withColumn(HOT, F.lit(None).cast("boolean"))
-        rows = _join_small(rows, self._cuts().withColumn(HOT, F.lit(True)), self.keys, "left")
-        block, position = F.col(BLOCK), F.struct(*self.order)
-        # A binary search for the number of cut points at or before the row, one bit at a time.
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            ahead = block + (1 << bit)
-            rows = rows.withColumn(BLOCK, F.when(F.get("_cuts", ahead - 1) <= position, ahead).otherwise(block))
-        return rows.drop("_cuts")
+        return self.hot.cut(self.frame) if self.hot else self.frame.withColumn(BLOCK, F.lit(0))
 
     def with_running(self, **measures: Running) -> Groups:
         """Add measures that follow the order of each group, such as `RowNumber` or `Previous`."""
-        if not self.has_hot:
+        if not self.hot:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
             return self.with_columns(**{name: measure.over(window) for name, measure in measures.items()})
 
         rows, block_key = self.blocks(), [*self.keys, BLOCK]
         carried = {f"_carried_{name}": measure for name, measure in measures.items()}
         across_blocks = Window.partitionBy(*self.keys).orderBy(BLOCK)
-        carries = (
+        carries = materialize(
             rows.where(HOT)
             .groupBy(*block_key)
             .agg(*[measure.summary(F.struct(*self.order)).alias(name) for name, measure in carried.items()])
@@ -159,7 +130,9 @@ class Groups:
         )
         window = Window.partitionBy(*block_key, HOT).orderBy(*self.order)
         resumed = {name: measure.resume(window, F.col(f"_carried_{name}")) for name, measure in measures.items()}
-        rows = _join_small(rows, materialize(carries), block_key, "left")
+        if BLOCK not in self.frame.columns:
+            rows = _spread(rows, block_key)
+        rows = join_bounded(rows, carries, block_key, "left")
         return self.with_rows(rows.withColumns(resumed).drop(*carried))
 
     def with_run_no(self, name: str, value: str) -> Groups:
@@ -172,37 +145,30 @@ class Groups:
         )
 
     def with_totals(self, **totals: Total) -> Groups:
-        """Add aggregates of the whole group to each of its rows."""
-        if not self.has_hot:
+        """Add aggregates of the whole group to each of its rows: by a window, or else by a join."""
+        if not self.hot:
             window = Window.partitionBy(*self.keys)
             return self.with_columns(**{name: _aggregate(total).over(window) for name, total in totals.items()})
-
-        of_hot = {f"_hot_{name}": total for name, total in totals.items()}
-        rows = _join_small(self.blocks(), _hot_totals(self.split()[1], self.keys, of_hot), self.keys, "left")
-        window = Window.partitionBy(*self.keys, BLOCK, HOT)
-        chosen = {
-            name: F.when(F.col(HOT), F.col(f"_hot_{name}")).otherwise(_aggregate(total).over(window))
-            for name, total in totals.items()
-        }
-        return self.with_rows(rows.withColumns(chosen).drop(*of_hot))
+        # Null keys match each other inside a struct.
+        group = F.struct(*self.keys).alias("_group")
+        per_group = materialize(self.totals(**totals).rows).select(group, *totals)
+        return self.with_rows(lookup(self.rows.select("*", group), per_group, ["_group"], "left").drop("_group"))
 
     def totals(self, **totals: Total) -> Groups:
         """Reduce each group to one row of its keys and aggregates."""
-        ordinary, hot = self.split()
+        # Other aggregates than quantiles combine rows before the shuffle, and do not mind a hot group.
+        has_quantiles = any(isinstance(total, Quantiles) for total in totals.values())
+        ordinary, hot = self.split() if has_quantiles else (self.rows, None)
         rows = ordinary.groupBy(*self.keys).agg(*[_aggregate(total).alias(name) for name, total in totals.items()])
         if hot is not None:
             rows = rows.unionByName(_hot_totals(hot, self.keys, totals))
-        return Groups(rows, self.keys, (), self.sample)
-
-    def _cuts(self) -> DataFrame:
-        cuts = F.sort_array(F.collect_list(F.struct(*self.order))).alias("_cuts")
-        return self.sample.groupBy(*self.keys).agg(cuts).where(F.size("_cuts") >= SAMPLED_WHEN_HOT)
+        return Groups(rows, self.keys, (), may_be_hot=self.may_be_hot)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:
     """Number each group's rows from 1 where rows may be wholly equal, and so have nothing to be cut by."""
     groups = Groups.of(rows.withColumn("_copy", F.monotonically_increasing_id()), keys, [*order, "_copy"])
-    if groups.has_hot:
+    if groups.hot:
         # Blocks are counted in one pass and numbered in another, and both must see the same ids.
         groups = groups.transform(materialize)
     return groups.with_running(**{name: RowNumber()}).rows.drop("_copy")
@@ -212,26 +178,36 @@ def _aggregate(total: Total) -> Column:
     return total.in_memory() if isinstance(total, Quantiles) else total
 
 
+def _spread(rows: DataFrame, block_key: Sequence[str]) -> DataFrame:
+    """Shuffle by block into a fixed number of partitions.
+
+    Copies of one row compress so well that adaptive execution, which goes by bytes, would otherwise merge
+    their blocks into one task again.
+    """
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *block_key)
+
+
 def _hot_totals(rows: DataFrame, keys: Sequence[str], totals: dict[str, Total]) -> DataFrame:
-    """One row per hot group, from aggregations that combine rows before they shuffle them."""
-    plain = [total.alias(name) for name, total in totals.items() if not isinstance(total, Quantiles)]
-    parts = [rows.groupBy(*keys).agg(*plain)] if plain else []
-    parts += [_hot_quantiles(rows, keys, name, total) for name, total in totals.items() if isinstance(total, Quantiles)]
-    return materialize(reduce(lambda left, right: _join_small(left, right, keys, "inner"), parts))
-
-
-def _hot_quantiles(rows: DataFrame, keys: Sequence[str], name: str, quantiles: Quantiles) -> DataFrame:
-    """Count each distinct value, rank the counts block by block and keep the values at the wanted ranks."""
-    values = rows.select(*keys, quantiles.value).toDF(*keys, "_value")
-    histogram = materialize(values.groupBy(*keys, "_value").agg(F.count("_value").alias("_count")))
-    ranked = Groups.of(histogram, keys, ["_value"]).with_running(_upto=RunningSum("_count")).rows
-    sizes = histogram.groupBy(*keys).agg(F.sum("_count").alias("_n"))
-    picked = quantiles.from_ranks(lambda rank: F.min(F.when(F.col("_upto") > rank, F.col("_value"))), F.col("_n"))
-    return _join_small(ranked, sizes, keys, "inner").groupBy(*keys, "_n").agg(picked.alias(name)).drop("_n")
-
-
-def _join_small(rows: DataFrame, small: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Broadcast a table that `MAX_SAMPLE_ROWS` bounds and join it, with null keys matching each other."""
-    renamed = {key: f"_small_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(F.broadcast(small.withColumnsRenamed(renamed)), same_key, how).drop(*renamed.values())
+    quantiles = {name: total for name, total in totals.items() if isinstance(total, Quantiles)}
+    others = [total.alias(name) for name, total in totals.items() if name not in quantiles]
+    picked = _hot_quantiles(rows, keys, quantiles)
+    return join_bounded(rows.groupBy(*keys).agg(*others), picked, keys, "inner") if others else picked
+
+
+def _hot_quantiles(rows: DataFrame, keys: Sequence[str], wanted: dict[str, Quantiles]) -> DataFrame:
+    """Count each distinct value, rank the counts block by block and pick the values at the wanted ranks."""
+    series = [*keys, "_measure"]
+    values = F.posexplode(F.array(*[quantiles.as_double() for quantiles in wanted.values()]))
+    stacked = rows.select(*keys, values.alias("_measure", "_value"))
+    histogram = materialize(stacked.groupBy(*series, "_value").agg(F.count("_value").alias("_count")))
+    counts = Groups.of(histogram, series, ["_value"])
+    ranked = counts.with_totals(_n=F.sum("_count")).with_running(_upto=RunningSum("_count"))
+
+    def pick(measure: int, quantiles: Quantiles) -> Column:
+        value, n = (F.when(F.col("_measure") == measure, F.col(name)) for name in ("_value", "_n"))
+        return quantiles.from_histogram(value, F.col("_upto"), n)
+
+    picked = [pick(measure, quantiles).alias(name) for measure, (name, quantiles) in enumerate(wanted.items())]
+    return ranked.rows.groupBy(*keys).agg(*picked)

@@ -1,6 +1,6 @@
 """Exact quantiles, interpolated linearly at position p * (n - 1), and the box-plot fence built on them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -19,21 +19,30 @@ class Quantiles:
     value: Column | str
     probabilities: float | Sequence[float]
 
+    def as_double(self) -> Column:
+        return (F.col(self.value) if isinstance(self.value, str) else self.value).cast("double")
+
     def in_memory(self) -> Column:
         """The aggregate for a group whose values fit in one task."""
         return F.percentile(self.value, self.probabilities)
 
-    def from_ranks(self, value_at: Callable[[Column], Column], n: Column) -> Column:
-        """The same result, picked from `n` values that are already ranked."""
-        if isinstance(self.probabilities, Sequence):
-            return F.array(*[interpolate(value_at, n, p) for p in self.probabilities])
-        return interpolate(value_at, n, self.probabilities)
+    def from_histogram(self, value: Column, count_upto: Column, n: Column) -> Column:
+        """The same result as an aggregate that needs no memory; see `histogram_quantile`."""
+        if not isinstance(self.probabilities, Sequence):
+            return histogram_quantile(value, count_upto, n, self.probabilities)
+        quantiles = [histogram_quantile(value, count_upto, n, probability) for probability in self.probabilities]
+        return F.when(F.max(n) > 0, F.array(*quantiles))
 
 
-def interpolate(value_at: Callable[[Column], Column], n: Column, probability: float) -> Column:
-    """A quantile of `n` values, given a way to get the value at a rank counted from 0."""
+def histogram_quantile(value: Column, count_upto: Column, n: Column, probability: float) -> Column:
+    """Aggregate a quantile of the least `n` values from rows that hold a value and the count up to it."""
     position = (n - 1) * float(probability)
-    low, high = value_at(F.floor(position)), value_at(F.ceil(position))
+    low, high = (F.min(F.when(count_upto > rank, value)) for rank in (F.floor(position), F.ceil(position)))
+    return interpolate(low, high, F.max(position))
+
+
+def interpolate(low: Column, high: Column, position: Column) -> Column:
+    """The value at a fractional position, given the values at the ranks below and above it."""
     return low + (position - F.floor(position)) * (high.cast("double") - low)
 
 

@@ -4,14 +4,14 @@ Only the greatest values are ever removed, so what is kept is a prefix of the gr
 state of a group is the last histogram entry that it keeps.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.joins import lookup
-from spindlebook.operators.quantiles import interpolate, is_above_fence, upper_fence
+from spindlebook.operators.quantiles import histogram_quantile, interpolate, is_above_fence, upper_fence
 from spindlebook.operators.running import RunningSum
 from spindlebook.storage import materialize
 
@@ -46,11 +46,6 @@ def trim_outliers(groups: Groups, value: str, k: float) -> Groups:
     return Groups(trimmed, keys, ())
 
 
-def _fence(value_at: Callable[[Column], Column], last: Column, k: float) -> Column:
-    q1, q3 = (interpolate(value_at, last["count_upto"], probability) for probability in (0.25, 0.75))
-    return upper_fence(q1, q3, k)
-
-
 def _survives(entry: Column, last: Column, fence: Column) -> Column:
     return (entry["value"] <= last["value"]) & ~is_above_fence(entry["value"], fence)
 
@@ -62,7 +57,9 @@ def _trim_in_place(histogram: DataFrame, keys: Sequence[str], k: float) -> DataF
         return F.filter(entries, lambda entry: entry["count_upto"] > rank)[0]["value"]
 
     def state(last: Column, rounds: Column) -> Column:
-        return F.struct(last.alias("last"), _fence(value_at, last, k).alias("fence"), rounds.alias("rounds"))
+        positions = [(last["count_upto"] - 1) * probability for probability in (0.25, 0.75)]
+        q1, q3 = (interpolate(value_at(F.floor(at)), value_at(F.ceil(at)), at) for at in positions)
+        return F.struct(last.alias("last"), upper_fence(q1, q3, k).alias("fence"), rounds.alias("rounds"))
 
     def trim(current: Column, _: Column) -> Column:
         last, fence = current["last"], current["fence"]
@@ -85,9 +82,9 @@ def _trim_by_jobs(histogram: DataFrame, keys: Sequence[str], k: float) -> DataFr
     entry, last, fence = F.col("entry"), F.col("last"), F.col("fence")
 
     def with_fence(states: DataFrame) -> DataFrame:
-        picked = _fence(lambda rank: F.min(F.when(entry["count_upto"] > rank, entry["value"])), last, k)
-        fenced = lookup(histogram, states, keys).groupBy(*keys, "n", "last", "rounds").agg(picked.alias("fence"))
-        return materialize(fenced)
+        q1, q3 = (histogram_quantile(entry["value"], entry["count_upto"], last["count_upto"], p) for p in (0.25, 0.75))
+        groups = lookup(histogram, states, keys).groupBy(*keys, "n", "last", "rounds")
+        return materialize(groups.agg(upper_fence(q1, q3, k).alias("fence")))
 
     whole = histogram.groupBy(*keys).agg(F.max(entry).alias("last"))
     states = with_fence(whole.withColumns({"n": last["count_upto"], "rounds": F.lit(0)}))

@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spindlebook.functions.clock import day_literal
+
 TEST_DAYS = 7
 
 
 def is_test_day(day: Column, last_day: date | None) -> Column:
     """Whether `day` is one of the calendar days of the week that ends on `last_day`."""
-    return F.datediff(F.lit(last_day), day) < TEST_DAYS
+    return F.datediff(day_literal(last_day), day) < TEST_DAYS

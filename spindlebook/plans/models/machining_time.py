@@ -28,13 +28,13 @@ class MachiningTimeModel:
     """
 
     def __init__(self, training: DataFrame, size: int | None = None):
-        median = Quantiles("period_ms", 0.5)
+        training, median = training.select(*CELL, "seq", "period_ms"), Quantiles("period_ms", 0.5)
 
         def summarise(shops: Groups) -> Groups:
             cells = shops.with_totals(shop_ms=median).regroup(CELL, ["seq"])
             return cells.totals(n=F.count("*"), median_ms=median, shop_ms=F.first("shop_ms"))
 
-        shops = Groups.of(training, ["ent_code"], ["seq"], size=size, finer_keys=CELL)
+        shops = Groups.of(training, ["ent_code"], ["seq"], size=size, regroup_by=CELL)
         self.cells = materialize(shops.pipe(summarise))
         service = Groups.of(training.withColumn("service", F.lit(0)), ["service"], ["seq"], size=size)
         self.service_ms = service.totals(median_ms=median).rows.agg(F.max("median_ms")).first()[0]

@@ -10,7 +10,7 @@ from spindlebook.operators.running import EarlierMax, Previous
 from spindlebook.operators.schedules import covered_seconds
 from spindlebook.plans.models.holdout import is_test_day
 from spindlebook.plans.production.schedule import LONGEST_AUTOMATIC_SETUP_S, break_cover
-from spindlebook.plans.report.detail import TIMELINE, group_cycles, mark_first_cycles
+from spindlebook.plans.report.detail import TIMELINE, group_setups, mark_first_cycles
 from spindlebook.plans.report.outliers import can_be_flagged, flag_outliers
 from spindlebook.plans.report.settings import outlier_multiplier
 from spindlebook.sources.tables import Tables
@@ -25,7 +25,7 @@ PRIOR_WEIGHT = 20
 
 def describe_setups(tables: Tables) -> DataFrame:
     """Each setup that can be flagged, with its flag and the `situation` that was known before it began."""
-    known = F.struct("start_ts", "end_ts", "lot", "idle_ms")
+    known = F.struct("start_ts", "end_ts", "lot", "idle_s")
     previous = F.col("previous")
     # The row before may be a copy of the cycle itself, which would give away its own setup time.
     if_earlier = F.when(previous["start_ts"] < F.col("start_ts"), previous)
@@ -39,7 +39,7 @@ def describe_setups(tables: Tables) -> DataFrame:
         )
 
     flag = flag_outliers(outlier_multiplier(tables))
-    cycles = group_cycles(tables, ["ent_id"]).pipe(mark_first_cycles, flag, look_back)
+    cycles = group_setups(tables, ["ent_id"], also=["end_ts", "part_count"]).pipe(mark_first_cycles, flag, look_back)
     setups = cycles.where(can_be_flagged(F.col("idle_fence")))
     setups = lookup(setups, break_cover(tables.work_times), ["ent_id"], "left")
     return setups.select("ent_id", "seq", "report_date", "is_outlier", _situation(F.col("before")).alias("situation"))
@@ -53,7 +53,7 @@ def _situation(before: Column) -> Column:
         break_steps.alias("break_steps"),
         (F.col("lot") != before["lot"]).alias("changes_lot"),
         (F.col("part_count") == 1).alias("is_first_piece"),
-        (before["idle_ms"] <= LONGEST_AUTOMATIC_SETUP_S * 1000).alias("has_loader"),
+        (before["idle_s"] <= LONGEST_AUTOMATIC_SETUP_S).alias("has_loader"),
     )
 
 

@@ -1,10 +1,9 @@
 """A week's forecast of each enterprise's daily number of cycles."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spindlebook.functions.clock import day_literal
 from spindlebook.plans.models.holdout import TEST_DAYS, is_test_day
 from spindlebook.plans.report.detail import REPORT_KEY, report_cycles
 from spindlebook.sources.tables import Tables
@@ -25,10 +24,11 @@ def forecast_last_week(tables: Tables) -> DataFrame:
     first_day, last_day = output.agg(F.min("report_date"), F.max("report_date")).first()
     day, is_test = F.col("report_date"), is_test_day(F.col("report_date"), last_day)
 
-    training_days = F.datediff(F.lit(last_day), F.lit(first_day)) + 1 - TEST_DAYS
+    first, last = day_literal(first_day), day_literal(last_day)
+    training_days = F.datediff(last, first) + 1 - TEST_DAYS
     baselines = output.where(~is_test).groupBy("ent_id").agg((F.sum("actual") / training_days).alias("baseline"))
     # Each enterprise gets a fixed number of days here, which bounds the window.
-    recent_days = F.lit(_recent_days(first_day, last_day)).cast("array<date>")
+    recent_days = F.sequence(F.greatest(first, F.date_sub(last, LOOKBACK_DAYS + TEST_DAYS - 1)), last)
     calendar = baselines.withColumn("report_date", F.explode(recent_days))
     same_kind = Window.partitionBy("ent_id", F.greatest(F.weekday(day), F.lit(SATURDAY - 1)))
     return (
@@ -40,13 +40,6 @@ def forecast_last_week(tables: Tables) -> DataFrame:
     )
 
 
-def _recent_days(first_day: date | None, last_day: date | None) -> list[date]:
-    if last_day is None:
-        return []
-    count = min((last_day - first_day).days + 1, LOOKBACK_DAYS + TEST_DAYS)
-    return [last_day - timedelta(days=age) for age in range(count)]
-
-
 def daily_output_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enterprise's cycles on each day of the last week, as forecast from the weeks before."""
     return forecast_last_week(Tables.read(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlebook.functions.clock import HOUR_S
-from spindlebook.plans.report.detail import later_cycles
+from spindlebook.plans.report.detail import later_setups
 from spindlebook.sources.tables import Tables
 from spindlebook.storage import materialize
 
@@ -18,7 +18,7 @@ SEEDS = range(10)
 
 def machine_profiles(tables: Tables) -> DataFrame:
     """Each machine's shares of cutting, waiting and setup time, which add up to 1."""
-    taken = later_cycles(tables).where(
+    taken = later_setups(tables, also=list(SHARES.values())).where(
         (F.col("active_s") > 0) & F.col("wait_s").isNotNull() & F.col("setup_s").between(0, LONGEST_SETUP_S)
     )
     total = sum(F.sum(duration) for duration in SHARES.values())

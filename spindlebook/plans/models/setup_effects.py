@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spindlebook.operators.effects import two_way_effects
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.quantiles import Quantiles
-from spindlebook.plans.report.detail import group_cycles, mark_first_cycles
+from spindlebook.plans.report.detail import group_setups, mark_first_cycles
 from spindlebook.sources.tables import Tables
 
 PAIR = ("ent_id", "mkey", "program")
@@ -32,7 +32,7 @@ def separate_setup_effects(tables: Tables) -> DataFrame:
         )
         return two_way_effects(pairs, "mkey", "program", "deviation")
 
-    enterprises = group_cycles(tables, ["ent_id"], finer_keys=["report_date", "mkey", "program"])
+    enterprises = group_setups(tables, ["ent_id"])
     return enterprises.pipe(mark_first_cycles, fit).select(
         *PAIR,
         "median_idle_s",

@@ -16,6 +16,7 @@ PROGRAM_KEY = ("ent_code", "program")
 def benchmark_machines(cycles: DataFrame) -> DataFrame:
     """Rank the machines that ran the same program in a shop by median machining time. Ties share a place."""
     taken = cycles.where(all_present(*PROGRAM_KEY, "mkey") & (F.col("period_ms") > 0))
+    taken = taken.select(*PROGRAM_KEY, "mkey", "seq", "period_ms")
 
     def rank(programs: Groups) -> Groups:
         return (
@@ -29,7 +30,7 @@ def benchmark_machines(cycles: DataFrame) -> DataFrame:
             .with_totals(place=F.min("position"))
         )
 
-    ranked = Groups.of(taken, PROGRAM_KEY, ["seq"], size=cycles.count(), finer_keys=["mkey"]).pipe(rank)
+    ranked = Groups.of(taken, PROGRAM_KEY, ["seq"], size=cycles.count(), regroup_by=["mkey"]).pipe(rank)
     slowdown = (F.col("median_ms") / F.col("best_median_ms")).alias("slowdown")
     return ranked.select(*PROGRAM_KEY, "mkey", "n_cycles", "median_ms", "best_median_ms", slowdown, "place")
 

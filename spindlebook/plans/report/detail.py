@@ -1,7 +1,7 @@
 """The detail section: the cycles of each enterprise and day, in the order in which readers see them.
 
-All reports are computed in one plan. `by_report` groups the cycles by enterprise and day, and the steps
-here and in `outliers` are chained onto it with `Groups.pipe`, so that they share one shuffle.
+All reports are computed in one plan. Cycles are grouped by enterprise and day, and the steps here and in
+`outliers` are chained onto the groups with `Groups.pipe`, so that they share one shuffle.
 """
 
 from collections.abc import Sequence
@@ -21,6 +21,7 @@ from spindlebook.sources.tables import Tables
 REPORT_KEY = ("ent_id", "report_date")
 MACHINE_DAY = (*REPORT_KEY, "mkey")
 LOT_DAY = (*REPORT_KEY, "lot")
+SETUP_PLACE = (*MACHINE_DAY, "lot", "program")
 TIMELINE = ("start_ts", "seq")
 DETAIL_ORDER = ("machine_no", "machine_name", *TIMELINE)
 
@@ -79,19 +80,19 @@ def _durations() -> dict[str, Column]:
     }
 
 
-def group_cycles(
-    tables: Tables,
-    keys: Sequence[str],
-    wanted: DataFrame | None = None,
-    finer_keys: Sequence[str] = ("report_date", "mkey", "lot"),
+def group_setups(
+    tables: Tables, keys: Sequence[str] = REPORT_KEY, also: Sequence[str] = (), wanted: DataFrame | None = None
 ) -> Groups:
-    """`report_cycles` grouped by `keys`, ready to be regrouped by any of `finer_keys` as well."""
-    cycles = report_cycles(tables, wanted)
-    return Groups.of(cycles, keys, DETAIL_ORDER, size=tables.cycle_count, identity="seq", finer_keys=finer_keys)
+    """The columns of `report_cycles` that say where and how long a setup was, and those in `also`, grouped."""
+    setups = report_cycles(tables, wanted).select(*SETUP_PLACE, *TIMELINE, "idle_s", *also)
+    return Groups.of(setups, keys, TIMELINE, size=tables.cycle_count, identity="seq", regroup_by=SETUP_PLACE)
 
 
-def by_report(tables: Tables, wanted: DataFrame | None = None) -> Groups:
-    return group_cycles(tables, REPORT_KEY, wanted)
+def group_details(tables: Tables, wanted: DataFrame | None = None) -> Groups:
+    """The columns of `report_cycles` that the detail section shows, grouped by report and in its order."""
+    cycles = report_cycles(tables, wanted).drop("period_ms", "active_ms", "idle_ms")
+    finer = ["mkey", "lot"]
+    return Groups.of(cycles, REPORT_KEY, DETAIL_ORDER, size=tables.cycle_count, identity="seq", regroup_by=finer)
 
 
 def mark_first_cycles(reports: Groups) -> Groups:
@@ -99,8 +100,8 @@ def mark_first_cycles(reports: Groups) -> Groups:
 
     Its setup time usually runs from the previous day's close, so statistics leave it out.
     """
-    machine_days = reports.regroup(MACHINE_DAY, ["seq"]).with_running(arrival_no=RowNumber())
-    return machine_days.with_columns(first_flag=F.when(F.col("arrival_no") == 1, "Y"))
+    machine_days = reports.regroup(MACHINE_DAY, ["seq"]).with_totals(lowest_seq=F.min("seq"))
+    return machine_days.with_columns(first_flag=F.when(F.col("seq") == F.col("lowest_seq"), "Y"))
 
 
 def number_detail_rows(reports: Groups) -> Groups:
@@ -108,9 +109,9 @@ def number_detail_rows(reports: Groups) -> Groups:
     return reports.regroup(REPORT_KEY, DETAIL_ORDER).with_running(row_no=RowNumber())
 
 
-def later_cycles(tables: Tables) -> DataFrame:
-    """`report_cycles` without the first cycles, that is those whose setup lies within the working day."""
-    return by_report(tables).pipe(mark_first_cycles).where(F.col("first_flag").isNull())
+def later_setups(tables: Tables, also: Sequence[str] = ()) -> DataFrame:
+    """The rows of `group_setups` without first cycles, that is the setups that lie within a working day."""
+    return group_setups(tables, also=also).pipe(mark_first_cycles).where(F.col("first_flag").isNull())
 
 
 def is_odd(number: str) -> Column:
@@ -120,7 +121,7 @@ def is_odd(number: str) -> Column:
 
 def list_cycles(tables: Tables) -> DataFrame:
     """The detail section without statistics."""
-    return by_report(tables).pipe(mark_first_cycles, number_detail_rows).select(*CYCLE_DETAIL.names, "row_no")
+    return group_details(tables).pipe(mark_first_cycles, number_detail_rows).select(*CYCLE_DETAIL.names, "row_no")
 
 
 def lay_out_detail(tables: Tables) -> DataFrame:
@@ -128,7 +129,7 @@ def lay_out_detail(tables: Tables) -> DataFrame:
 
     A lot that returns starts a new run. Lines without a lot at the top of a report stay unshaded.
     """
-    lines = by_report(tables).pipe(number_detail_rows, lambda reports: reports.with_run_no("lot_run", "lot"))
+    lines = group_details(tables).pipe(number_detail_rows, lambda reports: reports.with_run_no("lot_run", "lot"))
     return lines.select(
         *REPORT_KEY,
         "seq",

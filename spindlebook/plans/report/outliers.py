@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from spindlebook.operators.groups import Groups, Total
 from spindlebook.operators.quantiles import Quantiles, is_above_fence, upper_fence
-from spindlebook.plans.report.detail import CYCLE_DETAIL, LOT_DAY, by_report, mark_first_cycles, number_detail_rows
+from spindlebook.plans.report.detail import (
+    CYCLE_DETAIL,
+    LOT_DAY,
+    group_details,
+    group_setups,
+    mark_first_cycles,
+    number_detail_rows,
+)
 from spindlebook.plans.report.settings import outlier_multiplier
 from spindlebook.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TEXT, TIMESTAMP, columns
 from spindlebook.sources.tables import Tables
@@ -96,7 +103,8 @@ def lot_setups(reports: Groups) -> Groups:
 
 def flagged_cycles(tables: Tables, *then: Callable[[Groups], Groups], wanted: DataFrame | None = None) -> DataFrame:
     """Every report's cycles with their lot's box plot and `is_outlier`. `then` are steps to share the shuffle."""
-    return by_report(tables, wanted).pipe(mark_first_cycles, flag_outliers(outlier_multiplier(tables)), *then)
+    flag = flag_outliers(outlier_multiplier(tables))
+    return group_setups(tables, wanted=wanted).pipe(mark_first_cycles, flag, *then)
 
 
 def find_outliers(tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
@@ -107,7 +115,8 @@ def find_outliers(tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
 def detail_section(tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
     """The detail section as it is stored: numbered cycles with their lot's statistics and the outlier flag."""
     flag = flag_outliers(outlier_multiplier(tables), with_moments=True)
-    return by_report(tables, wanted).pipe(mark_first_cycles, flag, number_detail_rows).select(*DETAIL_SECTION.names)
+    section = group_details(tables, wanted).pipe(mark_first_cycles, flag, number_detail_rows)
+    return section.select(*DETAIL_SECTION.names)
 
 
 def lot_statistics(tables: Tables) -> DataFrame:
@@ -118,7 +127,7 @@ def lot_statistics(tables: Tables) -> DataFrame:
         return lots.totals(n=F.count(setup), five_numbers=Quantiles(setup, FIVE_NUMBERS), **_moments(setup))
 
     return (
-        by_report(tables)
+        group_setups(tables)
         .pipe(mark_first_cycles, lot_setups, summarise)
         .withColumns(_box_plot(F.col("five_numbers"), outlier_multiplier(tables)))
         .select(*LOT_DAY, "n", *STATISTICS.names)

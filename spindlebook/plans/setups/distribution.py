@@ -10,8 +10,8 @@ from spindlebook.plans.report.detail import (
     MACHINE_DAY,
     SHOWN_DURATIONS,
     TIMELINE,
-    group_cycles,
-    later_cycles,
+    group_setups,
+    later_setups,
     mark_first_cycles,
 )
 from spindlebook.sources.tables import Tables
@@ -28,7 +28,7 @@ def band_setup_times(tables: Tables) -> DataFrame:
     # The length of the binary numeral gives the power exactly, where a logarithm can be one off.
     power_of_two = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(setup)) - 1)
     bands = (
-        later_cycles(tables)
+        later_setups(tables)
         .where(setup >= 0)
         .groupBy("ent_id", F.when(setup > 0, power_of_two).otherwise(0).alias("band_start_s"))
         .agg(F.count("*").alias("n"), F.sum(setup).alias("total_s"))
@@ -45,7 +45,7 @@ def sketch_setup_quantiles(tables: Tables) -> DataFrame:
     grain = F.when(F.grouping("ent_id") == 1, "all").otherwise("enterprise")
     named = [F.col("estimates")[place].cast("double").alias(name) for place, name in enumerate(SKETCHED_QUANTILES)]
     return (
-        later_cycles(tables)
+        later_setups(tables)
         .where(F.col("idle_s").isNotNull())
         .rollup("ent_id")
         .agg(grain.alias("grain"), F.count("*").alias("n"), estimates.alias("estimates"))
@@ -71,7 +71,7 @@ def program_quantiles(tables: Tables) -> DataFrame:
     ]
     named = [F.col("quantiles")[place].alias(name) for place, name in enumerate(STANDARD_TIME_QUANTILES)]
     return (
-        group_cycles(tables, ["ent_id"], finer_keys=["report_date", "mkey", "program"])
+        group_setups(tables, ["ent_id"], also=SHOWN_DURATIONS)
         .pipe(mark_first_cycles, summarise)
         .select("ent_id", "program", F.inline(F.array(*measures)))
         .where(F.col("n") > 0)
@@ -100,7 +100,7 @@ def changeover_matrix(tables: Tables) -> DataFrame:
             )
         )
 
-    return group_cycles(tables, ["ent_id"]).pipe(summarise).withColumnRenamed("program", "to_program")
+    return group_setups(tables, ["ent_id"]).pipe(summarise).withColumnRenamed("program", "to_program")
 
 
 def setup_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from spindlebook.functions.nulls import all_present
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.quantiles import QUARTILES, Quantiles, is_above_fence, upper_fence
 from spindlebook.operators.trimming import trim_outliers
-from spindlebook.plans.report.detail import by_report, group_cycles, mark_first_cycles
+from spindlebook.plans.report.detail import group_setups, mark_first_cycles
 from spindlebook.plans.report.outliers import flag_outliers, lot_setups, takes_part
 from spindlebook.plans.report.settings import outlier_multiplier
 from spindlebook.sources.tables import Tables
@@ -25,7 +25,7 @@ def compare_with_whole_lot(tables: Tables) -> DataFrame:
 
     quartiles = F.col("lot_quartiles")
     lot_fence = upper_fence(quartiles[0], quartiles[2], k)
-    compared = group_cycles(tables, ["ent_id"]).pipe(mark_first_cycles, flag_outliers(k), pool_days)
+    compared = group_setups(tables, ["ent_id"]).pipe(mark_first_cycles, flag_outliers(k), pool_days)
     return compared.select(
         "ent_id",
         "seq",
@@ -73,7 +73,7 @@ def compare_with_previous_days(tables: Tables, days: int = 7) -> DataFrame:
         )
 
     # Grouping by machine first means that the copies for later days are made after the shuffle.
-    by_machine = group_cycles(tables, ["ent_id", "mkey"])
+    by_machine = group_setups(tables, ["ent_id", "mkey"])
     return by_machine.pipe(mark_first_cycles, compare).withColumnRenamed("day", "report_date")
 
 
@@ -84,7 +84,7 @@ def trim_lot_setups(tables: Tables) -> DataFrame:
     def trim(lots: Groups) -> Groups:
         return trim_outliers(lots.where(F.col("idle_s").isNotNull()), "idle_s", k)
 
-    return by_report(tables).pipe(mark_first_cycles, lot_setups, trim)
+    return group_setups(tables).pipe(mark_first_cycles, lot_setups, trim)
 
 
 def whole_lot_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindlebook.operators.quantiles import is_above_fence, upper_fence
-from spindlebook.plans.report.detail import LOT_DAY, REPORT_KEY, by_report, mark_first_cycles
+from spindlebook.plans.report.detail import LOT_DAY, REPORT_KEY, group_setups, mark_first_cycles
 from spindlebook.plans.report.outliers import can_be_flagged, flag_outliers, flagged_cycles
 from spindlebook.sources.tables import Tables
 
@@ -36,7 +36,7 @@ def compare_multipliers(tables: Tables, multipliers: Sequence[float] = CANDIDATE
     """What each enterprise would have flagged under each multiplier. Quartiles are computed once for all."""
     fence = upper_fence(F.col("idle_q1"), F.col("idle_q3"), F.col("k"))
     return (
-        by_report(tables)
+        group_setups(tables)
         .pipe(mark_first_cycles, flag_outliers(tables.default_k))
         .withColumn("k", F.explode(F.lit([float(k) for k in multipliers])))
         .groupBy(*LOT_DAY, "k")

@@ -44,8 +44,8 @@ class _Table:
 class KeyedTable(_Table):
     """A table whose rows are replaced by key. Only the partitions that hold those keys are rewritten.
 
-    Within a partition, files hold consecutive ranges of `order`, so a filter on its first column reads few
-    of them and a large key is spread over many.
+    A large partition is spread over files of even size. Each is sorted by `order`, so that Parquet's
+    statistics let a filter on its first column skip nearly all pages.
 
     A `scope` is a DataFrame of key columns, the partition column among them. It is read more than once and
     should be cheap to compute.
@@ -106,8 +106,7 @@ class KeyedTable(_Table):
         return f"{self.out_dir}/_staging/{self.name}"
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        layout = [self.partition, *self.order]
-        return rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
+        return rows.hint("rebalance", self.partition).sortWithinPartitions(self.partition, *self.order)
 
 
 @dataclass(frozen=True)

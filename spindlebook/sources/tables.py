@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlebook.functions.clock import day_literal
 from spindlebook.sources.schemas import SCHEMAS, require_columns
 from spindlebook.storage import is_file
 
@@ -37,7 +38,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def day_filters(first_day: date, last_day: date) -> dict[str, Column]:
     """For each table that has dates, a condition that keeps the given days and can be pushed down to a scan."""
-    first, last, start = F.lit(first_day), F.lit(last_day), F.col("start_ts")
+    first, last, start = day_literal(first_day), day_literal(last_day), F.col("start_ts")
     return {
         "cycles": (start >= first.cast("timestamp_ntz")) & (start < F.date_add(last, 1).cast("timestamp_ntz")),
         "lot_summary": F.col("report_date").between(first, last),

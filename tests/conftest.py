@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from spindlebook.operators.groups import HOT_GROUP_ROWS_SETTING
+from spindlebook.operators.skew import HOT_GROUP_ROWS_SETTING
 from spindlebook.session import build_session
 from tests.rough_data import write_rough_tables
 from tests.support import configured
@@ -14,7 +14,7 @@ from tests.support import configured
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "2g",
         # This zone skips 02:00 to 03:00 on 2024-03-10, inside the data, and so exposes any use of the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -50,3 +50,9 @@ def either_path(request):
     """Run a test twice: with every group in one task, and with the larger ones cut into blocks."""
     if request.param == "hot_groups":
         request.getfixturevalue("hot_groups")
+
+
+@pytest.fixture(params=["medium_dir", "rough_dir"])
+def either_dir(request):
+    """Run a test twice: on ordinary data and on rough data."""
+    return request.getfixturevalue(request.param)

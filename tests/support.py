@@ -1,9 +1,10 @@
 """Building small input tables, and comparing results."""
 
 import base64
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,11 +12,16 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from spindlebook.sources.schemas import SCHEMAS
 from spindlebook.sql_statements import sql_statement
 
 
+class Interrupted(Exception):
+    """Raised by tests in place of a crash."""
+
+
 def at(text):
     """A timestamp from 'YYYY-MM-DD HH:MM:SS', or from a time of day alone on Tuesday 2024-03-05."""
     return datetime.fromisoformat(text if "-" in text else f"2024-03-05 {text}")
@@ -72,9 +78,23 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
-def tuples(frame, *columns):
+def frame(spark, schema, rows):
+    """A DataFrame of tuples. It is built through Arrow, so that using it starts no Python workers."""
+    declared = StructType.fromDDL(schema)
+    dicts = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(dicts, to_arrow_schema(declared)), declared)
+
+
+def tuples(rows, *columns):
     """The rows of a DataFrame, or some of their columns, as sorted tuples."""
-    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+    return _sorted_rows((rows.select(*columns) if columns else rows).toArrow())
+
+
+def physical_plan(rows):
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        rows.explain()
+    return printed.getvalue()
 
 
 def stated_result(name, data_dir):

@@ -4,7 +4,7 @@ import pytest
 
 from spindlebook.catalog import JOBS, QUERIES, STREAMS
 from spindlebook.sql_statements import stated_names
-from tests.support import assert_same, stated_result
+from tests.support import assert_same, stated_result, write_tables
 
 EVERYTHING = {**QUERIES, **JOBS, **STREAMS}
 STATED = [name for name in EVERYTHING if name in stated_names()]
@@ -22,3 +22,14 @@ def test_on_ordinary_data(spark, medium_dir, name):
 @pytest.mark.parametrize("name", STATED)
 def test_on_rough_data(spark, rough_dir, name):
     check(spark, name, rough_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_rough_data_with_hot_groups_split(spark, rough_dir, hot_groups, name):
+    check(spark, name, rough_dir)
+
+
+@pytest.mark.parametrize("name", EVERYTHING)
+def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, enterprises=[], machines=[])
+    assert EVERYTHING[name](spark, data_dir).collect() == []
