@@ -75,3 +75,8 @@ def strict_date(text: Column) -> Column:
 def week_start(day: Column) -> Column:
     """The Monday on or before `day`."""
     return F.date_sub(day, F.weekday(day))
+
+
+def like_weekdays(day: Column) -> Column:
+    """The weekdays, from 0 for Monday, on which shops work as on `day`: Monday to Friday, Saturday or Sunday."""
+    return F.when(F.weekday(day) < 5, F.lit([0, 1, 2, 3, 4])).otherwise(F.array(F.weekday(day)))

@@ -26,9 +26,12 @@ def shown_seconds(milliseconds: Column) -> Column:
 def clock_text(seconds: Column) -> Column:
     """Seconds as HH:MM:SS. Hours go past 24, and a negative duration gets a leading minus."""
     size = F.abs(seconds)
-    sign = F.when(seconds < 0, "-").otherwise("")
-    text = F.format_string("%s%02d:%02d:%02d", sign, quotient(size, HOUR_S), quotient(size, 60) % 60, size % 60)
-    return F.when(seconds.isNotNull(), text)
+    hours, minutes, rest = map(_two_digits_or_more, (quotient(size, HOUR_S), quotient(size, 60) % 60, size % 60))
+    return F.concat(F.when(seconds < 0, "-").otherwise(""), hours, F.lit(":"), minutes, F.lit(":"), rest)
+
+
+def _two_digits_or_more(number: Column) -> Column:
+    return F.concat(F.when(number < 10, "0").otherwise(""), number.cast("string"))
 
 
 def korean_text(seconds: Column) -> Column:

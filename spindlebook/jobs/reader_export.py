@@ -11,6 +11,8 @@ from spindlebook.sources.tables import Tables, read_table
 from spindlebook.storage import output_folder
 
 READING_ORDER = ("report_date", "ent_id", "row_no")
+# A file with line breaks in its fields is read by one task, and a spreadsheet holds about a million lines.
+LINES_PER_FILE = 500_000
 
 # The visible columns of each section, in order, with the labels that readers know them by.
 DETAIL_LABELS = {
@@ -65,6 +67,12 @@ def export_section(section: DataFrame, labels: dict[str, str], path: str) -> Dat
     return read_csv(section.sparkSession, path, labelled.schema).toDF(*names)
 
 
+def in_reading_order(section: DataFrame, size: int) -> DataFrame:
+    """Sort about `size` lines into partitions of equal length, each of which becomes a file."""
+    files = max(section.sparkSession.sparkContext.defaultParallelism, size // LINES_PER_FILE)
+    return section.repartitionByRange(files, *READING_ORDER).sortWithinPartitions(*READING_ORDER)
+
+
 def with_clock_times(detail: DataFrame) -> DataFrame:
     """Add each duration as HH:MM:SS, such as `setup_time` for `setup_s`."""
     return detail.withColumns({name.removesuffix("_s") + "_time": clock_text(F.col(name)) for name in SHOWN_DURATIONS})
@@ -72,11 +80,13 @@ def with_clock_times(detail: DataFrame) -> DataFrame:
 
 def detail_reader_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every detail section as CSV, with durations as clock text, and return what the files hold."""
-    detail = with_clock_times(list_cycles(Tables.read(spark, data_dir)).orderBy(*READING_ORDER))
+    tables = Tables.read(spark, data_dir)
+    detail = with_clock_times(in_reading_order(list_cycles(tables), tables.cycle_count))
     return export_section(detail, DETAIL_LABELS, f"{output_folder(spark, out_dir, 'export')}/detail_csv")
 
 
 def summary_reader_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every summary section as CSV, and return what the files hold."""
-    summary = summary_section(read_table(spark, data_dir, "lot_summary")).orderBy(*READING_ORDER)
+    lot_summary = read_table(spark, data_dir, "lot_summary")
+    summary = in_reading_order(summary_section(lot_summary), lot_summary.count())
     return export_section(summary, SUMMARY_LABELS, f"{output_folder(spark, out_dir, 'export')}/summary_csv")

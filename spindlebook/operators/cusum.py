@@ -31,7 +31,9 @@ def cusum_alarms(series: Groups) -> Groups:
     else:
         rows = rows.withColumn("opening", F.lit(0.0))
     alarms = _run_blocks(rows, block_key, series.order).where(F.col("cusum") > F.col("limit"))
-    return series.with_rows(alarms.select(*series.rows.columns, "cusum"))
+    alarms = alarms.select(*series.rows.columns, "cusum")
+    # Further steps on hot groups read their rows twice.
+    return series.with_rows(materialize(alarms) if series.hot else alarms)
 
 
 def _opening_sums(hot_rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

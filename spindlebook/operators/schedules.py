@@ -56,7 +56,7 @@ def covered_seconds(cover: Column, start: Column, end: Column, period_s: int = D
 def after_covered_seconds(cover: Column, start: Column, amount: Column, period_s: int = DAY_S) -> Column:
     """The inverse of `covered_seconds`: the first clock second by which a positive `amount` has been covered."""
     period_start = start - start % period_s
-    per_period = covered_seconds(cover, period_start, period_start + period_s, period_s)
+    per_period = F.aggregate(cover, F.lit(0), lambda sum_, part: sum_ + part["high"] - part["low"])
     # The last of the wanted seconds, counted from 0 among the covered seconds since the period began.
     last = covered_seconds(cover, period_start, start, period_s) + amount - 1
 

@@ -1,13 +1,14 @@
 """When each unfinished lot will reach its plan.
 
 Pace is measured in the shop's working seconds, and the work that remains is laid onto its weekly calendar,
-so a lot with three hours to go on Friday afternoon finishes on Monday morning.
+so a lot with three hours to go on Friday afternoon finishes on Monday morning. Breakdowns and rush orders
+cannot be foreseen, so a lot that misses its date is nearly always later than forecast.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spindlebook.functions.clock import DAY_S, HOUR_S, WEEK_S, from_clock_second, to_clock_second
+from spindlebook.functions.clock import DAY_S, HOUR_S, WEEK_S, from_clock_second, like_weekdays, to_clock_second
 from spindlebook.operators.joins import lookup
 from spindlebook.operators.schedules import after_covered_seconds, covered_seconds
 from spindlebook.plans.production.schedule import working_cover
@@ -15,34 +16,36 @@ from spindlebook.plans.report.detail import report_cycles
 from spindlebook.sources.tables import Tables
 from spindlebook.storage import materialize
 
-# A weekday or hour belongs to the working pattern if it sees this share of the busiest one's cycles.
+# A kind of day or an hour belongs to the working pattern if it sees this share of the busiest one's cycles.
 USUAL_SHARE = 0.25
 # A plan that needs more working time than this is a placeholder for "keep going", and gets no date.
 HORIZON_S = 365 * DAY_S
 
 
 def working_weeks(cycles: DataFrame, work_times: DataFrame) -> DataFrame:
-    """Each enterprise's `cover` of the week: its working time on the weekdays on which it is seen to work.
+    """Each enterprise's `cover` of the week: its working time on the kinds of day on which it is seen to work.
 
     Working time is the registered shifts without breaks or, failing those, the hours in which cycles start.
+    Monday to Friday are taken together, so that a holiday does not strike its weekday from the calendar.
     """
-    # At most 7 × 24 rows per enterprise.
-    hour_of_week = [F.weekday("report_date").alias("weekday"), F.hour("start_ts").alias("hour")]
-    starts = cycles.groupBy("ent_id", *hour_of_week).count()
+    # At most 3 × 24 rows per enterprise.
+    when = [like_weekdays(F.col("report_date")).alias("weekdays"), F.hour("start_ts").alias("hour")]
+    starts = cycles.groupBy("ent_id", *when).count()
 
     def usual(unit: str) -> DataFrame:
-        counts = starts.groupBy("ent_id", unit).agg(F.sum("count").alias("n"))
-        busiest = counts.withColumn("most", F.max("n").over(Window.partitionBy("ent_id")))
-        return busiest.where(F.col("n") >= F.col("most") * USUAL_SHARE).select("ent_id", unit)
+        volumes = starts.groupBy("ent_id", unit).agg(F.sum(F.col("count") / F.size("weekdays")).alias("volume"))
+        compared = volumes.withColumn("busiest", F.max("volume").over(Window.partitionBy("ent_id")))
+        return compared.where(F.col("volume") >= F.col("busiest") * USUAL_SHARE).select("ent_id", unit)
 
     hour = F.struct((F.col("hour") * HOUR_S).alias("low"), ((F.col("hour") + 1) * HOUR_S).alias("high"))
     observed = usual("hour").groupBy("ent_id").agg(F.collect_list(hour).alias("hours"))
     day_start = F.col("weekday") * DAY_S
     part = F.struct((day_start + F.col("low")).alias("low"), (day_start + F.col("high")).alias("high"))
     return (
-        usual("weekday")
+        usual("weekdays")
         .join(observed, "ent_id")
         .join(working_cover(work_times), "ent_id", "left")
+        .withColumn("weekday", F.explode("weekdays"))
         .select("ent_id", "weekday", F.inline(F.coalesce("cover", "hours")))
         .groupBy("ent_id")
         .agg(F.sort_array(F.collect_list(part)).alias("cover"))
@@ -52,8 +55,8 @@ def working_weeks(cycles: DataFrame, work_times: DataFrame) -> DataFrame:
 def machine_paces(cycles: DataFrame, weeks: DataFrame) -> DataFrame:
     """Per machine and lot: pieces made, the latest plan and start, and `pace_s`, the working seconds per piece.
 
-    Pace is taken within days, so that the days on which a lot was set aside do not slow it. It is never
-    less than the machining time, which is all that a single piece can tell.
+    Pace is taken within days, so that the days on which a lot was set aside do not slow it. Where that
+    tells nothing, as for a single piece, the machining time stands in.
     """
     plan = F.when(F.col("plan_count") > 0, F.struct("seq", "plan_count"))
     days = cycles.groupBy("ent_id", "mkey", "lot", "report_date").agg(
@@ -73,7 +76,7 @@ def machine_paces(cycles: DataFrame, weeks: DataFrame) -> DataFrame:
             F.sum("pieces").alias("pieces"),
             F.max("plan").alias("plan"),
             F.max("last_s").alias("last_s"),
-            F.nullif(F.greatest(between_pieces, F.avg("machining_s")), F.lit(0)).alias("pace_s"),
+            F.when(between_pieces > 0, between_pieces).otherwise(F.avg("machining_s")).alias("pace_s"),
         )
     )
 

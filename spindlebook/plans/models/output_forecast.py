@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spindlebook.functions.clock import day_literal
+from spindlebook.functions.clock import day_literal, like_weekdays
 from spindlebook.plans.models.holdout import TEST_DAYS, is_test_day
 from spindlebook.plans.report.detail import REPORT_KEY, report_cycles
 from spindlebook.sources.tables import Tables
@@ -11,7 +11,6 @@ from spindlebook.storage import materialize
 
 # Only recent weeks inform the forecast, since shops gain and lose machines and orders.
 LOOKBACK_DAYS = 8 * 7
-SATURDAY = 5
 
 
 def forecast_last_week(tables: Tables) -> DataFrame:
@@ -30,7 +29,7 @@ def forecast_last_week(tables: Tables) -> DataFrame:
     # Each enterprise gets a fixed number of days here, which bounds the window.
     recent_days = F.sequence(F.greatest(first, F.date_sub(last, LOOKBACK_DAYS + TEST_DAYS - 1)), last)
     calendar = baselines.withColumn("report_date", F.explode(recent_days))
-    same_kind = Window.partitionBy("ent_id", F.greatest(F.weekday(day), F.lit(SATURDAY - 1)))
+    same_kind = Window.partitionBy("ent_id", like_weekdays(day))
     return (
         calendar.join(output, list(REPORT_KEY), "left")
         .fillna({"actual": 0})

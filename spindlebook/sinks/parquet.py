@@ -12,6 +12,7 @@ from spindlebook.sources.schemas import BIGINT, BOOLEAN, columns
 from spindlebook.storage import create_marker, exists
 
 BUCKETS = 8
+WRITERS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,11 @@ class _Table:
             return _no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
+    def _balance(self, rows: DataFrame, salt_columns: Sequence[str]) -> DataFrame:
+        """Shuffle for writing. Adaptive execution merges small partitions and splits large ones further."""
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_columns), F.lit(WRITERS_PER_PARTITION)))
+        return salted.hint("rebalance", self.partition, "_salt").drop("_salt")
+
     def _in_partitions_of(self, stored: DataFrame, scope: DataFrame) -> DataFrame:
         """Prune the scan to the partitions that `scope` touches. These are days or buckets, so they are few."""
         value = F.col(self.partition).cast("string")
@@ -106,7 +112,7 @@ class KeyedTable(_Table):
         return f"{self.out_dir}/_staging/{self.name}"
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", self.partition).sortWithinPartitions(self.partition, *self.order)
+        return self._balance(rows, self.order).sortWithinPartitions(self.partition, *self.order)
 
 
 @dataclass(frozen=True)
@@ -114,8 +120,8 @@ class BatchLog(_Table):
     """A table that a stream appends to. Each micro-batch has its own folders, which a replay overwrites."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        batch = rows.select(*self.schema.names, F.lit(batch_id).alias("batch_id")).hint("rebalance", self.partition)
-        _overwrite_partitions(batch, self.path, [self.partition, "batch_id"])
+        batch = self._balance(rows.select(*self.schema.names), self.schema.names)
+        _overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), self.path, [self.partition, "batch_id"])
 
     def read(self, partitions_of: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
         """The logged rows, optionally only those of earlier batches and in the partitions of a DataFrame."""
