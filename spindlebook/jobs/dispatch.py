@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from spindlebook.jobs.daily_report import ReportService
 from spindlebook.plans.report.answers import DEFAULT_LETTERHEAD, Letterhead, settle_dispatches
-from spindlebook.plans.report.requests import QUEUE, decode_dispatches, describe_queue, list_subscriptions, queue_requests
+from spindlebook.plans.report.requests import (
+    QUEUE,
+    decode_dispatches,
+    describe_queue,
+    list_subscriptions,
+    queue_requests,
+)
 from spindlebook.sinks.messages import MESSAGE_KEY, message_table, unrecorded, with_publishing_day
 from spindlebook.sources.schemas import BIGINT, INT, MESSAGES, TEXT, columns
 from spindlebook.sources.tables import Tables

@@ -16,7 +16,8 @@ def refresh_details(details: KeyedTable, tables: Tables, new_cycles: DataFrame)
     """Replace each detail section that one of `new_cycles` belongs to, and return what changed in it.
 
     `tables` holds all cycles, the new ones included. A section is replaced whole because one cycle can move
-    its lot's fence and the line numbers of all others.
+    its lot's fence and the line numbers of all others. To renew all three sections and the index as well,
+    give the touched reports to `ReportStore.write`.
     """
     touched = materialize(report_cycles(tables.replace(cycles=new_cycles)).select(*REPORT_KEY).distinct())
 

@@ -5,10 +5,11 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlebook.functions.clock import week_start
 from spindlebook.functions.nulls import all_present
 from spindlebook.plans.production.lots import LOT_KEY
-from spindlebook.sinks.parquet import KeyedTable, bucket_of
-from spindlebook.sources.schemas import BIGINT, INT, TEXT, TIMESTAMP, columns
+from spindlebook.sinks.parquet import KeyedTable, partition_day
+from spindlebook.sources.schemas import BIGINT, DATE, TEXT, TIMESTAMP, columns
 from spindlebook.sources.tables import read_table
 from spindlebook.storage import materialize, output_folder
 
@@ -26,10 +27,10 @@ LOT_TOTALS = columns(
 
 
 class LotTotals:
-    """The stored totals of every lot."""
+    """The stored totals of every lot, by the week in which it last ran, so that finished lots are not rewritten."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.table = KeyedTable(spark, out_dir, "lot_totals", columns(LOT_TOTALS, bucket=INT), "bucket", LOT_KEY)
+        self.table = KeyedTable(spark, out_dir, "lot_totals", columns(LOT_TOTALS, week=DATE), "week", LOT_KEY)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*LOT_TOTALS.names)
@@ -41,10 +42,12 @@ class LotTotals:
         overlaps the one before adds only what is new.
         """
         self.table.recover()
-        counted_up_to = self.table.read().agg(F.max("last_seq")).first()[0]
+        known = self.table.read()
+        counted_up_to = known.agg(F.max("last_seq")).first()[0]
         new_cycles = load if counted_up_to is None else load.where(F.col("seq") > counted_up_to)
         added = materialize(_add_up(_as_totals(new_cycles)))
-        self.table.merge(added.select("bucket", *LOT_KEY), lambda stored: _add_up(stored.unionByName(added)))
+        places = known.join(added, list(LOT_KEY), "semi").unionByName(added).select("week", *LOT_KEY)
+        self.table.merge(places, lambda stored: _add_up(stored.unionByName(added)))
 
     def catch_up(self, cycles: DataFrame, loads: int) -> None:
         """Merge a backlog in several loads of equal `seq` range, so that a failure loses one load at most."""
@@ -61,17 +64,18 @@ def _as_totals(cycles: DataFrame) -> DataFrame:
     return (
         cycles.where(all_present(*LOT_KEY))
         .withColumnsRenamed({"start_ts": "first_start", "end_ts": "last_end", "seq": "last_seq"})
-        .withColumns({"n_cycles": F.lit(1), "bucket": bucket_of(*LOT_KEY)})
+        .withColumns({"n_cycles": F.lit(1), "week": week_start(partition_day("last_end"))})
     )
 
 
 def _add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("bucket", *LOT_KEY).agg(
+    return totals.groupBy(*LOT_KEY).agg(
         *[F.sum(name).alias(name) for name in ("n_cycles", "period_ms", "active_ms")],
         F.min("first_start").alias("first_start"),
         F.max("last_end").alias("last_end"),
         F.max("last_seq").alias("last_seq"),
         F.max_by("plan_count", "last_seq").alias("plan_count"),
+        F.max("week").alias("week"),
     )
 
 

@@ -19,7 +19,8 @@ SHORTEST_STOPPAGE_S = HOUR_S // 2
 
 def busy_spans(cycles: DataFrame) -> DataFrame:
     """The spans in which each machine of each shop runs. Resent and overlapping cycles count once."""
-    spans = plausible_spans(cycles.where(all_present("ent_code", "mkey"))).select("ent_code", "mkey", *BY_START, "end_s")
+    spans = plausible_spans(cycles.where(all_present("ent_code", "mkey")))
+    spans = spans.select("ent_code", "mkey", *BY_START, "end_s")
     shops = Groups.of(spans, ["ent_code"], BY_START, size=cycles.count(), identity="seq", regroup_by=["mkey"])
     return shops.pipe(lambda shop: without_overlaps(shop.regroup(["ent_code", "mkey"], BY_START)))
 

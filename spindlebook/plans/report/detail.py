@@ -111,7 +111,7 @@ def number_detail_rows(reports: Groups) -> Groups:
 
 def later_setups(tables: Tables, also: Sequence[str] = ()) -> DataFrame:
     """The rows of `group_setups` without first cycles, that is the setups that lie within a working day."""
-    return group_setups(tables, also=also).pipe(mark_first_cycles).where(F.col("first_flag").isNull())
+    return group_setups(tables, MACHINE_DAY, also).pipe(mark_first_cycles).where(F.col("first_flag").isNull())
 
 
 def is_odd(number: str) -> Column:

@@ -2,16 +2,17 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spindlebook.functions.clock import day_literal
 from spindlebook.operators.joins import lookup
 from spindlebook.sources.schemas import BIGINT, BOOLEAN, columns
-from spindlebook.storage import create_marker, exists
+from spindlebook.storage import create_marker, exists, list_names
 
-BUCKETS = 8
 WRITERS_PER_PARTITION = 8
 
 
@@ -30,21 +31,25 @@ class _Table:
     def exists(self) -> bool:
         return exists(self.spark, self.path)
 
-    def _scan(self, schema: StructType) -> DataFrame:
-        if not self.exists():
+    def _scan(self, schema: StructType, partitions_of: DataFrame | None) -> DataFrame:
+        """All partitions, or only those that `partitions_of` names. These are days or buckets, so they are few.
+
+        Naming the folders spares Spark from listing the files of the whole history.
+        """
+        folders = [self.path] if self.exists() else []
+        if folders and partitions_of is not None:
+            named = partitions_of.select(F.concat(F.lit(f"{self.partition}="), F.col(self.partition).cast("string")))
+            present = list_names(self.spark, self.path).intersection(row[0] for row in named.distinct().collect())
+            folders = [f"{self.path}/{name}" for name in sorted(present)]
+        if not folders:
             return _no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
 
     def _balance(self, rows: DataFrame, salt_columns: Sequence[str]) -> DataFrame:
         """Shuffle for writing. Adaptive execution merges small partitions and splits large ones further."""
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_columns), F.lit(WRITERS_PER_PARTITION)))
         return salted.hint("rebalance", self.partition, "_salt").drop("_salt")
 
-    def _in_partitions_of(self, stored: DataFrame, scope: DataFrame) -> DataFrame:
-        """Prune the scan to the partitions that `scope` touches. These are days or buckets, so they are few."""
-        value = F.col(self.partition).cast("string")
-        return stored.where(value.isin([row[0] for row in scope.select(value).distinct().collect()]))
-
 
 @dataclass(frozen=True)
 class KeyedTable(_Table):
@@ -61,10 +66,8 @@ class KeyedTable(_Table):
 
     def read(self, scope: DataFrame | None = None) -> DataFrame:
         """The stored rows, or those in `scope`. A table that was never written has none."""
-        stored = self._scan(self.schema)
-        if scope is None or not self.exists():
-            return stored
-        return lookup(self._in_partitions_of(stored, scope), scope, scope.columns, "semi").select(*self.schema.names)
+        stored = self._scan(self.schema, scope)
+        return stored if scope is None else lookup(stored, scope, scope.columns, "semi").select(*self.schema.names)
 
     def write(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
         """Let `rows` take the place of the stored rows in `scope`, or of all stored rows without one."""
@@ -83,7 +86,7 @@ class KeyedTable(_Table):
         table as it was, and one that dies after it is completed by `recover`.
         """
         self.recover()
-        touched = self._in_partitions_of(self._scan(self.schema), scope)
+        touched = self._scan(self.schema, scope)
         kept = lookup(touched, scope, scope.columns, "anti")
         combined = combine(lookup(touched, scope, scope.columns, "semi")).select(*self.schema.names)
         # A placeholder per touched partition tells `recover` about those that are left without a row.
@@ -125,17 +128,15 @@ class BatchLog(_Table):
 
     def read(self, partitions_of: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
         """The logged rows, optionally only those of earlier batches and in the partitions of a DataFrame."""
-        logged = self._scan(columns(self.schema, batch_id=BIGINT))
-        if partitions_of is not None and self.exists():
-            logged = self._in_partitions_of(logged, partitions_of)
+        logged = self._scan(columns(self.schema, batch_id=BIGINT), partitions_of)
         if before_batch is not None:
             logged = logged.where(F.col("batch_id") < before_batch)
         return logged.drop("batch_id")
 
 
-def bucket_of(*keys: str) -> Column:
-    """A partition value for tables whose rows belong to no day. A bucket may hold any number of files."""
-    return F.pmod(F.hash(*keys), F.lit(BUCKETS))
+def partition_day(timestamp: str) -> Column:
+    """The date of a timestamp as a partition value. Rows without one go to the first day of the calendar."""
+    return F.coalesce(F.col(timestamp).cast("date"), day_literal(date.min))
 
 
 def write_whole(rows: DataFrame, path: str) -> DataFrame:

@@ -1,0 +1,20 @@
+"""Optional repairs of the input, for cycles that the strict rules of the report would leave out."""
+
+from pyspark.sql import functions as F
+
+from spindlebook.functions.clock import report_day_end
+from spindlebook.sources.tables import Tables
+
+
+def ignore_code_case(tables: Tables) -> Tables:
+    """Match enterprise codes regardless of case and trailing spaces, as most database collations do."""
+    code = F.lower(F.rtrim("ent_code"))
+    return tables.replace(
+        cycles=tables.cycles.withColumn("ent_code", code), enterprises=tables.enterprises.withColumn("ent_code", code)
+    )
+
+
+def keep_day_edge(tables: Tables) -> Tables:
+    """Move starts in the last fraction of a second before midnight to 23:59:59, so that they count for their day."""
+    start = F.col("start_ts")
+    return tables.replace(cycles=tables.cycles.withColumn("start_ts", F.least(start, report_day_end(start))))

@@ -23,7 +23,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table with its declared schema. A missing or mistyped column is an error, not a null."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_checked_path(spark, data_dir, name))
+    schema = SCHEMAS[name]
+    return spark.read.schema(schema).parquet(_checked_path(spark, data_dir, name)).selectExpr(*schema.names)
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

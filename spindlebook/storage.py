@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_MARKER = "_SPINDLEBOOK"
 
+_made_in_block: ContextVar[list | None] = ContextVar("made_in_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without the setting."""
@@ -20,39 +25,57 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/spindlebook/{purpose}-{uuid.uuid4().hex}"
-
-
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """Where a job writes: `out_dir`, or a new folder in the shared one.
 
     A job that runs again replaces its earlier results. So that it can never replace anything else, it
     refuses a folder that had other content before the first run.
     """
-    folder = new_folder(spark, job) if out_dir is None else str(out_dir).rstrip("/")
-    if not exists(spark, f"{folder}/{OUTPUT_MARKER}"):
-        file_system, path = _locate(spark, folder)
-        if file_system.exists(path) and len(file_system.listStatus(path)) > 0:
+    folder = _new_folder(spark, job) if out_dir is None else str(out_dir).rstrip("/")
+    content = list_names(spark, folder)
+    if OUTPUT_MARKER not in content:
+        if content:
             raise FileExistsError(f"{folder} holds files that this library did not write; choose an empty folder.")
         create_marker(spark, f"{folder}/{OUTPUT_MARKER}")
     return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and read them back, without their lineage.
+    """Compute `rows` once into a new folder in the shared one, and read them back without their lineage.
 
-    The folder is made here and is removed when the application ends.
+    The folder is removed when the application ends, or earlier within `short_lived_steps`.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    folder = _new_folder(spark, "step")
     rows.write.parquet(folder)
     file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
+    made = _made_in_block.get()
+    if made is None:
+        file_system.deleteOnExit(path)
+    else:
+        made.append((file_system, path))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def short_lived_steps() -> Iterator[None]:
+    """Remove the folders that `materialize` makes within the block, so that a stream does not pile them up."""
+    made = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for file_system, path in made:
+            file_system.delete(path, True)
+
+
+def list_names(spark: SparkSession, folder: str) -> set[str]:
+    """The names directly in a folder; none if it does not exist."""
+    file_system, path = _locate(spark, folder)
+    return {entry.getPath().getName() for entry in file_system.listStatus(path)} if file_system.exists(path) else set()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)
@@ -69,6 +92,10 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path).close()
 
 
+def _new_folder(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/spindlebook/{purpose}-{uuid.uuid4().hex}"
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -7,15 +7,13 @@ from spindlebook.functions.clock import HOUR_S, from_clock_second, to_clock_seco
 from spindlebook.operators.joins import lookup
 from spindlebook.plans.report.detail import REPORT_KEY, report_cycles
 from spindlebook.plans.report.outliers import OUTLIERS, find_outliers
-from spindlebook.sinks.parquet import BatchLog, KeyedTable
+from spindlebook.sinks.parquet import BatchLog, KeyedTable, partition_day
 from spindlebook.sources.schemas import BIGINT, CYCLES, DATE, TIMESTAMP, columns
 from spindlebook.sources.tables import Tables, read_stream, read_table
 from spindlebook.storage import materialize, output_folder
 from spindlebook.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
 
 DATED_CYCLES = columns(CYCLES, day=DATE)
-# The partition of cycles without a start.
-NO_DAY = "DATE '0001-01-01'"
 
 HOUR_KEY = ("day", "ent_id", "hour_start")
 HOURLY_OUTPUT = columns(
@@ -27,7 +25,7 @@ MACHINE_HOURS = columns(
 
 
 def _with_day(cycles: DataFrame) -> DataFrame:
-    return cycles.withColumn("day", F.coalesce(F.col("start_ts").cast("date"), F.expr(NO_DAY)))
+    return cycles.withColumn("day", partition_day("start_ts"))
 
 
 def stream_cycle_dedup(
@@ -100,5 +98,7 @@ def stream_hourly_output(
         board.write(hours.agg(F.count_distinct("mkey").alias("n_machines"), *sums), touched)
 
     cycles = read_stream(spark, data_dir, "cycles", pace.files_per_batch)
+    # Spark cannot prune columns from within a batch handler.
+    cycles = cycles.select("ent_code", "mkey", "start_ts", "period_ms", "active_ms")
     run_streams(out_dir, pace, hourly_output=each_batch(cycles, update))
     return board.read().select(*HOURLY_OUTPUT.names)

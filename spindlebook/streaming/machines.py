@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlebook.functions.clock import DAY_S, HOUR_S, seconds
+from spindlebook.functions.clock import DAY_S, HOUR_S, day_literal, seconds
 from spindlebook.operators.groups import Groups
+from spindlebook.operators.joins import lookup
 from spindlebook.operators.running import EarlierMax, RunningSum
-from spindlebook.sinks.parquet import KeyedTable, bucket_of
-from spindlebook.sources.schemas import BIGINT, INT, TEXT, TIMESTAMP, columns
+from spindlebook.sinks.parquet import KeyedTable, partition_day
+from spindlebook.sources.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from spindlebook.sources.tables import read_stream, read_table
 from spindlebook.storage import materialize, output_folder
 from spindlebook.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
 
 SESSION_GAP_S = HOUR_S // 2
+STATUS_BUCKETS = 8
 
 # Start and seq come first, so that the greatest of these structs is the latest cycle.
 LATEST_CYCLE = ("start_ts", "seq", "ent_code", "lot", "program", "plan_count", "part_count", "end_ts")
@@ -46,7 +48,7 @@ def stream_machine_status(
         .where(F.col("start_ts").isNotNull())
         .groupBy("mkey")
         .agg(F.max(F.struct(*LATEST_CYCLE)).alias("latest"), F.count("*").alias("n_cycles"))
-        .select("mkey", "latest.*", "n_cycles", bucket_of("mkey").alias("bucket"))
+        .select("mkey", "latest.*", "n_cycles", F.pmod(F.hash("mkey"), F.lit(STATUS_BUCKETS)).alias("bucket"))
     )
 
     def upsert(updated: DataFrame, _: int) -> None:
@@ -59,7 +61,8 @@ def stream_machine_status(
 
 def merge_sessions(stretches: DataFrame) -> DataFrame:
     """Join each machine's stretches of work, cycles or earlier sessions, that lie within `SESSION_GAP_S`."""
-    totals = [F.max("session_end").alias("session_end"), *[F.sum(name).alias(name) for name in ("n_cycles", "active_ms")]]
+    totals = [F.sum(name).alias(name) for name in ("n_cycles", "active_ms")]
+    totals.append(F.max("session_end").alias("session_end"))
     distinct_starts = stretches.groupBy("mkey", "session_start").agg(*totals)
     opens_session = F.col("session_start") - F.col("busy_until") > seconds(SESSION_GAP_S)
     numbered = (
@@ -78,29 +81,39 @@ def _as_sessions(cycles: DataFrame) -> DataFrame:
     return plausible.select("mkey", start, end, F.lit(1), "active_ms").toDF(*SESSIONS.names)
 
 
+def _affected_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The machines and days on which sessions end that new ones may be merged with, or that result from that."""
+    reach = (F.col("session_start") - seconds(SESSION_GAP_S)).cast("date")
+    machines = arrived.groupBy("mkey").agg(F.min(reach).alias("from_day"))
+    recent = stored.where(F.col("end_day") >= day_literal(arrived.agg(F.min(reach)).first()[0]))
+    within_reach = lookup(recent, machines, ["mkey"]).where(F.col("end_day") >= F.col("from_day"))
+    return within_reach.select("end_day", "mkey").union(arrived.select(partition_day("session_end"), "mkey")).distinct()
+
+
 def stream_machine_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each machine's working sessions, which end after over half an hour of standstill, and return them.
 
     New cycles are merged with their machines' stored sessions, so a late one can join two sessions into one.
+    Sessions are stored by the day on which they end, and those that ended before the new cycles are not read.
     """
     out_dir = output_folder(spark, out_dir, "machine-sessions")
-    schema = columns(SESSIONS, batch_id=BIGINT, bucket=INT)
-    table = KeyedTable(spark, out_dir, "machine_sessions", schema, "bucket", ["mkey", "session_start"])
+    schema = columns(SESSIONS, batch_id=BIGINT, end_day=DATE)
+    table = KeyedTable(spark, out_dir, "machine_sessions", schema, "end_day", ["mkey", "session_start"])
 
-    def merge(arrived: DataFrame, batch_id: int) -> None:
-        # Merging adds up counts, so a replayed micro-batch is recognised by the number it left in the table.
+    def merge(batch: DataFrame, batch_id: int) -> None:
         table.recover()
-        if not table.read().where(F.col("batch_id") >= batch_id).isEmpty():
-            return
-        stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "bucket": bucket_of("mkey")}
-        touched = arrived.withColumns(stamps).select("bucket", "mkey").distinct()
+        arrived = materialize(merge_sessions(batch))
+        affected = materialize(_affected_days(table.read(), arrived))
+        stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "end_day": partition_day("session_end")}
 
         def combine(stored: DataFrame) -> DataFrame:
             return merge_sessions(stored.select(*SESSIONS.names).unionByName(arrived)).withColumns(stamps)
 
-        table.merge(touched, combine)
+        # Merging adds up counts, so a replayed micro-batch is recognised by the number it left in the table.
+        if table.read(affected).where(F.col("batch_id") == batch_id).isEmpty():
+            table.merge(affected, combine)
 
     cycles = read_stream(spark, data_dir, "cycles", pace.files_per_batch)
     run_streams(out_dir, pace, machine_sessions=each_batch(_as_sessions(cycles), merge))

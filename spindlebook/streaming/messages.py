@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from spindlebook.jobs.daily_report import OUTCOME, ReportService
 from spindlebook.jobs.dispatch import DISPATCH_STATUS
 from spindlebook.plans.report.answers import DEFAULT_LETTERHEAD, Letterhead, settle_dispatches
-from spindlebook.plans.report.requests import QUEUE, decode_dispatches, describe_queue, list_subscriptions, queue_requests
+from spindlebook.plans.report.requests import (
+    QUEUE,
+    decode_dispatches,
+    describe_queue,
+    list_subscriptions,
+    queue_requests,
+)
 from spindlebook.sources.tables import Tables, read_stream, read_table, table_path
 from spindlebook.storage import materialize, output_folder
 from spindlebook.streaming.runner import CATCH_UP, Pace, each_batch, run_streams

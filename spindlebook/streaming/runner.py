@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from spindlebook.storage import short_lived_steps
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -40,4 +42,9 @@ def run_streams(out_dir: str, pace: Pace, **writers: DataStreamWriter) -> None:
 
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """A writer that hands `handle` the new or updated rows of each micro-batch, and the batch's number."""
-    return stream.writeStream.outputMode("update").foreachBatch(handle)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_steps():
+            handle(batch, batch_id)
+
+    return stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)

@@ -4,10 +4,9 @@ import os
 
 import pytest
 
-from spindlebook.operators.skew import HOT_GROUP_ROWS_SETTING
 from spindlebook.session import build_session
 from tests.rough_data import write_rough_tables
-from tests.support import configured
+from tests.support import SMALL_HOT_GROUPS, configured
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +14,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
+        # Tests run thousands of tiny jobs, on which the optimising compiler never pays back its cost.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # This zone skips 02:00 to 03:00 on 2024-03-10, inside the data, and so exposes any use of the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -41,7 +43,7 @@ def rough_dir(tmp_path_factory):
 @pytest.fixture
 def hot_groups(spark):
     """Make groups of a few dozen rows count as hot, so that small data takes the paths meant for skew."""
-    with configured(spark, {HOT_GROUP_ROWS_SETTING: "32"}):
+    with configured(spark, SMALL_HOT_GROUPS):
         yield
 
 

@@ -23,7 +23,13 @@ ENTERPRISES = [
     (6, "quiet", ""),
 ]
 MACHINES = list(enumerate(["10", "2", "A1", None, " 2", "2.5", "-4", "4e1", "987654321012", ""], start=1))
-SHOP_MACHINES = {"big": [1, 1, 1, 1, 1, 2, 3, 4, 5], "twin": [6, 7, 1], "zero": [8, 9, 99], "nameless": [10], "quiet": [2]}
+SHOP_MACHINES = {
+    "big": [1, 1, 1, 1, 1, 2, 3, 4, 5],
+    "twin": [6, 7, 1],
+    "zero": [8, 9, 99],
+    "nameless": [10],
+    "quiet": [2],
+}
 
 
 def write_rough_tables(folder, seed=7):
@@ -69,7 +75,7 @@ def _cycle(rng):
         "end_ts": start + timedelta(milliseconds=elapsed),
         "period_ms": period,
         "active_ms": rng.choice([rng.randrange(200_000, 330_000, 250)] * 15 + [0, -1, 900_000]),
-        "idle_ms": rng.choice([idle] * 99 + [4_000_000_000]) if code != "zero" else rng.choice([0, 0, 0, 0, -1000, idle]),
+        "idle_ms": rng.choice([0, 0, 0, 0, -1000, idle] if code == "zero" else [idle] * 99 + [4_000_000_000]),
     }
     return _with_nulls(rng, values)
 
@@ -155,16 +161,18 @@ def _date_text(rng):
 
 
 def _report_payload(rng):
-    payload = {"ent_id": rng.choice([1, 1, 1, "1", "01", 2.0, " 2", 3, 6, 6, "x", 77, None]), "report_date": _date_text(rng)}
+    ent_id = rng.choice([1, 1, 1, "1", "01", 2.0, " 2", 3, 6, 6, "x", 77, None])
+    payload = {"ent_id": ent_id, "report_date": _date_text(rng)}
     return payload | rng.choice([{}] * 3 + [{"recv_email_addr": to} for to in ("a@x.example, b@x.example", "", None)])
 
 
 def _dispatch_payload(rng):
-    return {"report_date": _date_text(rng)} | rng.choice([{}, {"only_receive_email": "검토@x.example"}, {"only_receive_email": ""}])
+    overrides = [{}, {"only_receive_email": "검토@x.example"}, {"only_receive_email": ""}]
+    return {"report_date": _date_text(rng)} | rng.choice(overrides)
 
 
 def _messages(rng, count, payload):
-    broken = [None, "", "{not base64}", encoded(b'{"a": "\xff"}'), encoded('{"ent_id": 1'), encoded("[{}]"), encoded("null")]
+    broken = [None, "", "{not base64}", *map(encoded, [b'{"a": "\xff"}', '{"ent_id": 1', "[{}]", "null"])]
     rows = [
         {
             "request_id": 100 + number,

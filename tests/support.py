@@ -14,9 +14,12 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spindlebook.operators.skew import HOT_GROUP_ROWS_SETTING
 from spindlebook.sources.schemas import SCHEMAS
 from spindlebook.sql_statements import sql_statement
 
+SMALL_HOT_GROUPS = {HOT_GROUP_ROWS_SETTING: "32"}
+
 
 class Interrupted(Exception):
     """Raised by tests in place of a crash."""
@@ -134,13 +137,18 @@ def _signature(table):
 
 
 def _sorted_rows(table):
-    def key(row):
-        return [(value is not None, float(f"{value:.7g}") if isinstance(value, float) else value) for value in row]
+    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
+
 
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=key)
+def _sort_key(value):
+    """Nulls first and NaN last. Doubles are shortened, so that noise in their last digits moves no row."""
+    if isinstance(value, float):
+        return (2, None) if math.isnan(value) else (1, float(f"{value:.7g}"))
+    return (int(value is not None), value)
 
 
 def _close(got, wanted):
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-8, abs_tol=1e-9)
+        return math.isclose(got, wanted, rel_tol=1e-8, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
     return got == wanted

@@ -1,35 +1,51 @@
-"""Every query and job whose result SQL can state gives that result."""
+"""Every query and job whose result SQL can state gives that result, and all of them cope with empty tables.
+
+On small data a query mostly waits for Spark to plan it, so the selected cases are started side by side.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from spindlebook.catalog import JOBS, QUERIES, STREAMS
 from spindlebook.sql_statements import stated_names
-from tests.support import assert_same, stated_result, write_tables
+from tests.support import SMALL_HOT_GROUPS, assert_same, stated_result, write_tables
 
 EVERYTHING = {**QUERIES, **JOBS, **STREAMS}
 STATED = [name for name in EVERYTHING if name in stated_names()]
 
 
-def check(spark, name, data_dir):
-    assert_same(EVERYTHING[name](spark, data_dir).toArrow(), stated_result(name, data_dir))
+@pytest.fixture(scope="module")
+def data_dirs(medium_dir, rough_dir, tmp_path_factory):
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"), enterprises=[], machines=[])
+    return {"ordinary": medium_dir, "rough": rough_dir, "rough_with_hot_groups": rough_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_ordinary_data(spark, medium_dir, name):
-    check(spark, name, medium_dir)
+@pytest.fixture(scope="module")
+def result_of(request, spark, data_dirs):
+    splitting = spark.newSession()
+    for key, value in SMALL_HOT_GROUPS.items():
+        splitting.conf.set(key, value)
 
+    def compute(name, data):
+        return EVERYTHING[name](splitting if data == "rough_with_hot_groups" else spark, data_dirs[data]).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_rough_data(spark, rough_dir, name):
-    check(spark, name, rough_dir)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    # PySpark sets up its first batch handler without a lock, so streams wait for their turn.
+    cases = [(case["name"], case["data"]) for case in selected if case["name"] not in STREAMS]
+    pool = ThreadPoolExecutor(4)
+    started = {case: pool.submit(compute, *case) for case in cases}
+    yield lambda *case: started[case].result() if case in started else compute(*case)
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_rough_data_with_hot_groups_split(spark, rough_dir, hot_groups, name):
-    check(spark, name, rough_dir)
+@pytest.mark.parametrize("data", ["ordinary", "rough", "rough_with_hot_groups"])
+def test_result_is_as_stated(result_of, data_dirs, data, name):
+    assert_same(result_of(name, data), stated_result(name, data_dirs[data]))
 
 
 @pytest.mark.parametrize("name", EVERYTHING)
-def test_empty_tables_give_an_empty_result(spark, tmp_path, name):
-    data_dir = write_tables(tmp_path, enterprises=[], machines=[])
-    assert EVERYTHING[name](spark, data_dir).collect() == []
+@pytest.mark.parametrize("data", ["empty"])
+def test_empty_tables_give_an_empty_result(result_of, data, name):
+    assert result_of(name, data).num_rows == 0

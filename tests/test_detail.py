@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from spindlebook.plans.report.detail import detail_layout
+from spindlebook.plans.report.detail import detail_layout, list_cycles
 from spindlebook.plans.report.outliers import detail_report_with_stats, lot_setup_stats, lot_statistics
+from spindlebook.sources.repairs import ignore_code_case, keep_day_edge
 from spindlebook.sources.tables import Tables
 from tests.support import cycle, setting, tuples, write_tables
 
@@ -98,7 +99,8 @@ def shared_lot():
 
 
 def test_machines_share_a_lot_but_enterprises_and_days_do_not(spark, tmp_path):
-    elsewhere = [cycle(seq, ent_code="other") for seq in (10, 11)] + [cycle(seq, "2024-03-06 08:00") for seq in (12, 13)]
+    elsewhere = [cycle(seq, ent_code="other") for seq in (10, 11)]
+    elsewhere += [cycle(seq, "2024-03-06 08:00") for seq in (12, 13)]
     enterprises = [(1, "acme", "Acme"), (2, "other", "Other")]
     stats = lot_setup_stats(spark, write_tables(tmp_path, cycles=shared_lot() + elsewhere, enterprises=enterprises))
     assert tuples(stats, "ent_id", "n", "idle_fence") == [(1, 1, 10), (1, 4, 55), (2, 1, 10)]
@@ -109,3 +111,10 @@ def test_the_stored_multiplier_goes_before_the_default(spark, tmp_path, stored,
     ref_codes = [setting("proc_report_const", "1", number=k) for k in stored]
     tables = Tables.read(spark, write_tables(tmp_path, cycles=shared_lot(), ref_codes=ref_codes), default_k=3)
     assert tuples(lot_statistics(tables), "idle_fence") == [(fence,)]
+
+
+def test_repairs_bring_back_cycles_with_a_sloppy_code_or_a_start_at_the_day_edge(spark, tmp_path):
+    cycles = [cycle(1), cycle(2, ent_code="ACME "), cycle(3, "23:59:59.5"), cycle(4, None), cycle(5, ent_code=" acme")]
+    tables = Tables.read(spark, write_tables(tmp_path, cycles=cycles))
+    assert tuples(list_cycles(tables), "seq") == [(1,)]
+    assert tuples(list_cycles(ignore_code_case(keep_day_edge(tables))), "seq") == [(1,), (2,), (3,)]

@@ -86,7 +86,7 @@ CASES = {
     addresses.is_well_formed: {"a.b+c@x.example": True, "a@b": True, "@b": False, "a@b@c": False, "a@b\n": False},
     messages.wrap: {"{}": "e30=", "긴" * 100: encoded("긴" * 100)},
     # The broken payloads are made up for the test.
-    messages.unwrap: {"e30=": "{}", "e30": None, "e3\n0=": None, "e30=e30=": None, "e===": None, encoded(b"\xff"): None},
+    messages.unwrap: {"e30=": "{}", **dict.fromkeys(["e30", "e3\n0=", "e30=e30=", "e===", encoded(b"\xff")])},
 }
 
 

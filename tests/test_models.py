@@ -68,7 +68,8 @@ def test_setup_effects_leave_no_slope_in_the_ridge_objective(spark, either_dir):
 def test_machining_times_are_predicted_with_under_half_the_error_of_the_shop_median(spark, medium_dir):
     result = as_pandas(machining_time.machining_time_model(spark, medium_dir))
     assert len(result) >= 5000
-    assert (result.predicted_ms - result.period_ms).abs().mean() < (result.baseline_ms - result.period_ms).abs().mean() / 2
+    errors = result[["predicted_ms", "baseline_ms"]].sub(result.period_ms, axis=0).abs().mean()
+    assert errors.predicted_ms < errors.baseline_ms / 2
 
 
 def test_every_test_cycle_gets_a_prediction_and_the_median_of_its_shop_or_of_all(spark, either_dir):
@@ -127,7 +128,9 @@ def test_the_output_forecast_counts_silent_days_and_does_not_see_the_test_week(s
     days = pd.date_range("2024-03-01", "2024-03-17").date
     detail = stated_result("detail_report", rough_dir).to_pandas()
     output = pd.crosstab(detail.ent_id, detail.report_date).reindex(columns=days, fill_value=0)
-    expected = [(ent_id, day, row[day], row[days[:-7]].mean()) for ent_id, row in output.iterrows() for day in days[-7:]]
+    expected = [
+        (ent_id, day, row[day], row[days[:-7]].mean()) for ent_id, row in output.iterrows() for day in days[-7:]
+    ]
 
     tables = Tables.read(spark, rough_dir)
     forecast = forecast_last_week(tables)
@@ -214,4 +217,5 @@ def test_lot_finishes_are_forecast_better_than_by_extending_the_elapsed_time(spa
 
     extended = lots.as_of + (lots.as_of - lots.first_start) * lots.remaining / lots.pieces
     assert len(lots) >= 15
-    assert (lots.expected_finish - lots.plan_reached_at).abs().median() < (extended - lots.plan_reached_at).abs().median() / 2
+    plain_error = (extended - lots.plan_reached_at).abs().median()
+    assert (lots.expected_finish - lots.plan_reached_at).abs().median() < plain_error / 2

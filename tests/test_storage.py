@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spindlebook.sinks import parquet
 from spindlebook.sinks.parquet import BatchLog, KeyedTable
 from spindlebook.sources.schemas import INT, TEXT, columns
-from spindlebook.storage import materialize, output_folder, shared_folder
+from spindlebook.storage import exists, materialize, output_folder, shared_folder, short_lived_steps
 from tests.support import Interrupted, frame, tuples
 
 SCHEMA = columns(day=INT, key=TEXT, amount=INT)
@@ -75,6 +75,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_short_lived_steps_are_removed_and_others_are_kept(spark):
+    kept = materialize(spark.range(3))
+    with short_lived_steps():
+        files = materialize(kept).inputFiles()
+    assert files and not any(exists(spark, file) for file in files)
+    assert kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_an_error(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
