@@ -12,7 +12,7 @@ from spindlebook.functions.clock import DAY_S, HOUR_S, WEEK_S, from_clock_second
 from spindlebook.operators.joins import lookup
 from spindlebook.operators.schedules import after_covered_seconds, covered_seconds
 from spindlebook.plans.production.schedule import working_cover
-from spindlebook.plans.report.detail import report_cycles
+from spindlebook.plans.report.detail import CODED_MACHINE_DAY, attribute, dated_cycles
 from spindlebook.sources.tables import Tables
 from spindlebook.storage import materialize
 
@@ -22,15 +22,16 @@ USUAL_SHARE = 0.25
 HORIZON_S = 365 * DAY_S
 
 
-def working_weeks(cycles: DataFrame, work_times: DataFrame) -> DataFrame:
+def working_weeks(tables: Tables) -> DataFrame:
     """Each enterprise's `cover` of the week: its working time on the kinds of day on which it is seen to work.
 
     Working time is the registered shifts without breaks or, failing those, the hours in which cycles start.
     Monday to Friday are taken together, so that a holiday does not strike its weekday from the calendar.
     """
-    # At most 3 × 24 rows per enterprise.
     when = [like_weekdays(F.col("report_date")).alias("weekdays"), F.hour("start_ts").alias("hour")]
-    starts = cycles.groupBy("ent_id", *when).count()
+    by_machine = attribute(dated_cycles(tables).groupBy("ent_code", "mkey", *when).count(), tables)
+    # At most 3 × 24 rows per enterprise.
+    starts = materialize(by_machine.groupBy("ent_id", "weekdays", "hour").agg(F.sum("count").alias("count")))
 
     def usual(unit: str) -> DataFrame:
         volumes = starts.groupBy("ent_id", unit).agg(F.sum(F.col("count") / F.size("weekdays")).alias("volume"))
@@ -44,7 +45,7 @@ def working_weeks(cycles: DataFrame, work_times: DataFrame) -> DataFrame:
     return (
         usual("weekdays")
         .join(observed, "ent_id")
-        .join(working_cover(work_times), "ent_id", "left")
+        .join(working_cover(tables.work_times), "ent_id", "left")
         .withColumn("weekday", F.explode("weekdays"))
         .select("ent_id", "weekday", F.inline(F.coalesce("cover", "hours")))
         .groupBy("ent_id")
@@ -52,14 +53,15 @@ def working_weeks(cycles: DataFrame, work_times: DataFrame) -> DataFrame:
     )
 
 
-def machine_paces(cycles: DataFrame, weeks: DataFrame) -> DataFrame:
+def machine_paces(tables: Tables, weeks: DataFrame) -> DataFrame:
     """Per machine and lot: pieces made, the latest plan and start, and `pace_s`, the working seconds per piece.
 
     Pace is taken within days, so that the days on which a lot was set aside do not slow it. Where that
     tells nothing, as for a single piece, the machining time stands in.
     """
     plan = F.when(F.col("plan_count") > 0, F.struct("seq", "plan_count"))
-    days = cycles.groupBy("ent_id", "mkey", "lot", "report_date").agg(
+    cycles = dated_cycles(tables).where(F.col("lot").isNotNull())
+    days = cycles.groupBy(*CODED_MACHINE_DAY, "lot").agg(
         F.count_distinct("start_ts").alias("pieces"),
         to_clock_second(F.min("start_ts")).alias("first_s"),
         to_clock_second(F.max("start_ts")).alias("last_s"),
@@ -69,7 +71,7 @@ def machine_paces(cycles: DataFrame, weeks: DataFrame) -> DataFrame:
     worked = covered_seconds(F.col("cover"), F.col("first_s"), F.col("last_s"), WEEK_S)
     between_pieces = F.try_divide(F.sum("worked_s"), F.sum(F.col("pieces") - 1))
     return (
-        lookup(days, weeks, ["ent_id"])
+        lookup(attribute(days, tables), weeks, ["ent_id"])
         .withColumn("worked_s", worked)
         .groupBy("ent_id", "mkey", "lot")
         .agg(
@@ -87,9 +89,8 @@ def forecast_lot_finish(tables: Tables) -> DataFrame:
     A lot is 'running' on the machines whose latest lot it is. If there are none it is 'paused', and the date
     is what its last machine would achieve by resuming now. A lot beyond the horizon is 'open_ended'.
     """
-    cycles = report_cycles(tables).where(F.col("lot").isNotNull())
-    weeks = materialize(working_weeks(cycles, tables.work_times))
-    paces = materialize(machine_paces(cycles, weeks))
+    weeks = materialize(working_weeks(tables))
+    paces = materialize(machine_paces(tables, weeks))
     now = F.lit(paces.agg(F.max("last_s")).first()[0]).cast("bigint")
 
     machines = paces.groupBy("ent_id", "mkey").agg(F.max("last_s").alias("machine_last_s"))

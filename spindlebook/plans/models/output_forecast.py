@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spindlebook.functions.clock import day_literal, like_weekdays
 from spindlebook.plans.models.holdout import TEST_DAYS, is_test_day
-from spindlebook.plans.report.detail import REPORT_KEY, report_cycles
+from spindlebook.plans.report.detail import REPORT_KEY, count_cycles
 from spindlebook.sources.tables import Tables
 from spindlebook.storage import materialize
 
@@ -19,7 +19,7 @@ def forecast_last_week(tables: Tables) -> DataFrame:
     The forecast is the median output on days of the same kind: weekdays, Saturdays or Sundays. A median
     shrugs off holidays, and days without cycles count as 0.
     """
-    output = materialize(report_cycles(tables).groupBy(*REPORT_KEY).agg(F.count("*").alias("actual")))
+    output = materialize(count_cycles(tables).groupBy(*REPORT_KEY).agg(F.sum("count").alias("actual")))
     first_day, last_day = output.agg(F.min("report_date"), F.max("report_date")).first()
     day, is_test = F.col("report_date"), is_test_day(F.col("report_date"), last_day)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spindlebook.operators.components import connected_components
 from spindlebook.operators.joins import lookup
-from spindlebook.plans.report.detail import report_cycles
+from spindlebook.plans.report.detail import attribute, dated_cycles
 from spindlebook.sources.tables import Tables
 from spindlebook.storage import materialize
 
@@ -16,7 +16,7 @@ def find_cells(tables: Tables) -> DataFrame:
     A machine is linked only to the least machine of each of its lots. That connects the same machines as
     linking all pairs would, with one edge per machine and lot.
     """
-    visits = materialize(report_cycles(tables).select("ent_id", "mkey", "lot").distinct())
+    visits = materialize(attribute(dated_cycles(tables).select("ent_code", "mkey", "lot").distinct(), tables))
     hubs = visits.groupBy("ent_id", "lot").agg(F.min("mkey").alias("hub"))
     links = lookup(visits, hubs, ["ent_id", "lot"], "left")
     roots = connected_components(links, ["ent_id"], "mkey", "hub").withColumnRenamed("node", "mkey")

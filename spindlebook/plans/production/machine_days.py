@@ -9,7 +9,7 @@ from spindlebook.operators.joins import lookup
 from spindlebook.operators.schedules import usable_intervals
 from spindlebook.operators.spans import plausible_spans
 from spindlebook.plans.production.schedule import with_break_seconds
-from spindlebook.plans.report.detail import MACHINE_DAY, report_cycles
+from spindlebook.plans.report.detail import CODED_MACHINE_DAY, MACHINE_DAY, attribute, dated_cycles, report_cycles
 from spindlebook.sources.schemas import SHIFT
 from spindlebook.sources.tables import Tables
 
@@ -22,11 +22,10 @@ def spell_day_totals(tables: Tables) -> DataFrame:
     first_setup = F.min_by("setup_s", "seq")
     has_later_setup = F.count("setup_s") > first_setup.isNotNull().cast("int")
     later_setups = F.when(has_later_setup, F.sum("setup_s") - F.coalesce(first_setup, F.lit(0)))
-    return (
-        report_cycles(tables)
-        .groupBy(*MACHINE_DAY)
-        .agg(F.sum("machining_s").alias("machining_s"), later_setups.alias("setup_s"))
-        .withColumns({"machining_text": korean_text(F.col("machining_s")), "setup_text": korean_text(F.col("setup_s"))})
+    machine_days = dated_cycles(tables).groupBy(*CODED_MACHINE_DAY)
+    totals = machine_days.agg(F.sum("machining_s").alias("machining_s"), later_setups.alias("setup_s"))
+    return attribute(totals, tables).withColumns(
+        {"machining_text": korean_text(F.col("machining_s")), "setup_text": korean_text(F.col("setup_s"))}
     )
 
 
@@ -36,10 +35,10 @@ def measure_utilisation(tables: Tables) -> DataFrame:
     Cycles of a machine that start in the same second are one cycle sent again, and its first copy counts.
     """
     days = (
-        plausible_spans(report_cycles(tables))
-        .groupBy(*MACHINE_DAY, "start_s")
+        plausible_spans(dated_cycles(tables))
+        .groupBy(*CODED_MACHINE_DAY, "start_s")
         .agg(F.min_by("end_s", "seq").alias("end_s"), F.min_by("active_s", "seq").alias("active_s"))
-        .groupBy(*MACHINE_DAY)
+        .groupBy(*CODED_MACHINE_DAY)
         .agg(
             F.count("*").alias("n_cycles"),
             F.min("start_s").alias("start_s"),
@@ -48,7 +47,7 @@ def measure_utilisation(tables: Tables) -> DataFrame:
         )
     )
     start, end = F.col("start_s"), F.col("end_s")
-    return with_break_seconds(days, tables.work_times, start, end).select(
+    return with_break_seconds(attribute(days, tables), tables.work_times, start, end).select(
         *MACHINE_DAY,
         "n_cycles",
         (end - start).alias("span_s"),

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from spindlebook.functions.clock import has_report_day
 from spindlebook.functions.nulls import all_present
 from spindlebook.operators.joins import lookup
-from spindlebook.plans.report.detail import MACHINE_DAY, REPORT_KEY, report_cycles
+from spindlebook.plans.report.detail import (
+    CODED_MACHINE_DAY,
+    MACHINE_DAY,
+    REPORT_KEY,
+    attribute,
+    count_cycles,
+    dated_cycles,
+)
 from spindlebook.plans.report.sections import summarised_days
 from spindlebook.sources.tables import Tables
 
@@ -46,7 +53,6 @@ def reconcile_sections(tables: Tables) -> DataFrame:
     """
     key = [*MACHINE_DAY, "lot"]
     stored = tables.lot_summary.where(all_present(*REPORT_KEY)).select(*key, "parts_made", F.lit(1).alias("stored"))
-    collected = report_cycles(tables).select(*key, F.lit(1).alias("collected"))
     summary_rows, detail_rows = F.col("summary_rows"), F.col("detail_rows")
     finding = (
         F.when(summary_rows == 0, "no_summary")
@@ -55,12 +61,12 @@ def reconcile_sections(tables: Tables) -> DataFrame:
         .when(~F.col("parts_made").eqNullSafe(detail_rows), "count_differs")
     )
     return (
-        stored.unionByName(collected, allowMissingColumns=True)
+        stored.unionByName(count_cycles(tables, "lot"), allowMissingColumns=True)
         .groupBy(*key)
         .agg(
             F.count("stored").alias("summary_rows"),
             F.max("parts_made").alias("parts_made"),
-            F.count("collected").alias("detail_rows"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("detail_rows"),
         )
         .withColumn("finding", finding)
         .where(F.col("finding").isNotNull())
@@ -70,9 +76,9 @@ def reconcile_sections(tables: Tables) -> DataFrame:
 def compare_first_cycles(tables: Tables) -> DataFrame:
     """Per machine and day, the cycle that arrived first, which reports mark, and the one that started first."""
     arrived_first = {"first_seq": "seq", "first_start": "start_ts", "first_idle_s": "idle_s"}
-    return (
-        report_cycles(tables)
-        .groupBy(*MACHINE_DAY)
+    compared = (
+        dated_cycles(tables)
+        .groupBy(*CODED_MACHINE_DAY)
         .agg(
             F.count("*").alias("n_cycles"),
             *[F.min_by(column, "seq").alias(name) for name, column in arrived_first.items()],
@@ -88,6 +94,7 @@ def compare_first_cycles(tables: Tables) -> DataFrame:
         )
         .drop("earliest")
     )
+    return attribute(compared, tables)
 
 
 def find_silent_days(tables: Tables) -> DataFrame:
@@ -95,7 +102,7 @@ def find_silent_days(tables: Tables) -> DataFrame:
 
     Cycles are first reduced to the set of days of each machine, so the calendar bounds every list here.
     """
-    machines = report_cycles(tables).select(*MACHINE_DAY).distinct()
+    machines = count_cycles(tables).select(*MACHINE_DAY)
     calendars = machines.groupBy("ent_id").agg(F.sort_array(F.collect_set("report_date")).alias("working_days"))
     last_active, next_active = F.col("last_active_date"), F.col("next_active_date")
     machine = Window.partitionBy("ent_id", "mkey").orderBy(last_active)

@@ -20,6 +20,7 @@ from spindlebook.sources.tables import Tables
 
 REPORT_KEY = ("ent_id", "report_date")
 MACHINE_DAY = (*REPORT_KEY, "mkey")
+CODED_MACHINE_DAY = ("ent_code", "report_date", "mkey")
 LOT_DAY = (*REPORT_KEY, "lot")
 SETUP_PLACE = (*MACHINE_DAY, "lot", "program")
 TIMELINE = ("start_ts", "seq")
@@ -56,13 +57,38 @@ def report_cycles(tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
 
     `wanted` limits the result to some reports and holds `ent_id` and `report_date`.
     """
+    return _identify(_with_report_day(tables.cycles), tables, wanted).withColumns(_durations())
+
+
+def dated_cycles(tables: Tables) -> DataFrame:
+    """The cycles that have a report day, with it and their durations, before any other table is consulted."""
+    return _with_report_day(tables.cycles).withColumns(_durations())
+
+
+def attribute(totals: DataFrame, tables: Tables) -> DataFrame:
+    """Turn totals of `dated_cycles` per code and machine into the same totals of `report_cycles`.
+
+    `ent_id` takes the place of `ent_code`. Joining after the aggregation means that no cycle is shuffled for
+    the joins, even once enterprises and machines have outgrown a broadcast.
+    """
+    return _identify(totals, tables).select(*["ent_id" if name == "ent_code" else name for name in totals.columns])
+
+
+def count_cycles(tables: Tables, *also_by: str | Column) -> DataFrame:
+    """The `count` of `report_cycles` per enterprise, day, machine and anything in `also_by`."""
+    return attribute(dated_cycles(tables).groupBy(*CODED_MACHINE_DAY, *also_by).count(), tables)
+
+
+def _with_report_day(cycles: DataFrame) -> DataFrame:
     start = F.col("start_ts")
-    cycles = tables.cycles.where(has_report_day(start)).withColumn("report_date", start.cast("date"))
-    cycles = lookup(cycles, tables.enterprises, ["ent_code"])
+    return cycles.where(has_report_day(start)).withColumn("report_date", start.cast("date"))
+
+
+def _identify(rows: DataFrame, tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
+    rows = lookup(rows, tables.enterprises, ["ent_code"])
     if wanted is not None:
-        cycles = lookup(cycles, wanted, REPORT_KEY, "semi")
-    machines = tables.machines.withColumn("machine_no", leading_number(F.col("machine_no")))
-    return lookup(cycles, machines, ["mkey"]).withColumns(_durations())
+        rows = lookup(rows, wanted, REPORT_KEY, "semi")
+    return lookup(rows, tables.machines.withColumn("machine_no", leading_number(F.col("machine_no"))), ["mkey"])
 
 
 def _durations() -> dict[str, Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spindlebook.functions.nulls import all_present
 from spindlebook.operators.groups import number_rows
 from spindlebook.operators.joins import lookup
-from spindlebook.plans.report.detail import REPORT_KEY, is_odd, report_cycles
+from spindlebook.plans.report.detail import REPORT_KEY, count_cycles, is_odd
 from spindlebook.sources.schemas import BIGINT, BOOLEAN, BREAK, INT, LOT_SUMMARY, TEXT, columns
 from spindlebook.sources.tables import Tables, read_table
 
@@ -41,7 +41,7 @@ def summarised_days(tables: Tables, wanted: DataFrame | None = None) -> DataFram
 
 def available_reports(tables: Tables) -> DataFrame:
     """One row per enterprise and day that has a report, with its number of cycles as `detail_rows`."""
-    worked = report_cycles(tables).groupBy(*REPORT_KEY).agg(F.count("*").alias("detail_rows"))
+    worked = count_cycles(tables).groupBy(*REPORT_KEY).agg(F.sum("count").alias("detail_rows"))
     return worked.join(summarised_days(tables), list(REPORT_KEY), "semi")
 
 
