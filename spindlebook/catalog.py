@@ -108,6 +108,7 @@ JOBS = _by_name(
     late_cycles.report_rerun_after_late_cycles,
     reader_export.detail_reader_export,
     reader_export.summary_reader_export,
+    reader_export.break_reader_export,
     cycle_history.cycle_history_load,
     validation.cycle_validation,
     lot_totals.lot_totals_upsert,

@@ -51,7 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
     extract = add_command("extract", extract_tables, _run_extract)
     extract.add_argument("--url", required=True, help="JDBC URL of the database")
     extract.add_argument("--user", help=f"database user; the password is taken from {PASSWORD_VARIABLE}")
-    extract.add_argument("--names", type=Path, help="JSON file with the database's table_names and column_names")
+    extract.add_argument("--names", type=Path, help="JSON file with other table_names and column_names")
     extract.add_argument("--connections", type=int, default=Database.connections)
     extract.add_argument("--ent-id", type=int, help="copy only what this enterprise needs")
     extract.add_argument("--date", type=date.fromisoformat, help="copy only what this day needs")

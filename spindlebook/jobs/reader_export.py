@@ -1,12 +1,16 @@
 """Exporting report sections as readers see them: the visible columns, under their labels, as CSV."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlebook.functions.durations import clock_text
 from spindlebook.plans.report.detail import SHOWN_DURATIONS, list_cycles
-from spindlebook.plans.report.sections import summary_section
+from spindlebook.plans.report.sections import break_section, summary_section
 from spindlebook.sinks.csv import read_csv, write_csv
+from spindlebook.sources.operational_names import COLUMN_NAMES
+from spindlebook.sources.schemas import LOT_SUMMARY
 from spindlebook.sources.tables import Tables, read_table
 from spindlebook.storage import output_folder
 
@@ -32,28 +36,11 @@ DETAIL_LABELS = {
     "cycle_time": "CT",
 }
 SUMMARY_LABELS = {
-    "report_date": "report_date",
-    "ent_name": "집계 대상 업체",
-    "machine_no": "machine_no",
-    "machine_name": "machine_name",
-    "program": "program",
-    "parts_made": "가공개수",
-    "work_start": "조업 시작",
-    "work_end": "조업 종료",
-    "break_s": "조업중 총 휴게시간",
-    "net_work_s": "실 조업시간",
-    "net_load_s": "실 부하시간",
-    "net_active_s": "실 가공시간",
-    "down_vs_work_s": "실 조업 대비 비가동시간",
-    "down_vs_load_s": "실 부하 대비 비가동시간",
-    "util_vs_work": "실 조업시간 대비 가동율",
-    "util_vs_load": "실 부하시간 대비 가동율",
-    "avg_machining_s": "평균 가공시간",
-    "avg_active_s": "평균 실가공시간",
-    "avg_setup_s": "평균 준비교체시간",
-    "avg_wait_s": "평균 가공중 대기시간",
-    "actual_cycle_s": "실 Cycle Time",
+    name: COLUMN_NAMES["lot_summary"].get(name, name)
+    for name in LOT_SUMMARY.names
+    if name not in ("ent_id", "mkey", "lot")
 }
+BREAK_LABELS = {"ent_name": "ent_name", "start_time": "start_time", "end_time": "end_time"}
 
 
 def export_section(section: DataFrame, labels: dict[str, str], path: str) -> DataFrame:
@@ -67,10 +54,10 @@ def export_section(section: DataFrame, labels: dict[str, str], path: str) -> Dat
     return read_csv(section.sparkSession, path, labelled.schema).toDF(*names)
 
 
-def in_reading_order(section: DataFrame, size: int) -> DataFrame:
+def in_reading_order(section: DataFrame, size: int, order: Sequence[str] = READING_ORDER) -> DataFrame:
     """Sort about `size` lines into partitions of equal length, each of which becomes a file."""
     files = max(section.sparkSession.sparkContext.defaultParallelism, size // LINES_PER_FILE)
-    return section.repartitionByRange(files, *READING_ORDER).sortWithinPartitions(*READING_ORDER)
+    return section.repartitionByRange(files, *order).sortWithinPartitions(*order)
 
 
 def with_clock_times(detail: DataFrame) -> DataFrame:
@@ -90,3 +77,11 @@ def summary_reader_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     lot_summary = read_table(spark, data_dir, "lot_summary")
     summary = in_reading_order(summary_section(lot_summary), lot_summary.count())
     return export_section(summary, SUMMARY_LABELS, f"{output_folder(spark, out_dir, 'export')}/summary_csv")
+
+
+def break_reader_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export every break section as CSV, with times of day as clock text, and return what the files hold."""
+    tables = Tables.read(spark, data_dir)
+    breaks = in_reading_order(break_section(tables), tables.work_times.count(), ["ent_id", "row_no"])
+    breaks = breaks.withColumns({f"{bound}_time": clock_text(F.col(f"{bound}_sod")) for bound in ("start", "end")})
+    return export_section(breaks, BREAK_LABELS, f"{output_folder(spark, out_dir, 'export')}/breaks_csv")

@@ -199,9 +199,9 @@ def _hot_totals(rows: DataFrame, keys: Sequence[str], totals: dict[str, Total])
 def _hot_quantiles(rows: DataFrame, keys: Sequence[str], wanted: dict[str, Quantiles]) -> DataFrame:
     """Count each distinct value, rank the counts block by block and pick the values at the wanted ranks."""
     series = [*keys, "_measure"]
-    values = F.posexplode(F.array(*[quantiles.as_double() for quantiles in wanted.values()]))
-    stacked = rows.select(*keys, values.alias("_measure", "_value"))
-    histogram = materialize(stacked.groupBy(*series, "_value").agg(F.count("_value").alias("_count")))
+    entries = F.posexplode(F.array(*[quantiles.histogram_entry() for quantiles in wanted.values()]))
+    stacked = rows.select(*keys, entries.alias("_measure", "_entry")).select(*series, "_entry.*")
+    histogram = materialize(stacked.groupBy(*series, "_value").agg(F.sum("_count").alias("_count")))
     counts = Groups.of(histogram, series, ["_value"])
     ranked = counts.with_totals(_n=F.sum("_count")).with_running(_upto=RunningSum("_count"))
 

@@ -13,18 +13,23 @@ QUARTILES = (0.25, 0.5, 0.75)
 class Quantiles:
     """A total for `Groups`: exact quantiles of the non-null values, or null if there are none.
 
-    One probability gives a number and a sequence of them gives an array.
+    One probability gives a number and a sequence of them gives an array. `count` names a column that says
+    how many times a row's value occurs, if not once.
     """
 
     value: Column | str
     probabilities: float | Sequence[float]
-
-    def as_double(self) -> Column:
-        return (F.col(self.value) if isinstance(self.value, str) else self.value).cast("double")
+    count: str | None = None
 
     def in_memory(self) -> Column:
         """The aggregate for a group whose values fit in one task."""
-        return F.percentile(self.value, self.probabilities)
+        return F.percentile(self.value, self.probabilities, self._occurrences())
+
+    def histogram_entry(self) -> Column:
+        """What a row adds to a histogram, as a struct of `_value` and `_count`. A null adds nothing."""
+        value = F.col(self.value) if isinstance(self.value, str) else self.value
+        count = F.when(value.isNotNull(), self._occurrences()).otherwise(0)
+        return F.struct(value.cast("double").alias("_value"), count.alias("_count"))
 
     def from_histogram(self, value: Column, count_upto: Column, n: Column) -> Column:
         """The same result as an aggregate that needs no memory; see `histogram_quantile`."""
@@ -33,6 +38,9 @@ class Quantiles:
         quantiles = [histogram_quantile(value, count_upto, n, probability) for probability in self.probabilities]
         return F.when(F.max(n) > 0, F.array(*quantiles))
 
+    def _occurrences(self) -> Column:
+        return (F.col(self.count) if self.count else F.lit(1)).cast("bigint")
+
 
 def histogram_quantile(value: Column, count_upto: Column, n: Column, probability: float) -> Column:
     """Aggregate a quantile of the least `n` values from rows that hold a value and the count up to it."""

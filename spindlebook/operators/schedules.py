@@ -44,9 +44,9 @@ def covered_seconds(cover: Column, start: Column, end: Column, period_s: int = D
     """How many clock seconds from `start` up to `end` lie in a cover that repeats; 0 without a cover."""
 
     def covered_before(second: Column, part: Column) -> Column:
-        length = part["high"] - part["low"]
-        in_last_period = F.least(F.greatest(second % period_s - part["low"], F.lit(0)), length)
-        return quotient(second, period_s) * length + in_last_period
+        length, into_period = part["high"] - part["low"], F.pmod(second, F.lit(period_s))
+        in_last_period = F.least(F.greatest(into_period - part["low"], F.lit(0)), length)
+        return quotient(second - into_period, period_s) * length + in_last_period
 
     zero = F.lit(0).cast("bigint")
     total = F.aggregate(cover, zero, lambda sum_, part: sum_ + covered_before(end, part) - covered_before(start, part))

@@ -1,6 +1,6 @@
 """Other fences than the daily one: over a whole lot, over the previous week, and after repeated trimming."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlebook.functions.nulls import all_present
@@ -49,26 +49,31 @@ def compare_with_previous_days(tables: Tables, days: int = 7) -> DataFrame:
     earlier, quartiles = F.when(age > 0, setup), F.col("baseline_quartiles")
     fence = upper_fence(quartiles[0], quartiles[2], k)
 
+    def count_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     def lend_to_later_days(cycles: DataFrame) -> DataFrame:
         return (
             cycles.where(F.col("first_flag").isNull() & all_present("program", "idle_s"))
+            .groupBy(*SERIES, "report_date", setup)
+            .count()
             .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
-            .select(*SERIES, F.date_add("report_date", age).alias("day"), "age", "seq", setup)
+            .select(*SERIES, F.date_add("report_date", age).alias("day"), age, setup, "count")
         )
 
     def compare(cycles: Groups) -> Groups:
         return (
             cycles.transform(lend_to_later_days)
-            .regroup([*SERIES, "day"], ["seq"])
-            .with_totals(baseline_n=F.count(earlier), baseline_quartiles=Quantiles(earlier, QUARTILES))
+            .regroup([*SERIES, "day"], ["age", "idle_s"])
+            .with_totals(baseline_n=count_where(age > 0), baseline_quartiles=Quantiles(earlier, QUARTILES, "count"))
             .where(age == 0)
             .totals(
-                n=F.count("*"),
-                day_median=Quantiles(setup, 0.5),
+                n=F.sum("count"),
+                day_median=Quantiles(setup, 0.5, "count"),
                 baseline_n=F.first("baseline_n"),
                 baseline_median=F.first(quartiles[1]),
                 baseline_fence=F.first(fence),
-                outliers=F.count_if(is_above_fence(setup, fence)),
+                outliers=count_where(is_above_fence(setup, fence)),
             )
         )
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlebook.functions.clock import day_literal
 from spindlebook.sources.schemas import SCHEMAS, require_columns
-from spindlebook.storage import is_file
+from spindlebook.storage import is_file, modified_at
 
 # Tukey's multiplier of the interquartile range.
 DEFAULT_K = 1.5
@@ -48,10 +48,16 @@ def day_filters(first_day: date, last_day: date) -> dict[str, Column]:
 
 def _checked_path(spark: SparkSession, data_dir: str, name: str) -> str:
     path = table_path(data_dir, name)
-    require_columns(spark.read.parquet(path).schema, SCHEMAS[name], path)
+    _check_columns(spark, path, name, modified_at(spark, path))
     return path
 
 
+@lru_cache(maxsize=64)
+def _check_columns(spark: SparkSession, path: str, name: str, _modified_at: int | None) -> None:
+    """The check lists the table and runs a job, so it is not repeated while the table is unchanged."""
+    require_columns(spark.read.parquet(path).schema, SCHEMAS[name], path)
+
+
 def _table(name: str) -> cached_property[DataFrame]:
     return cached_property(lambda tables: tables.load(name))
 

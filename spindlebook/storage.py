@@ -86,6 +86,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def modified_at(spark: SparkSession, location: str) -> int | None:
+    """When a file or folder last changed, in milliseconds; None if it does not exist."""
+    file_system, path = _locate(spark, location)
+    return file_system.getFileStatus(path).getModificationTime() if file_system.exists(path) else None
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file whose presence records that a step has finished."""
     file_system, path = _locate(spark, location)

@@ -13,6 +13,8 @@ from tests.support import SMALL_HOT_GROUPS, assert_same, stated_result, write_ta
 
 EVERYTHING = {**QUERIES, **JOBS, **STREAMS}
 STATED = [name for name in EVERYTHING if name in stated_names()]
+# Sketches and k-means may depend on how the rows are partitioned.
+REPEATABLE = sorted(EVERYTHING.keys() - {*STATED, "approx_setup_quantiles", "machine_profile_clusters"})
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +47,12 @@ def test_result_is_as_stated(result_of, data_dirs, data, name):
     assert_same(result_of(name, data), stated_result(name, data_dirs[data]))
 
 
+@pytest.mark.parametrize("name", REPEATABLE)
+@pytest.mark.parametrize("data", ["rough_with_hot_groups"])
+def test_without_a_statement_splitting_hot_groups_changes_nothing(result_of, data, name):
+    assert_same(result_of(name, data), result_of(name, "rough"))
+
+
 @pytest.mark.parametrize("name", EVERYTHING)
 @pytest.mark.parametrize("data", ["empty"])
 def test_empty_tables_give_an_empty_result(result_of, data, name):

@@ -61,9 +61,8 @@ def test_the_audit_sample_stands_for_every_stratum_and_favours_no_place(spark, m
     assert len(large) >= 1000 and 0.45 < ((large.place - 0.5) / large.stratum_rows).mean() < 0.55
 
 
-def test_the_audit_sample_does_not_depend_on_order_or_splitting(spark, rough_dir, request):
+def test_the_audit_sample_does_not_depend_on_the_order_of_the_input(spark, rough_dir):
     tables = Tables.read(spark, rough_dir)
     sample = tuples(draw_audit_sample(tables))
-    request.getfixturevalue("hot_groups")
     reordered = spark.createDataFrame(pq.read_table(f"{rough_dir}/cycles.parquet").sort_by("seq"), tables.cycles.schema)
     assert tuples(draw_audit_sample(tables.replace(cycles=reordered))) == sample

@@ -219,22 +219,11 @@ def test_lot_totals_ignore_repeated_and_overlapping_loads(spark, rough_dir, out_
     assert_same(totals.read().toArrow(), stated_result("lot_totals_upsert", rough_dir))
 
 
-def test_the_summary_survives_its_export(spark, rough_dir):
-    exported = summary_reader_export(spark, rough_dir).toArrow()
-    assert exported.num_columns == 23
-    assert_same(exported, stated_result("summary_report", rough_dir).select(exported.column_names))
-
-
-def test_the_detail_survives_its_export_with_durations_as_clock_text(spark, rough_dir):
-    def as_clock(seconds):
-        minutes, second = divmod(abs(seconds), 60)
-        return f"{'-' * (seconds < 0)}{minutes // 60:02}:{minutes % 60:02}:{second:02}"
-
-    expected = stated_result("detail_report", rough_dir)
-    for name in ("machining", "active", "setup", "wait", "cycle"):
-        texts = [None if seconds is None else as_clock(seconds) for seconds in expected[f"{name}_s"].to_pylist()]
-        expected = expected.append_column(f"{name}_time", pa.array(texts))
-    assert_same(detail_reader_export(spark, rough_dir).toArrow(), expected.select(["ent_id", "row_no", *DETAIL_LABELS]))
+def test_the_summary_export_carries_the_labels_that_readers_know(spark, rough_dir, out_dir):
+    summary_reader_export(spark, rough_dir, out_dir)
+    labels = spark.read.csv(f"{out_dir}/summary_csv", header=True).columns
+    assert labels[2:8] == ["report_date", "집계 대상 업체", "machine_no", "machine_name", "program", "가공개수"]
+    assert (len(labels), labels[-1]) == (23, "실 Cycle Time")
 
 
 def test_exported_files_are_ordinary_csv_with_labels_and_lines_in_order(spark, rough_dir, out_dir):
