@@ -45,5 +45,6 @@ def report_rerun_after_late_cycles(spark: SparkSession, data_dir: str, out_dir:
     tables = Tables.read(spark, data_dir)
     details = ReportStore(spark, output_folder(spark, out_dir, "late-cycles")).detail
     late = materialize(find_late_cycles(tables.cycles))
-    details.write(detail_section(tables.replace(cycles=tables.cycles.join(late, "seq", "anti"))))
+    on_time = tables.replace(cycles=tables.cycles.join(late, "seq", "anti"))
+    details.write(detail_section(on_time, in_ranges=True), in_ranges=True)
     return refresh_details(details, tables, tables.cycles.join(late, "seq", "semi"))

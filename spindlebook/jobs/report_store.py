@@ -53,7 +53,8 @@ class ReportStore:
         """
         if wanted is not None:
             tables = tables.on_days_of(wanted)
-        self.detail.write(detail_section(tables, summarised_days(tables, wanted)), wanted)
+        detail = detail_section(tables, summarised_days(tables, wanted), in_ranges=True)
+        self.detail.write(detail, wanted, in_ranges=True)
 
         reports = materialize(
             self.detail.read(wanted)

@@ -89,14 +89,18 @@ class Groups:
             return replace(self, frame=self.rows, keys=keys, order=order, hot=self.sample.hot_groups(keys, order))
         return replace(Groups.of(materialize(self.rows), keys, order), may_be_hot=True)
 
-    def pipe(self, *steps: Callable[[Groups], Groups]) -> DataFrame:
+    def pipe(self, *steps: Callable[[Groups], Groups], in_ranges: bool = False) -> DataFrame:
         """Run steps that regroup by finer keys, with one shuffle for all of them.
 
         The rows of hot groups cannot be brought together. They are set aside in the shared folder, so that
         the extra passes that they need do not read the other rows again.
+
+        `in_ranges` shuffles by ranges of the keys. That costs a sampling pass, and pays if it saves a shuffle
+        before the result is written.
         """
         ordinary, hot = self.split()
-        parts = [Groups(ordinary.repartition(*self.keys), self.keys, self.order)]
+        shuffle = ordinary.repartitionByRange if in_ranges else ordinary.repartition
+        parts = [Groups(shuffle(*self.keys), self.keys, self.order)]
         if hot is not None:
             parts.append(self.with_rows(materialize(hot)))
         for step in steps:

@@ -5,7 +5,8 @@ WITH steps AS (
     FROM (SELECT *, unnest(range(start_s // 86400 * 86400, end_s, 86400)) AS day_s FROM busy_stretches)
 ),
 levels AS (
-    SELECT ent_code, day_s, second, sum(sum(step)) OVER timeline AS running, lead(second) OVER timeline - second AS lasts
+    SELECT ent_code, day_s, second, sum(sum(step)) OVER timeline AS running,
+           lead(second) OVER timeline - second AS lasts
     FROM steps
     GROUP BY ent_code, day_s, second
     WINDOW timeline AS (PARTITION BY ent_code, day_s ORDER BY second)

@@ -117,8 +117,8 @@ def group_setups(
 def group_details(tables: Tables, wanted: DataFrame | None = None) -> Groups:
     """The columns of `report_cycles` that the detail section shows, grouped by report and in its order."""
     cycles = report_cycles(tables, wanted).drop("period_ms", "active_ms", "idle_ms")
-    finer = ["mkey", "lot"]
-    return Groups.of(cycles, REPORT_KEY, DETAIL_ORDER, size=tables.cycle_count, identity="seq", regroup_by=finer)
+    day_first, finer = ["report_date", "ent_id"], ["mkey", "lot"]
+    return Groups.of(cycles, day_first, DETAIL_ORDER, size=tables.cycle_count, identity="seq", regroup_by=finer)
 
 
 def mark_first_cycles(reports: Groups) -> Groups:

@@ -112,10 +112,13 @@ def find_outliers(tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
     return flagged_cycles(tables, wanted=wanted).where("is_outlier").select(*OUTLIERS.names)
 
 
-def detail_section(tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
-    """The detail section as it is stored: numbered cycles with their lot's statistics and the outlier flag."""
+def detail_section(tables: Tables, wanted: DataFrame | None = None, *, in_ranges: bool = False) -> DataFrame:
+    """The detail section as it is stored: numbered cycles with their lot's statistics and the outlier flag.
+
+    With `in_ranges` it comes partitioned by ranges of day and enterprise, ready to be written.
+    """
     flag = flag_outliers(outlier_multiplier(tables), with_moments=True)
-    section = group_details(tables, wanted).pipe(mark_first_cycles, flag, number_detail_rows)
+    section = group_details(tables, wanted).pipe(mark_first_cycles, flag, number_detail_rows, in_ranges=in_ranges)
     return section.select(*DETAIL_SECTION.names)
 
 

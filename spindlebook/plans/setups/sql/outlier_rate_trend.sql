@@ -1,6 +1,7 @@
 -- uses: detail_report_with_stats
 WITH days AS (
-    SELECT ent_id, report_date, count(idle_s) FILTER (idle_fence > 0) AS judged, count(*) FILTER (is_outlier) AS outliers
+    SELECT ent_id, report_date, count(idle_s) FILTER (idle_fence > 0) AS judged,
+           count(*) FILTER (is_outlier) AS outliers
     FROM detail_report_with_stats
     GROUP BY ALL
 )

@@ -31,19 +31,23 @@ class _Table:
     def exists(self) -> bool:
         return exists(self.spark, self.path)
 
-    def _scan(self, schema: StructType, partitions_of: DataFrame | None) -> DataFrame:
-        """All partitions, or only those that `partitions_of` names. These are days or buckets, so they are few.
+    def _folders(self, partitions_of: DataFrame | None) -> list[str]:
+        """The stored partitions that a DataFrame names, or else the whole table.
 
-        Naming the folders spares Spark from listing the files of the whole history.
+        Partitions are days or buckets, so they are few. Naming them spares Spark from listing all history.
         """
-        folders = [self.path] if self.exists() else []
-        if folders and partitions_of is not None:
-            named = partitions_of.select(F.concat(F.lit(f"{self.partition}="), F.col(self.partition).cast("string")))
-            present = list_names(self.spark, self.path).intersection(row[0] for row in named.distinct().collect())
-            folders = [f"{self.path}/{name}" for name in sorted(present)]
+        if not self.exists():
+            return []
+        if partitions_of is None:
+            return [self.path]
+        named = partitions_of.select(F.concat(F.lit(f"{self.partition}="), F.col(self.partition).cast("string")))
+        present = list_names(self.spark, self.path).intersection(row[0] for row in named.distinct().collect())
+        return [f"{self.path}/{name}" for name in sorted(present)]
+
+    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return _no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).selectExpr(*schema.names)
 
     def _balance(self, rows: DataFrame, salt_columns: Sequence[str]) -> DataFrame:
         """Shuffle for writing. Adaptive execution merges small partitions and splits large ones further."""
@@ -58,26 +62,33 @@ class KeyedTable(_Table):
     A large partition is spread over files of even size. Each is sorted by `order`, so that Parquet's
     statistics let a filter on its first column skip nearly all pages.
 
-    A `scope` is a DataFrame of key columns, the partition column among them. It is read more than once and
-    should be cheap to compute.
+    A `scope` is a DataFrame of key columns, the partition column among them. It must cover the rows that
+    are written with it, is read more than once and should be cheap to compute.
     """
 
     order: Sequence[str]
 
     def read(self, scope: DataFrame | None = None) -> DataFrame:
         """The stored rows, or those in `scope`. A table that was never written has none."""
-        stored = self._scan(self.schema, scope)
+        stored = self._scan(self.schema, self._folders(scope))
         return stored if scope is None else lookup(stored, scope, scope.columns, "semi").select(*self.schema.names)
 
-    def write(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
-        """Let `rows` take the place of the stored rows in `scope`, or of all stored rows without one."""
-        if scope is not None and self.exists():
+    def write(self, rows: DataFrame, scope: DataFrame | None = None, *, in_ranges: bool = False) -> None:
+        """Let `rows` take the place of the stored rows in `scope`, or of all stored rows without one.
+
+        `in_ranges` says that `rows` are range-partitioned by the partition column and need no further shuffle.
+        """
+        self.recover()
+        if scope is not None and self._folders(scope):
             self.merge(scope, lambda stored: rows)
             return
-        self.recover()
-        arranged = self._arrange(rows.select(*self.schema.names))
-        writer = arranged.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+        arranged = self._arrange(rows.select(*self.schema.names), in_ranges)
+        if scope is None:
+            writer = arranged.write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+        else:
+            # An append would also commit whatever an interrupted run has left in Spark's temporary folder.
+            _overwrite_partitions(arranged, self.path, [self.partition])
 
     def merge(self, scope: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows in `scope` by what `combine` makes of them.
@@ -86,7 +97,7 @@ class KeyedTable(_Table):
         table as it was, and one that dies after it is completed by `recover`.
         """
         self.recover()
-        touched = self._scan(self.schema, scope)
+        touched = self._scan(self.schema, self._folders(scope))
         kept = lookup(touched, scope, scope.columns, "anti")
         combined = combine(lookup(touched, scope, scope.columns, "semi")).select(*self.schema.names)
         # A placeholder per touched partition tells `recover` about those that are left without a row.
@@ -114,8 +125,9 @@ class KeyedTable(_Table):
     def _staging(self) -> str:
         return f"{self.out_dir}/_staging/{self.name}"
 
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        return self._balance(rows, self.order).sortWithinPartitions(self.partition, *self.order)
+    def _arrange(self, rows: DataFrame, in_ranges: bool = False) -> DataFrame:
+        spread = rows if in_ranges else self._balance(rows, self.order)
+        return spread.sortWithinPartitions(self.partition, *self.order)
 
 
 @dataclass(frozen=True)
@@ -128,7 +140,7 @@ class BatchLog(_Table):
 
     def read(self, partitions_of: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
         """The logged rows, optionally only those of earlier batches and in the partitions of a DataFrame."""
-        logged = self._scan(columns(self.schema, batch_id=BIGINT), partitions_of)
+        logged = self._scan(columns(self.schema, batch_id=BIGINT), self._folders(partitions_of))
         if before_batch is not None:
             logged = logged.where(F.col("batch_id") < before_batch)
         return logged.drop("batch_id")

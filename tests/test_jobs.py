@@ -149,10 +149,10 @@ def test_dispatches_are_queued_once_even_if_subscribers_change(spark, tmp_path,
 def test_the_daily_run_resumes_without_repeating_a_mail(spark, shops_dir, out_dir, monkeypatch, failing_table):
     write = KeyedTable.write
 
-    def failing_write(table, *arguments):
+    def failing_write(table, *arguments, **options):
         if table.name == failing_table:
             raise Interrupted
-        write(table, *arguments)
+        write(table, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         patch.setattr(KeyedTable, "write", failing_write)

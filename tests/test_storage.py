@@ -37,6 +37,13 @@ def test_writing_a_scope_replaces_adds_and_withdraws_and_touches_no_other_partit
     assert sorted(Path(table.path, "day=3").iterdir()) == untouched
 
 
+def test_rows_for_new_partitions_are_added_without_staging(spark, table):
+    table.write(rows_of(spark, (4, "a", 5)), scope_of(spark, (4, "a")))
+    assert not Path(table.out_dir, "_staging").exists()
+    table.write(rows_of(spark, (4, "a", 6)), scope_of(spark, (4, "a")))
+    assert tuples(table.read(), "amount") == [(1,), (2,), (3,), (4,), (6,)]
+
+
 def test_a_merge_that_dies_while_publishing_is_completed_and_not_applied_twice(spark, table, monkeypatch):
     overwrite = parquet._overwrite_partitions
 
