@@ -19,7 +19,7 @@ from spindlebook.plans.report.answers import (
     compose_mail,
     settle_requests,
 )
-from spindlebook.plans.report.detail import REPORT_KEY
+from spindlebook.plans.report.cycles import REPORT_KEY
 from spindlebook.plans.report.requests import decode_requests
 from spindlebook.plans.report.sections import available_reports
 from spindlebook.plans.report.settings import version_history
@@ -80,9 +80,10 @@ def answer_plain_request(
     out_dir: str | None = None,
     letterhead: Letterhead = DEFAULT_LETTERHEAD,
 ) -> DataFrame:
-    """Answer one request given as a dict, such as `{"ent_id": 7, "report_date": "2024-03-05"}`.
+    """Answer one request that comes without an envelope, and return its status row.
 
-    Returns its status row. Asking the same again on the same day replaces the answer.
+    A request looks like `{"ent_id": 7, "report_date": "2024-03-05"}`. Asking the same again on the same day
+    replaces the answer.
     """
     tables = Tables.read(spark, data_dir)
     payload = F.lit(json.dumps(request, sort_keys=True, default=str))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlebook.jobs.report_store import ReportStore
-from spindlebook.plans.report.detail import REPORT_KEY, report_cycles
+from spindlebook.plans.report.cycles import REPORT_KEY, report_cycles
 from spindlebook.plans.report.outliers import detail_section
 from spindlebook.plans.report.timeliness import find_late_cycles
 from spindlebook.sinks.parquet import KeyedTable

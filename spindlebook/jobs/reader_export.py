@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlebook.functions.durations import clock_text
-from spindlebook.plans.report.detail import SHOWN_DURATIONS, list_cycles
+from spindlebook.plans.report.cycles import SHOWN_DURATIONS
+from spindlebook.plans.report.detail import list_cycles
 from spindlebook.plans.report.sections import break_section, summary_section
 from spindlebook.sinks.csv import read_csv, write_csv
 from spindlebook.sources.operational_names import COLUMN_NAMES

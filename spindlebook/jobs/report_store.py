@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlebook.operators.joins import lookup
-from spindlebook.plans.report.detail import REPORT_KEY
+from spindlebook.plans.report.cycles import REPORT_KEY
 from spindlebook.plans.report.outliers import DETAIL_SECTION, detail_section
 from spindlebook.plans.report.sections import (
     BREAK_SECTION,

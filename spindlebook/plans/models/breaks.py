@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spindlebook.functions.clock import DAY_S, HOUR_S, to_clock_second
 from spindlebook.functions.numbers import quotient
 from spindlebook.plans.production.schedule import LONGEST_AUTOMATIC_SETUP_S, with_break_seconds
-from spindlebook.plans.report.detail import report_cycles
+from spindlebook.plans.report.cycles import report_cycles
 from spindlebook.sources.tables import Tables
 
 SLOT_S = 300

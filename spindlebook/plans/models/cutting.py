@@ -8,7 +8,7 @@ from spindlebook.operators.cusum import cusum_alarms
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.quantiles import Quantiles
 from spindlebook.operators.running import RowNumber
-from spindlebook.plans.report.detail import TIMELINE
+from spindlebook.plans.report.cycles import TIMELINE
 from spindlebook.sources.tables import read_table
 
 SERIES = ("mkey", "program")

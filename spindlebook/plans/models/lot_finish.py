@@ -12,7 +12,7 @@ from spindlebook.functions.clock import DAY_S, HOUR_S, WEEK_S, from_clock_second
 from spindlebook.operators.joins import lookup
 from spindlebook.operators.schedules import after_covered_seconds, covered_seconds
 from spindlebook.plans.production.schedule import working_cover
-from spindlebook.plans.report.detail import CODED_MACHINE_DAY, attribute, dated_cycles
+from spindlebook.plans.report.cycles import CODED_MACHINE_DAY, attribute, dated_cycles
 from spindlebook.sources.tables import Tables
 from spindlebook.storage import materialize
 

@@ -10,7 +10,7 @@ from spindlebook.operators.running import EarlierMax, Previous
 from spindlebook.operators.schedules import covered_seconds
 from spindlebook.plans.models.holdout import is_test_day
 from spindlebook.plans.production.schedule import LONGEST_AUTOMATIC_SETUP_S, break_cover
-from spindlebook.plans.report.detail import TIMELINE, group_setups, mark_first_cycles
+from spindlebook.plans.report.cycles import TIMELINE, group_setups, mark_first_cycles
 from spindlebook.plans.report.outliers import can_be_flagged, flag_outliers
 from spindlebook.plans.report.settings import outlier_multiplier
 from spindlebook.sources.tables import Tables

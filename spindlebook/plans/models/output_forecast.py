@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spindlebook.functions.clock import day_literal, like_weekdays
 from spindlebook.plans.models.holdout import TEST_DAYS, is_test_day
-from spindlebook.plans.report.detail import REPORT_KEY, count_cycles
+from spindlebook.plans.report.cycles import REPORT_KEY, count_cycles
 from spindlebook.sources.tables import Tables
 from spindlebook.storage import materialize
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlebook.functions.clock import HOUR_S
-from spindlebook.plans.report.detail import later_setups
+from spindlebook.plans.report.cycles import later_setups
 from spindlebook.sources.tables import Tables
 from spindlebook.storage import materialize
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spindlebook.operators.effects import two_way_effects
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.quantiles import Quantiles
-from spindlebook.plans.report.detail import group_setups, mark_first_cycles
+from spindlebook.plans.report.cycles import group_setups, mark_first_cycles
 from spindlebook.sources.tables import Tables
 
 PAIR = ("ent_id", "mkey", "program")

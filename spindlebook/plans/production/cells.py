@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spindlebook.operators.components import connected_components
 from spindlebook.operators.joins import lookup
-from spindlebook.plans.report.detail import attribute, dated_cycles
+from spindlebook.plans.report.cycles import attribute, dated_cycles
 from spindlebook.sources.tables import Tables
 from spindlebook.storage import materialize
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spindlebook.functions.nulls import all_present
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.running import Previous, RowNumber, RunningSum
-from spindlebook.plans.report.detail import TIMELINE
+from spindlebook.plans.report.cycles import TIMELINE
 from spindlebook.sources.tables import read_table
 
 LOT_KEY = ("ent_code", "lot")

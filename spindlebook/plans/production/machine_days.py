@@ -9,7 +9,7 @@ from spindlebook.operators.joins import lookup
 from spindlebook.operators.schedules import usable_intervals
 from spindlebook.operators.spans import plausible_spans
 from spindlebook.plans.production.schedule import with_break_seconds
-from spindlebook.plans.report.detail import CODED_MACHINE_DAY, MACHINE_DAY, attribute, dated_cycles, report_cycles
+from spindlebook.plans.report.cycles import CODED_MACHINE_DAY, MACHINE_DAY, attribute, dated_cycles, report_cycles
 from spindlebook.sources.schemas import SHIFT
 from spindlebook.sources.tables import Tables
 

@@ -7,7 +7,7 @@ from spindlebook.functions.clock import to_clock_second
 from spindlebook.functions.nulls import all_present
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.running import EarlierMax, Next, Previous
-from spindlebook.plans.report.detail import TIMELINE
+from spindlebook.plans.report.cycles import TIMELINE
 from spindlebook.sources.tables import read_table
 
 

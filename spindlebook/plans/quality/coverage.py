@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spindlebook.functions.clock import has_report_day
 from spindlebook.functions.nulls import all_present
 from spindlebook.operators.joins import lookup
-from spindlebook.plans.report.detail import (
+from spindlebook.plans.report.cycles import (
     CODED_MACHINE_DAY,
     MACHINE_DAY,
     REPORT_KEY,

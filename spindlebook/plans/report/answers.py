@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from spindlebook.functions.addresses import split_addresses
 from spindlebook.operators.joins import lookup
-from spindlebook.plans.report.detail import REPORT_KEY
+from spindlebook.plans.report.cycles import REPORT_KEY
 from spindlebook.plans.report.settings import enterprise_recipients
 from spindlebook.sources.schemas import BIGINT, DATE, TEXT, columns
 from spindlebook.sources.tables import Tables

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spindlebook.functions.addresses import mailbox, split_addresses
 from spindlebook.functions.clock import strict_date
 from spindlebook.operators.joins import lookup
-from spindlebook.plans.report.detail import REPORT_KEY
+from spindlebook.plans.report.cycles import REPORT_KEY
 from spindlebook.plans.report.outliers import flagged_cycles
 from spindlebook.plans.report.requests import decode_dispatches, decode_requests
 from spindlebook.plans.report.sections import available_reports, summarised_days

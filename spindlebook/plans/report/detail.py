@@ -1,29 +1,14 @@
-"""The detail section: the cycles of each enterprise and day, in the order in which readers see them.
-
-All reports are computed in one plan. Cycles are grouped by enterprise and day, and the steps here and in
-`outliers` are chained onto the groups with `Groups.pipe`, so that they share one shuffle.
-"""
-
-from collections.abc import Sequence
+"""The detail section: the cycles of each enterprise and day, in the order in which readers see them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlebook.functions.clock import has_report_day
-from spindlebook.functions.durations import shown_seconds, whole_seconds
-from spindlebook.functions.numbers import leading_number
 from spindlebook.operators.groups import Groups
-from spindlebook.operators.joins import lookup
 from spindlebook.operators.running import RowNumber
+from spindlebook.plans.report.cycles import REPORT_KEY, TIMELINE, mark_first_cycles, report_cycles
 from spindlebook.sources.schemas import BIGINT, DATE, TEXT, TIMESTAMP, columns
 from spindlebook.sources.tables import Tables
 
-REPORT_KEY = ("ent_id", "report_date")
-MACHINE_DAY = (*REPORT_KEY, "mkey")
-CODED_MACHINE_DAY = ("ent_code", "report_date", "mkey")
-LOT_DAY = (*REPORT_KEY, "lot")
-SETUP_PLACE = (*MACHINE_DAY, "lot", "program")
-TIMELINE = ("start_ts", "seq")
 DETAIL_ORDER = ("machine_no", "machine_name", *TIMELINE)
 
 CYCLE_DETAIL = columns(
@@ -49,69 +34,6 @@ CYCLE_DETAIL = columns(
     first_flag=TEXT,
     idle_s=BIGINT,
 )
-SHOWN_DURATIONS = ("machining_s", "active_s", "setup_s", "wait_s", "cycle_s")
-
-
-def report_cycles(tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
-    """Each cycle of a registered machine, once per enterprise that has its code, with its day and durations.
-
-    `wanted` limits the result to some reports and holds `ent_id` and `report_date`.
-    """
-    return _identify(_with_report_day(tables.cycles), tables, wanted).withColumns(_durations())
-
-
-def dated_cycles(tables: Tables) -> DataFrame:
-    """The cycles that have a report day, with it and their durations, before any other table is consulted."""
-    return _with_report_day(tables.cycles).withColumns(_durations())
-
-
-def attribute(totals: DataFrame, tables: Tables) -> DataFrame:
-    """Turn totals of `dated_cycles` per code and machine into the same totals of `report_cycles`.
-
-    `ent_id` takes the place of `ent_code`. Joining after the aggregation means that no cycle is shuffled for
-    the joins, even once enterprises and machines have outgrown a broadcast.
-    """
-    return _identify(totals, tables).select(*["ent_id" if name == "ent_code" else name for name in totals.columns])
-
-
-def count_cycles(tables: Tables, *also_by: str | Column) -> DataFrame:
-    """The `count` of `report_cycles` per enterprise, day, machine and anything in `also_by`."""
-    return attribute(dated_cycles(tables).groupBy(*CODED_MACHINE_DAY, *also_by).count(), tables)
-
-
-def _with_report_day(cycles: DataFrame) -> DataFrame:
-    start = F.col("start_ts")
-    return cycles.where(has_report_day(start)).withColumn("report_date", start.cast("date"))
-
-
-def _identify(rows: DataFrame, tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
-    rows = lookup(rows, tables.enterprises, ["ent_code"])
-    if wanted is not None:
-        rows = lookup(rows, wanted, REPORT_KEY, "semi")
-    return lookup(rows, tables.machines.withColumn("machine_no", leading_number(F.col("machine_no"))), ["mkey"])
-
-
-def _durations() -> dict[str, Column]:
-    """Each duration is rounded on its own, so cycle time may be a second off machining plus setup."""
-    active, idle = F.col("active_ms"), F.col("idle_ms")
-    # A double is exact far beyond what a report can show, and cannot overflow on a corrupt value.
-    period = F.col("period_ms").cast("double")
-    return {
-        "machining_s": shown_seconds(period),
-        "active_s": shown_seconds(active),
-        "setup_s": shown_seconds(idle),
-        "wait_s": shown_seconds(F.abs(period - active)),
-        "cycle_s": shown_seconds(period + idle),
-        "idle_s": whole_seconds(idle),
-    }
-
-
-def group_setups(
-    tables: Tables, keys: Sequence[str] = REPORT_KEY, also: Sequence[str] = (), wanted: DataFrame | None = None
-) -> Groups:
-    """The columns of `report_cycles` that say where and how long a setup was, and those in `also`, grouped."""
-    setups = report_cycles(tables, wanted).select(*SETUP_PLACE, *TIMELINE, "idle_s", *also)
-    return Groups.of(setups, keys, TIMELINE, size=tables.cycle_count, identity="seq", regroup_by=SETUP_PLACE)
 
 
 def group_details(tables: Tables, wanted: DataFrame | None = None) -> Groups:
@@ -121,25 +43,11 @@ def group_details(tables: Tables, wanted: DataFrame | None = None) -> Groups:
     return Groups.of(cycles, day_first, DETAIL_ORDER, size=tables.cycle_count, identity="seq", regroup_by=finer)
 
 
-def mark_first_cycles(reports: Groups) -> Groups:
-    """Set `first_flag` to 'Y' on each machine's first cycle of the day to arrive.
-
-    Its setup time usually runs from the previous day's close, so statistics leave it out.
-    """
-    machine_days = reports.regroup(MACHINE_DAY, ["seq"]).with_totals(lowest_seq=F.min("seq"))
-    return machine_days.with_columns(first_flag=F.when(F.col("seq") == F.col("lowest_seq"), "Y"))
-
-
 def number_detail_rows(reports: Groups) -> Groups:
     """Add `row_no`, the cycle's line in its report. Machine numbers order as numbers, so 2 precedes 10."""
     return reports.regroup(REPORT_KEY, DETAIL_ORDER).with_running(row_no=RowNumber())
 
 
-def later_setups(tables: Tables, also: Sequence[str] = ()) -> DataFrame:
-    """The rows of `group_setups` without first cycles, that is the setups that lie within a working day."""
-    return group_setups(tables, MACHINE_DAY, also).pipe(mark_first_cycles).where(F.col("first_flag").isNull())
-
-
 def is_odd(number: str) -> Column:
     """Whether a row or run, counted from 1, gets the alternating background."""
     return F.col(number) % 2 == 1

@@ -11,14 +11,8 @@ from pyspark.sql import functions as F
 
 from spindlebook.operators.groups import Groups, Total
 from spindlebook.operators.quantiles import Quantiles, is_above_fence, upper_fence
-from spindlebook.plans.report.detail import (
-    CYCLE_DETAIL,
-    LOT_DAY,
-    group_details,
-    group_setups,
-    mark_first_cycles,
-    number_detail_rows,
-)
+from spindlebook.plans.report.cycles import LOT_DAY, group_setups, mark_first_cycles
+from spindlebook.plans.report.detail import CYCLE_DETAIL, group_details, number_detail_rows
 from spindlebook.plans.report.settings import outlier_multiplier
 from spindlebook.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TEXT, TIMESTAMP, columns
 from spindlebook.sources.tables import Tables

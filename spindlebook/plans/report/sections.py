@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spindlebook.functions.nulls import all_present
 from spindlebook.operators.groups import number_rows
 from spindlebook.operators.joins import lookup
-from spindlebook.plans.report.detail import REPORT_KEY, count_cycles, is_odd
+from spindlebook.plans.report.cycles import REPORT_KEY, count_cycles
+from spindlebook.plans.report.detail import is_odd
 from spindlebook.sources.schemas import BIGINT, BOOLEAN, BREAK, INT, LOT_SUMMARY, TEXT, columns
 from spindlebook.sources.tables import Tables, read_table
 

@@ -7,7 +7,7 @@ from spindlebook.functions.clock import HOUR_S, factory_time, seconds
 from spindlebook.functions.nulls import all_present
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.running import EarlierMax, RunningSum
-from spindlebook.plans.report.detail import REPORT_KEY, report_cycles
+from spindlebook.plans.report.cycles import REPORT_KEY, report_cycles
 from spindlebook.plans.report.requests import decode_requests
 from spindlebook.sources.tables import Tables
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.running import RowNumber
-from spindlebook.plans.report.detail import REPORT_KEY
+from spindlebook.plans.report.cycles import REPORT_KEY
 from spindlebook.plans.report.outliers import flagged_cycles
 from spindlebook.sources.tables import Tables
 

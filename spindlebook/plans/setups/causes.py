@@ -7,7 +7,7 @@ from spindlebook.functions.clock import to_clock_second
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.running import RowNumber, RunningSum
 from spindlebook.plans.production.schedule import with_break_seconds
-from spindlebook.plans.report.detail import MACHINE_DAY, REPORT_KEY, TIMELINE
+from spindlebook.plans.report.cycles import MACHINE_DAY, REPORT_KEY, TIMELINE
 from spindlebook.plans.report.outliers import find_outliers, flagged_cycles
 from spindlebook.sources.tables import Tables
 from spindlebook.storage import materialize

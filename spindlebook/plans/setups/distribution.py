@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.quantiles import Quantiles
 from spindlebook.operators.running import Previous
-from spindlebook.plans.report.detail import (
+from spindlebook.plans.report.cycles import (
     MACHINE_DAY,
     SHOWN_DURATIONS,
     TIMELINE,

@@ -7,7 +7,7 @@ from spindlebook.functions.nulls import all_present
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.quantiles import QUARTILES, Quantiles, is_above_fence, upper_fence
 from spindlebook.operators.trimming import trim_outliers
-from spindlebook.plans.report.detail import group_setups, mark_first_cycles
+from spindlebook.plans.report.cycles import group_setups, mark_first_cycles
 from spindlebook.plans.report.outliers import flag_outliers, lot_setups, takes_part
 from spindlebook.plans.report.settings import outlier_multiplier
 from spindlebook.sources.tables import Tables

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindlebook.operators.quantiles import is_above_fence, upper_fence
-from spindlebook.plans.report.detail import LOT_DAY, REPORT_KEY, group_setups, mark_first_cycles
+from spindlebook.plans.report.cycles import LOT_DAY, REPORT_KEY, group_setups, mark_first_cycles
 from spindlebook.plans.report.outliers import can_be_flagged, flag_outliers, flagged_cycles
 from spindlebook.sources.tables import Tables
 

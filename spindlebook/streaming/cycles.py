@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spindlebook.functions.clock import HOUR_S, from_clock_second, to_clock_second
 from spindlebook.operators.joins import lookup
-from spindlebook.plans.report.detail import REPORT_KEY, report_cycles
+from spindlebook.plans.report.cycles import REPORT_KEY, report_cycles
 from spindlebook.plans.report.outliers import OUTLIERS, find_outliers
 from spindlebook.sinks.parquet import BatchLog, KeyedTable, partition_day
 from spindlebook.sources.schemas import BIGINT, CYCLES, DATE, TIMESTAMP, columns

@@ -82,7 +82,7 @@ def _as_sessions(cycles: DataFrame) -> DataFrame:
 
 
 def _affected_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The machines and days on which sessions end that new ones may be merged with, or that result from that."""
+    """The machines and end days of the new sessions, and of the stored ones that end late enough to meet them."""
     reach = (F.col("session_start") - seconds(SESSION_GAP_S)).cast("date")
     machines = arrived.groupBy("mkey").agg(F.min(reach).alias("from_day"))
     recent = stored.where(F.col("end_day") >= day_literal(arrived.agg(F.min(reach)).first()[0]))
@@ -96,7 +96,7 @@ def stream_machine_sessions(
     """Keep each machine's working sessions, which end after over half an hour of standstill, and return them.
 
     New cycles are merged with their machines' stored sessions, so a late one can join two sessions into one.
-    Sessions are stored by the day on which they end, and those that ended before the new cycles are not read.
+    Sessions are stored by the day on which they end, and days before the new cycles are left alone.
     """
     out_dir = output_folder(spark, out_dir, "machine-sessions")
     schema = columns(SESSIONS, batch_id=BIGINT, end_day=DATE)
