@@ -25,7 +25,7 @@ def shown_seconds(milliseconds: Column) -> Column:
 
 def clock_text(seconds: Column) -> Column:
     """Seconds as HH:MM:SS. Hours go past 24, and a negative duration gets a leading minus."""
-    size = F.abs(seconds)
+    size = F.abs(seconds.cast("bigint"))
     hours, minutes, rest = map(_two_digits_or_more, (quotient(size, HOUR_S), quotient(size, 60) % 60, size % 60))
     return F.concat(F.when(seconds < 0, "-").otherwise(""), hours, F.lit(":"), minutes, F.lit(":"), rest)
 

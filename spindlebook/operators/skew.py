@@ -10,12 +10,14 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 HOT_GROUP_ROWS_SETTING = "spark.spindlebook.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 400_000
+# A task gets through a smaller group sooner than it could be cut, and a larger one strains a task's memory.
+NEVER_HOT_ROWS = 400_000
+ALWAYS_HOT_ROWS = 4_000_000
 # The sampling rate is such that a group on the verge of being hot has this many sampled rows.
 SAMPLED_WHEN_HOT = 16
 # The bound that Spark sets on its own sample for range partitioning.
@@ -26,6 +28,14 @@ HOT = "_hot"
 BLOCK = "_block"
 
 
+def hot_group_rows(spark: SparkSession, size: int) -> int:
+    """How large a group of a table with `size` rows may be. Unless set, it is one core's share, within bounds."""
+    configured = spark.conf.get(HOT_GROUP_ROWS_SETTING, None)
+    if configured is not None:
+        return int(configured)
+    return min(max(size // spark.sparkContext.defaultParallelism, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS)
+
+
 @dataclass(frozen=True)
 class Sample:
     """At most `MAX_SAMPLE_ROWS` evenly drawn rows of `source`."""
@@ -36,7 +46,7 @@ class Sample:
     @classmethod
     def take(cls, rows: DataFrame, columns: Sequence[str], identity: Sequence[str], size: int) -> Sample | None:
         """Draw by a hash of `identity`, which tells rows apart. There is no need if all `size` rows fit a task."""
-        hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+        hot_rows = hot_group_rows(rows.sparkSession, size)
         if size <= hot_rows:
             return None
         rate = min(SAMPLED_WHEN_HOT / hot_rows, MAX_SAMPLE_ROWS / (2 * size))

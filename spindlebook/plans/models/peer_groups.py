@@ -30,7 +30,7 @@ def assign_peer_groups(profiles: DataFrame, groups: int = 4) -> DataFrame:
     """Add `cluster_id` by k-means. There are fewer than `groups` only if there are fewer distinct profiles."""
     profiles = materialize(profiles)
     points = profiles.groupBy(*SHARES).count().select(array_to_vector(F.array(*SHARES)).alias("features"), "count")
-    groups = points.limit(groups).count()
+    groups = min(groups, points.count())
     if groups < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     return profiles.withColumn("cluster_id", _nearest(_fit_centres(points, groups)))

@@ -11,7 +11,7 @@ levels AS (
     GROUP BY ent_code, day_s, second
     WINDOW timeline AS (PARTITION BY ent_code, day_s ORDER BY second)
 )
-SELECT ent_code, make_timestamp(day_s * 1000000)::DATE AS work_date, running::BIGINT AS peak_machines,
-       make_timestamp(min(second) * 1000000) AS peak_at, sum(lasts)::BIGINT AS peak_s
+SELECT ent_code, (DATE '0001-01-01' + to_seconds(day_s))::DATE AS work_date, running::BIGINT AS peak_machines,
+       DATE '0001-01-01' + to_seconds(min(second)) AS peak_at, sum(lasts)::BIGINT AS peak_s
 FROM (SELECT * FROM levels QUALIFY running = max(running) OVER (PARTITION BY ent_code, day_s))
 GROUP BY ent_code, day_s, running

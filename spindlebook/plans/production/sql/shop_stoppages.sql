@@ -15,8 +15,8 @@ clock AS (
         SELECT ent_id, sod FROM scheduled_seconds WHERE kind = 'BRK'
     )
 )
-SELECT g.ent_id, make_timestamp(start_s * 1000000) AS gap_start, make_timestamp(end_s * 1000000) AS gap_end,
-       end_s - start_s AS gap_s,
+SELECT g.ent_id, DATE '0001-01-01' + to_seconds(start_s) AS gap_start,
+       DATE '0001-01-01' + to_seconds(end_s) AS gap_end, end_s - start_s AS gap_s,
        (end_s // 86400 - start_s // 86400) * per_day + coalesce(b.passed, 0) - coalesce(a.passed, 0) AS working_s
 FROM gaps g
 JOIN (SELECT ent_id, count(*) AS per_day FROM clock GROUP BY ALL) USING (ent_id)

@@ -163,4 +163,4 @@ def _overwrite_partitions(rows: DataFrame, path: str, partitions: list[str]) ->
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
-    return spark.range(0).limit(0).selectExpr(*nulls)
+    return spark.range(0).where("false").selectExpr(*nulls)

@@ -129,6 +129,7 @@ def _work_times(rng):
         return _with_nulls(rng, values, 0.04)
 
     rows = [interval(rng.choice(["BRK"] * 5 + ["WRK"] * 3 + ["brk"])) for _ in range(60)]
+    rows.append({"ent_id": 2, "kind": "BRK", "start_sod": -(2**31), "end_sod": 2**31 - 1})
     return rows + rows[:8] + [{"ent_id": 1, "kind": "BRK", "start_sod": 84600, "end_sod": 1800}] * 70
 
 

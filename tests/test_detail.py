@@ -1,13 +1,15 @@
 """The detail section on a day whose every figure was worked out by hand."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from spindlebook.plans.report.detail import detail_layout, list_cycles
-from spindlebook.plans.report.outliers import detail_report_with_stats, lot_setup_stats, lot_statistics
+from spindlebook.plans.report.outliers import detail_report_with_stats, detail_section, lot_setup_stats, lot_statistics
 from spindlebook.sources.repairs import ignore_code_case, keep_day_edge
 from spindlebook.sources.tables import Tables
-from tests.support import cycle, setting, tuples, write_tables
+from tests.support import assert_same, cycle, frame, setting, tuples, write_tables
 
 MACHINES = [(101, "10"), (102, "2"), (103, "A1")]
 CYCLES = [
@@ -118,3 +120,17 @@ def test_repairs_bring_back_cycles_with_a_sloppy_code_or_a_start_at_the_day_edge
     tables = Tables.read(spark, write_tables(tmp_path, cycles=cycles))
     assert tuples(list_cycles(tables), "seq") == [(1,)]
     assert tuples(list_cycles(ignore_code_case(keep_day_edge(tables))), "seq") == [(1,), (2,), (3,)]
+
+
+def test_a_report_made_alone_equals_the_one_made_among_all(spark, rough_dir):
+    tables = Tables.read(spark, rough_dir)
+    wanted = frame(spark, "ent_id bigint, report_date date", [(2, date(2024, 3, 9))])
+    alone = detail_section(tables.on_days_of(wanted), wanted).toArrow()
+    assert alone.num_rows > 0
+    assert_same(alone, detail_section(tables).where("ent_id = 2 AND report_date = '2024-03-09'").toArrow())
+
+
+def test_the_setup_time_of_a_first_cycle_changes_no_statistic(spark, data_dir):
+    tables = Tables.read(spark, data_dir)
+    altered = tables.cycles.withColumn("idle_ms", F.when(F.col("seq").isin(2, 9, 15), -1).otherwise(F.col("idle_ms")))
+    assert_same(lot_statistics(tables.replace(cycles=altered)).toArrow(), lot_statistics(tables).toArrow())

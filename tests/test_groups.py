@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from spindlebook.operators.groups import Groups, number_rows
 from spindlebook.operators.quantiles import Quantiles
 from spindlebook.operators.running import EarlierMax, Next, Previous, RowNumber, RunningSum
-from spindlebook.operators.skew import BLOCK
+from spindlebook.operators.skew import ALWAYS_HOT_ROWS, BLOCK, NEVER_HOT_ROWS, hot_group_rows
 from tests.support import frame, physical_plan, tuples
 
 
@@ -99,6 +99,15 @@ def test_hot_groups_are_cut_into_small_blocks_and_others_stay_whole(rows, hot_gr
     assert {block.key for block in blocks if block[BLOCK] > 0} == {"hot", "no values", None}
 
 
+def test_the_default_limit_stays_within_its_bounds(spark):
+    assert [hot_group_rows(spark, size) for size in (0, 10**12)] == [NEVER_HOT_ROWS, ALWAYS_HOT_ROWS]
+
+
+def test_with_default_settings_a_third_of_a_large_table_is_found_hot(spark):
+    rows = spark.range(30_000_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 1000))
+    assert tuples(Groups.of(rows, ["key"], ["id"]).hot.table, "key") == [(None,)]
+
+
 def test_without_a_hot_group_the_plan_is_a_plain_window(rows):
     numbered = Groups.of(rows, ["key"], ["id"]).with_running(place=RowNumber()).rows
     assert "Join" not in physical_plan(numbered)
