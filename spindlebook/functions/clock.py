@@ -35,6 +35,7 @@ def to_clock_second(timestamp: Column) -> Column:
 
 
 def from_clock_second(second: Column) -> Column:
+    """The timestamp at which a clock second begins."""
     return F.expr(CLOCK_ORIGIN) + second.cast("interval second")
 
 
@@ -53,6 +54,7 @@ def has_report_day(timestamp: Column) -> Column:
 
 
 def factory_time(utc: Column) -> Column:
+    """What the factory clock shows at a UTC instant. It has no daylight saving."""
     return utc + seconds(FACTORY_UTC_OFFSET_S)
 
 

@@ -78,6 +78,7 @@ def _run_blocks(rows: DataFrame, block_key: Sequence[str], order: Sequence[str])
             yield batch.append_column("cusum", pa.array(sums, pa.float64())).filter((np.array(sums) > limits) | closes)
 
     # The window leaves each block's rows together and in order, which is how `chart` then receives them.
+    # No sum is negative, so a negative `restart` says that the row continues the sum of the row before.
     block = Window.partitionBy(*block_key).orderBy(*order)
     marked = rows.withColumns(
         {

@@ -73,6 +73,7 @@ class Groups:
         return replace(self, frame=rows)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
+        """Apply a projection or an aggregation within the groups; see `with_rows`."""
         return self.with_rows(step(self.frame))
 
     def where(self, condition: Column) -> Groups:

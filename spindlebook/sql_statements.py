@@ -16,6 +16,7 @@ def _texts() -> dict[str, str]:
 
 
 def stated_names() -> set[str]:
+    """The names that `sql_statement` knows."""
     return set(_texts())
 
 
