@@ -1,12 +1,19 @@
 """Message payloads: one JSON object, encoded as UTF-8 and wrapped in base64."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BASE64 = r"\A[A-Za-z0-9+/]*={0,2}\z"
-SCIENTIFIC_NOTATION = r"\A-?[0-9]\.[0-9]+E-?[0-9]+\z"
+# Whatever follows the previous match up to a number outside any string, and that number if it is a whole JSON value.
+NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
+# Starts the strings that stand for numbers while a payload is parsed. No sender can know it.
+NUMBER_MARK = uuid.uuid4().hex
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
 
@@ -24,29 +31,22 @@ def unwrap(data: Column) -> Column:
 def parse_object(text: Column, fields: Sequence[str]) -> Column:
     """The top-level `fields` of a JSON object as a struct of texts; null unless `text` is just one object.
 
-    Values that are not strings read as their JSON text, and the last value of a repeated key counts.
+    Values that are not strings read as their JSON text, with numbers just as they were written. The last value of
+    a repeated key counts.
     """
+    # Spark would pass a number through a double, and so read 1.50 as 1.5 and 1e2 as 100.0.
+    quoted = F.regexp_replace(text, NEXT_NUMBER, f'$1"{NUMBER_MARK}$2"')
     # Spark's JSON functions ignore whatever follows the first value. Text that is complete both as a
     # member of an object and as the only element of an array has nothing after that value.
-    as_member = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-
-    def parse(field_type: str) -> Column:
-        members = ", ".join(f"{field}: {field_type}" for field in fields)
-        return F.from_json(as_member, f"value struct<{members}>, error string", STRICT_JSON)
-
-    # Read as a string, 12345678.0 turns into 1.2345678E7; read as a variant, it keeps its digits.
-    exact = parse("variant")["value"]
-
-    def accept(parsed: Column) -> Column:
-        value = parsed["value"]
-        texts = [
-            F.when(value[field].rlike(SCIENTIFIC_NOTATION), exact[field].cast("string"))
-            .otherwise(value[field])
-            .alias(field)
-            for field in fields
-        ]
-        return F.when(parsed["error"].isNull() & value.isNotNull(), F.struct(*texts))
+    as_member = F.concat(F.lit('{"value":'), quoted, F.lit("}"))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), quoted, F.lit("]"))) == 1
+    members = ", ".join(f"{field}: string" for field in fields)
+    parsed = F.from_json(as_member, f"value struct<{members}>, error string", STRICT_JSON)
+
+    def accept(outcome: Column) -> Column:
+        value, marked = outcome["value"], f'"?{NUMBER_MARK}([^"]*)"?'
+        texts = [F.regexp_replace(value[field], marked, "$1").alias(field) for field in fields]
+        return F.when(outcome["error"].isNull() & value.isNotNull(), F.struct(*texts))
 
     # The one-element array names the parsed value, so that it is parsed once however often it is used.
-    return F.when(is_one_value, F.transform(F.array(parse("string")), accept)[0])
+    return F.when(is_one_value, F.transform(F.array(parsed), accept)[0])

@@ -120,6 +120,9 @@ def test_json_fields_read_as_text(spark):
         '{"a": 12345678.5}': "12345678.5",
         '{"a": "1.5E7"}': "1.5E7",
         '{"a": true}': "true",
+        '{"a": -0.0E+2 }': "-0.0E+2",
+        '{"b": "\\"1,\\\\", "a": [1.50,{"2,": 1e2},"3"]}': '[1.50,{"2,":1e2},"3"]',
+        '{"b": "' + "x\\n" * 50_000 + '", "a": ' + "9" * 1200 + "}": "9" * 1200,
         '{"a": [1, {"b": 2}]}': '[1,{"b":2}]',
         '{"a": 1, "a": 2}': "2",
         '{"a": 1, "a": null}': None,
@@ -136,5 +139,6 @@ def test_anything_but_exactly_one_strict_json_object_is_rejected(spark):
     not_objects = ["", "null", "7", '"x"', "[]", '[{"a": 1}]']
     lax = ["{'a': 1}", "{a: 1}", '{"a": 1,}', '{"b": NaN}', '{"b": 01}', '{"b": "\t"}', '{"b": "\\x"}', "﻿{}"]
     cut_or_extended = ['{"a": 1', '{"a": 1} x', '{"a": 1}{}', '{"a": 1}}', '{"a": 1}]', '{}, {}', '{}, "x": {}']
-    texts = not_objects + lax + cut_or_extended
+    bad_numbers = ["{1: 2}", '{"a": 1.}', '{"a": +1}', '{"a": -}', '{"a": 1e}', '{"a": 1 2}']
+    texts = not_objects + lax + cut_or_extended + bad_numbers
     assert evaluate(spark, lambda text: messages.parse_object(text, ["a"]), texts) == [None] * len(texts)
