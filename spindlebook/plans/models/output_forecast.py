@@ -1,41 +1,50 @@
 """A week's forecast of each enterprise's daily number of cycles."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlebook.functions.clock import day_literal, like_weekdays
+from spindlebook.functions.numbers import quotient
 from spindlebook.plans.models.holdout import TEST_DAYS, is_test_day
 from spindlebook.plans.report.cycles import REPORT_KEY, count_cycles
 from spindlebook.sources.tables import Tables
 from spindlebook.storage import materialize
 
-# Only recent weeks inform the forecast, since shops gain and lose machines and orders.
-LOOKBACK_DAYS = 8 * 7
-
 
 def forecast_last_week(tables: Tables) -> DataFrame:
-    """Forecast the last week of history from the days before, beside the actual output and the plain mean.
+    """Forecast the last week of history from all days before, beside the actual output and the plain mean.
 
     The forecast is the median output on days of the same kind: weekdays, Saturdays or Sundays. A median
     shrugs off holidays, and days without cycles count as 0.
     """
     output = materialize(count_cycles(tables).groupBy(*REPORT_KEY).agg(F.sum("count").alias("actual")))
     first_day, last_day = output.agg(F.min("report_date"), F.max("report_date")).first()
-    day, is_test = F.col("report_date"), is_test_day(F.col("report_date"), last_day)
+    first, last, kind = day_literal(first_day), day_literal(last_day), like_weekdays(F.col("report_date"))
+    training = output.where(~is_test_day(F.col("report_date"), last_day)).withColumn("kind", kind)
 
-    first, last = day_literal(first_day), day_literal(last_day)
     training_days = F.datediff(last, first) + 1 - TEST_DAYS
-    baselines = output.where(~is_test).groupBy("ent_id").agg((F.sum("actual") / training_days).alias("baseline"))
-    # Each enterprise gets a fixed number of days here, which bounds the window.
-    recent_days = F.sequence(F.greatest(first, F.date_sub(last, LOOKBACK_DAYS + TEST_DAYS - 1)), last)
-    calendar = baselines.withColumn("report_date", F.explode(recent_days))
-    same_kind = Window.partitionBy("ent_id", like_weekdays(day))
+    days_of_kind = F.aggregate(
+        F.transform("kind", lambda weekday: quotient(training_days + 6 - F.pmod(weekday - F.weekday(first), 7), 7)),
+        F.lit(0).cast("bigint"),
+        lambda total, days: total + days,
+    )
+    # All silent days of a kind are one weighted row, so a stray date in the far past costs nothing.
+    worked = training.groupBy("ent_id", "kind").count()
+    silent = worked.select("ent_id", "kind", F.lit(0).alias("actual"), (days_of_kind - F.col("count")).alias("days"))
+    medians = (
+        silent.union(training.select("ent_id", "kind", "actual", F.lit(1)))
+        .groupBy("ent_id", "kind")
+        .agg(F.percentile("actual", 0.5, F.col("days")).alias("median"))
+    )
+    forecast = F.when(days_of_kind == 0, F.col("baseline")).otherwise(F.coalesce("median", F.lit(0.0)))
     return (
-        calendar.join(output, list(REPORT_KEY), "left")
-        .fillna({"actual": 0})
-        .withColumn("forecast", F.coalesce(F.median(F.when(~is_test, F.col("actual"))).over(same_kind), "baseline"))
-        .where(is_test)
-        .select(*REPORT_KEY, "actual", "baseline", "forecast")
+        training.groupBy("ent_id")
+        .agg((F.sum("actual") / training_days).alias("baseline"))
+        .withColumn("report_date", F.explode(F.sequence(F.date_sub(last, TEST_DAYS - 1), last)))
+        .withColumn("kind", kind)
+        .join(medians, ["ent_id", "kind"], "left")
+        .join(output, list(REPORT_KEY), "left")
+        .select(*REPORT_KEY, F.coalesce("actual", F.lit(0)).alias("actual"), "baseline", forecast.alias("forecast"))
     )
 
 
