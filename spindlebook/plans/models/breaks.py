@@ -5,19 +5,23 @@ that finish pile up. So a break is a time of day at which waiting machines are h
 after day. Counting restarts per waiting machine, not starts, makes this work for a shop with one machine too.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindlebook.functions.clock import DAY_S, HOUR_S, to_clock_second
 from spindlebook.functions.numbers import quotient
+from spindlebook.operators.joins import lookup
+from spindlebook.operators.schedules import usable_intervals
 from spindlebook.plans.production.schedule import LONGEST_AUTOMATIC_SETUP_S, with_break_seconds
-from spindlebook.plans.report.cycles import report_cycles
+from spindlebook.plans.report.cycles import CODED_MACHINE_DAY, dated_cycles, report_cycles
+from spindlebook.sources.schemas import BREAK
 from spindlebook.sources.tables import Tables
+from spindlebook.storage import materialize
 
 SLOT_S = 300
 SLOTS_PER_DAY = DAY_S // SLOT_S
-# A longer pause is a night or a standstill.
-LONGEST_PAUSE_S = 2 * HOUR_S
+# A machine's longest pause of a day is its night, unless even that is shorter than this: then it has no night.
+SHORTEST_NIGHT_S = 5 * HOUR_S
 # A slot is quiet if at most this share of the machines that wait in it are restarted in it.
 QUIET_RESTART_SHARE = 0.15
 # A stretch of quiet slots is a break if it is this long and machines waited through it on this many days.
@@ -28,12 +32,18 @@ CONFIRMED_SHARE = 0.75
 
 
 def waiting_by_slot(tables: Tables) -> DataFrame:
-    """Per enterprise and slot of the day: machines that waited, those restarted, and days on which some were not."""
+    """Per enterprise and slot of the day: machines that waited, those restarted, and the days with either outcome.
+
+    All pauses within a machine's working span count, however long. The night that bounds the span does not, nor
+    does a standstill of a day or more, which covers every time of day alike.
+    """
     pause, restart = F.col("idle_s"), to_clock_second(F.col("start_ts"))
     slots = F.sequence(quotient(restart - pause, SLOT_S), quotient(restart, SLOT_S))
+    long_pauses = dated_cycles(tables).where(pause >= SHORTEST_NIGHT_S)
+    nights = long_pauses.groupBy(*CODED_MACHINE_DAY).agg(F.max(pause).alias("night_s"))
     return (
-        report_cycles(tables)
-        .where((pause > LONGEST_AUTOMATIC_SETUP_S) & (pause <= LONGEST_PAUSE_S))
+        lookup(report_cycles(tables), nights, CODED_MACHINE_DAY, "left")
+        .where((pause > LONGEST_AUTOMATIC_SETUP_S) & (pause < F.least("night_s", F.lit(DAY_S))))
         .select("ent_id", quotient(restart, SLOT_S).alias("restart_slot"), F.explode(slots).alias("clock_slot"))
         .groupBy("ent_id", "clock_slot")
         .agg(F.count("*").alias("waits"), F.count_if(F.col("clock_slot") == F.col("restart_slot")).alias("restarts"))
@@ -42,6 +52,7 @@ def waiting_by_slot(tables: Tables) -> DataFrame:
             F.sum("waits").alias("waits"),
             F.sum("restarts").alias("restarts"),
             F.count_if(F.col("waits") > F.col("restarts")).alias("days"),
+            F.count_if(F.col("restarts") > 0).alias("restart_days"),
         )
     )
 
@@ -49,18 +60,66 @@ def waiting_by_slot(tables: Tables) -> DataFrame:
 def infer_breaks(tables: Tables) -> DataFrame:
     """One row per enterprise and recurring break, to five minutes, held against the registered schedule.
 
-    `finding` is 'confirmed', 'differs' if registered breaks cover only part of it, or 'unregistered'. As in
-    the schedule, an end below its start lies in the next day.
+    `finding` is 'confirmed', 'differs' if registered breaks cover only part of it, or 'unregistered'. A registered
+    break through which machines keep being restarted gets a row too, as 'not_observed', with the days on which they
+    were. As in the schedule, an end below its start lies in the next day.
     """
+    slots = materialize(waiting_by_slot(tables))
+    start, end, registered = F.col("start_s"), F.col("end_s"), F.col("break_s")
+    finding = (
+        F.when(~F.col("is_taken"), "not_observed")
+        .when(registered >= (end - start) * CONFIRMED_SHARE, "confirmed")
+        .when(registered > 0, "differs")
+        .otherwise("unregistered")
+    )
+    taken = _quiet_stretches(slots).withColumn("is_taken", F.lit(True))
+    skipped = _breaks_worked_through(slots, tables.work_times).withColumn("is_taken", F.lit(False))
+    return with_break_seconds(taken.unionByName(skipped), tables.work_times, start, end).select(
+        "ent_id",
+        (start % DAY_S).cast("int").alias("start_sod"),
+        (end % DAY_S).cast("int").alias("end_sod"),
+        (end - start).alias("length_s"),
+        "days_seen",
+        "restart_share",
+        registered.alias("registered_s"),
+        finding.alias("finding"),
+    )
+
+
+def _is_quiet() -> Column:
+    return F.col("restarts") <= F.col("waits") * QUIET_RESTART_SHARE
+
+
+def _breaks_worked_through(slots: DataFrame, work_times: DataFrame) -> DataFrame:
+    start, end = F.col("start_sod").cast("bigint"), F.col("end_sod").cast("bigint")
+    end = F.when(end < start, end + DAY_S).otherwise(end)
+    registered = usable_intervals(work_times).where((F.col("kind") == BREAK) & (start < end))
+    covered = F.sequence(quotient(F.col("start_s"), SLOT_S), quotient(F.col("end_s") - 1, SLOT_S))
+    return (
+        registered.select("ent_id", start.alias("start_s"), end.alias("end_s"))
+        .distinct()
+        .withColumn("slot", F.explode(F.transform(covered, lambda slot: slot % SLOTS_PER_DAY)))
+        .join(slots, ["ent_id", "slot"])
+        .groupBy("ent_id", "start_s", "end_s")
+        .agg(
+            F.max("restart_days").alias("days_seen"),
+            (F.sum("restarts") / F.sum("waits")).alias("restart_share"),
+            F.max(_is_quiet()).alias("is_ever_quiet"),
+        )
+        .where(~F.col("is_ever_quiet") & (F.col("days_seen") >= FEWEST_DAYS))
+        .drop("is_ever_quiet")
+    )
+
+
+def _quiet_stretches(slots: DataFrame) -> DataFrame:
     # An enterprise has at most one row per slot of the day in these windows.
     enterprise, stretch = Window.partitionBy("ent_id"), Window.partitionBy("ent_id", "stretch")
     slot = F.col("slot")
     # The stretch that holds slot 0 is stretch 0. One that ends at midnight joins it, with negative slots.
     ends_at_midnight = (F.max(slot).over(stretch) == SLOTS_PER_DAY - 1) & (F.col("stretch") > 0)
     start, end = F.col("start_s"), F.col("end_s")
-    breaks = (
-        waiting_by_slot(tables)
-        .where(F.col("restarts") <= F.col("waits") * QUIET_RESTART_SHARE)
+    return (
+        slots.where(_is_quiet())
         .withColumn("stretch", slot + 1 - F.row_number().over(enterprise.orderBy(slot)))
         .withColumns(
             {
@@ -76,22 +135,7 @@ def infer_breaks(tables: Tables) -> DataFrame:
             (F.sum("restarts") / F.sum("waits")).alias("restart_share"),
         )
         .where((end - start >= SHORTEST_BREAK_S) & (F.col("days_seen") >= FEWEST_DAYS))
-    )
-    registered = F.col("break_s")
-    finding = (
-        F.when(registered >= (end - start) * CONFIRMED_SHARE, "confirmed")
-        .when(registered > 0, "differs")
-        .otherwise("unregistered")
-    )
-    return with_break_seconds(breaks, tables.work_times, start, end).select(
-        "ent_id",
-        (start % DAY_S).cast("int").alias("start_sod"),
-        (end % DAY_S).cast("int").alias("end_sod"),
-        (end - start).alias("length_s"),
-        "days_seen",
-        "restart_share",
-        registered.alias("registered_s"),
-        finding.alias("finding"),
+        .drop("stretch")
     )
 
 
