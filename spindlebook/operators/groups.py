@@ -17,10 +17,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindlebook.operators.joins import lookup
+from spindlebook.operators.joins import lookup_with_nulls
 from spindlebook.operators.quantiles import Quantiles
 from spindlebook.operators.running import Previous, RowNumber, Running, RunningSum
-from spindlebook.operators.skew import BLOCK, HOT, HotGroups, Sample, join_bounded
+from spindlebook.operators.skew import BLOCK, HOT, HotGroups, Sample
 from spindlebook.storage import materialize
 
 Total = Column | Quantiles
@@ -86,7 +86,7 @@ class Groups:
         """The same rows under other keys, which must include those first given to `of`."""
         if not self.may_be_hot:
             return Groups(self.rows, keys, order)
-        if self.sample and {*keys, *order} <= set(self.sample.drawn.column_names):
+        if self.sample and {*keys, *order} <= set(self.sample.drawn.columns):
             return replace(self, frame=self.rows, keys=keys, order=order, hot=self.sample.hot_groups(keys, order))
         return replace(Groups.of(materialize(self.rows), keys, order), may_be_hot=True)
 
@@ -137,7 +137,7 @@ class Groups:
         resumed = {name: measure.resume(window, F.col(f"_carried_{name}")) for name, measure in measures.items()}
         if BLOCK not in self.frame.columns:
             rows = _spread(rows, block_key)
-        rows = join_bounded(rows, carries, block_key, "left")
+        rows = self.hot.join(rows, carries, block_key, "left")
         return self.with_rows(rows.withColumns(resumed).drop(*carried))
 
     def with_run_no(self, name: str, value: str) -> Groups:
@@ -154,10 +154,8 @@ class Groups:
         if not self.hot:
             window = Window.partitionBy(*self.keys)
             return self.with_columns(**{name: _aggregate(total).over(window) for name, total in totals.items()})
-        # Null keys match each other inside a struct.
-        group = F.struct(*self.keys).alias("_group")
-        per_group = materialize(self.totals(**totals).rows).select(group, *totals)
-        return self.with_rows(lookup(self.rows.select("*", group), per_group, ["_group"], "left").drop("_group"))
+        per_group = materialize(self.totals(**totals).rows)
+        return self.with_rows(lookup_with_nulls(self.rows, per_group, self.keys, "left"))
 
     def totals(self, **totals: Total) -> Groups:
         """Reduce each group to one row of its keys and aggregates."""
@@ -170,9 +168,11 @@ class Groups:
         return Groups(rows, self.keys, (), may_be_hot=self.may_be_hot)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "row_no") -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "row_no", size: int | None = None
+) -> DataFrame:
     """Number each group's rows from 1 where rows may be wholly equal, and so have nothing to be cut by."""
-    groups = Groups.of(rows.withColumn("_copy", F.monotonically_increasing_id()), keys, [*order, "_copy"])
+    groups = Groups.of(rows.withColumn("_copy", F.monotonically_increasing_id()), keys, [*order, "_copy"], size=size)
     if groups.hot:
         # Blocks are counted in one pass and numbered in another, and both must see the same ids.
         groups = groups.transform(materialize)
@@ -198,7 +198,7 @@ def _hot_totals(rows: DataFrame, keys: Sequence[str], totals: dict[str, Total])
     quantiles = {name: total for name, total in totals.items() if isinstance(total, Quantiles)}
     others = [total.alias(name) for name, total in totals.items() if name not in quantiles]
     picked = _hot_quantiles(rows, keys, quantiles)
-    return join_bounded(rows.groupBy(*keys).agg(*others), picked, keys, "inner") if others else picked
+    return lookup_with_nulls(rows.groupBy(*keys).agg(*others), picked, keys) if others else picked
 
 
 def _hot_quantiles(rows: DataFrame, keys: Sequence[str], wanted: dict[str, Quantiles]) -> DataFrame:

@@ -1,17 +1,29 @@
 """Joins whose hot keys adaptive execution can split.
 
-Neither forces a broadcast. Spark broadcasts a side while it is under `autoBroadcastJoinThreshold`, and
-shuffles it once it has outgrown that.
+A side is broadcast only while it is under `autoBroadcastJoinThreshold`, and shuffled once it has outgrown that.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLOTS_PER_CORE = 4
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `autoBroadcastJoinThreshold` in bytes."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size, which for files is their length, allows a broadcast."""
+    if table.isStreaming:
+        return False
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= broadcast_limit(table.sparkSession)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join `rows`, where one key may be very frequent, to a `table` with few rows per key.
 
@@ -28,12 +40,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return joined.drop("_hash")
 
 
+def lookup_with_nulls(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A `lookup` in which null keys match each other, as they do inside a struct."""
+    group = F.struct(*keys).alias("_group")
+    return lookup(rows.select("*", group), table.select("*", group).drop(*keys), ["_group"], how).drop("_group")
+
+
 def fan_out(messages: DataFrame, receivers: DataFrame) -> DataFrame:
     """One copy of each message for each receiver.
 
-    Receivers are hashed into slots and each message is posted once per slot, so neither side has to fit
-    in memory and the work is that of writing the copies.
+    Few messages are broadcast. Otherwise receivers are hashed into slots and each message is posted once per slot,
+    so neither side has to fit in memory and the work is that of writing the copies.
     """
+    if fits_broadcast(messages):
+        return receivers.crossJoin(F.broadcast(messages))
     slots = SLOTS_PER_CORE * messages.sparkSession.sparkContext.defaultParallelism
     slotted = receivers.withColumn("_slot", F.pmod(F.hash(*receivers.columns), F.lit(slots)))
     posted = messages.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))

@@ -50,8 +50,12 @@ def histogram_quantile(value: Column, count_upto: Column, n: Column, probability
 
 
 def interpolate(low: Column, high: Column, position: Column) -> Column:
-    """The value at a fractional position, given the values at the ranks below and above it."""
-    return low + (position - F.floor(position)) * (high.cast("double") - low)
+    """The value at a fractional position, given the values at the ranks below and above it.
+
+    The arithmetic is that of Spark's `percentile`, so that both agree to the last bit.
+    """
+    between = (F.ceil(position) - position) * low + (position - F.floor(position)) * high
+    return F.when(low == high, low.cast("double")).otherwise(between)
 
 
 def upper_fence(q1: Column, q3: Column, k: float | Column) -> Column:

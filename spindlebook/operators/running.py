@@ -9,6 +9,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from spindlebook.operators.skew import BLOCK
+
 
 def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
@@ -109,3 +111,36 @@ class Next(Running):
 
     def resume(self, window, carried):
         return F.when(F.lead(F.lit(True)).over(window), self.over(window)).otherwise(carried)
+
+
+class EarlierKnown(Running):
+    """The nearest non-null value of the named column before the row."""
+
+    def over(self, window):
+        return F.last(self.value, ignorenulls=True).over(_before(window))
+
+    def summary(self, position):
+        return F.max_by(self.value, F.when(F.isnotnull(self.value), position))
+
+    def carry(self, summary, blocks):
+        return F.last(summary, ignorenulls=True).over(_before(blocks))
+
+    def resume(self, window, carried):
+        return F.coalesce(self.over(window), carried)
+
+
+class LaterKnown(Running):
+    """The nearest non-null value of the named column after the row."""
+
+    def over(self, window):
+        # A frame that reaches to the end of the group would be searched anew for every row.
+        return F.expr(f"lead(`{self.value}`) IGNORE NULLS").over(window)
+
+    def summary(self, position):
+        return F.min_by(self.value, F.when(F.isnotnull(self.value), position))
+
+    def carry(self, summary, blocks):
+        return F.last(summary, ignorenulls=True).over(_before(blocks.orderBy(F.desc(BLOCK))))
+
+    def resume(self, window, carried):
+        return F.coalesce(self.over(window), carried)

@@ -1,27 +1,26 @@
-"""Finding the groups that are too large for one task, and where to cut them, from a bounded sample.
+"""Finding the groups that are too large for one task, and where to cut them, from a sample that stays in Spark.
 
 The sample only decides how work is divided. Results are exact and complete whatever it happens to hold.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+
+from spindlebook.operators.joins import broadcast_limit, lookup_with_nulls
+from spindlebook.storage import materialize
 
 HOT_GROUP_ROWS_SETTING = "spark.spindlebook.hotGroupRows"
 # A task gets through a smaller group sooner than it could be cut, and a larger one strains a task's memory.
 NEVER_HOT_ROWS = 400_000
 ALWAYS_HOT_ROWS = 4_000_000
-# The sampling rate is such that a group on the verge of being hot has this many sampled rows.
+# At any size of table, the sampling rate is such that a group on the verge of being hot has this many sampled rows.
 SAMPLED_WHEN_HOT = 16
-# The bound that Spark sets on its own sample for range partitioning.
-MAX_SAMPLE_ROWS = 1_000_000
 
 # True in the rows of hot groups and null in the others; and the row's block within its group, from 0.
 HOT = "_hot"
@@ -38,10 +37,9 @@ def hot_group_rows(spark: SparkSession, size: int) -> int:
 
 @dataclass(frozen=True)
 class Sample:
-    """At most `MAX_SAMPLE_ROWS` evenly drawn rows of `source`."""
+    """Evenly drawn rows of a table, kept in the shared folder."""
 
-    source: DataFrame
-    drawn: pa.Table
+    drawn: DataFrame
 
     @classmethod
     def take(cls, rows: DataFrame, columns: Sequence[str], identity: Sequence[str], size: int) -> Sample | None:
@@ -49,44 +47,42 @@ class Sample:
         hot_rows = hot_group_rows(rows.sparkSession, size)
         if size <= hot_rows:
             return None
-        rate = min(SAMPLED_WHEN_HOT / hot_rows, MAX_SAMPLE_ROWS / (2 * size))
+        rate = SAMPLED_WHEN_HOT / hot_rows
         drawn = rows.where(F.xxhash64(*identity) / 2.0**64 + 0.5 < rate).select(*dict.fromkeys(columns))
-        return cls(rows, drawn.limit(MAX_SAMPLE_ROWS).toArrow())
+        tasks = math.ceil(size * rate / NEVER_HOT_ROWS)
+        return cls(materialize(drawn.repartition(tasks)).coalesce(tasks))
 
     def hot_groups(self, keys: Sequence[str], order: Sequence[str]) -> HotGroups | None:
         """The groups with many sampled rows, if there are any. Those rows become their cut points."""
-        gathered = [([], "count_all"), *((name, "list") for name in order)]
-        groups = self.drawn.group_by(list(keys), use_threads=False).aggregate(gathered)
-        hot = groups.filter(pc.field("count_all") >= SAMPLED_WHEN_HOT)
-        if hot.num_rows == 0:
+        cuts = F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts")
+        table = self.drawn.groupBy(*keys).agg(cuts).where(F.size("_cuts") >= SAMPLED_WHEN_HOT)
+        most_cuts, size = table.agg(F.max(F.size("_cuts")), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+        if most_cuts is None:
             return None
-        types = {field.name: field.dataType for field in self.source.schema}
-        schema = StructType(
-            [StructField(key, types[key]) for key in keys]
-            + [StructField(f"{name}_list", ArrayType(types[name])) for name in order]
-        )
-        cuts = F.sort_array(F.arrays_zip(*schema.names[len(keys) :])).alias("_cuts")
-        table = self.source.sparkSession.createDataFrame(hot.select(schema.names), schema).select(*keys, cuts)
-        return HotGroups(keys, order, table, pc.max(hot["count_all"]).as_py())
+        return HotGroups(keys, order, table, most_cuts, size <= broadcast_limit(table.sparkSession))
 
 
 @dataclass(frozen=True)
 class HotGroups:
-    """One row per hot group in `table`, with a sorted array of up to `most_cuts` positions in its order."""
+    """One row per hot group in `table`, with a sorted array of up to `most_cuts` positions in its order.
+
+    `is_small` says that the table was measured to be under Spark's limit for a broadcast.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     table: DataFrame
     most_cuts: int
+    is_small: bool
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of other groups, and the rows of these."""
         keys = self.table.select(*self.keys)
-        return join_bounded(rows, keys, self.keys, "anti"), join_bounded(rows, keys, self.keys, "semi")
+        return self.join(rows, keys, self.keys, "anti"), self.join(rows, keys, self.keys, "semi")
 
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add `HOT`, and as `BLOCK` the number of its group's cut points that lie at or before the row."""
-        rows = join_bounded(rows, self.table.withColumn(HOT, F.lit(True)), self.keys, "left")
+        rows = self.join(rows, self.table.withColumn(HOT, F.lit(True)), self.keys, "left")
         rows = rows.withColumns({BLOCK: F.lit(0), "_position": F.struct(*self.order)})
         # A binary search that settles one bit of the block number at a time.
         for bit in reversed(range(self.most_cuts.bit_length())):
@@ -95,12 +91,6 @@ class HotGroups:
             rows = rows.withColumn(BLOCK, F.when(is_past_cut, ahead).otherwise(F.col(BLOCK)))
         return rows.drop("_cuts", "_position")
 
-
-def join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Broadcast a table of hot groups or their blocks and join it, with null keys matching each other.
-
-    Each hot group and each block stems from a sampled row, so `MAX_SAMPLE_ROWS` bounds such a table.
-    """
-    renamed = {key: f"_bounded_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(F.broadcast(bounded.withColumnsRenamed(renamed)), same_key, how).drop(*renamed.values())
+    def join(self, rows: DataFrame, per_block: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """Join a table with a row per hot group or block: by broadcast while those are few, and else by a shuffle."""
+        return lookup_with_nulls(rows, F.broadcast(per_block) if self.is_small else per_block, keys, how)

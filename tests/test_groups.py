@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from spindlebook.operators.groups import Groups, number_rows
 from spindlebook.operators.quantiles import Quantiles
-from spindlebook.operators.running import EarlierMax, Next, Previous, RowNumber, RunningSum
+from spindlebook.operators.running import EarlierKnown, EarlierMax, LaterKnown, Next, Previous, RowNumber, RunningSum
 from spindlebook.operators.skew import ALWAYS_HOT_ROWS, BLOCK, NEVER_HOT_ROWS, hot_group_rows
-from tests.support import frame, physical_plan, tuples
+from tests.support import configured, frame, physical_plan, tuples
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,9 @@ def test_running_measures_match_a_plain_loop(rows, either_path):
             earlier = [other for other in values[:place] if other is not None]
             changes = sum(a != b for a, b in itertools.pairwise(values[: place + 1]))
             total, greatest = sum(earlier) + (value or 0), max(earlier, default=None)
-            expected.append((row_id, place, total, greatest, values[place - 1], values[place + 1], changes))
+            later = [other for other in values[place + 1 :] if other is not None]
+            nearest = [None, *earlier][-1], [*later, None][0]
+            expected.append((row_id, place, total, greatest, values[place - 1], values[place + 1], *nearest, changes))
 
     measures = {
         "place": RowNumber(),
@@ -59,6 +61,8 @@ def test_running_measures_match_a_plain_loop(rows, either_path):
         "greatest": EarlierMax("value"),
         "before": Previous("value"),
         "after": Next("value"),
+        "known_before": EarlierKnown("value"),
+        "known_after": LaterKnown("value"),
     }
     measured = Groups.of(rows, ["key"], ["position", "id"]).with_running(**measures).with_run_no("run", "value")
     assert tuples(measured.rows, "id", *measures, "run") == sorted(expected)
@@ -108,6 +112,26 @@ def test_with_default_settings_a_third_of_a_large_table_is_found_hot(spark):
     assert tuples(Groups.of(rows, ["key"], ["id"]).hot.table, "key") == [(None,)]
 
 
+def test_the_limit_holds_however_large_the_whole_table_is(rows, hot_groups):
+    assert tuples(Groups.of(rows, ["key"], ["id"], size=10**8).hot.table, "key") == [(None,), ("hot",), ("no values",)]
+
+
+def test_hot_groups_that_are_too_many_to_broadcast_are_joined_by_a_shuffle(spark, rows, hot_groups):
+    def numbered():
+        return Groups.of(rows, ["key"], ["id"]).pipe(lambda groups: groups.with_running(place=RowNumber()))
+
+    expected = tuples(numbered())
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shuffled = numbered()
+        assert "Broadcast" not in physical_plan(shuffled) and tuples(shuffled) == expected
+
+
+def test_both_ways_to_a_quantile_agree_to_the_last_bit(spark, rows, hot_groups):
+    quantiles = Quantiles("value", [step / 100 for step in range(1, 100, 7)])
+    cut, whole = Groups.of(rows, ["key"], ["id"]), Groups(rows, ["key"], ["id"])
+    assert tuples(cut.totals(quantiles=quantiles).rows) == tuples(whole.totals(quantiles=quantiles).rows)
+
+
 def test_without_a_hot_group_the_plan_is_a_plain_window(rows):
     numbered = Groups.of(rows, ["key"], ["id"]).with_running(place=RowNumber()).rows
     assert "Join" not in physical_plan(numbered)
