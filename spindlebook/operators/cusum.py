@@ -1,7 +1,8 @@
 """A one-sided cumulative-sum chart that restarts after each alarm.
 
 Page, "Continuous Inspection Schemes", Biometrika 1954. Each sum depends on the one before in a way that no
-window function expresses, so sorted rows are streamed through a short Python loop.
+window function expresses. The sum without restarts can be had from windows, though, and is never lower. So only the
+stretches between its zeros in which it passes the limit are streamed through a short Python loop.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,6 +15,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.joins import lookup
+from spindlebook.operators.running import EarlierMax, RunningSum
 from spindlebook.operators.skew import BLOCK, HOT
 from spindlebook.storage import materialize
 
@@ -24,10 +26,10 @@ def cusum_alarms(series: Groups) -> Groups:
     Each row adds its `step` to a sum that starts at 0, never falls below it and returns to it after an
     alarm. Keys must not be null.
     """
-    rows = series.blocks()
-    block_key = [*series.keys, BLOCK]
-    if series.hot:
-        rows = lookup(rows, _opening_sums(rows.where(HOT), series.keys, series.order), block_key, "left")
+    stretches = suspect_stretches(series)
+    rows, block_key = stretches.blocks(), [*stretches.keys, BLOCK]
+    if stretches.hot:
+        rows = lookup(rows, _opening_sums(rows.where(HOT), stretches.keys, series.order), block_key, "left")
     else:
         rows = rows.withColumn("opening", F.lit(0.0))
     alarms = _run_blocks(rows, block_key, series.order).where(F.col("cusum") > F.col("limit"))
@@ -36,6 +38,22 @@ def cusum_alarms(series: Groups) -> Groups:
     return series.with_rows(materialize(alarms) if series.hot else alarms)
 
 
+def suspect_stretches(series: Groups) -> Groups:
+    """The rows that can lead to an alarm, grouped by the `_stretch` of their series. The chart enters each at 0."""
+    # Without restarts, the sum is the running total less the lowest that the total has been.
+    unrestarted = F.col("_total") + F.greatest("_deepest", F.lit(0.0))
+    return (
+        series.with_running(_total=RunningSum("step"))
+        .with_running(_deepest=EarlierMax(-F.col("_total")))
+        .with_running(_stretch=RunningSum((unrestarted <= 0).cast("int")))
+        .where(unrestarted > 0)
+        .regroup([*series.keys, "_stretch"], series.order)
+        .with_totals(_passes=F.max(unrestarted > F.col("limit")))
+        .where(F.col("_passes"))
+        .transform(lambda rows: rows.drop("_total", "_deepest", "_passes"))
+    )
+
+
 def _opening_sums(hot_rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The sum with which each block of a hot series opens.
 

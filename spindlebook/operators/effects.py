@@ -6,6 +6,7 @@ sum of its cells' values. That system is sparse and positive definite, and its d
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,12 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.joins import lookup
-from spindlebook.storage import materialize
+from spindlebook.storage import Iteration, materialize
 
 # Solving stops when the squared residual, weighted by the preconditioner, is this small.
 TOLERANCE = 1e-22
+# The distributed solver looks this often for groups that have converged, and sets them aside.
+ITERATIONS_PER_CHECK = 4
 
 
 def two_way_effects(cells: Groups, first: str, second: str, value: str) -> Groups:
@@ -75,29 +78,47 @@ def _solve_by_jobs(cells: DataFrame, keys: Sequence[str], first: str, second: st
 
 
 def _conjugate_gradients(links: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """The iteration of `_solve_in_task` with one row per level in place of its vectors."""
-    effect, residual, direction, product = (F.col(name) for name in ("effect", "residual", "direction", "product"))
-    scaled = residual / F.col("diagonal")
-    zero = F.lit(0.0)
-    levels = materialize(
-        links.groupBy(*keys, "level")
-        .agg((F.count("*") + 1.0).alias("diagonal"), F.sum(value).alias("residual"))
-        .withColumns({"effect": zero, "direction": zero, "earlier_error": zero})
-    )
-    state = levels.columns
+    """The iteration of `_solve_in_task` with one row per level in place of its vectors.
+
+    It is rearranged so that both inner products come from one pass, and an iteration writes one table (Chronopoulos
+    and Gear, "s-step Iterative Methods for Symmetric Linear Systems", 1989).
+    """
+    residual, scaled, zero = F.col("residual"), F.col("residual") / F.col("diagonal"), F.lit(0.0)
+    carried = ["effect", "direction", "product", "earlier_error", "earlier_stride"]
+    start = links.groupBy(*keys, "level").agg((F.count("*") + 1.0).alias("diagonal"), F.sum(value).alias("residual"))
+    start = start.withColumns(dict.fromkeys(carried, zero))
+
+    def with_image(levels: DataFrame) -> DataFrame:
+        """Add the system's matrix times the scaled residual: a level's residual plus its partners' scaled ones."""
+        partners = levels.select(*keys, F.col("level").alias("partner"), scaled.alias("image"))
+        pulls = lookup(links, partners, [*keys, "partner"]).select(*keys, "level", "image")
+        terms = levels.withColumn("image", residual).unionByName(pulls, allowMissingColumns=True)
+        sums = [F.sum(name).alias(name) for name in ("diagonal", "residual", "image", *carried)]
+        return terms.groupBy(*keys, "level").agg(*sums)
+
+    def inner_products(levels: DataFrame) -> DataFrame:
+        sums = [F.sum(residual * scaled).alias("error"), F.sum(F.col("image") * scaled).alias("curvature")]
+        return levels.groupBy(*keys).agg(*sums)
+
+    error = F.col("error")
+    momentum = F.coalesce(F.try_divide(error, "earlier_error"), zero)
+    correction = F.coalesce(F.try_divide(momentum * error, "earlier_stride"), zero)
+    stride = F.when(error > TOLERANCE, error / (F.col("curvature") - correction)).otherwise(0.0)
+    direction, product = scaled + momentum * F.col("direction"), F.col("image") + momentum * F.col("product")
+    step = dict(zip(carried, [F.col("effect") + stride * direction, direction, product, error, stride], strict=True))
+    step["residual"] = residual - stride * product
+
+    iteration, solved = Iteration(), []
+    levels = iteration.advance(with_image(start))
     while True:
-        errors = levels.groupBy(*keys).agg(F.sum(residual * scaled).alias("error"))
-        if errors.where(F.col("error") > TOLERANCE).isEmpty():
-            return levels.select(*keys, "level", "effect")
-        momentum = F.coalesce(F.try_divide("error", "earlier_error"), zero)
-        turned = lookup(levels, errors, keys).withColumn("direction", scaled + momentum * direction)
-        partners = lookup(links, turned.select(*keys, F.col("level").alias("partner"), direction), [*keys, "partner"])
-        pull = partners.groupBy(*keys, "level").agg(F.sum(direction).alias("pull"))
-        multiplied = materialize(
-            turned.join(pull, [*keys, "level"]).withColumn("product", F.col("diagonal") * direction + F.col("pull"))
-        )
-        curvature = multiplied.groupBy(*keys).agg(F.sum(direction * product).alias("curvature"))
-        stride = F.coalesce(F.try_divide("error", "curvature"), zero)
-        step = {"effect": effect + stride * direction, "residual": residual - stride * product}
-        stepped = lookup(multiplied, curvature, keys).withColumns({**step, "earlier_error": F.col("error")})
-        levels = materialize(stepped.select(*state))
+        for _ in range(ITERATIONS_PER_CHECK):
+            stepped = lookup(levels, inner_products(levels), keys).withColumns(step)
+            levels = iteration.advance(with_image(stepped.select(*start.columns)))
+        errors = inner_products(levels)
+        converged, total = errors.agg(F.count_if(error <= TOLERANCE), F.count("*")).first()
+        if converged or not total:
+            done = lookup(levels, errors.where(error <= TOLERANCE), keys, "semi")
+            solved.append(materialize(done.select(*keys, "level", "effect")))
+            levels = lookup(levels, errors.where(error > TOLERANCE), keys, "semi")
+        if converged == total:
+            return reduce(DataFrame.union, solved)

@@ -40,21 +40,39 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return folder
 
 
+def fixed_setting(spark: SparkSession, folder: str, name: str, wanted: int | None, default: int) -> int:
+    """A number on which a folder's layout depends. The first run records it, and later ones cannot ask for another."""
+    prefix = f"_{name.upper()}_"
+    recorded = [int(entry.removeprefix(prefix)) for entry in list_names(spark, folder) if entry.startswith(prefix)]
+    if not recorded:
+        create_marker(spark, f"{folder}/{prefix}{wanted or default}")
+        return wanted or default
+    if wanted not in (None, *recorded):
+        raise ValueError(f"{folder} has {recorded[0]} {name}, not {wanted}.")
+    return recorded[0]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a new folder in the shared one, and read them back without their lineage.
 
     The folder is removed when the application ends, or earlier within `short_lived_steps`.
     """
-    spark = rows.sparkSession
-    folder = _new_folder(spark, "step")
-    rows.write.parquet(folder)
-    file_system, path = _locate(spark, folder)
-    made = _made_in_block.get()
-    if made is None:
-        file_system.deleteOnExit(path)
-    else:
-        made.append((file_system, path))
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_step(rows, _new_folder(rows.sparkSession, "step"))
+
+
+class Iteration:
+    """Materializes the successive states of a loop, and removes each as soon as the next is written."""
+
+    def __init__(self):
+        self._folder = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        earlier, self._folder = self._folder, _new_folder(state.sparkSession, "step")
+        stored = _write_step(state, self._folder)
+        if earlier is not None:
+            file_system, path = _locate(state.sparkSession, earlier)
+            file_system.delete(path, True)
+        return stored
 
 
 @contextmanager
@@ -86,6 +104,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two locations are the same once both are written in full."""
+    located = (_locate(spark, location) for location in (first, second))
+    return len({file_system.makeQualified(path).toString() for file_system, path in located}) == 1
+
+
 def modified_at(spark: SparkSession, location: str) -> int | None:
     """When a file or folder last changed, in milliseconds; None if it does not exist."""
     file_system, path = _locate(spark, location)
@@ -98,6 +122,18 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path).close()
 
 
+def _write_step(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    rows.write.parquet(folder)
+    file_system, path = _locate(spark, folder)
+    made = _made_in_block.get()
+    if made is None:
+        file_system.deleteOnExit(path)
+    else:
+        made.append((file_system, path))
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/spindlebook/{purpose}-{uuid.uuid4().hex}"
 
