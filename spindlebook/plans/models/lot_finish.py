@@ -3,23 +3,34 @@
 Pace is measured in the shop's working seconds, and the work that remains is laid onto its weekly calendar,
 so a lot with three hours to go on Friday afternoon finishes on Monday morning. Breakdowns and rush orders
 cannot be foreseen, so a lot that misses its date is nearly always later than forecast.
+
+Many lots that are set aside never come back. The chance that one does is learned from the earlier pauses of lots
+that were as far along, with the product-limit estimate of Kaplan and Meier (JASA 1958).
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spindlebook.functions.clock import DAY_S, HOUR_S, WEEK_S, from_clock_second, like_weekdays, to_clock_second
+from spindlebook.functions.numbers import clamp, quotient
+from spindlebook.operators.groups import Groups
 from spindlebook.operators.joins import lookup
+from spindlebook.operators.running import EarlierKnown, EarlierMax, RunningSum
 from spindlebook.operators.schedules import after_covered_seconds, covered_seconds
 from spindlebook.plans.production.schedule import working_cover
-from spindlebook.plans.report.cycles import CODED_MACHINE_DAY, attribute, dated_cycles
+from spindlebook.plans.report.cycles import CODED_MACHINE_DAY, TIMELINE, attribute, dated_cycles
 from spindlebook.sources.tables import Tables
 from spindlebook.storage import materialize
 
 # A kind of day or an hour belongs to the working pattern if it sees this share of the busiest one's cycles.
 USUAL_SHARE = 0.25
-# A plan that needs more working time than this is a placeholder for "keep going", and gets no date.
-HORIZON_S = 365 * DAY_S
+# A plan that needs more working time than this is labelled as a placeholder for "keep going".
+OPEN_ENDED_S = 365 * DAY_S
+# The clock second at which the year 9999 ends, and with it the range of a timestamp.
+END_OF_CALENDAR_S = date.max.toordinal() * DAY_S
+LOT, MACHINE = ("ent_id", "lot"), ("ent_id", "mkey")
 
 
 def working_weeks(tables: Tables) -> DataFrame:
@@ -53,77 +64,153 @@ def working_weeks(tables: Tables) -> DataFrame:
     )
 
 
-def machine_paces(tables: Tables, weeks: DataFrame) -> DataFrame:
-    """Per machine and lot: pieces made, the latest plan and start, and `pace_s`, the working seconds per piece.
+def lot_runs(tables: Tables, weeks: DataFrame) -> DataFrame:
+    """Per unbroken run of a lot on a machine: its pieces, latest plan, first and last start, and what gives its pace.
 
-    Pace is taken within days, so that the days on which a lot was set aside do not slow it. Where that
-    tells nothing, as for a single piece, the machining time stands in.
+    The machine's piece counter also knows of cycles that were lost or precede the history. Where it falls it was
+    reset, and where it is missing the received starts are counted.
     """
-    plan = F.when(F.col("plan_count") > 0, F.struct("seq", "plan_count"))
+    counter, earlier = F.col("part_count").cast("double"), F.coalesce("earlier_count", F.lit(0))
     cycles = dated_cycles(tables).where(F.col("lot").isNotNull())
-    days = cycles.groupBy(*CODED_MACHINE_DAY, "lot").agg(
-        F.count_distinct("start_ts").alias("pieces"),
-        to_clock_second(F.min("start_ts")).alias("first_s"),
-        to_clock_second(F.max("start_ts")).alias("last_s"),
-        F.avg(F.when(F.col("machining_s") > 0, F.col("machining_s"))).alias("machining_s"),
-        F.max(plan).alias("plan"),
+    cycles = cycles.select(*CODED_MACHINE_DAY, *TIMELINE, "lot", "plan_count", "part_count", "machining_s")
+
+    def follow_counters(timelines: Groups) -> Groups:
+        by_lot = timelines.with_run_no("run", "lot").regroup(["ent_code", "mkey", "lot"], TIMELINE)
+        return by_lot.with_running(earlier_count=EarlierKnown("part_count"))
+
+    size = tables.cycle_count
+    timelines = Groups.of(cycles, ["ent_code", "mkey"], TIMELINE, size=size, identity="seq", regroup_by=["lot"])
+    days = (
+        timelines.pipe(follow_counters)
+        .groupBy(*CODED_MACHINE_DAY, "lot", "run")
+        .agg(
+            F.count_distinct("start_ts").alias("starts"),
+            F.sum(F.when(counter < earlier, 1).otherwise(counter - earlier)).alias("counted"),
+            to_clock_second(F.min("start_ts")).alias("first_s"),
+            to_clock_second(F.max("start_ts")).alias("last_s"),
+            F.avg(F.when(F.col("machining_s") > 0, F.col("machining_s"))).alias("machining_s"),
+            F.max(F.when(F.col("plan_count") > 0, F.struct("seq", "plan_count"))).alias("plan"),
+        )
     )
+    # Pace is taken within days, so that the days on which a machine stood still do not slow it.
     worked = covered_seconds(F.col("cover"), F.col("first_s"), F.col("last_s"), WEEK_S)
-    between_pieces = F.try_divide(F.sum("worked_s"), F.sum(F.col("pieces") - 1))
     return (
         lookup(attribute(days, tables), weeks, ["ent_id"])
         .withColumn("worked_s", worked)
-        .groupBy("ent_id", "mkey", "lot")
+        .groupBy(*MACHINE, "lot", "run")
         .agg(
-            F.sum("pieces").alias("pieces"),
+            F.greatest(F.sum("starts"), F.sum("counted").try_cast("int")).alias("pieces"),
             F.max("plan").alias("plan"),
+            F.min("first_s").alias("first_s"),
             F.max("last_s").alias("last_s"),
-            F.when(between_pieces > 0, between_pieces).otherwise(F.avg("machining_s")).alias("pace_s"),
+            F.sum("worked_s").alias("worked_s"),
+            F.sum(F.col("starts") - 1).alias("intervals"),
+            F.avg("machining_s").alias("machining_s"),
         )
     )
 
 
-def forecast_lot_finish(tables: Tables) -> DataFrame:
-    """One row per lot that is short of its plan, with the expected finish as seen from the latest cycle of all.
-
-    A lot is 'running' on the machines whose latest lot it is. If there are none it is 'paused', and the date
-    is what its last machine would achieve by resuming now. A lot beyond the horizon is 'open_ended'.
-    """
-    weeks = materialize(working_weeks(tables))
-    paces = materialize(machine_paces(tables, weeks))
-    now = F.lit(paces.agg(F.max("last_s")).first()[0]).cast("bigint")
-
-    machines = paces.groupBy("ent_id", "mkey").agg(F.max("last_s").alias("machine_last_s"))
-    is_on_lot, rate = F.col("last_s") == F.col("machine_last_s"), 1 / F.col("pace_s")
-    last_machine_rate = F.max_by(rate, F.when(rate.isNotNull(), F.struct("last_s", "mkey")))
-    lots = (
-        lookup(paces, machines, ["ent_id", "mkey"])
-        .groupBy("ent_id", "lot")
+def _lot_standings(runs: DataFrame) -> DataFrame:
+    """Per lot: its plan, pieces and last machine, the machines that are on it, and its `rate` per working second."""
+    between_pieces = F.try_divide(F.sum("worked_s"), F.sum("intervals"))
+    shares = runs.groupBy(*MACHINE, "lot").agg(
+        F.sum("pieces").alias("pieces"),
+        *[F.max(name).alias(name) for name in ("plan", "last_s", "run")],
+        (1 / F.when(between_pieces > 0, between_pieces).otherwise(F.avg("machining_s"))).alias("rate"),
+    )
+    is_on_lot, rate, recency = F.col("run") == F.col("latest_run"), F.col("rate"), F.struct("last_s", "mkey")
+    last_known_rate = F.max_by(rate, F.when(rate.isNotNull(), recency))
+    return (
+        lookup(shares, runs.groupBy(*MACHINE).agg(F.max("run").alias("latest_run")), MACHINE)
+        .groupBy(*LOT)
         .agg(
             F.max("plan")["plan_count"].alias("plan_count"),
             F.sum("pieces").alias("pieces"),
             F.count_if(is_on_lot).alias("n_machines"),
-            from_clock_second(F.max("last_s")).alias("last_start"),
-            F.coalesce(F.sum(F.when(is_on_lot, rate)), last_machine_rate).alias("rate"),
+            F.max("last_s").alias("last_s"),
+            F.max_by("mkey", recency).alias("mkey"),
+            F.coalesce(F.sum(F.when(is_on_lot, rate)), last_known_rate).alias("rate"),
         )
         .withColumn("remaining", F.col("plan_count") - F.col("pieces"))
-        .where(F.col("remaining") > 0)
+        .withColumn("work_s", F.col("remaining") / F.col("rate"))
+    )
+
+
+def _kind_of_pause(pieces: Column, length_s: Column) -> list[Column]:
+    return [F.floor(pieces / F.col("plan_count") * 10).alias("tenths_done"), quotient(length_s, DAY_S).alias("days")]
+
+
+def _resume_chances(runs: DataFrame, lots: DataFrame, paused: DataFrame) -> DataFrame:
+    """By `tenths_done` of the plan and `days` of pause so far, the chance that a lot is ever taken up again."""
+    in_order = Groups.of(runs, LOT, ["first_s", "mkey", "run"])
+    returns = in_order.with_running(made=RunningSum("pieces"), left_s=EarlierMax("last_s")).rows
+    returns = lookup(returns.where(F.col("first_s") > F.col("left_s")), lots.select(*LOT, "plan_count"), LOT)
+    kind = _kind_of_pause(F.col("made") - F.col("pieces"), F.col("first_s") - F.col("left_s"))
+    pauses = returns.select(*kind, F.lit(1).alias("ended")).union(paused.select("tenths_done", "days", F.lit(0)))
+    counts = pauses.where(F.col("tenths_done") < 10).groupBy("tenths_done", "days")
+    counts = counts.agg(F.sum("ended").alias("ended"), F.count("*").alias("pauses"))
+    # The calendar bounds this window. One made-up pause that never ends keeps a single return from proving all.
+    as_long_or_longer = Window.partitionBy("tenths_done").orderBy(F.desc("days"))
+    lasting = counts.withColumn("goes_on", 1 - F.col("ended") / (F.sum("pauses").over(as_long_or_longer) + 1))
+    chance = 1 - F.product("goes_on").over(as_long_or_longer)
+    return lasting.select("tenths_done", "days", chance.alias("resume_chance"))
+
+
+def _with_waits(paused: DataFrame, runs: DataFrame, unfinished: DataFrame) -> DataFrame:
+    """Add `wait_s`: the work left on the last machine's present lot, and on those queued that it left more recently."""
+    present = runs.groupBy(*MACHINE).agg(F.max_by("lot", "run").alias("lot"))
+    busy = lookup(present, unfinished.select(*LOT, F.col("work_s").alias("busy_s")), LOT).drop("lot")
+    claim = F.coalesce(F.when(_is_expected_back(), F.col("work_s")), F.lit(0.0))
+    queues = Groups.of(materialize(paused.withColumn("turn", -F.col("last_s"))), MACHINE, ["turn", "lot"])
+    queued = lookup(queues.with_running(claimed_s=RunningSum(claim)).rows, busy, MACHINE, "left")
+    return queued.withColumn("wait_s", F.coalesce("busy_s", F.lit(0.0)) + F.col("claimed_s") - claim)
+
+
+def _is_expected_back() -> Column:
+    return F.col("resume_chance") >= 0.5
+
+
+def forecast_lot_finish(tables: Tables) -> DataFrame:
+    """One row per lot that is short of its plan, with the expected finish as seen from the latest cycle of all.
+
+    A lot is 'running' on the machines whose latest lot it is. If there are none, it is 'queued' behind its last
+    machine's other work if it is likely to be resumed, and else 'abandoned', with no expected finish but a
+    `finish_if_resumed`. A lot that needs more than a year of work is 'open_ended'. Dates after 9999 are null.
+    """
+    weeks = materialize(working_weeks(tables))
+    runs = materialize(lot_runs(tables, weeks))
+    lots = materialize(_lot_standings(runs))
+    now = F.lit(lots.agg(F.max("last_s")).first()[0]).cast("bigint")
+
+    unfinished, is_paused = lots.where(F.col("remaining") > 0), F.col("n_machines") == 0
+    paused = unfinished.where(is_paused).select("*", *_kind_of_pause(F.col("pieces"), now - F.col("last_s")))
+    paused = lookup(paused, _resume_chances(runs, lots, paused), ["tenths_done", "days"], "left")
+    running = unfinished.where(~is_paused).withColumn("wait_s", F.lit(0.0))
+    timed = running.unionByName(_with_waits(paused, runs, unfinished), allowMissingColumns=True)
+
+    to_go = clamp(F.round(F.col("wait_s") + F.col("work_s")), 1, END_OF_CALENDAR_S).cast("bigint")
+    finish = F.when(F.col("finish_s") < END_OF_CALENDAR_S, from_clock_second(F.col("finish_s")))
+    is_abandoned = is_paused & ~_is_expected_back()
+    state = (
+        F.when(is_abandoned, "abandoned")
+        .when(F.col("work_s") > OPEN_ENDED_S, "open_ended")
+        .when(is_paused, "queued")
+        .otherwise("running")
     )
-    work_left = F.col("remaining") / F.col("rate")
-    finish = after_covered_seconds(F.col("cover"), now, F.greatest(F.round(work_left).cast("bigint"), F.lit(1)), WEEK_S)
-    state = F.when(work_left > HORIZON_S, "open_ended").when(F.col("n_machines") > 0, "running").otherwise("paused")
-    return lookup(lots, weeks, ["ent_id"]).select(
-        "ent_id",
-        "lot",
+    dated = lookup(timed, weeks, ["ent_id"])
+    return dated.withColumn("finish_s", after_covered_seconds(F.col("cover"), now, to_go, WEEK_S)).select(
+        *LOT,
         state.alias("state"),
         "plan_count",
         "pieces",
         "remaining",
         "n_machines",
         (F.col("rate") * HOUR_S).alias("pieces_per_hour"),
-        "last_start",
+        from_clock_second(F.col("last_s")).alias("last_start"),
         from_clock_second(now).alias("as_of"),
-        F.when(work_left <= HORIZON_S, from_clock_second(finish)).alias("expected_finish"),
+        F.when(~is_abandoned, finish).alias("expected_finish"),
+        "resume_chance",
+        F.when(is_paused, finish).alias("finish_if_resumed"),
     )
 
 

@@ -139,6 +139,14 @@ def test_the_output_forecast_counts_silent_days_and_does_not_see_the_test_week(s
     assert tuples(thinned.drop("actual")) == tuples(forecast.drop("actual"))
 
 
+def test_the_output_forecast_learns_from_every_training_day(spark, tmp_path):
+    days = [at("2024-03-17 08:00") - timedelta(days=age) for age in range(200)]
+    # Output was three times as high until nine weeks ago, and only one Sunday was ever worked.
+    starts = [day for age, day in enumerate(days) for _ in range(1 + 2 * (age >= 63)) if day.weekday() < 6 or age < 8]
+    forecast = daily_output_forecast(spark, write_tables(tmp_path, cycles=[cycle(*row) for row in enumerate(starts)]))
+    assert [row[1:] for row in tuples(forecast, "report_date", "actual", "forecast")] == [(1, 3)] * 6 + [(1, 0)]
+
+
 def test_peer_groups_are_compact_and_hold_the_machines_nearest_to_them(spark, either_dir):
     machines = as_pandas(machine_profile_clusters(spark, either_dir)).set_index(["ent_id", "mkey"]).sort_index()
     detail = stated_result("detail_report", either_dir).to_pandas()
@@ -164,7 +172,7 @@ def test_few_distinct_profiles_fill_as_many_groups_as_they_can(spark, distinct):
 
 
 def test_inferred_breaks_agree_with_the_registered_ones_that_they_never_saw(spark, medium_dir):
-    inferred = as_pandas(inferred_break_times(spark, medium_dir))
+    inferred = as_pandas(inferred_break_times(spark, medium_dir)).query("finding != 'not_observed'")
     registered = stated_result("break_clock", medium_dir).to_pandas().groupby("ent_id").size()
     cycles = stated_result("detail_report", medium_dir).to_pandas().groupby("ent_id").size()
     busy = registered.index.intersection(cycles[cycles >= 500].index)
@@ -190,24 +198,73 @@ def test_a_break_across_midnight_is_found_whole_and_a_single_stall_is_not(spark,
     assert found == [(43_200, 46_800, 1800, "differs"), (84_600, 1200, 0, "unregistered")]
 
 
+def test_a_long_break_is_told_from_the_night_and_a_stale_entry_is_reported(spark, tmp_path):
+    minutes = [*range(8 * 60, 12 * 60, 2), *range(14 * 60 + 30, 18 * 60, 2)]
+    starts = [at("2024-03-04 00:00") + timedelta(day, minutes=minute) for day in range(5) for minute in minutes]
+    cycles = [
+        cycle(seq, start, idle_ms=(start - starts[seq - 1]).seconds * 1000 - 60_000)
+        for seq, start in enumerate(starts[1:], start=1)
+    ]
+    data_dir = write_tables(tmp_path, cycles=cycles, work_times=[(1, "BRK", 36_000, 37_800), (1, "BRK", 3600, 7200)])
+    found = tuples(inferred_break_times(spark, data_dir), "start_sod", "end_sod", "days_seen", "finding")
+    assert found == [(36_000, 37_800, 5, "not_observed"), (43_200, 52_200, 5, "unregistered")]
+
+
 def test_remaining_work_is_laid_onto_the_working_week(spark, tmp_path):
     hours = (8, 9, 10, 11, 13, 14, 15, 16)
     monday_to_friday = [at(f"2024-03-0{day} {hour:02}:00:00") for day in range(4, 9) for hour in hours]
     hourly = [cycle(seq, start, plan_count=46) for seq, start in enumerate(monday_to_friday)]
     others = [
-        cycle(100, mkey=2, lot=1, plan_count=3, period_ms=900_000),
-        cycle(101, "09:00:00", mkey=2, lot=2, plan_count=1),
-        cycle(102, "10:00:00", mkey=2, lot=3, plan_count=9_999_999),
+        cycle(100, mkey=2, lot=1, plan_count=3, part_count=1, period_ms=900_000),
+        cycle(101, "09:00:00", mkey=2, lot=2, plan_count=1, part_count=1),
+        cycle(102, "10:00:00", mkey=2, lot=3, plan_count=9_999_999, part_count=1),
+        cycle(103, mkey=3, lot=4, plan_count=2**62, part_count=1),
     ]
     work_times = [(1, "WRK", 28_800, 61_200), (1, "BRK", 43_200, 46_800)]
     forecast = lot_finish_forecast(spark, write_tables(tmp_path, cycles=hourly + others, work_times=work_times))
-    assert tuples(forecast, "lot", "state", "remaining", "expected_finish") == [
-        (1, "paused", 2, at("2024-03-08 16:30:00")),
-        (3, "open_ended", 9_999_998, None),
-        (7, "running", 6, at("2024-03-11 14:00:00")),
+    # Lot 3 needs the last hour of this week, 4166 weeks of forty hours, three days and 98 minutes.
+    far_off = at("2024-03-11 09:38") + timedelta(weeks=4166, days=3)
+    assert tuples(forecast, "lot", "state", "remaining", "expected_finish", "finish_if_resumed") == [
+        (1, "abandoned", 2, None, far_off + timedelta(minutes=30)),
+        (3, "open_ended", 9_999_998, far_off, None),
+        (4, "open_ended", 2**62 - 1, None, None),
+        (7, "running", 6, at("2024-03-11 14:00:00"), None),
     ]
 
 
+def test_the_counter_finishes_a_lot_whose_cycles_were_lost_even_across_a_reset(spark, tmp_path):
+    counters = {1: [1, 2, 10], 2: [4, 6, 1, 4], 3: [4, 6, None, 1, 3]}
+    cycles = [
+        cycle(10 * lot + step, f"1{step}:00", mkey=lot, lot=lot, plan_count=10, part_count=count)
+        for lot, counts in counters.items()
+        for step, count in enumerate(counts)
+    ]
+    assert tuples(lot_finish_forecast(spark, write_tables(tmp_path, cycles=cycles)), "lot", "pieces") == [(3, 9)]
+
+
+def test_a_paused_lot_is_queued_behind_its_machine_if_such_lots_came_back_before(spark, tmp_path):
+    lots = [1, 2, 3, 1, 2, 3, 4, 5]
+    cycles = [
+        cycle(seq, f"08:0{seq}", lot=lot, plan_count=11 if lot == 5 else 2, part_count=None)
+        for seq, lot in enumerate(lots)
+    ]
+    forecast = lot_finish_forecast(spark, write_tables(tmp_path, cycles=cycles))
+    found = tuples(forecast, "lot", "state", "resume_chance", "expected_finish")
+    assert found == [(4, "queued", 0.6, at("08:18")), (5, "running", None, at("08:17"))]
+
+
+def test_a_back_test_scores_every_state_including_lots_that_never_finish(spark, medium_dir):
+    tables = Tables.read(spark, medium_dir)
+    early = as_pandas(forecast_lot_finish(tables.between(date.min, FIRST_TEST_DAY - timedelta(days=1))))
+    final = as_pandas(forecast_lot_finish(tables))
+    early["finished"] = early.merge(final, "left", ["ent_id", "lot"]).state_y.isna()
+    early["promised"] = early.expected_finish <= final.as_of[0]
+
+    assert {"running", "abandoned"} <= set(early.state)
+    assert (early.promised == early.finished).groupby(early.state).mean().min() >= 0.8
+    assert early[early.promised].finished.mean() >= 0.85 and early[early.finished].promised.mean() >= 0.85
+
+
 def test_lot_finishes_are_forecast_better_than_by_extending_the_elapsed_time(spark, medium_dir):
     tables = Tables.read(spark, medium_dir)
     forecast = forecast_lot_finish(tables.between(date.min, date(2024, 3, 7))).join(tables.enterprises, "ent_id")
