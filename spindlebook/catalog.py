@@ -11,6 +11,8 @@ from spindlebook.jobs import (
     late_cycles,
     lot_totals,
     reader_export,
+    repairs,
+    report_export,
     report_store,
     validation,
 )
@@ -104,13 +106,17 @@ JOBS = _by_name(
     dispatch.dispatch_job,
     daily_report.daily_report_job,
     daily_report.report_outbox,
+    report_export.requested_report_export,
     report_store.report_backfill,
+    report_store.loose_code_report_run,
     late_cycles.report_rerun_after_late_cycles,
     reader_export.detail_reader_export,
     reader_export.summary_reader_export,
     reader_export.break_reader_export,
     cycle_history.cycle_history_load,
     validation.cycle_validation,
+    repairs.cycle_history_repair,
+    repairs.lot_summary_rebuild,
     lot_totals.lot_totals_upsert,
 )
 

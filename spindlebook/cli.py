@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from spindlebook.catalog import JOBS, QUERIES, STREAMS
 from spindlebook.jobs.daily_report import answer_plain_request
 from spindlebook.jobs.extract import extract_tables
+from spindlebook.jobs.report_store import compact_reports
 from spindlebook.plans.report.answers import Letterhead
 from spindlebook.session import build_session
 from spindlebook.sources.database import Database
+from spindlebook.sources.options import InputOptions
 from spindlebook.streaming.runner import Pace
 
 PASSWORD_VARIABLE = "SPINDLEBOOK_DB_PASSWORD"
@@ -53,8 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
     extract.add_argument("--user", help=f"database user; the password is taken from {PASSWORD_VARIABLE}")
     extract.add_argument("--names", type=Path, help="JSON file with other table_names and column_names")
     extract.add_argument("--connections", type=int, default=Database.connections)
-    extract.add_argument("--ent-id", type=int, help="copy only what this enterprise needs")
-    extract.add_argument("--date", type=date.fromisoformat, help="copy only what this day needs")
+
+    add_command("compact_reports", compact_reports, _run_job)
 
     for name, query in QUERIES.items():
         add_command(name, query, _run_query).add_argument("--out", help="new folder to write the result to as Parquet")
@@ -75,15 +77,28 @@ def _add_shared_options(command: argparse.ArgumentParser, function: Callable) ->
     if "pace" in parameters:
         command.add_argument("--every", metavar="INTERVAL", help="keep running and look for files this often")
         command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--compact-every", type=int, default=Pace.compact_every, metavar="BATCHES")
+    if "buckets" in parameters:
+        command.add_argument("--buckets", type=int, help="parts of the stored table; fixed by the first run")
+    if "ent_id" in parameters:
+        command.add_argument("--ent-id", type=int, help="only this enterprise")
+        command.add_argument("--date", dest="report_date", type=date.fromisoformat, help="only this day")
+    if "options" in parameters:
+        command.add_argument("--loose-codes", action="store_true", help="ignore case and trailing spaces in codes")
+        command.add_argument("--whole-days", action="store_true", help="keep starts after 23:59:59.000")
+        command.add_argument("--default-k", type=float, default=InputOptions.default_k, help="unless one is stored")
+        command.add_argument("--overlay", action="append", default=[], help="folder whose tables take precedence")
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace, **arguments) -> DataFrame:
     given = vars(options)
-    arguments |= {name: given[name] for name in ("data_dir", "out_dir", "queue_dir") if name in given}
+    arguments |= {name: given[name] for name in inspect.signature(options.function).parameters if name in given}
+    if "loose_codes" in given:
+        arguments["options"] = InputOptions(options.loose_codes, options.whole_days, options.default_k, options.overlay)
     if "sender" in given:
         arguments["letterhead"] = Letterhead(options.sender, options.greeting)
     if "every" in given:
-        arguments["pace"] = Pace(options.every, options.files_per_batch)
+        arguments["pace"] = Pace(options.every, options.files_per_batch, options.compact_every)
     return options.function(spark, **arguments)
 
 
@@ -96,7 +111,7 @@ def _run_extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE, "")} if options.user else {}
     names = json.loads(options.names.read_text(encoding="utf-8")) if options.names else {}
     database = Database(options.url, login, connections=options.connections, **names)
-    return _run_job(spark, options, database=database, ent_id=options.ent_id, report_date=options.date)
+    return _run_job(spark, options, database=database)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -39,6 +39,16 @@ def from_clock_second(second: Column) -> Column:
     return F.expr(CLOCK_ORIGIN) + second.cast("interval second")
 
 
+def clock_hour(timestamp: Column) -> Column:
+    """The number of the hour since the clock's origin; 0 without a timestamp."""
+    return F.coalesce(F.floor(to_clock_second(timestamp) / HOUR_S), F.lit(0))
+
+
+def milliseconds_between(start: Column, end: Column) -> Column:
+    """The time from one timestamp to another, rounded down."""
+    return F.floor((end - start).cast("decimal(24,6)") * 1000).cast("bigint")
+
+
 def second_of_day(timestamp: Column) -> Column:
     return to_clock_second(timestamp) % DAY_S
 

@@ -1,12 +1,13 @@
 """Answering report requests: write the reports, put mail in the outbox and record each outcome.
 
-No mail is sent. A mailer reads the outbox and finds each attachment in the report store by enterprise and day.
+No mail is sent. A mailer reads the outbox and finds each attachment by its `bundle_path`.
 """
 
 import json
 from datetime import UTC, datetime
+from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlebook.functions.messages import wrap
@@ -24,6 +25,7 @@ from spindlebook.plans.report.requests import decode_requests
 from spindlebook.plans.report.sections import available_reports
 from spindlebook.plans.report.settings import version_history
 from spindlebook.sinks.messages import MESSAGE_KEY, message_table, unrecorded, with_publishing_day
+from spindlebook.sources.options import STRICT, InputOptions
 from spindlebook.sources.schemas import BIGINT, DATE, INT, TEXT, columns
 from spindlebook.sources.tables import Tables
 from spindlebook.storage import materialize, output_folder
@@ -34,13 +36,29 @@ OUTCOME = columns(
 )
 
 
-class ReportService:
-    """The report store, outbox and status table in one output folder."""
+class ReportSink(Protocol):
+    """Where the reports go that mail points to."""
+
+    def write(self, tables: Tables, wanted: DataFrame) -> DataFrame:
+        """Make those of the `wanted` reports that have data, and return the sizes of their sections."""
+
+    def bundle_path(self) -> Column:
+        """Where to find the report of a row's `ent_id` and `report_date`."""
+
 
-    def __init__(self, spark: SparkSession, out_dir: str, letterhead: Letterhead = DEFAULT_LETTERHEAD):
+class ReportService:
+    """The reports, outbox and status table in one output folder. By default the reports go to a `ReportStore`."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        out_dir: str,
+        letterhead: Letterhead = DEFAULT_LETTERHEAD,
+        store: ReportSink | None = None,
+    ):
         self.letterhead = letterhead
-        self.store = ReportStore(spark, out_dir)
-        self.outbox = message_table(spark, out_dir, "outbox", MAIL)
+        self.store = store or ReportStore(spark, out_dir)
+        self.outbox = message_table(spark, out_dir, "outbox", columns(MAIL, bundle_path=TEXT))
         self.status = message_table(spark, out_dir, "request_status", OUTCOME)
 
     def answer(self, deliveries: DataFrame, tables: Tables) -> None:
@@ -49,25 +67,49 @@ class ReportService:
         A report is made once however many requests ask for it. The status is written last, so a request
         that has one is fully answered.
         """
-        checked = materialize(with_publishing_day(check_requests(decode_requests(deliveries), tables)))
-        accepted = checked.where(F.col("refusal").isNull() & F.col("report_date").isNotNull())
-        wanted = materialize(accepted.select(*REPORT_KEY).distinct())
-        self.store.write(tables, wanted)
-
-        settled, answered = settle_requests(checked, self.store.index.read(wanted)), checked.select(*MESSAGE_KEY)
-        self.outbox.write(compose_mail(settled, version_history(tables), self.letterhead), answered)
+        checked, wanted = _check(deliveries, tables)
+        settled = materialize(settle_requests(checked, self.store.write(tables, wanted)))
+        answered = settled.select(*MESSAGE_KEY)
+        self.post(settled, answered, tables)
         self.status.write(settled, answered)
 
     def answer_new(self, deliveries: DataFrame, tables: Tables) -> None:
         """Answer the requests that have no status yet, and leave the others as they were answered."""
         self.answer(unrecorded(deliveries, self.status), tables)
 
+    def post(self, settled: DataFrame, answered: DataFrame, tables: Tables) -> None:
+        """Put the mail of the successful requests in the outbox, in place of any for the `answered` messages."""
+        mail = compose_mail(settled, version_history(tables), self.letterhead)
+        self.outbox.write(mail.withColumn("bundle_path", self.store.bundle_path()), answered)
+
+
+def _check(deliveries: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The checked requests, and the reports that those ask for which are not refused."""
+    checked = materialize(with_publishing_day(check_requests(decode_requests(deliveries), tables)))
+    accepted = checked.where(F.col("refusal").isNull() & F.col("report_date").isNotNull())
+    return checked, materialize(accepted.select(*REPORT_KEY).distinct())
+
+
+def plain_message(spark: SparkSession, request: dict, sent: datetime | None = None) -> DataFrame:
+    """A request in an envelope, as if `sent` at that UTC time or now. Its id is the same all that day."""
+    payload = F.lit(json.dumps(request, sort_keys=True, default=str))
+    published_at = F.lit((sent or datetime.now(UTC)).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    return spark.range(1, numPartitions=1).select(
+        F.xxhash64(payload, published_at.cast("date")).alias("request_id"),
+        published_at.alias("published_at"),
+        wrap(payload).alias("data"),
+    )
+
 
 def daily_report_job(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, letterhead: Letterhead = DEFAULT_LETTERHEAD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    letterhead: Letterhead = DEFAULT_LETTERHEAD,
+    options: InputOptions = STRICT,
 ) -> DataFrame:
     """Answer every report request and return the status table."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, data_dir, options)
     service = ReportService(spark, output_folder(spark, out_dir, "daily-report"), letterhead)
     service.answer(tables.report_requests, tables)
     return service.status.read().select(*OUTCOME.names)
@@ -79,32 +121,30 @@ def answer_plain_request(
     request: dict,
     out_dir: str | None = None,
     letterhead: Letterhead = DEFAULT_LETTERHEAD,
+    options: InputOptions = STRICT,
 ) -> DataFrame:
     """Answer one request that comes without an envelope, and return its status row.
 
     A request looks like `{"ent_id": 7, "report_date": "2024-03-05"}`. Asking the same again on the same day
     replaces the answer.
     """
-    tables = Tables.read(spark, data_dir)
-    payload = F.lit(json.dumps(request, sort_keys=True, default=str))
-    now = datetime.now(UTC).replace(tzinfo=None).isoformat()
-    message = spark.range(1).select(
-        F.xxhash64(payload).alias("request_id"),
-        F.lit(now).cast("timestamp_ntz").alias("published_at"),
-        wrap(payload).alias("data"),
-    )
+    message = plain_message(spark, request)
     service = ReportService(spark, output_folder(spark, out_dir, "daily-report"), letterhead)
-    service.answer(message, tables)
+    service.answer(message, Tables.read(spark, data_dir, options))
     return service.status.read(with_publishing_day(message).select(*MESSAGE_KEY)).select(*OUTCOME.names)
 
 
 def report_outbox(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, letterhead: Letterhead = DEFAULT_LETTERHEAD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    letterhead: Letterhead = DEFAULT_LETTERHEAD,
+    options: InputOptions = STRICT,
 ) -> DataFrame:
     """Write only the mail of every successful request, for reports that a backfill stores, and return the outbox."""
-    tables = Tables.read(spark, data_dir)
-    outbox = ReportService(spark, output_folder(spark, out_dir, "outbox")).outbox
-    deliveries = with_publishing_day(tables.report_requests)
-    settled = settle_requests(check_requests(decode_requests(deliveries), tables), available_reports(tables))
-    outbox.write(compose_mail(settled, version_history(tables), letterhead), deliveries.select(*MESSAGE_KEY).distinct())
-    return outbox.read().select(*MAIL.names)
+    tables = Tables.read(spark, data_dir, options)
+    service = ReportService(spark, output_folder(spark, out_dir, "outbox"), letterhead)
+    checked, wanted = _check(tables.report_requests, tables)
+    settled = settle_requests(checked, available_reports(tables.for_reports(wanted)))
+    service.post(settled, checked.select(*MESSAGE_KEY), tables)
+    return service.outbox.read().select(*MAIL.names)

@@ -13,6 +13,7 @@ from spindlebook.plans.report.requests import (
     queue_requests,
 )
 from spindlebook.sinks.messages import MESSAGE_KEY, message_table, unrecorded, with_publishing_day
+from spindlebook.sources.options import STRICT, InputOptions
 from spindlebook.sources.schemas import BIGINT, INT, MESSAGES, TEXT, columns
 from spindlebook.sources.tables import Tables
 from spindlebook.storage import materialize, output_folder
@@ -48,13 +49,17 @@ def dispatch_job(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def scheduled_report_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, letterhead: Letterhead = DEFAULT_LETTERHEAD
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    letterhead: Letterhead = DEFAULT_LETTERHEAD,
+    options: InputOptions = STRICT,
 ) -> DataFrame:
     """Run the daily chain from dispatch to outbox, and return the outcome per dispatch and enterprise.
 
     Each stage takes up only the messages that have no status, so the run can be restarted at any point.
     """
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, data_dir, options)
     out_dir = output_folder(spark, out_dir, "scheduled-run")
     dispatcher, service = Dispatcher(spark, out_dir), ReportService(spark, out_dir, letterhead)
     dispatcher.dispatch(tables.dispatch_requests, tables.ref_codes)

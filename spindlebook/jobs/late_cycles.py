@@ -7,12 +7,13 @@ from spindlebook.jobs.report_store import ReportStore
 from spindlebook.plans.report.cycles import REPORT_KEY, report_cycles
 from spindlebook.plans.report.outliers import detail_section
 from spindlebook.plans.report.timeliness import find_late_cycles
-from spindlebook.sinks.parquet import KeyedTable
+from spindlebook.sinks.parquet import VersionedTable
+from spindlebook.sources.options import STRICT, InputOptions
 from spindlebook.sources.tables import Tables
 from spindlebook.storage import materialize, output_folder
 
 
-def refresh_details(details: KeyedTable, tables: Tables, new_cycles: DataFrame) -> DataFrame:
+def refresh_details(details: VersionedTable, tables: Tables, new_cycles: DataFrame) -> DataFrame:
     """Replace each detail section that one of `new_cycles` belongs to, and return what changed in it.
 
     `tables` holds all cycles, the new ones included. A section is replaced whole because one cycle can move
@@ -21,14 +22,14 @@ def refresh_details(details: KeyedTable, tables: Tables, new_cycles: DataFrame)
     """
     touched = materialize(report_cycles(tables.replace(cycles=new_cycles)).select(*REPORT_KEY).distinct())
 
-    def stored_flags(name: str) -> DataFrame:
-        return details.read(touched).select(*REPORT_KEY, "seq", F.col("is_outlier").alias(name))
+    def flags(lines: DataFrame, name: str) -> DataFrame:
+        return lines.select(*REPORT_KEY, "seq", F.col("is_outlier").alias(name))
 
     details.recover()
-    before = materialize(stored_flags("before"))
-    details.write(detail_section(tables.on_days_of(touched), touched), touched)
+    before = materialize(flags(details.read(touched), "before"))
+    after = details.write(detail_section(tables.for_reports(touched), touched), touched)
     return (
-        before.join(stored_flags("after"), [*REPORT_KEY, "seq"], "full")
+        before.join(flags(after, "after"), [*REPORT_KEY, "seq"], "full")
         .groupBy(*REPORT_KEY)
         .agg(
             F.count("before").alias("rows_before"),
@@ -40,9 +41,11 @@ def refresh_details(details: KeyedTable, tables: Tables, new_cycles: DataFrame)
     )
 
 
-def report_rerun_after_late_cycles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def report_rerun_after_late_cycles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: InputOptions = STRICT
+) -> DataFrame:
     """Store the detail sections as they stood without late cycles, refresh them, and return what changed."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, data_dir, options)
     details = ReportStore(spark, output_folder(spark, out_dir, "late-cycles")).detail
     late = materialize(find_late_cycles(tables.cycles))
     on_time = tables.replace(cycles=tables.cycles.join(late, "seq", "anti"))

@@ -1,5 +1,6 @@
 """Running totals per lot, kept up to date from newly arrived cycles alone."""
 
+from collections.abc import Iterable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from spindlebook.functions.clock import week_start
 from spindlebook.functions.nulls import all_present
+from spindlebook.operators.pruning import any_of
 from spindlebook.plans.production.lots import LOT_KEY
 from spindlebook.sinks.parquet import KeyedTable, partition_day
 from spindlebook.sources.schemas import BIGINT, DATE, TEXT, TIMESTAMP, columns
@@ -36,18 +38,19 @@ class LotTotals:
         return self.table.read().select(*LOT_TOTALS.names)
 
     def merge(self, load: DataFrame) -> None:
-        """Add a load of cycles to the totals. Loads must come in order of `seq`, as cycles arrive.
+        """Add a load, which holds all cycles of a range of `seq`, to the totals. Loads may come in any order.
 
-        The highest `seq` in the table tells which cycles are already counted, so a load that is repeated or
-        overlaps the one before adds only what is new.
+        The table keeps a receipt of each range, so a load that is repeated or overlaps others adds only what is new.
         """
         self.table.recover()
-        known = self.table.read()
-        counted_up_to = known.agg(F.max("last_seq")).first()[0]
-        new_cycles = load if counted_up_to is None else load.where(F.col("seq") > counted_up_to)
-        added = materialize(_add_up(_as_totals(new_cycles)))
-        places = known.join(added, list(LOT_KEY), "semi").unionByName(added).select("week", *LOT_KEY)
-        self.table.merge(places, lambda stored: _add_up(stored.unionByName(added)))
+        counted = _joined_ranges(tuple(map(int, receipt.split("_"))) for receipt in self.table.receipts())
+        lowest, highest = load.agg(F.min("seq"), F.max("seq")).first()
+        if lowest is None or any(first <= lowest and highest <= last for first, last in counted):
+            return
+        overlaps = [F.col("seq").between(first, last) for first, last in counted if first <= highest and lowest <= last]
+        added = materialize(_add_up(_as_totals(load.where(~any_of(overlaps)))))
+        places = self.table.read().join(added, list(LOT_KEY), "semi").unionByName(added).select("week", *LOT_KEY)
+        self.table.merge(places, lambda stored: _add_up(stored.unionByName(added)), f"{lowest}_{highest}")
 
     def catch_up(self, cycles: DataFrame, loads: int) -> None:
         """Merge a backlog in several loads of equal `seq` range, so that a failure loses one load at most."""
@@ -59,6 +62,17 @@ class LotTotals:
             self.merge(cycles.where(F.col("seq").between(first, beyond - 1)))
 
 
+def _joined_ranges(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same numbers as few ranges that neither touch nor overlap."""
+    joined = []
+    for first, last in sorted(ranges):
+        if joined and first <= joined[-1][1] + 1:
+            joined[-1] = (joined[-1][0], max(last, joined[-1][1]))
+        else:
+            joined.append((first, last))
+    return joined
+
+
 def _as_totals(cycles: DataFrame) -> DataFrame:
     """Each cycle as the totals of a lot that has only this cycle."""
     return (

@@ -1,6 +1,10 @@
-"""Exporting report sections as readers see them: the visible columns, under their labels, as CSV."""
+"""Exporting report sections as readers see them: the visible columns, under their labels, as CSV.
+
+Each export covers all reports, unless it is given an enterprise, a day or both.
+"""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +15,9 @@ from spindlebook.plans.report.detail import list_cycles
 from spindlebook.plans.report.sections import break_section, summary_section
 from spindlebook.sinks.csv import read_csv, write_csv
 from spindlebook.sources.operational_names import COLUMN_NAMES
+from spindlebook.sources.options import STRICT, InputOptions
 from spindlebook.sources.schemas import LOT_SUMMARY
-from spindlebook.sources.tables import Tables, read_table
+from spindlebook.sources.tables import Tables
 from spindlebook.storage import output_folder
 
 READING_ORDER = ("report_date", "ent_id", "row_no")
@@ -55,10 +60,15 @@ def export_section(section: DataFrame, labels: dict[str, str], path: str) -> Dat
     return read_csv(section.sparkSession, path, labelled.schema).toDF(*names)
 
 
-def in_reading_order(section: DataFrame, size: int, order: Sequence[str] = READING_ORDER) -> DataFrame:
-    """Sort about `size` lines into partitions of equal length, each of which becomes a file."""
+def in_reading_order(
+    section: DataFrame, size: int, order: Sequence[str] = READING_ORDER, then: Sequence[str] = ()
+) -> DataFrame:
+    """Sort about `size` lines into partitions of equal length, each of which becomes a file.
+
+    Lines that are equal in `order` stay in one file, where `then` orders them.
+    """
     files = max(section.sparkSession.sparkContext.defaultParallelism, size // LINES_PER_FILE)
-    return section.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    return section.repartitionByRange(files, *order).sortWithinPartitions(*order, *then)
 
 
 def with_clock_times(detail: DataFrame) -> DataFrame:
@@ -66,23 +76,44 @@ def with_clock_times(detail: DataFrame) -> DataFrame:
     return detail.withColumns({name.removesuffix("_s") + "_time": clock_text(F.col(name)) for name in SHOWN_DURATIONS})
 
 
-def detail_reader_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def detail_reader_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: InputOptions = STRICT,
+    ent_id: int | None = None,
+    report_date: date | None = None,
+) -> DataFrame:
     """Export every detail section as CSV, with durations as clock text, and return what the files hold."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, data_dir, options).narrowed(ent_id, report_date)
     detail = with_clock_times(in_reading_order(list_cycles(tables), tables.cycle_count))
     return export_section(detail, DETAIL_LABELS, f"{output_folder(spark, out_dir, 'export')}/detail_csv")
 
 
-def summary_reader_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def summary_reader_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: InputOptions = STRICT,
+    ent_id: int | None = None,
+    report_date: date | None = None,
+) -> DataFrame:
     """Export every summary section as CSV, and return what the files hold."""
-    lot_summary = read_table(spark, data_dir, "lot_summary")
+    lot_summary = Tables.read(spark, data_dir, options).narrowed(ent_id, report_date).lot_summary
     summary = in_reading_order(summary_section(lot_summary), lot_summary.count())
     return export_section(summary, SUMMARY_LABELS, f"{output_folder(spark, out_dir, 'export')}/summary_csv")
 
 
-def break_reader_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def break_reader_export(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    options: InputOptions = STRICT,
+    ent_id: int | None = None,
+    report_date: date | None = None,
+) -> DataFrame:
     """Export every break section as CSV, with times of day as clock text, and return what the files hold."""
-    tables = Tables.read(spark, data_dir)
+    tables = Tables.read(spark, data_dir, options).narrowed(ent_id, report_date)
     breaks = in_reading_order(break_section(tables), tables.work_times.count(), ["ent_id", "row_no"])
     breaks = breaks.withColumns({f"{bound}_time": clock_text(F.col(f"{bound}_sod")) for bound in ("start", "end")})
     return export_section(breaks, BREAK_LABELS, f"{output_folder(spark, out_dir, 'export')}/breaks_csv")

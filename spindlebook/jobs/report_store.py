@@ -1,21 +1,17 @@
-"""The stored reports, and the job that fills the store for every enterprise and day."""
+"""The stored reports, and the jobs that fill the store for every enterprise and day."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlebook.operators.joins import lookup
 from spindlebook.plans.report.cycles import REPORT_KEY
-from spindlebook.plans.report.outliers import DETAIL_SECTION, detail_section
-from spindlebook.plans.report.sections import (
-    BREAK_SECTION,
-    SUMMARY_SECTION,
-    break_section,
-    summarised_days,
-    summary_section,
-)
-from spindlebook.sinks.parquet import KeyedTable
+from spindlebook.plans.report.outliers import DETAIL_SECTION, detail_section, find_outliers
+from spindlebook.plans.report.sections import BREAK_SECTION, SUMMARY_SECTION, other_sections, summarised_days
+from spindlebook.sinks.parquet import VersionedTable
+from spindlebook.sources.options import STRICT, InputOptions
 from spindlebook.sources.schemas import BIGINT, DATE, columns
 from spindlebook.sources.tables import Tables
 from spindlebook.storage import materialize, output_folder
@@ -33,60 +29,107 @@ class Report(NamedTuple):
 class ReportStore:
     """One table per section and an index with one row per report.
 
-    Each is partitioned by day and sorted by enterprise and line. One report is thus read from a few pages
-    of one partition, without the small file per report that a folder for each would cost.
+    Each is partitioned by day and sorted by enterprise and line. One report is thus read from a few pages of one
+    partition, without the small file per report that a folder for each would cost. Reports that are made anew go to
+    a new version folder of their day, so that writing one costs no more than that one.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         def table(name, schema, order=("ent_id", "row_no")):
-            return KeyedTable(spark, out_dir, f"reports/{name}", schema, "report_date", order)
+            return VersionedTable(spark, out_dir, f"reports/{name}", schema, "report_date", order, REPORT_KEY)
 
+        self.path = f"{out_dir}/reports"
         self.summary = table("summary", SUMMARY_SECTION)
         self.detail = table("detail", DETAIL_SECTION)
         self.breaks = table("breaks", columns(BREAK_SECTION, report_date=DATE))
         self.index = table("index", INDEX, ["ent_id"])
 
-    def write(self, tables: Tables, wanted: DataFrame | None = None) -> None:
-        """Make the `wanted` reports anew and leave the others; without `wanted`, make the whole store anew.
+    def write(self, tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
+        """Make the `wanted` reports anew and leave the others, or else the whole store; return their index rows.
 
         A wanted report that no longer has data is withdrawn. The index is written last.
         """
         if wanted is not None:
-            tables = tables.on_days_of(wanted)
+            tables = tables.for_reports(wanted)
+        tables.count_rows("cycles", "lot_summary", "work_times")
         detail = detail_section(tables, summarised_days(tables, wanted), in_ranges=True)
-        self.detail.write(detail, wanted, in_ranges=True)
-
-        reports = materialize(
-            self.detail.read(wanted)
-            .groupBy(*REPORT_KEY)
-            .agg(
-                F.count("*").alias("detail_rows"),
-                F.count_if("is_outlier").alias("outliers"),
-                F.min_by("seq", "row_no").alias("top_seq"),
-                F.max_by("seq", "row_no").alias("bottom_seq"),
-            )
-        )
-        lot_figures = lookup(tables.lot_summary, reports, REPORT_KEY, "semi")
-        breaks = lookup(break_section(tables), reports, ["ent_id"])
-        self.summary.write(summary_section(lot_figures), wanted)
-        self.breaks.write(breaks, wanted)
-
-        index = reports.join(_size(lot_figures, "summary_rows"), list(REPORT_KEY))
-        self.index.write(index.join(_size(breaks, "break_rows"), list(REPORT_KEY), "left").fillna(0), wanted)
+        reports = materialize(describe_details(self.detail.write(detail, wanted, in_ranges=True)))
+        summary, breaks = other_sections(tables, reports)
+        index = index_reports(reports, self.summary.write(summary, wanted), self.breaks.write(breaks, wanted))
+        return self.index.write(index, wanted)
+
+    def bundle_path(self) -> Column:
+        """Where the report of a row's enterprise and day is: that day's folder of each section, and the enterprise."""
+        return F.concat(F.lit(f"{self.path}/*/report_date="), "report_date", F.lit("#ent_id="), "ent_id")
 
     def read(self, ent_id: int, report_date: str) -> Report:
         """The three sections of one report, each in order. All are empty if there is no such report."""
-        this_report = (F.col("ent_id") == ent_id) & (F.col("report_date") == F.lit(report_date).cast("date"))
+        key = [F.lit(ent_id).cast("bigint"), F.lit(report_date).cast("date")]
+        this_report = self.index.spark.range(1).select(*key).toDF(*REPORT_KEY)
         sections = (self.summary, self.detail, self.breaks)
-        return Report(*(section.read().where(this_report).orderBy("row_no") for section in sections))
+        return Report(*(section.read(this_report).orderBy("row_no") for section in sections))
+
+    def compact(self) -> None:
+        """Fold each day's versions into one, which drops the superseded ones."""
+        for table in (self.summary, self.detail, self.breaks, self.index):
+            table.compact()
+
+
+def describe_details(detail: DataFrame) -> DataFrame:
+    """One row per report, with the figures of its detail section."""
+    return detail.groupBy(*REPORT_KEY).agg(
+        F.count("*").alias("detail_rows"),
+        F.count_if("is_outlier").alias("outliers"),
+        F.min_by("seq", "row_no").alias("top_seq"),
+        F.max_by("seq", "row_no").alias("bottom_seq"),
+    )
 
 
-def _size(section: DataFrame, name: str) -> DataFrame:
-    return section.groupBy(*REPORT_KEY).agg(F.count("*").alias(name))
+def index_reports(described: DataFrame, summary: DataFrame, breaks: DataFrame) -> DataFrame:
+    """Complete the rows of `describe_details` with the sizes of the other sections: their last line numbers."""
+    for name, section in {"summary_rows": summary, "break_rows": breaks}.items():
+        described = described.unionByName(section.select(*REPORT_KEY, F.col("row_no").alias(name)), True)
+    figures = [F.coalesce(F.max(name), F.lit(0)).alias(name) for name in INDEX.names if name not in REPORT_KEY]
+    return described.groupBy(*REPORT_KEY).agg(*figures)
 
 
-def report_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def report_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: InputOptions = STRICT
+) -> DataFrame:
     """Write the report of every enterprise and day, asked for or not, and return the store's index."""
-    store = ReportStore(spark, output_folder(spark, out_dir, "backfill"))
-    store.write(Tables.read(spark, data_dir))
+    return ReportStore(spark, output_folder(spark, out_dir, "backfill")).write(Tables.read(spark, data_dir, options))
+
+
+def loose_code_report_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, options: InputOptions = STRICT
+) -> DataFrame:
+    """Write all reports with codes matched loosely, and return the cycles recovered and flags changed in each.
+
+    A line is recovered if its cycle's code is not exactly its enterprise's. Only reports with such lines are made
+    a second time, strictly, to see which of their other lines gained or lost the outlier flag.
+    """
+    store = ReportStore(spark, output_folder(spark, out_dir, "loose-codes"))
+    index = store.write(Tables.read(spark, data_dir, replace(options, loose_codes=True)))
+
+    strict = Tables.read(spark, data_dir, replace(options, loose_codes=False))
+    codes = strict.enterprises.select("ent_id", F.col("ent_code").alias("registered_code"))
+    lines = lookup(store.detail.read(), codes, ["ent_id"])
+    is_new = F.col("ent_code") != F.col("registered_code")
+    lines = lines.select(*REPORT_KEY, "seq", "is_outlier", is_new.alias("is_new"))
+    notable = materialize(lines.where(F.col("is_new") | F.col("is_outlier")))
+    recovered = notable.where("is_new").groupBy(*REPORT_KEY).agg(F.count("*").alias("recovered_rows"))
+
+    line = [*REPORT_KEY, "seq"]
+    flagged_now = lookup(notable.where(~F.col("is_new")), recovered, REPORT_KEY, "semi")
+    flags = flagged_now.select(*line).union(find_outliers(strict, recovered).select(*line))
+    flagged_once = flags.groupBy(*line).count().where(F.col("count") == 1)
+    changed = flagged_once.groupBy(*REPORT_KEY).agg(F.count("*").alias("flags_changed"))
+    sizes = index.select(*REPORT_KEY, *SECTION_SIZES.names)
+    return sizes.join(recovered, list(REPORT_KEY), "left").join(changed, list(REPORT_KEY), "left").fillna(0)
+
+
+def compact_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Drop the superseded versions from a report store, and return its index."""
+    store = ReportStore(spark, output_folder(spark, out_dir, "compaction"))
+    store.compact()
     return store.index.read()

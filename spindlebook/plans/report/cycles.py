@@ -9,11 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spindlebook.functions.clock import has_report_day
 from spindlebook.functions.durations import shown_seconds, whole_seconds
 from spindlebook.functions.numbers import leading_number
 from spindlebook.operators.groups import Groups
-from spindlebook.operators.joins import lookup
+from spindlebook.operators.joins import fits_broadcast, lookup
 from spindlebook.sources.tables import Tables
 
 REPORT_KEY = ("ent_id", "report_date")
@@ -30,12 +29,17 @@ def report_cycles(tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
 
     `wanted` limits the result to some reports and holds `ent_id` and `report_date`.
     """
-    return _identify(_with_report_day(tables.cycles), tables, wanted).withColumns(_durations())
+    cycles = _with_report_day(tables)
+    if fits_broadcast(tables.enterprises) and fits_broadcast(tables.machines):
+        return _identify(cycles, tables, wanted).withColumns(_durations())
+    # Each of those joins would now shuffle all cycles, so the machines' days are joined instead and the cycles once.
+    machine_days = _identify(cycles.select(*CODED_MACHINE_DAY).distinct(), tables, wanted)
+    return lookup(cycles, machine_days, CODED_MACHINE_DAY).withColumns(_durations())
 
 
 def dated_cycles(tables: Tables) -> DataFrame:
     """The cycles that have a report day, with it and their durations, before any other table is consulted."""
-    return _with_report_day(tables.cycles).withColumns(_durations())
+    return _with_report_day(tables).withColumns(_durations())
 
 
 def attribute(totals: DataFrame, tables: Tables) -> DataFrame:
@@ -52,13 +56,15 @@ def count_cycles(tables: Tables, *also_by: str | Column) -> DataFrame:
     return attribute(dated_cycles(tables).groupBy(*CODED_MACHINE_DAY, *also_by).count(), tables)
 
 
-def _with_report_day(cycles: DataFrame) -> DataFrame:
+def _with_report_day(tables: Tables) -> DataFrame:
     start = F.col("start_ts")
-    return cycles.where(has_report_day(start)).withColumn("report_date", start.cast("date"))
+    return tables.cycles.where(tables.options.has_report_day(start)).withColumn("report_date", start.cast("date"))
 
 
 def _identify(rows: DataFrame, tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
-    rows = lookup(rows, tables.enterprises, ["ent_code"])
+    code = tables.options.matched_code(F.col("ent_code")).alias("_code")
+    enterprises = tables.enterprises.select("ent_id", "ent_name", code)
+    rows = lookup(rows.select("*", code), enterprises, ["_code"]).drop("_code")
     if wanted is not None:
         rows = lookup(rows, wanted, REPORT_KEY, "semi")
     return lookup(rows, tables.machines.withColumn("machine_no", leading_number(F.col("machine_no"))), ["mkey"])

@@ -58,21 +58,19 @@ def list_cycles(tables: Tables) -> DataFrame:
     return group_details(tables).pipe(mark_first_cycles, number_detail_rows).select(*CYCLE_DETAIL.names, "row_no")
 
 
-def lay_out_detail(tables: Tables) -> DataFrame:
-    """Stripe every other line, and shade every other run of lines with one lot.
+def band_lines(numbered: Groups) -> Groups:
+    """The step after `number_detail_rows` that stripes every other line and shades every other run of one lot.
 
     A lot that returns starts a new run. Lines without a lot at the top of a report stay unshaded.
     """
-    lines = group_details(tables).pipe(number_detail_rows, lambda reports: reports.with_run_no("lot_run", "lot"))
-    return lines.select(
-        *REPORT_KEY,
-        "seq",
-        "lot",
-        "row_no",
-        is_odd("row_no").alias("is_striped"),
-        "lot_run",
-        is_odd("lot_run").alias("is_lot_shaded"),
-    )
+    banded = numbered.with_run_no("lot_run", "lot")
+    return banded.with_columns(is_striped=is_odd("row_no"), is_lot_shaded=is_odd("lot_run"))
+
+
+def lay_out_detail(tables: Tables) -> DataFrame:
+    """The stripes and lot bands of the detail section."""
+    lines = group_details(tables).pipe(number_detail_rows, band_lines)
+    return lines.select(*REPORT_KEY, "seq", "lot", "row_no", "is_striped", "lot_run", "is_lot_shaded")
 
 
 def detail_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spindlebook.operators.groups import Groups, Total
 from spindlebook.operators.quantiles import Quantiles, is_above_fence, upper_fence
 from spindlebook.plans.report.cycles import LOT_DAY, group_setups, mark_first_cycles
-from spindlebook.plans.report.detail import CYCLE_DETAIL, group_details, number_detail_rows
+from spindlebook.plans.report.detail import CYCLE_DETAIL, band_lines, group_details, number_detail_rows
 from spindlebook.plans.report.settings import outlier_multiplier
 from spindlebook.sources.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, TEXT, TIMESTAMP, columns
 from spindlebook.sources.tables import Tables
@@ -116,6 +116,12 @@ def detail_section(tables: Tables, wanted: DataFrame | None = None, *, in_ranges
     return section.select(*DETAIL_SECTION.names)
 
 
+def marked_detail(tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
+    """The detail section as readers get it: numbered cycles with their stripe, lot band and outlier flag."""
+    flag = flag_outliers(outlier_multiplier(tables))
+    return group_details(tables, wanted).pipe(mark_first_cycles, flag, number_detail_rows, band_lines)
+
+
 def lot_statistics(tables: Tables) -> DataFrame:
     """One row per lot and day. A lot without any measured setup has `n` 0 and null statistics."""
     setup = F.col("idle_s")

@@ -18,21 +18,31 @@ BREAK_SECTION = columns(ent_id=BIGINT, ent_name=TEXT, start_sod=INT, end_sod=INT
 SUMMARY_ORDER = ("machine_no", "machine_name", "work_start")
 
 
-def summary_section(lot_summary: DataFrame) -> DataFrame:
-    """The stored lot figures, unchanged and numbered within each report. The other columns break ties."""
+def summary_section(lot_summary: DataFrame, size: int | None = None) -> DataFrame:
+    """The stored lot figures, unchanged and numbered within each report. The other columns break ties.
+
+    `size` is at least their number, if that is already known.
+    """
     ties = [name for name in LOT_SUMMARY.names if name not in (*REPORT_KEY, *SUMMARY_ORDER)]
-    numbered = number_rows(lot_summary.where(all_present(*REPORT_KEY)), REPORT_KEY, [*SUMMARY_ORDER, *ties])
+    numbered = number_rows(lot_summary.where(all_present(*REPORT_KEY)), REPORT_KEY, [*SUMMARY_ORDER, *ties], size=size)
     return numbered.withColumn("is_striped", is_odd("row_no")).select(*SUMMARY_SECTION.names)
 
 
 def break_section(tables: Tables) -> DataFrame:
     """Each enterprise's breaks as registered, in order. The schedule has no dates and serves every day."""
     breaks = tables.work_times.where((F.col("kind") == BREAK) & F.col("ent_id").isNotNull())
-    numbered = number_rows(breaks, ["ent_id"], ["start_sod", "end_sod"])
+    numbered = number_rows(breaks, ["ent_id"], ["start_sod", "end_sod"], size=tables.count_rows("work_times")[0])
     named = lookup(numbered, tables.enterprises, ["ent_id"], "left")
     return named.withColumn("is_striped", is_odd("row_no")).select(*BREAK_SECTION.names)
 
 
+def other_sections(tables: Tables, reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The summary and the break section of each enterprise and day in `reports`."""
+    lot_figures = lookup(tables.lot_summary, reports, REPORT_KEY, "semi")
+    summary = summary_section(lot_figures, size=tables.count_rows("lot_summary")[0])
+    return summary, lookup(break_section(tables), reports.select(*REPORT_KEY), ["ent_id"])
+
+
 def summarised_days(tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
     """The days on which an enterprise with a name has lot figures. It has a report if it has cycles too."""
     named = tables.enterprises.where(F.col("ent_name").isNotNull())

@@ -22,7 +22,7 @@ def outlier_multiplier(tables: Tables) -> float:
     """How many interquartile ranges above the third quartile the outlier fence lies."""
     value = F.col("value_num")
     stored = _service_setting(tables.ref_codes, MULTIPLIER_GROUP, F.when(F.abs(value) < math.inf, value))
-    return float(tables.default_k if stored is None else stored)
+    return float(tables.options.default_k if stored is None else stored)
 
 
 def version_history(tables: Tables) -> str:
@@ -33,7 +33,8 @@ def version_history(tables: Tables) -> str:
 def _service_setting(ref_codes: DataFrame, group: str, value: Column) -> float | str | None:
     """A setting may be stored twice; taking the least value makes the choice repeatable."""
     rows = ref_codes.where((F.col("grp_cd") == group) & (F.col("cd") == SERVICE_KEY))
-    return rows.agg(F.min(value)).first()[0]
+    least = rows.select(value.alias("value")).dropna().orderBy("value").first()
+    return None if least is None else least.value
 
 
 def registrations(ref_codes: DataFrame) -> DataFrame:

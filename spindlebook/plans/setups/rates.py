@@ -37,7 +37,7 @@ def compare_multipliers(tables: Tables, multipliers: Sequence[float] = CANDIDATE
     fence = upper_fence(F.col("idle_q1"), F.col("idle_q3"), F.col("k"))
     return (
         group_setups(tables)
-        .pipe(mark_first_cycles, flag_outliers(tables.default_k))
+        .pipe(mark_first_cycles, flag_outliers(tables.options.default_k))
         .withColumn("k", F.explode(F.lit([float(k) for k in multipliers])))
         .groupBy(*LOT_DAY, "k")
         .agg(

@@ -1,13 +1,13 @@
 """CSV files that give back exactly what was written."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Null is an empty field and empty text is "". Quotes are doubled, as spreadsheet programs expect.
 DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
@@ -17,14 +17,18 @@ DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write one file per partition. Taken by name, the files hold sorted rows in their order."""
-    rows.write.options(**DIALECT).csv(path, mode="overwrite")
+def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = (), header: bool = True) -> None:
+    """Write one file per partition. Taken by name, the files hold sorted rows in their order.
 
+    With `folders`, each value of those columns gets a folder, and only those that receive rows are replaced.
+    """
+    writer = rows.write.options(**DIALECT, partitionOverwriteMode="dynamic").partitionBy(*folders)
+    writer.csv(path, mode="overwrite", header=header)
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what `write_csv` wrote, and fail on a wrong header or a malformed line."""
+
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType, header: bool = True) -> DataFrame:
+    """Read what `write_csv` wrote in and below some folders, and fail on a wrong header or a malformed line."""
     # Spark reads "" as null unless nulls have a marker of their own, so they get one that no file holds.
     null_marker = uuid.uuid4().hex
-    reader = spark.read.schema(schema).options(**DIALECT)
+    reader = spark.read.schema(schema).options(**DIALECT, header=header, recursiveFileLookup=True)
     return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue=null_marker)

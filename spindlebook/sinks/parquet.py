@@ -1,5 +1,11 @@
-"""Output tables as plain partitioned Parquet, for one writer at a time."""
+"""Output tables as partitioned Parquet, for one writer at a time.
 
+A `scope` is a DataFrame of non-null key columns, the partition column among them. It must cover the rows that are
+written with it, is read more than once and should be cheap to compute.
+"""
+
+import secrets
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -10,19 +16,28 @@ from pyspark.sql.types import StructType
 
 from spindlebook.functions.clock import day_literal
 from spindlebook.operators.joins import lookup
-from spindlebook.sources.schemas import BIGINT, BOOLEAN, columns
+from spindlebook.operators.pruning import distinct_texts, may_be_among
+from spindlebook.sources.schemas import BIGINT, BOOLEAN, TEXT, columns
 from spindlebook.storage import create_marker, exists, list_names
 
 WRITERS_PER_PARTITION = 8
+# True in a row that only stands for a key or partition, which may be left without any real row.
+PLACEHOLDER = "is_placeholder"
+RECEIPT_PREFIX = "_RECEIPT_"
+# The batch number of compacted rows, which precedes all others.
+COMPACTED = -1
 
 
 @dataclass(frozen=True)
-class _Table:
+class _Table(ABC):
+    """Files are sorted by `order`, so that Parquet's statistics let a filter on its first column skip most pages."""
+
     spark: SparkSession
     out_dir: str
     name: str
     schema: StructType
     partition: str
+    order: Sequence[str]
 
     @property
     def path(self) -> str:
@@ -31,119 +46,199 @@ class _Table:
     def exists(self) -> bool:
         return exists(self.spark, self.path)
 
-    def _folders(self, partitions_of: DataFrame | None) -> list[str]:
-        """The stored partitions that a DataFrame names, or else the whole table.
-
-        Partitions are days or buckets, so they are few. Naming them spares Spark from listing all history.
+    def recover(self) -> None:
+        """Publish a rewrite that is staged and not yet published, if there is one."""
+        markers = list_names(self.spark, self._staging)
+        if "_STAGED" not in markers or "_PUBLISHED" in markers:
+            return
+        staged = self.spark.read.schema(columns(self.schema, **{PLACEHOLDER: BOOLEAN})).parquet(self._staging)
+        is_row = F.col(PLACEHOLDER).isNull()
+        sizes = staged.groupBy(F.col(self.partition).cast("string")).agg(F.count_if(is_row)).collect()
+        self._publish(staged.where(is_row).drop(PLACEHOLDER), dict(sizes))
+        for receipt in (name for name in markers if name.startswith(RECEIPT_PREFIX)):
+            create_marker(self.spark, f"{self.path}/{receipt}")
+        create_marker(self.spark, f"{self._staging}/_PUBLISHED")
+
+    def _rewrite(self, touched: DataFrame, rows: DataFrame, receipt: str | None = None) -> None:
+        """Let `rows` be the new content of their partitions and of those of `touched`.
+
+        They are staged first. A run that dies before that leaves the table as it was, and one that dies after it is
+        completed by `recover`.
         """
-        if not self.exists():
-            return []
-        if partitions_of is None:
-            return [self.path]
-        named = partitions_of.select(F.concat(F.lit(f"{self.partition}="), F.col(self.partition).cast("string")))
-        present = list_names(self.spark, self.path).intersection(row[0] for row in named.distinct().collect())
-        return [f"{self.path}/{name}" for name in sorted(present)]
-
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            return _no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).selectExpr(*schema.names)
+        placeholders = touched.select(self.partition, F.lit(True).alias(PLACEHOLDER)).distinct()
+        rows.unionByName(placeholders, allowMissingColumns=True).write.parquet(self._staging, mode="overwrite")
+        if receipt is not None:
+            create_marker(self.spark, f"{self._staging}/{RECEIPT_PREFIX}{receipt}")
+        create_marker(self.spark, f"{self._staging}/_STAGED")
+        self.recover()
 
-    def _balance(self, rows: DataFrame, salt_columns: Sequence[str]) -> DataFrame:
-        """Shuffle for writing. Adaptive execution merges small partitions and splits large ones further."""
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_columns), F.lit(WRITERS_PER_PARTITION)))
-        return salted.hint("rebalance", self.partition, "_salt").drop("_salt")
+    @abstractmethod
+    def _publish(self, rows: DataFrame, sizes: dict[str, int]) -> None:
+        """Overwrite the partitions named in `sizes`, which counts their `rows`."""
 
+    @property
+    def _staging(self) -> str:
+        return f"{self.out_dir}/_staging/{self.name}"
 
-@dataclass(frozen=True)
-class KeyedTable(_Table):
-    """A table whose rows are replaced by key. Only the partitions that hold those keys are rewritten.
+    def _folder(self, partition: str) -> str:
+        return f"{self.path}/{self.partition}={partition}"
 
-    A large partition is spread over files of even size. Each is sorted by `order`, so that Parquet's
-    statistics let a filter on its first column skip nearly all pages.
+    def _partitions(self, scope: DataFrame | None) -> list[str]:
+        """The stored partitions that a scope names, or else all. They are days or buckets, so they are few."""
+        prefix = f"{self.partition}="
+        stored = {name.removeprefix(prefix) for name in list_names(self.spark, self.path) if name.startswith(prefix)}
+        if stored and scope is not None:
+            stored &= set(distinct_texts(scope, self.partition))
+        return sorted(stored)
 
-    A `scope` is a DataFrame of key columns, the partition column among them. It must cover the rows that
-    are written with it, is read more than once and should be cheap to compute.
-    """
+    def _scan(self, schema: StructType, partitions: Sequence[str]) -> DataFrame:
+        if not partitions:
+            return _no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, partitions)).selectExpr(*schema.names)
+
+    def _within(self, stored: DataFrame, scope: DataFrame) -> DataFrame:
+        leading = self.order[0]
+        if leading in scope.columns and self.schema[leading].dataType in (BIGINT, TEXT):
+            stored = stored.where(may_be_among(scope, leading))
+        return lookup(stored, scope, scope.columns, "semi").select(*stored.columns)
+
+    def _balance(self, rows: DataFrame) -> DataFrame:
+        """Shuffle for writing, with equal values of the first sort column together unless they are too many."""
+        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(self.order[0]), F.lit(WRITERS_PER_PARTITION)))
+        return salted.hint("rebalance", self.partition, "_salt").drop("_salt")
 
-    order: Sequence[str]
+
+@dataclass(frozen=True)
+class KeyedTable(_Table):
+    """A plain table whose rows are replaced by key. New keys add files; known ones have their partitions rewritten."""
 
     def read(self, scope: DataFrame | None = None) -> DataFrame:
         """The stored rows, or those in `scope`. A table that was never written has none."""
-        stored = self._scan(self.schema, self._folders(scope))
-        return stored if scope is None else lookup(stored, scope, scope.columns, "semi").select(*self.schema.names)
+        partitions = self._partitions(scope)
+        stored = self._scan(self.schema, partitions)
+        return self._within(stored, scope) if partitions and scope is not None else stored
 
-    def write(self, rows: DataFrame, scope: DataFrame | None = None, *, in_ranges: bool = False) -> None:
-        """Let `rows` take the place of the stored rows in `scope`, or of all stored rows without one.
-
-        `in_ranges` says that `rows` are range-partitioned by the partition column and need no further shuffle.
-        """
+    def write(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
+        """Let `rows` take the place of the stored rows in `scope`, or of all stored rows without one."""
         self.recover()
-        if scope is not None and self._folders(scope):
-            self.merge(scope, lambda stored: rows)
-            return
-        arranged = self._arrange(rows.select(*self.schema.names), in_ranges)
+        writer = self._arrange(rows.select(*self.schema.names)).write.partitionBy(self.partition)
         if scope is None:
-            writer = arranged.write.option("partitionOverwriteMode", "static")
-            writer.parquet(self.path, mode="overwrite", partitionBy=self.partition)
+            writer.option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
+        elif self._partitions(scope) and not self.read(scope).isEmpty():
+            self.merge(scope, lambda stored: rows)
         else:
-            # An append would also commit whatever an interrupted run has left in Spark's temporary folder.
-            _overwrite_partitions(arranged, self.path, [self.partition])
-
-    def merge(self, scope: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the stored rows in `scope` by what `combine` makes of them.
+            # Under the usual attempt number, an append would also commit what an interrupted run has left behind.
+            writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(self.path, "append")
 
-        The new content of the touched partitions is staged first. A run that dies before that leaves the
-        table as it was, and one that dies after it is completed by `recover`.
-        """
+    def merge(self, scope: DataFrame, combine: Callable[[DataFrame], DataFrame], receipt: str | None = None) -> None:
+        """Replace the stored rows in `scope` by what `combine` makes of them, and record `receipt`: both or neither."""
         self.recover()
-        touched = self._scan(self.schema, self._folders(scope))
+        touched = self._scan(self.schema, self._partitions(scope))
         kept = lookup(touched, scope, scope.columns, "anti")
         combined = combine(lookup(touched, scope, scope.columns, "semi")).select(*self.schema.names)
-        # A placeholder per touched partition tells `recover` about those that are left without a row.
-        placeholders = touched.select(self.partition, F.lit(True).alias("is_placeholder")).distinct()
-        staged = combined.unionByName(kept).unionByName(placeholders, allowMissingColumns=True)
-        staged.write.parquet(self._staging, mode="overwrite")
-        create_marker(self.spark, f"{self._staging}/_STAGED")
-        self.recover()
+        self._rewrite(touched, combined.unionByName(kept), receipt)
 
-    def recover(self) -> None:
-        """Publish the partitions of a merge that is staged and not yet published, if there is one."""
-        staging = self._staging
-        if not exists(self.spark, f"{staging}/_STAGED") or exists(self.spark, f"{staging}/_PUBLISHED"):
-            return
-        staged = self.spark.read.schema(columns(self.schema, is_placeholder=BOOLEAN)).parquet(staging)
-        is_row = F.col("is_placeholder").isNull()
-        _overwrite_partitions(self._arrange(staged.where(is_row).drop("is_placeholder")), self.path, [self.partition])
-        sizes = staged.groupBy(F.col(self.partition).cast("string")).agg(F.count_if(is_row).alias("n_rows"))
-        for emptied, _ in sizes.where(F.col("n_rows") == 0).collect():
-            nothing = _no_rows(self.spark, self.schema).drop(self.partition)
-            nothing.write.parquet(f"{self.path}/{self.partition}={emptied}", mode="overwrite")
-        create_marker(self.spark, f"{staging}/_PUBLISHED")
+    def receipts(self) -> set[str]:
+        names = list_names(self.spark, self.path)
+        return {name.removeprefix(RECEIPT_PREFIX) for name in names if name.startswith(RECEIPT_PREFIX)}
 
-    @property
-    def _staging(self) -> str:
-        return f"{self.out_dir}/_staging/{self.name}"
+    def _publish(self, rows: DataFrame, sizes: dict[str, int]) -> None:
+        _overwrite_partitions(self._arrange(rows), self.path, [self.partition])
+        for emptied in (partition for partition, size in sizes.items() if size == 0):
+            _no_rows(self.spark, self.schema).drop(self.partition).write.parquet(self._folder(emptied), "overwrite")
 
-    def _arrange(self, rows: DataFrame, in_ranges: bool = False) -> DataFrame:
-        spread = rows if in_ranges else self._balance(rows, self.order)
-        return spread.sortWithinPartitions(self.partition, *self.order)
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return self._balance(rows).sortWithinPartitions(self.partition, *self.order)
 
 
 @dataclass(frozen=True)
 class BatchLog(_Table):
-    """A table that a stream appends to. Each micro-batch has its own folders, which a replay overwrites."""
+    """A table that is appended to in numbered batches. Each has its own folders, which a replay overwrites."""
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        batch = self._balance(rows.select(*self.schema.names), self.schema.names)
-        _overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)), self.path, [self.partition, "batch_id"])
+        self._write_batch(self._balance(rows.select(*self.schema.names)), batch_id)
+
+    def read(self, scope: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
+        """The rows, optionally only those in `scope` and as they were before a batch."""
+        partitions = self._partitions(scope)
+        stored = self._current(partitions, before_batch)
+        return self._within(stored, scope) if partitions and scope is not None else stored
+
+    def compact(self, before_batch: int | None = None, at_least: int = 2) -> None:
+        """Rewrite each partition that has `at_least` so many batches as one.
+
+        A stream passes the batch that it is about to write; what a failed attempt at that one has left is dropped.
+        """
+        self.recover()
+        crowded = [partition for partition in self._partitions(None) if len(self._batches(partition)) >= at_least]
+        if crowded:
+            self._rewrite(self._scan(self.schema, crowded), self._current(crowded, before_batch))
+
+    def _current(self, partitions: Sequence[str], before_batch: int | None) -> DataFrame:
+        return self._logged(partitions, before_batch).select(*self.schema.names)
 
-    def read(self, partitions_of: DataFrame | None = None, before_batch: int | None = None) -> DataFrame:
-        """The logged rows, optionally only those of earlier batches and in the partitions of a DataFrame."""
-        logged = self._scan(columns(self.schema, batch_id=BIGINT), self._folders(partitions_of))
-        if before_batch is not None:
-            logged = logged.where(F.col("batch_id") < before_batch)
-        return logged.drop("batch_id")
+    def _logged(self, partitions: Sequence[str], before_batch: int | None) -> DataFrame:
+        logged = self._scan(columns(self.schema, batch_id=BIGINT, **{PLACEHOLDER: BOOLEAN}), partitions)
+        return logged if before_batch is None else logged.where(F.col("batch_id") < before_batch)
+
+    def _batches(self, partition: str) -> list[int]:
+        names = list_names(self.spark, self._folder(partition))
+        return [int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id=")]
+
+    def _write_batch(self, spread: DataFrame, batch_id: int, overwrite_mode: str = "dynamic") -> None:
+        levels = [self.partition, "batch_id"]
+        numbered = spread.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions(*levels, *self.order)
+        _overwrite_partitions(numbered, self.path, levels, overwrite_mode)
+
+    def _publish(self, rows: DataFrame, sizes: dict[str, int]) -> None:
+        for partition in sizes:
+            own = rows.where(F.col(self.partition) == F.lit(partition).cast(self.schema[self.partition].dataType))
+            spread = own.drop(self.partition).repartitionByRange(*self.order).withColumn("batch_id", F.lit(COMPACTED))
+            writer = spread.sortWithinPartitions("batch_id", *self.order).write.partitionBy("batch_id")
+            writer.option("partitionOverwriteMode", "static").parquet(self._folder(partition), mode="overwrite")
+
+
+@dataclass(frozen=True)
+class VersionedTable(BatchLog):
+    """A log in which the last batch to name a `key` holds all its rows, so that replacing rows rewrites no file.
+
+    Superseded rows stay in the files until `compact`; `read` leaves them out.
+    """
+
+    key: Sequence[str]
+
+    def write(
+        self, rows: DataFrame, scope: DataFrame | None = None, *, batch_id: int | None = None, in_ranges: bool = False
+    ) -> DataFrame:
+        """Let `rows` take the place of those in `scope`, or of all without one, and return them as stored.
+
+        `in_ranges` says that `rows` are range-partitioned by the partition column and need no further shuffle.
+        """
+        self.recover()
+        spread = rows.select(*self.schema.names)
+        spread = spread if in_ranges else self._balance(spread)
+        known = [] if scope is None else self._partitions(scope)
+        if known:
+            is_known = F.col(self.partition).cast("string").isin(known)
+            superseded = scope.where(is_known).withColumn(PLACEHOLDER, F.lit(True))
+            spread = spread.unionByName(self._balance(superseded), allowMissingColumns=True)
+        if batch_id is None:
+            batch_id = max((batch for partition in known for batch in self._batches(partition)), default=COMPACTED) + 1
+        self._write_batch(spread, batch_id, "static" if scope is None else "dynamic")
+        return self._real(self._logged(self._partitions(scope), None).where(F.col("batch_id") == batch_id))
+
+    def _current(self, partitions: Sequence[str], before_batch: int | None) -> DataFrame:
+        layered = [partition for partition in partitions if len(self._batches(partition)) > 1]
+        rows = self._logged(sorted({*partitions} - {*layered}), before_batch)
+        if layered:
+            versions = self._logged(layered, before_batch)
+            latest = versions.groupBy(*self.key).agg(F.max("batch_id").alias("batch_id"))
+            rows = rows.unionByName(lookup(versions, latest, [*self.key, "batch_id"], "semi"))
+        return self._real(rows)
+
+    def _real(self, logged: DataFrame) -> DataFrame:
+        return logged.where(F.col(PLACEHOLDER).isNull()).select(*self.schema.names)
 
 
 def partition_day(timestamp: str) -> Column:
@@ -157,8 +252,8 @@ def write_whole(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _overwrite_partitions(rows: DataFrame, path: str, partitions: list[str]) -> None:
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=partitions)
+def _overwrite_partitions(rows: DataFrame, path: str, partitions: list[str], mode: str = "dynamic") -> None:
+    rows.write.option("partitionOverwriteMode", mode).parquet(path, mode="overwrite", partitionBy=partitions)
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlebook.functions.clock import day_literal
+from spindlebook.operators.pruning import FEW_KEYS, any_of, covering_ranges, distinct_texts
+from spindlebook.sources.options import STRICT, InputOptions
 from spindlebook.sources.schemas import SCHEMAS, require_columns
-from spindlebook.storage import is_file, modified_at
-
-# Tukey's multiplier of the interquartile range.
-DEFAULT_K = 1.5
+from spindlebook.storage import exists, is_file, modified_at
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -63,10 +62,7 @@ def _table(name: str) -> cached_property[DataFrame]:
 
 
 class Tables:
-    """The inputs of a run. `load` is asked for each table by name when it is first used.
-
-    `default_k` is the outlier multiplier to use when the settings table holds none.
-    """
+    """The inputs of a run. `load` is asked for each table by name when it is first used."""
 
     cycles = _table("cycles")
     lot_summary = _table("lot_summary")
@@ -77,28 +73,69 @@ class Tables:
     report_requests = _table("report_requests")
     dispatch_requests = _table("dispatch_requests")
 
-    def __init__(self, load: Callable[[str], DataFrame], default_k: float = DEFAULT_K):
+    def __init__(self, load: Callable[[str], DataFrame], options: InputOptions = STRICT):
         self.load = load
-        self.default_k = default_k
+        self.options = options
+        self._sizes: dict[str, int] = {}
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, default_k: float = DEFAULT_K) -> Tables:
-        return cls(lambda name: read_table(spark, data_dir, name), default_k)
-
-    @cached_property
+    def read(cls, spark: SparkSession, data_dir: str, options: InputOptions = STRICT) -> Tables:
+        for folder in options.overlays:
+            if not exists(spark, folder):
+                raise FileNotFoundError(f"The overlay {folder} does not exist.")
+
+        def load(name: str) -> DataFrame:
+            overlays = (folder for folder in options.overlays if exists(spark, table_path(folder, name)))
+            return read_table(spark, next(overlays, data_dir), name)
+
+        return cls(load, options)
+
+    def count_rows(self, *names: str) -> list[int]:
+        """The sizes of some tables. Those that are not yet known are counted in one query."""
+        unknown = [name for name in names if name not in self._sizes]
+        if unknown:
+            tagged = [getattr(self, name).select(F.lit(place).alias("place")) for place, name in enumerate(unknown)]
+            counts = [F.count_if(F.col("place") == place) for place in range(len(unknown))]
+            self._sizes.update(zip(unknown, reduce(DataFrame.union, tagged).agg(*counts).first(), strict=True))
+        return [self._sizes[name] for name in names]
+
+    @property
     def cycle_count(self) -> int:
-        """The number of cycles, which Parquet answers from its footers."""
-        return self.cycles.count()
+        return self.count_rows("cycles")[0]
 
     def replace(self, **frames: DataFrame) -> Tables:
         """These tables with some of them swapped for other DataFrames."""
-        return Tables(lambda name: frames[name] if name in frames else getattr(self, name), self.default_k)
+        return Tables(lambda name: frames[name] if name in frames else getattr(self, name), self.options)
 
     def between(self, first_day: date, last_day: date) -> Tables:
         """These tables with the cycles and lot figures of the given days only."""
-        filters = day_filters(first_day, last_day)
-        return Tables(lambda name: getattr(self, name).where(filters.get(name, F.lit(True))), self.default_k)
-
-    def on_days_of(self, reports: DataFrame) -> Tables:
-        """`between` the earliest and the latest `report_date` in `reports`; no day at all if it is empty."""
-        return self.between(*reports.agg(F.min("report_date"), F.max("report_date")).first())
+        return self._filtered(day_filters(first_day, last_day))
+
+    def on_days(self, days: Iterable[date]) -> Tables:
+        """Like `between`, without the days in between unless the gaps are too many to list."""
+        runs = [day_filters(*map(date.fromordinal, run)) for run in covering_ranges(day.toordinal() for day in days)]
+        return self._filtered({name: any_of(run[name] for run in runs) for name in ("cycles", "lot_summary")})
+
+    def of_enterprises(self, ent_ids: Collection[int]) -> Tables:
+        """These tables with what a few enterprises need, filtered in the scans."""
+        has_id, code = F.col("ent_id").isin(list(ent_ids)), self.options.matched_code(F.col("ent_code"))
+        codes = [row[0] for row in self.enterprises.where(has_id).select(code).dropna().collect()]
+        by_id = dict.fromkeys(("enterprises", "lot_summary", "work_times"), has_id)
+        return self._filtered({"cycles": code.isin(codes), **by_id})
+
+    def for_reports(self, reports: DataFrame) -> Tables:
+        """These tables narrowed to the days in `reports`, and to its enterprises as well if they are few."""
+        dated = self.on_days(map(date.fromisoformat, distinct_texts(reports, "report_date")))
+        ent_ids = distinct_texts(reports, "ent_id", FEW_KEYS)
+        return dated if ent_ids is None else dated.of_enterprises([int(ent_id) for ent_id in ent_ids])
+
+    def narrowed(self, ent_id: int | None, report_date: date | None) -> Tables:
+        """These tables narrowed to an enterprise, to a day, to both or not at all."""
+        dated = self if report_date is None else self.between(report_date, report_date)
+        return dated if ent_id is None else dated.of_enterprises([ent_id])
+
+    def _filtered(self, filters: dict[str, Column]) -> Tables:
+        def load(name: str) -> DataFrame:
+            return getattr(self, name).where(filters[name]) if name in filters else getattr(self, name)
+
+        return Tables(load, self.options)

@@ -3,29 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlebook.functions.clock import HOUR_S, from_clock_second, to_clock_second
+from spindlebook.functions.clock import HOUR_S, clock_hour, from_clock_second
 from spindlebook.operators.joins import lookup
 from spindlebook.plans.report.cycles import REPORT_KEY, report_cycles
 from spindlebook.plans.report.outliers import OUTLIERS, find_outliers
-from spindlebook.sinks.parquet import BatchLog, KeyedTable, partition_day
-from spindlebook.sources.schemas import BIGINT, CYCLES, DATE, TIMESTAMP, columns
+from spindlebook.sinks.parquet import BatchLog, VersionedTable, partition_day
+from spindlebook.sources.options import STRICT, InputOptions
+from spindlebook.sources.schemas import BIGINT, CYCLES, DATE, TEXT, TIMESTAMP, columns
 from spindlebook.sources.tables import Tables, read_stream, read_table
 from spindlebook.storage import materialize, output_folder
 from spindlebook.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
 
-DATED_CYCLES = columns(CYCLES, day=DATE)
-
-HOUR_KEY = ("day", "ent_id", "hour_start")
+DAY_AND_HOUR = columns(day=DATE, hour=BIGINT)
+HOUR_KEY = ("day", "hour", "ent_id")
 HOURLY_OUTPUT = columns(
     ent_id=BIGINT, hour_start=TIMESTAMP, n_cycles=BIGINT, n_machines=BIGINT, period_ms=BIGINT, active_ms=BIGINT
 )
-MACHINE_HOURS = columns(
-    day=DATE, ent_id=BIGINT, hour_start=TIMESTAMP, mkey=BIGINT, n_cycles=BIGINT, period_ms=BIGINT, active_ms=BIGINT
-)
+MACHINE_HOURS = columns(DAY_AND_HOUR, ent_id=BIGINT, mkey=BIGINT, n_cycles=BIGINT, period_ms=BIGINT, active_ms=BIGINT)
 
 
-def _with_day(cycles: DataFrame) -> DataFrame:
-    return cycles.withColumn("day", partition_day("start_ts"))
+def _with_day_and_hour(cycles: DataFrame) -> DataFrame:
+    return cycles.withColumns({"day": partition_day("start_ts"), "hour": clock_hour(F.col("start_ts"))})
 
 
 def stream_cycle_dedup(
@@ -33,15 +31,16 @@ def stream_cycle_dedup(
 ) -> DataFrame:
     """Store each real cycle once, however often and however late it is resent, and return the table.
 
-    Copies differ only in `seq`, so they share their day, and a micro-batch is compared with its days alone.
+    Copies differ only in `seq`, so they share their hour, and a micro-batch is compared with its hours alone.
     """
     out_dir = output_folder(spark, out_dir, "cycle-dedup")
-    stored = BatchLog(spark, out_dir, "distinct_cycles", DATED_CYCLES, "day")
+    stored = BatchLog(spark, out_dir, "distinct_cycles", columns(CYCLES, DAY_AND_HOUR), "day", ["hour", "seq"])
     content = [name for name in CYCLES.names if name != "seq"]
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        arrived = _with_day(batch.groupBy(*content).agg(F.min("seq").alias("seq")))
-        known = stored.read(_with_day(batch), before_batch=batch_id)
+        pace.prepare(batch_id, stored)
+        arrived = _with_day_and_hour(batch.groupBy(*content).agg(F.min("seq").alias("seq")))
+        known = stored.read(_with_day_and_hour(batch).select("day", "hour").distinct(), before_batch=batch_id)
         is_copy = [arrived[name].eqNullSafe(known[name]) for name in content]
         stored.append(arrived.join(known, is_copy, "anti"), batch_id)
 
@@ -51,23 +50,30 @@ def stream_cycle_dedup(
 
 
 def stream_setup_outliers(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    options: InputOptions = STRICT,
 ) -> DataFrame:
     """Keep the table of setup outliers current while cycles arrive, and return it.
 
     A new cycle can move its lot's fence, or take over as its machine's first cycle and so move another
-    lot's. The outliers of each enterprise and day that a micro-batch touches are therefore replaced whole.
+    lot's. The outliers of each enterprise and day that a micro-batch touches are therefore replaced whole, from the
+    logged cycles of that code and day. Codes must be matched in the same way in every run on one output folder.
     """
     out_dir = output_folder(spark, out_dir, "outlier-stream")
-    history = BatchLog(spark, out_dir, "arrived_cycles", DATED_CYCLES, "day")
-    outliers = KeyedTable(spark, out_dir, "setup_outliers", OUTLIERS, "report_date", ["ent_id", "seq"])
+    history = BatchLog(spark, out_dir, "arrived_cycles", columns(CYCLES, day=DATE, code=TEXT), "day", ["code", "seq"])
+    outliers = VersionedTable(spark, out_dir, "setup_outliers", OUTLIERS, "report_date", ["ent_id", "seq"], REPORT_KEY)
+    place = [partition_day("start_ts").alias("day"), options.matched_code(F.col("ent_code")).alias("code")]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        tables = Tables.read(spark, data_dir)
-        history.append(_with_day(batch), batch_id)
-        touched = materialize(report_cycles(tables.replace(cycles=batch)).select(*REPORT_KEY).distinct())
-        known = history.read(touched.select(F.col("report_date").alias("day"))).drop("day")
-        outliers.write(find_outliers(tables.replace(cycles=known), touched), touched)
+        pace.prepare(batch_id, history, outliers)
+        tables = Tables.read(spark, data_dir, options)
+        history.append(batch.select("*", *place), batch_id)
+        touched = materialize(report_cycles(tables.replace(cycles=batch)).select(*REPORT_KEY, *place).distinct())
+        known, reports = history.read(touched.select("day", "code")).select(*CYCLES.names), touched.select(*REPORT_KEY)
+        outliers.write(find_outliers(tables.replace(cycles=known), reports), reports, batch_id=batch_id)
 
     cycles = read_stream(spark, data_dir, "cycles", pace.files_per_batch)
     run_streams(out_dir, pace, setup_outliers=each_batch(cycles, update))
@@ -82,20 +88,21 @@ def stream_hourly_output(
     Each micro-batch is logged as totals per machine and hour, from which machines can be counted exactly.
     """
     out_dir = output_folder(spark, out_dir, "hourly-output")
-    machine_hours = BatchLog(spark, out_dir, "machine_hours", MACHINE_HOURS, "day")
-    board = KeyedTable(spark, out_dir, "hourly_output", columns(HOURLY_OUTPUT, day=DATE), "day", HOUR_KEY[1:])
-    second = to_clock_second(F.col("start_ts"))
-    per_cycle = {"hour_start": from_clock_second(second - second % HOUR_S), "n_cycles": F.lit(1)}
+    machine_hours = BatchLog(spark, out_dir, "machine_hours", MACHINE_HOURS, "day", HOUR_KEY[1:])
+    schema = columns(HOURLY_OUTPUT, DAY_AND_HOUR)
+    board = VersionedTable(spark, out_dir, "hourly_output", schema, "day", HOUR_KEY[1:], HOUR_KEY)
     sums = [F.sum(name).alias(name) for name in ("n_cycles", "period_ms", "active_ms")]
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        started = _with_day(batch.where(F.col("start_ts").isNotNull())).withColumns(per_cycle)
+        pace.prepare(batch_id, machine_hours, board)
+        started = _with_day_and_hour(batch.where(F.col("start_ts").isNotNull())).withColumn("n_cycles", F.lit(1))
         credited = lookup(started, read_table(spark, data_dir, "enterprises"), ["ent_code"])
         added = materialize(credited.groupBy(*HOUR_KEY, "mkey").agg(*sums))
         machine_hours.append(added, batch_id)
         touched = added.select(*HOUR_KEY).distinct()
-        hours = lookup(machine_hours.read(added), touched, HOUR_KEY, "semi").groupBy(*HOUR_KEY)
-        board.write(hours.agg(F.count_distinct("mkey").alias("n_machines"), *sums), touched)
+        hours = machine_hours.read(touched).groupBy(*HOUR_KEY).agg(F.count_distinct("mkey").alias("n_machines"), *sums)
+        hours = hours.withColumn("hour_start", from_clock_second(F.col("hour") * HOUR_S))
+        board.write(hours, touched, batch_id=batch_id)
 
     cycles = read_stream(spark, data_dir, "cycles", pace.files_per_batch)
     # Spark cannot prune columns from within a batch handler.

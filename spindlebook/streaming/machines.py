@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from spindlebook.functions.clock import DAY_S, HOUR_S, day_literal, seconds
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.joins import lookup
+from spindlebook.operators.pruning import may_be_among
 from spindlebook.operators.running import EarlierMax, RunningSum
-from spindlebook.sinks.parquet import KeyedTable, partition_day
+from spindlebook.sinks.parquet import KeyedTable, VersionedTable, partition_day
 from spindlebook.sources.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP, columns
 from spindlebook.sources.tables import read_stream, read_table
-from spindlebook.storage import materialize, output_folder
+from spindlebook.storage import fixed_setting, materialize, output_folder
 from spindlebook.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
 
 SESSION_GAP_S = HOUR_S // 2
-STATUS_BUCKETS = 8
 
 # Start and seq come first, so that the greatest of these structs is the latest cycle.
 LATEST_CYCLE = ("start_ts", "seq", "ent_code", "lot", "program", "plan_count", "part_count", "end_ts")
@@ -34,21 +34,23 @@ SESSIONS = columns(mkey=BIGINT, session_start=TIMESTAMP, session_end=TIMESTAMP,
 
 
 def stream_machine_status(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP, buckets: int | None = None
 ) -> DataFrame:
     """Keep one row per registered machine with its latest cycle and its number of cycles, and return them.
 
     Latest goes by start, so an older cycle that arrives late is counted but replaces nothing. The state is
-    one row per machine.
+    one row per machine. A micro-batch rewrites only the `buckets` of its machines. Their number is fixed by the
+    first run, by default at that of shuffle partitions.
     """
     out_dir = output_folder(spark, out_dir, "machine-status")
+    buckets = fixed_setting(spark, out_dir, "buckets", buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
     table = KeyedTable(spark, out_dir, "machine_status", columns(MACHINE_STATUS, bucket=INT), "bucket", ["mkey"])
     statuses = (
         read_stream(spark, data_dir, "cycles", pace.files_per_batch)
         .where(F.col("start_ts").isNotNull())
         .groupBy("mkey")
         .agg(F.max(F.struct(*LATEST_CYCLE)).alias("latest"), F.count("*").alias("n_cycles"))
-        .select("mkey", "latest.*", "n_cycles", F.pmod(F.hash("mkey"), F.lit(STATUS_BUCKETS)).alias("bucket"))
+        .select("mkey", "latest.*", "n_cycles", F.pmod(F.hash("mkey"), F.lit(buckets)).alias("bucket"))
     )
 
     def upsert(updated: DataFrame, _: int) -> None:
@@ -85,7 +87,8 @@ def _affected_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The machines and end days of the new sessions, and of the stored ones that end late enough to meet them."""
     reach = (F.col("session_start") - seconds(SESSION_GAP_S)).cast("date")
     machines = arrived.groupBy("mkey").agg(F.min(reach).alias("from_day"))
-    recent = stored.where(F.col("end_day") >= day_literal(arrived.agg(F.min(reach)).first()[0]))
+    is_recent = F.col("end_day") >= day_literal(arrived.agg(F.min(reach)).first()[0])
+    recent = stored.where(is_recent & may_be_among(arrived, "mkey"))
     within_reach = lookup(recent, machines, ["mkey"]).where(F.col("end_day") >= F.col("from_day"))
     return within_reach.select("end_day", "mkey").union(arrived.select(partition_day("session_end"), "mkey")).distinct()
 
@@ -96,24 +99,18 @@ def stream_machine_sessions(
     """Keep each machine's working sessions, which end after over half an hour of standstill, and return them.
 
     New cycles are merged with their machines' stored sessions, so a late one can join two sessions into one.
-    Sessions are stored by the day on which they end, and days before the new cycles are left alone.
+    Sessions are stored by the day on which they end, and only the affected days of those machines are written.
     """
     out_dir = output_folder(spark, out_dir, "machine-sessions")
-    schema = columns(SESSIONS, batch_id=BIGINT, end_day=DATE)
-    table = KeyedTable(spark, out_dir, "machine_sessions", schema, "end_day", ["mkey", "session_start"])
+    schema, order = columns(SESSIONS, end_day=DATE), ["mkey", "session_start"]
+    table = VersionedTable(spark, out_dir, "machine_sessions", schema, "end_day", order, ["end_day", "mkey"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.recover()
+        pace.prepare(batch_id, table)
         arrived = materialize(merge_sessions(batch))
-        affected = materialize(_affected_days(table.read(), arrived))
-        stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "end_day": partition_day("session_end")}
-
-        def combine(stored: DataFrame) -> DataFrame:
-            return merge_sessions(stored.select(*SESSIONS.names).unionByName(arrived)).withColumns(stamps)
-
-        # Merging adds up counts, so a replayed micro-batch is recognised by the number it left in the table.
-        if table.read(affected).where(F.col("batch_id") == batch_id).isEmpty():
-            table.merge(affected, combine)
+        affected = materialize(_affected_days(table.read(before_batch=batch_id), arrived))
+        merged = merge_sessions(table.read(affected, batch_id).select(*SESSIONS.names).unionByName(arrived))
+        table.write(merged.withColumn("end_day", partition_day("session_end")), affected, batch_id=batch_id)
 
     cycles = read_stream(spark, data_dir, "cycles", pace.files_per_batch)
     run_streams(out_dir, pace, machine_sessions=each_batch(_as_sessions(cycles), merge))

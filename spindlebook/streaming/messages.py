@@ -12,6 +12,7 @@ from spindlebook.plans.report.requests import (
     list_subscriptions,
     queue_requests,
 )
+from spindlebook.sources.options import STRICT, InputOptions
 from spindlebook.sources.tables import Tables, read_stream, read_table, table_path
 from spindlebook.storage import materialize, output_folder
 from spindlebook.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
@@ -47,6 +48,7 @@ def stream_report_job(
     pace: Pace = CATCH_UP,
     letterhead: Letterhead = DEFAULT_LETTERHEAD,
     queue_dir: str | None = None,
+    options: InputOptions = STRICT,
 ) -> DataFrame:
     """Answer report requests as they arrive, from the tables as they then are, and return the status table.
 
@@ -58,7 +60,7 @@ def stream_report_job(
     requests = read_stream(spark, queue_dir or data_dir, "report_requests", pace.files_per_batch)
 
     def answer(deliveries: DataFrame, _: int) -> None:
-        service.answer_new(deliveries, Tables.read(spark, data_dir))
+        service.answer_new(deliveries, Tables.read(spark, data_dir, options))
 
     run_streams(out_dir, pace, reports=each_batch(requests, answer))
     return service.status.read().select(*OUTCOME.names)

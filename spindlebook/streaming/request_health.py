@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spindlebook.functions.clock import HOUR_S, clock_hour, seconds
 from spindlebook.plans.report.requests import open_messages
 from spindlebook.sinks.messages import with_publishing_day
 from spindlebook.sinks.parquet import BatchLog, KeyedTable
@@ -13,7 +14,7 @@ from spindlebook.streaming.runner import CATCH_UP, Pace, each_batch, run_streams
 
 WINDOW, SLIDE = "1 hour", "15 minutes"
 DELIVERIES = columns(
-    request_id=BIGINT, published_at=TIMESTAMP, valid=BOOLEAN, is_redirected=BOOLEAN, published_on=DATE
+    request_id=BIGINT, published_at=TIMESTAMP, valid=BOOLEAN, is_redirected=BOOLEAN, published_on=DATE, hour=BIGINT
 )
 COUNTS = columns(deliveries=BIGINT, requests=BIGINT, bad_requests=BIGINT, redirected=BIGINT)
 HEALTH = columns(columns(window_start=TIMESTAMP), COUNTS)
@@ -39,21 +40,27 @@ def _in_windows(rows: DataFrame) -> DataFrame:
     return windowed.withColumn("day", F.col("window_start").cast("date"))
 
 
+def _with_day_and_hour(messages: DataFrame) -> DataFrame:
+    return with_publishing_day(messages).withColumn("hour", clock_hour(F.col("published_at")))
+
+
 def stream_request_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep exact counts of the request stream for hours that begin every quarter hour, and return them."""
     out_dir = output_folder(spark, out_dir, "request-health")
-    log = BatchLog(spark, out_dir, "deliveries", DELIVERIES, "published_on")
+    log = BatchLog(spark, out_dir, "deliveries", DELIVERIES, "published_on", ["hour", "request_id"])
+    # A day of the board has 96 rows however many requests there are.
     board = KeyedTable(spark, out_dir, "request_health", columns(HEALTH, day=DATE), "day", ["window_start"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        opened = with_publishing_day(open_messages(batch, ["recv_email_addr"]))
+        pace.prepare(batch_id, log)
+        opened = _with_day_and_hour(open_messages(batch, ["recv_email_addr"]))
         log.append(opened.withColumn("is_redirected", F.col("recv_email_addr").isNotNull()), batch_id)
         touched = materialize(_in_windows(batch).select("day", "window_start").distinct())
-        # A window that begins late in the evening reaches into the next day's partition.
-        days = touched.select(F.explode(F.array("day", F.date_add("day", 1))).alias("published_on"))
-        board.write(count_by_window(log.read(days)).join(touched, touched.columns, "semi"), touched)
+        ends = F.explode(F.array("window_start", F.col("window_start") + seconds(HOUR_S - 1))).alias("published_at")
+        hours = _with_day_and_hour(touched.select(ends)).select("published_on", "hour").distinct()
+        board.write(count_by_window(log.read(hours)).join(touched, touched.columns, "semi"), touched)
 
     requests = read_stream(spark, data_dir, "report_requests", pace.files_per_batch)
     run_streams(out_dir, pace, request_health=each_batch(requests, update))

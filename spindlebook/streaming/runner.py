@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from spindlebook.sinks.parquet import BatchLog
 from spindlebook.storage import short_lived_steps
 
 
@@ -14,11 +15,20 @@ class Pace:
     """How a stream runs.
 
     Without `interval` it takes in what has arrived and stops. With one, such as '1 minute', it keeps looking
-    for more. `files_per_batch` splits a backlog into micro-batches.
+    for more. `files_per_batch` splits a backlog into micro-batches. After every `compact_every` of those, each day
+    that has gathered so many batches in one of the stream's tables is folded into one.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    compact_every: int = 200
+
+    def prepare(self, batch_id: int, *logs: BatchLog) -> None:
+        """Get tables ready for a micro-batch: finish an interrupted compaction, and compact them if that is due."""
+        for log in logs:
+            log.recover()
+            if batch_id % self.compact_every == 0:
+                log.compact(batch_id, at_least=max(self.compact_every, 2))
 
 
 CATCH_UP = Pace()

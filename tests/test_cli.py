@@ -5,7 +5,7 @@ import pytest
 from spindlebook.catalog import JOBS, QUERIES, STREAMS
 from spindlebook.cli import main
 from spindlebook.jobs.daily_report import ReportService
-from tests.support import assert_same, stated_result, tuples
+from tests.support import assert_same, cycle, stated_result, tuples, write_tables
 
 
 def test_help_lists_every_command(capsys):
@@ -29,6 +29,13 @@ def test_one_report_is_sent_to_a_given_address(spark, rough_dir, tmp_path):
     assert tuples(outbox, "ent_id", "sender", "to_header") == [(1, "service@example.com", "qa@example.com")]
 
 
+def test_input_options_reach_a_job(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", cycles=[cycle(1, "23:59:59.5", ent_code="ACME ")])
+    options = ["--loose-codes", "--whole-days", "--default-k", "3", "--ent-id", "1", "--date", "2024-03-05"]
+    main(["detail_reader_export", "--data", data_dir, "--out", str(tmp_path / "out"), *options])
+    assert spark.read.csv(str(tmp_path / "out" / "detail_csv"), header=True).count() == 1
+
+
 def test_a_stream_catches_up_and_stops(spark, small_dir, tmp_path, capsys):
     main(["stream_machine_status", "--data", small_dir, "--out", str(tmp_path), "--files-per-batch", "1"])
     assert "n_cycles" in capsys.readouterr().out

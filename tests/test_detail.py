@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spindlebook.plans.report.detail import detail_layout, list_cycles
 from spindlebook.plans.report.outliers import detail_report_with_stats, detail_section, lot_setup_stats, lot_statistics
-from spindlebook.sources.repairs import ignore_code_case, keep_day_edge
+from spindlebook.sources.options import InputOptions
 from spindlebook.sources.tables import Tables
 from tests.support import assert_same, cycle, frame, setting, tuples, write_tables
 
@@ -111,21 +111,24 @@ def test_machines_share_a_lot_but_enterprises_and_days_do_not(spark, tmp_path):
 @pytest.mark.parametrize(("stored", "fence"), [([], 77.5), ([float("nan")], 77.5), ([2.0, 1.0], 47.5), ([0.0], 32.5)])
 def test_the_stored_multiplier_goes_before_the_default(spark, tmp_path, stored, fence):
     ref_codes = [setting("proc_report_const", "1", number=k) for k in stored]
-    tables = Tables.read(spark, write_tables(tmp_path, cycles=shared_lot(), ref_codes=ref_codes), default_k=3)
+    data_dir = write_tables(tmp_path, cycles=shared_lot(), ref_codes=ref_codes)
+    tables = Tables.read(spark, data_dir, InputOptions(default_k=3))
     assert tuples(lot_statistics(tables), "idle_fence") == [(fence,)]
 
 
-def test_repairs_bring_back_cycles_with_a_sloppy_code_or_a_start_at_the_day_edge(spark, tmp_path):
+def test_options_bring_back_cycles_with_a_sloppy_code_or_a_start_at_the_day_edge(spark, tmp_path):
     cycles = [cycle(1), cycle(2, ent_code="ACME "), cycle(3, "23:59:59.5"), cycle(4, None), cycle(5, ent_code=" acme")]
     tables = Tables.read(spark, write_tables(tmp_path, cycles=cycles))
     assert tuples(list_cycles(tables), "seq") == [(1,)]
-    assert tuples(list_cycles(ignore_code_case(keep_day_edge(tables))), "seq") == [(1,), (2,), (3,)]
+    lenient = list_cycles(Tables(tables.load, InputOptions(loose_codes=True, whole_days=True)))
+    stored = ["seq", "ent_code", "start_ts"]
+    assert tuples(lenient, *stored) == tuples(tables.cycles.where("seq <= 3"), *stored)
 
 
 def test_a_report_made_alone_equals_the_one_made_among_all(spark, rough_dir):
     tables = Tables.read(spark, rough_dir)
     wanted = frame(spark, "ent_id bigint, report_date date", [(2, date(2024, 3, 9))])
-    alone = detail_section(tables.on_days_of(wanted), wanted).toArrow()
+    alone = detail_section(tables.for_reports(wanted), wanted).toArrow()
     assert alone.num_rows > 0
     assert_same(alone, detail_section(tables).where("ent_id = 2 AND report_date = '2024-03-09'").toArrow())
 

@@ -3,7 +3,7 @@
 import csv
 import json
 from base64 import b64decode
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,16 +12,25 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from spindlebook.jobs.cycle_history import cycle_history_load
-from spindlebook.jobs.daily_report import ReportService, answer_plain_request, daily_report_job, report_outbox
+from spindlebook.jobs.daily_report import (
+    ReportService,
+    answer_plain_request,
+    daily_report_job,
+    plain_message,
+    report_outbox,
+)
 from spindlebook.jobs.dispatch import Dispatcher, dispatch_job, scheduled_report_run
 from spindlebook.jobs.late_cycles import refresh_details, report_rerun_after_late_cycles
 from spindlebook.jobs.lot_totals import LotTotals
 from spindlebook.jobs.reader_export import DETAIL_LABELS, detail_reader_export, summary_reader_export
-from spindlebook.jobs.report_store import ReportStore, report_backfill
+from spindlebook.jobs.repairs import cycle_history_repair, lot_summary_rebuild
+from spindlebook.jobs.report_export import requested_report_export
+from spindlebook.jobs.report_store import ReportStore, loose_code_report_run, report_backfill
 from spindlebook.jobs.validation import cycle_validation
 from spindlebook.plans.report.answers import Letterhead
 from spindlebook.plans.report.timeliness import find_late_cycles
-from spindlebook.sinks.parquet import KeyedTable
+from spindlebook.sinks.parquet import KeyedTable, VersionedTable
+from spindlebook.sources.options import InputOptions
 from spindlebook.sources.schemas import SchemaError
 from spindlebook.sources.tables import Tables
 from tests.support import (
@@ -147,15 +156,16 @@ def test_dispatches_are_queued_once_even_if_subscribers_change(spark, tmp_path,
 
 @pytest.mark.parametrize("failing_table", ["dispatch_status", "reports/summary", "request_status"])
 def test_the_daily_run_resumes_without_repeating_a_mail(spark, shops_dir, out_dir, monkeypatch, failing_table):
-    write = KeyedTable.write
+    kind = VersionedTable if failing_table.startswith("reports/") else KeyedTable
+    write = kind.write
 
     def failing_write(table, *arguments, **options):
         if table.name == failing_table:
             raise Interrupted
-        write(table, *arguments, **options)
+        return write(table, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(KeyedTable, "write", failing_write)
+        patch.setattr(kind, "write", failing_write)
         scheduled_report_run(spark, shops_dir, out_dir)
 
     outcomes = tuples(scheduled_report_run(spark, shops_dir, out_dir), "request_id", "messages", "reason")
@@ -219,6 +229,64 @@ def test_lot_totals_ignore_repeated_and_overlapping_loads(spark, rough_dir, out_
     assert_same(totals.read().toArrow(), stated_result("lot_totals_upsert", rough_dir))
 
 
+def test_lot_totals_take_a_load_that_comes_out_of_order(spark, tmp_path, out_dir):
+    cycles = Tables.read(spark, write_tables(tmp_path / "in", cycles=[cycle(seq) for seq in range(10)])).cycles
+    totals = LotTotals(spark, out_dir)
+    for load in ("seq >= 5", "seq < 5", "seq BETWEEN 3 AND 7"):
+        totals.merge(cycles.where(load))
+    assert tuples(totals.read(), "n_cycles", "last_seq") == [(10, 9)]
+
+
+def test_the_same_plain_request_has_one_id_per_day(spark):
+    moments = [datetime(2024, 3, 6, 0), datetime(2024, 3, 6, 23), datetime(2024, 3, 7, 0)]
+    first, again, next_day = (plain_message(spark, {"ent_id": 1}, sent).first().request_id for sent in moments)
+    assert first == again != next_day
+
+
+def test_requested_exports_read_back_as_stated_each_from_its_own_folder(spark, rough_dir):
+    lines = requested_report_export(spark, rough_dir).toArrow()
+    expected = stated_result("requested_report_lines", rough_dir)
+    content = lines.drop_columns("bundle_path")
+    assert_same(content, expected.select(content.column_names))
+    pointers = lines.group_by(["ent_id", "report_date", "bundle_path"]).aggregate([]).to_pylist()
+    folder = "/report_date={report_date}/ent_id={ent_id}"
+    assert all(row["bundle_path"].endswith(folder.format(**row)) for row in pointers)
+
+
+def test_a_section_export_can_be_narrowed_to_one_report(spark, shops_dir):
+    exported = detail_reader_export(spark, shops_dir, ent_id=1, report_date=date(2024, 3, 5))
+    assert tuples(exported, "ent_id", "row_no") == [(1, 1), (1, 2)]
+
+
+def test_loose_matching_equals_strict_matching_of_tidied_codes(spark, rough_dir, tmp_path):
+    tables = {path.stem: pq.read_table(path).to_pylist() for path in Path(rough_dir).glob("*.parquet")}
+    for row in tables["cycles"] + tables["enterprises"]:
+        row["ent_code"] = row["ent_code"] and row["ent_code"].rstrip(" ").lower()
+    tidy_dir = write_tables(tmp_path, **tables)
+    strict, loose = (stated_result("detail_report_with_stats", folder).to_pandas() for folder in (rough_dir, tidy_dir))
+    lines = loose.merge(strict, "left", ["ent_id", "report_date", "seq"], suffixes=("", "_before"))
+    lines["recovered_rows"] = lines.is_outlier_before.isna()
+    lines["flags_changed"] = ~lines.recovered_rows & (lines.is_outlier != lines.is_outlier_before)
+    changes = lines.groupby(["ent_id", "report_date"], as_index=False)[["recovered_rows", "flags_changed"]].sum()
+    sizes = stated_result("report_backfill", tidy_dir).drop_columns(["top_seq", "bottom_seq"])
+    expected = sizes.to_pandas().merge(changes)
+    assert expected.recovered_rows.sum() > 0
+    assert_same(loose_code_report_run(spark, rough_dir).toArrow(), pa.Table.from_pandas(expected))
+
+
+def test_reports_are_made_from_repaired_tables_given_as_overlays(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", cycles=[cycle(1), cycle(2, "09:00", ent_code=None), cycle(3, "10:00")])
+    mended, completed = str(tmp_path / "mended"), str(tmp_path / "completed")
+    for _ in range(2):
+        cycle_history_repair(spark, data_dir, mended)
+        lot_summary_rebuild(spark, data_dir, completed, InputOptions(overlays=[mended]))
+    assert tuples(spark.read.parquet(f"{completed}/lot_summary.parquet"), "parts_made", "is_derived") == [(3, True)]
+    index = report_backfill(spark, data_dir, options=InputOptions(overlays=[mended, completed]))
+    assert tuples(index, "summary_rows", "detail_rows") == [(1, 3)]
+    with pytest.raises(ValueError, match="is read by this job"):
+        cycle_history_repair(spark, mended, f"file:{mended}/")
+
+
 def test_the_summary_export_carries_the_labels_that_readers_know(spark, rough_dir, out_dir):
     summary_reader_export(spark, rough_dir, out_dir)
     labels = spark.read.csv(f"{out_dir}/summary_csv", header=True).columns

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from spindlebook.operators.components import connected_components
-from spindlebook.operators.cusum import cusum_alarms
+from spindlebook.operators.cusum import cusum_alarms, suspect_stretches
 from spindlebook.operators.effects import two_way_effects
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.joins import fan_out, lookup
+from spindlebook.operators.pruning import MOST_RANGES, covering_ranges
 from spindlebook.operators.schedules import after_covered_seconds, covered_seconds, daily_cover
 from spindlebook.operators.trimming import trim_outliers
 from tests.support import configured, frame, physical_plan, tuples
@@ -35,8 +36,16 @@ def test_lookup_refuses_keys_of_different_types(spark):
         lookup(frame(spark, "id int", [(1,)]), spark.range(2), ["id"])
 
 
-def test_fan_out_keeps_repeated_and_null_receivers(spark):
-    copies = fan_out(frame(spark, "text string", [("a",), ("b",)]), frame(spark, "to int", [(1,), (1,), (None,)]))
+def test_ranges_cover_all_values_and_keep_the_widest_gaps():
+    assert covering_ranges([]) == [] and covering_ranges([9, 2, 1, 2]) == [(1, 2), (9, 9)]
+    squares = [number**2 for number in range(MOST_RANGES + 5)]
+    assert covering_ranges(squares) == [(0, 25), *((square, square) for square in squares[6:])]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1m"])
+def test_fan_out_keeps_repeated_and_null_receivers(spark, broadcast_limit):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        copies = fan_out(frame(spark, "text string", [("a",), ("b",)]), frame(spark, "to int", [(1,), (1,), (None,)]))
     assert tuples(copies, "text", "to") == [("a", None), ("a", 1), ("a", 1), ("b", None), ("b", 1), ("b", 1)]
 
 
@@ -114,6 +123,13 @@ def test_cusum_matches_a_plain_loop(spark, either_path):
         assert tuples(alarms, "name", "place", "cusum") == sorted(expected)
 
 
+def test_only_stretches_that_can_raise_an_alarm_reach_the_loop(spark):
+    steps = [4.0, 6.0, -10.0, 7.0, 4.0, -1.0, -30.0, 9.0]
+    records = [(1, place, step, 10.0) for place, step in enumerate(steps)]
+    rows = frame(spark, "name int, place int, step double, limit double", records)
+    assert tuples(suspect_stretches(Groups.of(rows, ["name"], ["place"])).rows, "place") == [(3,), (4,), (5,)]
+
+
 @pytest.mark.parametrize("k", [1.5, -1.0])
 def test_trimming_matches_a_plain_loop(spark, either_path, k):
     rng = random.Random(5)

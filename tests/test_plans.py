@@ -7,7 +7,7 @@ import pytest
 from spindlebook.catalog import QUERIES
 from spindlebook.plans.report.outliers import detail_report_with_stats, find_outliers
 from spindlebook.sources.tables import Tables
-from tests.support import configured, physical_plan
+from tests.support import assert_same, configured, physical_plan, stated_result
 
 USE_PYTHON = {"machining_drift_alarms", "setup_machine_program_effects"}
 
@@ -26,6 +26,14 @@ def test_the_whole_detail_section_takes_one_scan_of_cycles_and_one_shuffle(spark
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_without_broadcasts_cycles_are_shuffled_for_one_join_and_for_the_report(spark, rough_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        detail = detail_report_with_stats(spark, rough_dir)
+        above_cycles = physical_plan(detail).partition("FileScan parquet [seq")[0]
+        assert above_cycles.count("Exchange hashpartitioning") == 2
+        assert_same(detail.toArrow(), stated_result("detail_report_with_stats", rough_dir))
+
+
 def test_a_day_filter_reaches_the_scan_and_unused_columns_are_not_read(spark, small_dir):
     one_day = Tables.read(spark, small_dir).between(date(2024, 3, 5), date(2024, 3, 5))
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):

@@ -3,13 +3,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from spindlebook.sinks import parquet
-from spindlebook.sinks.parquet import BatchLog, KeyedTable
+from spindlebook.sinks.parquet import BatchLog, KeyedTable, VersionedTable
 from spindlebook.sources.schemas import INT, TEXT, columns
-from spindlebook.storage import exists, materialize, output_folder, shared_folder, short_lived_steps
+from spindlebook.storage import Iteration, exists, materialize, output_folder, shared_folder, short_lived_steps
 from tests.support import Interrupted, frame, tuples
 
 SCHEMA = columns(day=INT, key=TEXT, amount=INT)
@@ -61,12 +62,61 @@ def test_a_merge_that_dies_while_publishing_is_completed_and_not_applied_twice(s
 
 
 def test_a_replayed_batch_takes_the_place_of_its_first_attempt(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path), "log", SCHEMA, "day")
+    log = BatchLog(spark, str(tmp_path), "log", SCHEMA, "day", ["key"])
     log.append(rows_of(spark, (1, "a", 1), (2, "a", 2)), 0)
     for _ in range(2):
         log.append(rows_of(spark, (1, "b", 3)), 1)
     assert tuples(log.read()) == [(1, "a", 1), (1, "b", 3), (2, "a", 2)]
-    assert tuples(log.read(scope_of(spark, (1, "x")), before_batch=1)) == [(1, "a", 1)]
+    assert tuples(log.read(scope_of(spark, (1, "x")).select("day"), before_batch=1)) == [(1, "a", 1)]
+
+
+def test_new_keys_are_appended_without_what_an_interrupted_append_left(spark, table):
+    (stored,) = Path(table.path, "day=1").glob("part-*")
+    left_behind = Path(table.path, "_temporary/0/task_202403050000000_0001_m_000000/day=1/part-0.parquet")
+    left_behind.parent.mkdir(parents=True)
+    left_behind.write_bytes(stored.read_bytes())
+    table.write(rows_of(spark, (1, "c", 5)), scope_of(spark, (1, "c")))
+    assert stored.exists() and tuples(table.read(), "amount") == [(1,), (2,), (3,), (4,), (5,)]
+
+
+@pytest.fixture
+def versioned(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), "versions", SCHEMA, "day", ["key", "amount"], ["day", "key"])
+    table.write(rows_of(spark, (1, "b", 3), (1, "a", 2), (1, "a", 1), (2, "a", 4), (3, "a", 5)))
+    return table
+
+
+def test_a_new_version_replaces_and_withdraws_without_touching_a_file(spark, versioned):
+    (first,) = Path(versioned.path, "day=1").rglob("part-*")
+    written = versioned.write(rows_of(spark, (1, "a", 10), (4, "c", 11)), scope_of(spark, (1, "a"), (2, "a"), (4, "c")))
+    assert tuples(written) == [(1, "a", 10), (4, "c", 11)]
+    assert tuples(versioned.read()) == [(1, "a", 10), (1, "b", 3), (3, "a", 5), (4, "c", 11)]
+    assert tuples(versioned.read(scope_of(spark, (1, "a")), before_batch=1)) == [(1, "a", 1), (1, "a", 2)]
+    assert pq.ParquetFile(first).read()["amount"].to_pylist() == [1, 2, 3]
+
+
+def test_an_interrupted_compaction_is_completed_and_later_versions_still_win(spark, versioned, monkeypatch):
+    versioned.write(rows_of(spark, (1, "a", 10)), scope_of(spark, (1, "a"), (2, "a")))
+    publish = VersionedTable._publish
+
+    def lose_a_row_and_die(table, rows, sizes):
+        publish(table, rows.where("key = 'a'"), sizes)
+        raise Interrupted
+
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(VersionedTable, "_publish", lose_a_row_and_die)
+        versioned.compact()
+    versioned.recover()
+    assert tuples(spark.read.parquet(versioned.path), *SCHEMA.names) == [(1, "a", 10), (1, "b", 3), (3, "a", 5)]
+    versioned.write(rows_of(spark, (1, "b", 20)), scope_of(spark, (1, "b")))
+    assert tuples(versioned.read(), "amount") == [(5,), (10,), (20,)]
+
+
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    iteration = Iteration()
+    first = iteration.advance(spark.range(3))
+    second = iteration.advance(first.where("id > 0"))
+    assert second.count() == 2 and not any(exists(spark, file) for file in first.inputFiles())
 
 
 def test_a_job_refuses_a_folder_with_foreign_content(spark, tmp_path):

@@ -57,7 +57,7 @@ def test_shuffled_arrival_with_restarts_and_a_replay(spark, rough_dir, tmp_path,
     first, second, third = (rows.take(order[part::3]) for part in range(3))
 
     def run():
-        return STREAMS[name](spark, inbox.data_dir, inbox.out_dir, Pace(files_per_batch=1))
+        return STREAMS[name](spark, inbox.data_dir, inbox.out_dir, Pace(files_per_batch=1, compact_every=1))
 
     inbox.receive(first)
     run()
