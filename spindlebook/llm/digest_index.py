@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from spindlebook.llm.columns import WHITE_SPACE, or_empty
 from spindlebook.llm.rows import pick_rows, row_key
 from spindlebook.operators.joins import lookup
-from spindlebook.storage import create_marker, list_names, materialize, output_folder
+from spindlebook.storage import fixed_setting, materialize, output_folder
 
 DIGEST = "text_sha256"
-BUCKETS_MARKER = "_BUCKETS_"
 
 
 def text_digest(text_col: str) -> Column:
@@ -33,7 +32,8 @@ class DigestIndex:
     def __init__(self, spark: SparkSession, folder: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.folder = output_folder(spark, folder, "digest-index")
-        self.buckets = self._settle_buckets(buckets)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = fixed_setting(spark, self.folder, "buckets", buckets, partitions)
         self.table = f"digest_index_{hashlib.sha256(self.folder.encode()).hexdigest()[:24]}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} ({DIGEST} STRING, keep_id BIGINT, load_name STRING) USING parquet"
@@ -86,14 +86,3 @@ class DigestIndex:
     def _meet(self, groups: DataFrame, how: str) -> DataFrame:
         """Join bucket by bucket. The result is partitioned like the index, so appending it adds a file per bucket."""
         return groups.repartition(self.buckets, DIGEST).join(self.entries().hint("merge"), DIGEST, how)
-
-    def _settle_buckets(self, wanted: int | None) -> int:
-        markers = [name for name in list_names(self.spark, self.folder) if name.startswith(BUCKETS_MARKER)]
-        if not markers:
-            buckets = wanted or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            create_marker(self.spark, f"{self.folder}/{BUCKETS_MARKER}{buckets}")
-            return buckets
-        buckets = int(markers[0].removeprefix(BUCKETS_MARKER))
-        if wanted not in (None, buckets):
-            raise ValueError(f"The index in {self.folder} has {buckets} buckets, not {wanted}.")
-        return buckets
