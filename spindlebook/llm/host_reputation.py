@@ -81,18 +81,15 @@ def host_reputation(outcomes: DataFrame, long_suffixes: Collection[str] = LONG_S
     """From rows of `host` and `is_bad`, each host's posterior mean `bad_share` and its standard `deviation`."""
     counts = outcomes.groupBy("host").agg(F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad"))
     hosts = materialize(counts.withColumns(_ancestors(F.col("host"), long_suffixes)))
-    sums = [F.sum(name).alias(name) for name in ("labelled", "bad")]
-    crawl = hosts.agg(*sums).first()
-    crawl_share = ((crawl.bad or 0) + 1) / ((crawl.labelled or 0) + 2)
-
-    suffixes = _posterior(hosts.groupBy("suffix").agg(*sums).withColumn("prior", F.lit(crawl_share)))
-    domains = _posterior(_inherit(hosts.groupBy("suffix", "domain").agg(*sums), suffixes, ["suffix"]))
-    hosts = _posterior(_inherit(hosts, domains, ["suffix", "domain"]))
+    # The strengths and the means around which they are measured depend on each other, so the fit is repeated once.
+    strengths = (WEAKEST_PRIOR,) * 3
+    for _ in range(2):
+        fitted, strengths = _fit(hosts, *strengths)
 
     share = F.col("bad_weight") / F.col("weight")
     deviation = F.sqrt(share * (1 - share) / (F.col("weight") + 1))
     counted = ["host", "domain", "suffix", "labelled", "bad"]
-    return hosts.select(*counted, share.alias("bad_share"), deviation.alias("deviation"))
+    return fitted.select(*counted, share.alias("bad_share"), deviation.alias("deviation"))
 
 
 def _ancestors(host: Column, long_suffixes: Collection[str]) -> dict[str, Column]:
@@ -113,20 +110,41 @@ def _ancestors(host: Column, long_suffixes: Collection[str]) -> dict[str, Column
     }
 
 
+def _fit(
+    hosts: DataFrame, host_strength: float, domain_strength: float, suffix_strength: float
+) -> tuple[DataFrame, tuple[float, float, float]]:
+    """Pass the evidence up the hierarchy and the priors down. Returns the hosts' posteriors and better strengths."""
+    told = [F.sum(F.col(name) * F.col("say")).alias(name) for name in ("labelled", "bad")]
+    hosts = _with_say(hosts, host_strength)
+    domains = _with_say(hosts.groupBy("suffix", "domain").agg(*told), domain_strength)
+    suffixes = _with_say(domains.groupBy("suffix").agg(*told), suffix_strength)
+    crawl = suffixes.agg(*told).first()
+    crawl_share = ((crawl.bad or 0) + 1) / ((crawl.labelled or 0) + 2)
+
+    suffixes, suffix_strength = _posterior(suffixes.withColumn("prior", F.lit(crawl_share)))
+    domains, domain_strength = _posterior(_inherit(domains, suffixes, ["suffix"]))
+    hosts, host_strength = _posterior(_inherit(hosts, domains, ["suffix", "domain"]))
+    return hosts, (host_strength, domain_strength, suffix_strength)
+
+
+def _with_say(groups: DataFrame, strength: float) -> DataFrame:
+    """Add how much each page tells of its group's parent. A group's pages are alike, so no huge one can dominate."""
+    return groups.withColumn("say", F.least((strength + 1) / (strength + F.col("labelled")), F.lit(1.0)))
+
+
 def _inherit(children: DataFrame, parents: DataFrame, keys: list[str]) -> DataFrame:
     """Add as `prior` the parent's posterior mean without the child's own pages, which must not count twice."""
-    joined = lookup(children, parents.select(*keys, "bad_weight", "weight"), keys)
-    prior = (F.col("bad_weight") - F.col("bad")) / (F.col("weight") - F.col("labelled"))
+    joined, say = lookup(children, parents.select(*keys, "bad_weight", "weight"), keys), F.col("say")
+    prior = (F.col("bad_weight") - F.col("bad") * say) / (F.col("weight") - F.col("labelled") * say)
     return joined.select(*children.columns, prior.alias("prior"))
 
 
-def _posterior(groups: DataFrame) -> DataFrame:
-    """Add the beta posterior of each group: `bad_weight` is its alpha and `weight` is alpha plus beta."""
+def _posterior(groups: DataFrame) -> tuple[DataFrame, float]:
+    """The beta posteriors, with alpha as `bad_weight` and alpha plus beta as `weight`; and the prior's strength."""
     groups = materialize(groups)
     strength = _prior_strength(groups)
-    return groups.withColumns(
-        {"bad_weight": strength * F.col("prior") + F.col("bad"), "weight": strength + F.col("labelled")}
-    )
+    weights = {"bad_weight": strength * F.col("prior") + F.col("bad"), "weight": strength + F.col("labelled")}
+    return groups.withColumns(weights), strength
 
 
 def _prior_strength(groups: DataFrame) -> float:
