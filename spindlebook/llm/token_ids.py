@@ -1,20 +1,29 @@
-"""The token ids of blocks of texts, exactly as a `tokenizers` file gives them, with each distinct word encoded once."""
+"""The token ids of blocks of texts, exactly as a `tokenizers` file gives them, but several times faster.
 
+A byte-level BPE never merges across the cuts of its split pattern, so each distinct word of a block is encoded once.
+Words of letters alone need no splitting at all, and go through the quicker merge routine of `tiktoken` with the
+file's own merges. For any other kind of tokenizer none of this is known, and its texts are encoded whole.
+"""
+
+import json
 import os
 import re
+import string
 from array import array
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from spindlebook.llm.text_blocks import TextBlock, raw_bytes
 
 # The bytes with which a white space character can begin in UTF-8.
 WHITE_SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
-# A worker remembers the ids of this many words of up to this many characters, and then starts afresh.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 500_000, 32
+PLAIN_WORD, LONGEST_PLAIN_WORD = r"\A[ \n]?\pL+\z", 256
 WORDS_PER_CALL = 4096
 # Endings of tokens: those that close a sentence in any case, and those that do if white space follows.
 FULL_STOP = re.compile(r"[\n。！？]\Z")
@@ -28,20 +37,25 @@ class TokenEncoder:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._word_leads = _word_leads(tokenizer)
+        merger = _merger(json.loads(tokenizer.to_str()))
+        self._shared = spark.sparkContext.broadcast((tokenizer, merger))
+        added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        self._cuts_before, self._cuts_between = _safe_cuts(added)
+
         tokens = tokenizer.decode_batch([[token_id] for token_id in range(tokenizer.get_vocab_size())])
         self._is_full_stop = np.array([bool(FULL_STOP.search(token)) for token in tokens])
         self._is_stop = np.array([bool(STOP_BEFORE_SPACE.search(token)) for token in tokens])
         self._opens_with_space = np.array([token[:1].isspace() for token in tokens])
-        # A worker keeps a broadcast value between tasks, and with it the words that it has already encoded.
-        self._shared = spark.sparkContext.broadcast((tokenizer, {}))
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, without special tokens added, and the bounds of each text among them."""
-        starts = (block.data == 0x20) & np.roll(self._word_leads[block.data], -1)
-        starts[block.bounds[block.bounds > 0] - 1] = False
-        segments = block.cut(starts)
-        encoded = pa.array(self._encode_words(segments.distinct.to_pylist()), pa.large_binary())
+        tokenizer, merger = self._shared.value
+        if merger is None:
+            segments = block.cut(np.zeros(len(block.data), bool))
+            encoded = _encode_each(tokenizer, segments.distinct)
+        else:
+            segments = block.cut(self._word_starts(block))
+            encoded = _encode_words(tokenizer, merger, segments.distinct)
         data, offsets = raw_bytes(encoded.take(segments.codes))
         return data[: offsets[-1]].view(np.uint32), offsets[segments.bounds] // 4
 
@@ -49,33 +63,67 @@ class TokenEncoder:
         """Whether a sentence or line ends with each token."""
         return self._is_full_stop[ids] | (self._is_stop[ids] & np.roll(self._opens_with_space[ids], -1))
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, remembered = self._shared.value
-        if len(remembered) > REMEMBERED_WORDS:
-            remembered.clear()
-        ids = list(map(remembered.get, words))
-        unknown = [place for place, known in enumerate(ids) if known is None]
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            places = unknown[first : first + WORDS_PER_CALL]
-            encodings = tokenizer.encode_batch_fast([words[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings, strict=True):
-                ids[place] = array("I", encoding.ids).tobytes()
-                if len(words[place]) <= REMEMBERED_LENGTH:
-                    remembered[words[place]] = ids[place]
-        return ids
-
-
-def _word_leads(tokenizer: Tokenizer) -> np.ndarray:
-    """For each byte, whether a text can be cut before a space that this byte follows, without changing its ids.
-
-    The byte-level pattern itself cuts before every space that precedes a visible character. For any other kind of
-    tokenizer nothing is known, so its texts are encoded whole.
+    def _word_starts(self, block: TextBlock) -> np.ndarray:
+        following = np.roll(block.data, -1)
+        following[block.bounds[block.bounds > 0] - 1] = 0
+        pairs = block.data.astype(np.uint16) << 8 | following
+        return self._cuts_before[pairs] | np.roll(self._cuts_between[pairs], 1)
+
+
+def _encode_words(tokenizer: Tokenizer, merger: tiktoken.Encoding, words: pa.Array) -> pa.Array:
+    """The ids of each word as the bytes of uint32s."""
+    is_short = pc.less_equal(pc.binary_length(words), LONGEST_PLAIN_WORD)
+    is_plain = pc.and_(is_short, pc.match_substring_regex(words, PLAIN_WORD))
+    ids = merger.encode_to_numpy("\0".join([*pc.if_else(is_plain, words, "").to_pylist(), ""]))
+    ends = np.flatnonzero(ids == merger.encode_single_token(b"\0"))
+    buffers = [None, pa.py_buffer(4 * np.append(0, ends - np.arange(len(ends)))), pa.py_buffer(np.delete(ids, ends))]
+    merged, is_other = pa.Array.from_buffers(pa.large_binary(), len(words), buffers), pc.invert(is_plain)
+    return pc.replace_with_mask(merged, is_other, _encode_each(tokenizer, words.filter(is_other)))
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    ids = []
+    for first in range(0, len(texts), WORDS_PER_CALL):
+        some = texts[first : first + WORDS_PER_CALL].to_pylist()
+        ids += [array("I", each.ids).tobytes() for each in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+    return pa.array(ids, pa.large_binary())
+
+
+def _merger(description: dict) -> tiktoken.Encoding | None:
+    """The merges of a plain byte-level BPE, for words that are separated by NUL. None for any other tokenizer."""
+    model, splitter = description["model"], description["pre_tokenizer"] or {}
+    kind = [model["type"], description["normalizer"], *map(splitter.get, ("type", "use_regex", "add_prefix_space"))]
+    has_extras = any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+    has_odd_tokens = any(
+        token["rstrip"] or token["single_word"] or not re.fullmatch(r"[^\w\s]\S*", token["content"])
+        for token in description["added_tokens"]
+    )
+    if kind != ["BPE", None, "ByteLevel", True, False] or has_extras or has_odd_tokens:
+        return None
+
+    # The vocabulary spells a visible byte as itself, and the others as the code points from 256 on.
+    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    byte_of = {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
+    vocabulary, merged = model["vocab"], ["".join(pair) for pair in model["merges"]]
+    # The merge routine takes a token's id as its priority.
+    if not byte_of.keys() <= vocabulary.keys() or any(vocabulary[a] >= vocabulary[b] for a, b in pairwise(merged)):
+        return None
+    ranks = {bytes(map(byte_of.get, token)): vocabulary[token] for token in [*byte_of, *merged]}
+    return tiktoken.Encoding("words", pat_str=r"[\n\x00]|[^\x00]+", mergeable_ranks=ranks, special_tokens={})
+
+
+def _safe_cuts(added_tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each pair of bytes, whether a text can be cut before them, and between them, without changing its ids.
+
+    The byte-level pattern itself cuts before the last white space ahead of a visible character, and where punctuation
+    follows a letter or digit.
     """
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    is_byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and tokenizer.normalizer is None
-    spans_spaces = any(token.rstrip or " " in token.content for token in added)
-    leads = np.full(256, is_byte_level and splitter.use_regex and not splitter.add_prefix_space and not spans_spaces)
-    leads[[*WHITE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
-    return leads
+    before, between = np.zeros((2, 256, 256), bool)
+    before[list(b" \n")] = True
+    before[:, [*WHITE_SPACE_LEADS, *(token[0] for token in added_tokens)]] = False
+    between[np.ix_(list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode()))] = True
+    for pair in (pair for token in added_tokens for pair in pairwise(token)):
+        between[pair] = False
+    return before.ravel(), between.ravel()
