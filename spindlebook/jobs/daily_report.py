@@ -43,7 +43,7 @@ class ReportSink(Protocol):
         """Make those of the `wanted` reports that have data, and return the sizes of their sections."""
 
     def bundle_path(self) -> Column:
-        """Where to find the report of a row's `ent_id` and `report_date`."""
+        """Where in the output folder to find the report of a row's `ent_id` and `report_date`."""
 
 
 class ReportService:

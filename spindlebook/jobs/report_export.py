@@ -55,6 +55,7 @@ class ReportExports:
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
+        self.out_dir = out_dir
         self.path = f"{out_dir}/exports"
 
     def write(self, tables: Tables, wanted: DataFrame) -> DataFrame:
@@ -77,17 +78,18 @@ class ReportExports:
 
     def bundle_path(self) -> Column:
         """The folder of the report of a row's enterprise and day. Very long sections go on in further files."""
-        return F.concat(F.lit(f"{self.path}/report_date="), "report_date", F.lit("/ent_id="), "ent_id")
+        return F.concat(F.lit("exports/report_date="), "report_date", F.lit("/ent_id="), "ent_id")
 
     def read(self, bundles: DataFrame) -> DataFrame:
         """The lines found at each `bundle_path` of `bundles`, with their `section` and typed columns."""
         few = distinct_texts(bundles, "bundle_path", FEW_KEYS)
         schema = columns(**dict.fromkeys(CELLS, TEXT))
-        sheets = read_csv(self.spark, [self.path] if few is None else list(few), schema, header=False)
-        folder = F.regexp_extract("_metadata.file_path", "(/report_date=[^/]*/ent_id=[^/]*)/[^/]*$", 1)
+        paths = [self.path] if few is None else [f"{self.out_dir}/{bundle}" for bundle in few]
+        sheets = read_csv(self.spark, paths, schema, header=False)
+        folder = F.regexp_extract("_metadata.file_path", "/(exports/report_date=[^/]*/ent_id=[^/]*)/[^/]*$", 1)
         names = dict.fromkeys(name for labels in SECTIONS.values() for name in labels)
         lines = sheets.where(F.col(CELLS[0]).isin(*SECTIONS)).select(
-            F.concat(F.lit(self.path), folder).alias("bundle_path"),
+            folder.alias("bundle_path"),
             F.col(CELLS[0]).alias("section"),
             *[_cell_of(name).cast(TYPES.get(name, TEXT)).alias(name) for name in names],
         )

@@ -38,7 +38,6 @@ class ReportStore:
         def table(name, schema, order=("ent_id", "row_no")):
             return VersionedTable(spark, out_dir, f"reports/{name}", schema, "report_date", order, REPORT_KEY)
 
-        self.path = f"{out_dir}/reports"
         self.summary = table("summary", SUMMARY_SECTION)
         self.detail = table("detail", DETAIL_SECTION)
         self.breaks = table("breaks", columns(BREAK_SECTION, report_date=DATE))
@@ -60,7 +59,7 @@ class ReportStore:
 
     def bundle_path(self) -> Column:
         """Where the report of a row's enterprise and day is: that day's folder of each section, and the enterprise."""
-        return F.concat(F.lit(f"{self.path}/*/report_date="), "report_date", F.lit("#ent_id="), "ent_id")
+        return F.concat(F.lit("reports/*/report_date="), "report_date", F.lit("#ent_id="), "ent_id")
 
     def read(self, ent_id: int, report_date: str) -> Report:
         """The three sections of one report, each in order. All are empty if there is no such report."""
@@ -69,10 +68,10 @@ class ReportStore:
         sections = (self.summary, self.detail, self.breaks)
         return Report(*(section.read(this_report).orderBy("row_no") for section in sections))
 
-    def compact(self) -> None:
-        """Fold each day's versions into one, which drops the superseded ones."""
+    def compact(self, at_least: int = 2) -> None:
+        """Fold the versions of each day that has `at_least` so many into one, which drops the superseded ones."""
         for table in (self.summary, self.detail, self.breaks, self.index):
-            table.compact()
+            table.compact(at_least=at_least)
 
 
 def describe_details(detail: DataFrame) -> DataFrame:

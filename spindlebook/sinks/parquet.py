@@ -171,7 +171,7 @@ class BatchLog(_Table):
         A stream passes the batch that it is about to write; what a failed attempt at that one has left is dropped.
         """
         self.recover()
-        crowded = [partition for partition in self._partitions(None) if len(self._batches(partition)) >= at_least]
+        crowded = [each for each in self._partitions(None) if len(self._batches(each)) >= max(at_least, 2)]
         if crowded:
             self._rewrite(self._scan(self.schema, crowded), self._current(crowded, before_batch))
 
@@ -218,6 +218,9 @@ class VersionedTable(BatchLog):
         self.recover()
         spread = rows.select(*self.schema.names)
         spread = spread if in_ranges else self._balance(spread)
+        # A stream needs its earlier batches for a replay; a job that is run again need not keep what it supersedes.
+        if batch_id is None and scope is not None and self._is_all_in(scope):
+            scope = None
         known = [] if scope is None else self._partitions(scope)
         if known:
             is_known = F.col(self.partition).cast("string").isin(known)
@@ -237,6 +240,12 @@ class VersionedTable(BatchLog):
             rows = rows.unionByName(lookup(versions, latest, [*self.key, "batch_id"], "semi"))
         return self._real(rows)
 
+    def _is_all_in(self, scope: DataFrame) -> bool:
+        stored = self._partitions(None)
+        if stored != self._partitions(scope):
+            return False
+        return not stored or lookup(self.read(), scope, scope.columns, "anti").isEmpty()
+
     def _real(self, logged: DataFrame) -> DataFrame:
         return logged.where(F.col(PLACEHOLDER).isNull()).select(*self.schema.names)
 

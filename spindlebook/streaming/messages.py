@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spindlebook.jobs.daily_report import OUTCOME, ReportService
 from spindlebook.jobs.dispatch import DISPATCH_STATUS
+from spindlebook.jobs.report_store import ReportStore
 from spindlebook.plans.report.answers import DEFAULT_LETTERHEAD, Letterhead, settle_dispatches
 from spindlebook.plans.report.requests import (
     QUEUE,
@@ -56,10 +57,13 @@ def stream_report_job(
     requests come from its queue instead of `data_dir`.
     """
     out_dir = output_folder(spark, out_dir, "report-stream")
-    service = ReportService(spark, out_dir, letterhead)
+    store = ReportStore(spark, out_dir)
+    service = ReportService(spark, out_dir, letterhead, store)
     requests = read_stream(spark, queue_dir or data_dir, "report_requests", pace.files_per_batch)
 
-    def answer(deliveries: DataFrame, _: int) -> None:
+    def answer(deliveries: DataFrame, batch_id: int) -> None:
+        if pace.is_compaction_due(batch_id):
+            store.compact(at_least=pace.compact_every)
         service.answer_new(deliveries, Tables.read(spark, data_dir, options))
 
     run_streams(out_dir, pace, reports=each_batch(requests, answer))

@@ -23,12 +23,15 @@ class Pace:
     files_per_batch: int | None = None
     compact_every: int = 200
 
+    def is_compaction_due(self, batch_id: int) -> bool:
+        return batch_id % self.compact_every == 0
+
     def prepare(self, batch_id: int, *logs: BatchLog) -> None:
         """Get tables ready for a micro-batch: finish an interrupted compaction, and compact them if that is due."""
         for log in logs:
             log.recover()
-            if batch_id % self.compact_every == 0:
-                log.compact(batch_id, at_least=max(self.compact_every, 2))
+            if self.is_compaction_due(batch_id):
+                log.compact(batch_id, at_least=self.compact_every)
 
 
 CATCH_UP = Pace()

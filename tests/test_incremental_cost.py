@@ -62,7 +62,7 @@ def test_a_request_on_a_full_store_only_adds_its_own_rows(spark, tmp_path):
     added = [pq.ParquetFile(path).read(["ent_id"])[0].to_pylist() for path in data_files(out_dir) - before]
     assert {ent_id for ent_ids in added for ent_id in ent_ids} == {1}
     pointers = {path for (path,) in tuples(ReportService(spark, out_dir).outbox.read(), "bundle_path")}
-    assert pointers == {f"{out_dir}/reports/*/report_date={DAY}#ent_id={ent_id}" for ent_id in (1, 2)}
+    assert pointers == {f"reports/*/report_date={DAY}#ent_id={ent_id}" for ent_id in (1, 2)}
 
     assert [section.count() for section in ReportStore(spark, out_dir).read(1, DAY)] == [1, 1, 0]
     assert tuples(compact_reports(spark, out_dir), "ent_id", "detail_rows", "break_rows") == [(1, 1, 0), (2, 1, 0)]
@@ -79,7 +79,7 @@ def test_exporting_one_report_replaces_its_sheet_and_no_other(spark, tmp_path):
     later = write_tables(tmp_path / "later", **SHOPS | {"work_times": []})
     lines = requested_report_export(spark, later, out_dir, ent_id=1, report_date=date.fromisoformat(DAY))
     assert others < data_files(out_dir)
-    (sheet,) = data_files(lines.first().bundle_path)
+    (sheet,) = data_files(Path(out_dir, lines.first().bundle_path))
     cells = list(csv.reader(sheet.read_text(encoding="utf-8").splitlines()))
     assert [line[0] for line in cells] == ["section", "summary", "section", "detail", "detail", "section"]
     assert [label for label in cells[2][1:] if label] == list(SECTIONS["detail"].values())

@@ -111,6 +111,7 @@ def test_each_request_gets_its_outcome_and_a_second_run_adds_nothing(spark, shop
         ]
         assert tuples(service.outbox.read(), "request_id") == [(1,), (2,), (3,)]
         assert tuples(service.store.detail.read(), "seq") == [(1,), (2,), (3,)]
+        assert spark.read.parquet(service.store.detail.path).count() == 3
         assert [section.count() for section in service.store.read(1, DAY)] == [1, 2, 1]
 
 
