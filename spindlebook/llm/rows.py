@@ -16,7 +16,9 @@ def pick_rows(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str) ->
 
     Rows with the same id and text are reduced before the shuffle, to the one whose other columns are least as JSON.
     """
-    packed = docs.select(row_key(id_col, text_col), F.struct("*").alias("row"))
+    # Keys that differed even in nullability would be cast for the join, which would shuffle the texts again.
+    key = row_key(id_col, text_col).cast(wanted.schema["row_key"].dataType)
+    packed = docs.select(key.alias("row_key"), F.struct("*").alias("row"))
     single = packed.groupBy("row_key").agg(F.min_by("row", F.to_json(F.col("row").dropFields(text_col))).alias("row"))
     return single.join(wanted.select("row_key"), "row_key", "left_semi").select("row.*")
 
