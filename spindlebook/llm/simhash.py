@@ -72,8 +72,7 @@ class SimHash:
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Edges from `node` to `root` that connect distinct values of `fingerprint` just as all close pairs do."""
-        members = reduce(DataFrame.unionByName, self._cells(fingerprints))
-        cells = members.groupBy(*CELL).agg(F.collect_list("fingerprint").alias("members"))
+        cells = self.cells(fingerprints).groupBy(*CELL).agg(F.collect_list("fingerprint").alias("members"))
         pivots = np.random.default_rng(HASH_SEED).integers(0, 1 << BITS, self.pivots, np.uint64)
         max_distance = self.max_distance
 
@@ -86,6 +85,23 @@ class SimHash:
 
         return cells.where(F.size("members") > 1).select("members").mapInArrow(search, "node bigint, root bigint")
 
+    def cells(self, fingerprints: DataFrame) -> DataFrame:
+        """Split the fingerprints into cells, and those again until none is too large; return the final members.
+
+        The bits on which a cell's members may still differ are divided into `max_distance + 1` parts. A close
+        pair agrees on a whole part, so sending each member to one finer cell per part separates no such pair.
+        """
+        no_mask = fingerprints.sparkSession.range(1, numPartitions=1).toDF("mask")
+        first_masks = F.lit(no_mask.select(self._finer_masks()).first().finer).cast("array<bigint>")
+        members, settled = _into_finer_cells(fingerprints.withColumn("finer", first_masks)), []
+        while True:
+            sizes = members.groupBy(*CELL).count()
+            crowded = materialize(sizes.where(F.col("count") > self.cell_size).select(*CELL, self._finer_masks()))
+            if crowded.isEmpty():
+                return reduce(DataFrame.unionByName, settled, members)
+            settled.append(lookup(members, crowded, CELL, "left_anti"))
+            members = materialize(_into_finer_cells(lookup(members, crowded, CELL)))
+
     def _fingerprints(self, docs: DataFrame) -> DataFrame:
         shingle_words = self.shingle_words
 
@@ -105,23 +121,6 @@ class SimHash:
         leads = F.col("first") == F.col("least")
         return led.select("fingerprint", F.col("least.row_key").alias("leader"), leads.alias("leads"))
 
-    def _cells(self, fingerprints: DataFrame) -> Iterator[DataFrame]:
-        """Split the cell of all fingerprints until none is too large, and yield the members of the final cells.
-
-        The bits on which a crowded cell's members may still differ are divided into `max_distance + 1` parts. A close
-        pair agrees on a whole part, so sending each member to one finer cell per part separates no such pair.
-        """
-        members = fingerprints.select("fingerprint", *[F.lit(0).cast("bigint").alias(name) for name in CELL])
-        while True:
-            sizes = members.groupBy(*CELL).count()
-            crowded = materialize(sizes.where(F.col("count") > self.cell_size).select(*CELL, self._finer_masks()))
-            if crowded.isEmpty():
-                yield members
-                return
-            yield lookup(members, crowded, CELL, "left_anti")
-            moved = lookup(members, crowded, CELL).select("fingerprint", F.explode("finer").alias("mask"))
-            members = materialize(moved.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask"))))
-
     def _finer_masks(self) -> Column:
         parts = self.max_distance + 1
         single_bits = F.array(*[F.shiftleft(F.lit(1).cast("bigint"), place) for place in range(BITS)])
@@ -147,6 +146,11 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > count).tobytes(), "little", signed=True)
 
 
+def _into_finer_cells(members: DataFrame) -> DataFrame:
+    moved = members.select("fingerprint", F.explode("finer").alias("mask"))
+    return moved.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+
 def _spanning_links(members: np.ndarray, cells: np.ndarray, pivots: np.ndarray, max_distance: int) -> pa.RecordBatch:
     """Search several cells at once, and link each member to one root of those it is connected to in its cell."""
     table = np.bitwise_count(members.view(np.uint64)[:, None] ^ pivots).astype(np.int8)
