@@ -53,7 +53,8 @@ def test_two_distant_reports_scan_two_days_of_one_code(spark, small_dir):
 
 def test_a_request_on_a_full_store_only_adds_its_own_rows(spark, tmp_path):
     out_dir = str(tmp_path / "out")
-    daily_report_job(spark, write_tables(tmp_path / "in", **SHOPS), out_dir)
+    both_with_breaks = {"work_times": [(ent_id, "BRK", 43_200, 46_800) for ent_id in (1, 2)]}
+    daily_report_job(spark, write_tables(tmp_path / "in", **SHOPS | both_with_breaks), out_dir)
     before = data_files(out_dir)
     later = write_tables(tmp_path / "later", **SHOPS | {"cycles": [cycle(1)], "work_times": []})
     answer_plain_request(spark, later, {"ent_id": 1, "report_date": DAY}, out_dir)
@@ -65,8 +66,8 @@ def test_a_request_on_a_full_store_only_adds_its_own_rows(spark, tmp_path):
     assert pointers == {f"reports/*/report_date={DAY}#ent_id={ent_id}" for ent_id in (1, 2)}
 
     assert [section.count() for section in ReportStore(spark, out_dir).read(1, DAY)] == [1, 1, 0]
-    assert tuples(compact_reports(spark, out_dir), "ent_id", "detail_rows", "break_rows") == [(1, 1, 0), (2, 1, 0)]
-    assert [rows_in(data_files(f"{out_dir}/reports/{name}")) for name in ("detail", "breaks")] == [2, 0]
+    assert tuples(compact_reports(spark, out_dir), "ent_id", "detail_rows", "break_rows") == [(1, 1, 0), (2, 1, 1)]
+    assert [rows_in(data_files(f"{out_dir}/reports/{name}")) for name in ("detail", "breaks")] == [2, 1]
 
 
 def test_exporting_one_report_replaces_its_sheet_and_no_other(spark, tmp_path):
