@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spindlebook.llm.rows import bounded_sample
-from spindlebook.storage import materialize
+from spindlebook.storage import Iteration, materialize
 
 # Pivots are chosen from a sample of this many times their number.
 SAMPLE_PER_PIVOT = 2
+# A pivot's number is stored in two bytes.
+MAX_PIVOTS = 2**15
 VECTORS_AT_ONCE = 512
 # Reranking begins with this many candidates per wanted neighbour.
 FIRST_DEPTH = 16
@@ -82,13 +84,16 @@ class PermutationIndex:
         seed: int = 0,
     ) -> Self:
         """Index every vector by its `prefix` nearest of up to `pivots`, chosen from a sample of twice as many."""
+        if not 0 < pivots <= MAX_PIVOTS:
+            raise ValueError(f"An index has from 1 to {MAX_PIVOTS} pivots.")
         usable = _usable(vectors, id_col, vector_col)
         dimension = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
-        rows = materialize(_one_per_id(usable, dimension))
+        steps = Iteration()
+        rows = steps.advance(_one_per_id(usable, dimension))
         sample = bounded_sample(rows, "id", SAMPLE_PER_PIVOT * pivots, seed).toArrow()
         chosen = _spread_out(_matrix(sample["vector"].combine_chunks(), dimension))
         prefix = min(prefix, len(chosen))
-        entries = materialize(rows.withColumn("permutation", _permutation(chosen, prefix)))
+        entries = steps.advance(rows.withColumn("permutation", _permutation(chosen, prefix)))
         return cls(entries, entries.count(), chosen, prefix)
 
     def search(
@@ -124,7 +129,10 @@ class PermutationIndex:
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = vectors.select(F.col(id_col).cast("bigint"), F.col(vector_col).cast("array<double>")).toDF("id", "vector")
+    rows = vectors.select(F.col(id_col).cast("bigint"), vector_col).toDF("id", "vector")
+    # Floats are stored and shuffled as they are, and widened only for the arithmetic.
+    if dict(rows.dtypes)["vector"] != "array<float>":
+        rows = rows.withColumn("vector", F.col("vector").cast("array<double>"))
     # Spark orders NaN above infinity.
     is_finite = F.forall("vector", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
     return rows.where(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
@@ -142,8 +150,8 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _matrix(lists: pa.Array, width: int) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), width)
+def _matrix(lists: pa.Array, width: int, dtype: type = np.float64) -> np.ndarray:
+    return np.asarray(lists.flatten().to_numpy(), dtype).reshape(len(lists), width)
 
 
 def _spread_out(sample: np.ndarray) -> np.ndarray:
@@ -171,9 +179,9 @@ def _permutation(pivots: np.ndarray, prefix: int) -> Column:
         vectors = _matrix(lists, pivots.shape[1])
         orders = [nearest(some) for some in np.array_split(vectors, math.ceil(len(vectors) / VECTORS_AT_ONCE))]
         bounds = np.arange(len(vectors) + 1, dtype=np.int32) * prefix
-        return pa.ListArray.from_arrays(bounds, np.concatenate(orders, axis=None, dtype=np.int32))
+        return pa.ListArray.from_arrays(bounds, np.concatenate(orders, axis=None, dtype=np.int16))
 
-    return F.arrow_udf(permutations, "array<int>")("vector")
+    return F.arrow_udf(permutations, "array<smallint>")("vector")
 
 
 def _search_shard(entries: pa.Table, queries: pa.Table, pivots: int, k: int) -> Iterator[pa.RecordBatch]:
@@ -188,8 +196,8 @@ def _search_shard(entries: pa.Table, queries: pa.Table, pivots: int, k: int) ->
 
 
 def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    vectors, permutations = (_matrix(rows[name].combine_chunks(), -1) for name in ("vector", "permutation"))
-    return rows["id"].to_numpy(), vectors, permutations
+    vectors, permutations = (rows[name].combine_chunks() for name in ("vector", "permutation"))
+    return rows["id"].to_numpy(), _matrix(vectors, -1), _matrix(permutations, -1, np.int16)
 
 
 def _rerank(ranking: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
