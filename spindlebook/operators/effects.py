@@ -1,12 +1,12 @@
 """Ridge regression of a value on two crossed factors, solved by conjugate gradients.
 
-Per group, the effects a and b minimise sum((value - a - b)²) + sum(a²) + sum(b²). With one unknown per factor
-level, the normal equations say that a level's effect, plus the fitted a + b of each of its cells, equals the
-sum of its cells' values. That system is sparse and positive definite, and its diagonal preconditions it.
+Per group, the effects a and b minimise sum((value - a - b)²) + sum(a²) + sum(b²). Given the first factor's effects,
+each effect of the second is the sum of what they leave of its cells' values, over one more than its cells. Putting
+that into the normal equations leaves a positive definite system in the first factor alone, the Schur complement,
+which takes half the iterations of the full one. A level's cells plus one precondition it.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +20,14 @@ from spindlebook.storage import Iteration, materialize
 
 # Solving stops when the squared residual, weighted by the preconditioner, is this small.
 TOLERANCE = 1e-22
-# The distributed solver looks this often for groups that have converged, and sets them aside.
-ITERATIONS_PER_CHECK = 4
+FIRST_LEVEL, SECOND_LEVEL = ["group", "first"], ["group", "second"]
 
 
 def two_way_effects(cells: Groups, first: str, second: str, value: str) -> Groups:
     """Add `first_effect` and `second_effect` to cells, one per pair of non-null levels of the two factors.
 
-    A group that fits in a task is solved there; a larger one takes a few Spark jobs per iteration.
+    A group that fits in a task is solved there; a larger one takes a few Spark jobs per iteration. The factor with
+    fewer levels should be the first, since only its levels are carried from one iteration to the next.
     """
     ordinary, hot = cells.split()
     solved = _solve_in_task(ordinary, cells.keys, first, second, value)
@@ -39,86 +39,84 @@ def two_way_effects(cells: Groups, first: str, second: str, value: str) -> Group
 def _solve_in_task(cells: DataFrame, keys: Sequence[str], first: str, second: str, value: str) -> DataFrame:
     def solve(group: pa.Table) -> pa.Table:
         a, b = (group[factor].combine_chunks().dictionary_encode().indices.to_numpy() for factor in (first, second))
-        b = b + a.max() + 1
-        levels = np.concatenate([a, b])
+        values = group[value].to_numpy()
+        diagonal, second_weights = np.bincount(a) + 1.0, np.bincount(b) + 1.0
 
-        def sum_by_level(per_cell: np.ndarray) -> np.ndarray:
-            return np.bincount(levels, np.tile(per_cell, 2))
+        def second_effects(per_cell: np.ndarray) -> np.ndarray:
+            return (np.bincount(b, per_cell) / second_weights)[b]
 
-        diagonal = np.bincount(levels) + 1.0
-        residual = sum_by_level(group[value].to_numpy())
+        residual = np.bincount(a, values - second_effects(values))
         effect, direction = np.zeros_like(residual), residual / diagonal
         error = residual @ direction
         while error > TOLERANCE:
-            product = direction + sum_by_level(direction[a] + direction[b])
+            product = diagonal * direction - np.bincount(a, second_effects(direction[a]))
             stride = error / (direction @ product)
             effect, residual = effect + stride * direction, residual - stride * product
             error, earlier_error = residual @ (residual / diagonal), error
             direction = residual / diagonal + error / earlier_error * direction
-        return group.append_column("first_effect", [effect[a]]).append_column("second_effect", [effect[b]])
+        group = group.append_column("first_effect", [effect[a]])
+        return group.append_column("second_effect", [second_effects(values - effect[a])])
 
     effects = [StructField(name, DoubleType()) for name in ("first_effect", "second_effect")]
     return cells.groupBy(*keys).applyInArrow(solve, StructType([*cells.schema, *effects]))
 
 
 def _solve_by_jobs(cells: DataFrame, keys: Sequence[str], first: str, second: str, value: str) -> DataFrame:
-    factors = {"first": first, "second": second}
-    level_of = {side: F.concat(F.lit(side), F.col(factor).cast("string")) for side, factor in factors.items()}
-    both_ways = [
-        F.struct(level_of[side].alias("level"), level_of[other].alias("partner"))
-        for side, other in (("first", "second"), ("second", "first"))
-    ]
-    cells = materialize(cells)
-    links = cells.select(*keys, value, F.inline(F.array(*both_ways)))
-    effects = _conjugate_gradients(links, list(keys), value)
-    for side in factors:
-        of_side = effects.withColumnRenamed("effect", f"{side}_effect")
-        cells = lookup(cells.withColumn("level", level_of[side]), of_side, [*keys, "level"]).drop("level")
-    return cells
-
-
-def _conjugate_gradients(links: DataFrame, keys: list[str], value: str) -> DataFrame:
+    # Null keys match each other inside a struct.
+    named = cells.select(F.struct("*"), F.struct(*keys), first, second, value)
+    cells = materialize(named.toDF("row", "group", "first", "second", "value"))
+    fitted = lookup(cells, _first_effects(cells), FIRST_LEVEL)
+    left_over = fitted.withColumn("value", F.col("value") - F.col("first_effect"))
+    return lookup(fitted, _second_effects(left_over), SECOND_LEVEL).select("row.*", "first_effect", "second_effect")
+
+
+def _second_effects(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*SECOND_LEVEL).agg((F.sum("value") / (F.count("*") + 1)).alias("second_effect"))
+
+
+def _first_effects(cells: DataFrame) -> DataFrame:
     """The iteration of `_solve_in_task` with one row per level in place of its vectors.
 
     It is rearranged so that both inner products come from one pass, and an iteration writes one table (Chronopoulos
-    and Gear, "s-step Iterative Methods for Symmetric Linear Systems", 1989).
+    and Gear, "s-step Iterative Methods for Symmetric Linear Systems", 1989). Once a group has converged, its levels
+    are no longer `open` and its cells drop out of the joins.
     """
     residual, scaled, zero = F.col("residual"), F.col("residual") / F.col("diagonal"), F.lit(0.0)
     carried = ["effect", "direction", "product", "earlier_error", "earlier_stride"]
-    start = links.groupBy(*keys, "level").agg((F.count("*") + 1.0).alias("diagonal"), F.sum(value).alias("residual"))
-    start = start.withColumns(dict.fromkeys(carried, zero))
+    pairs, unexplained = cells.select("group", "first", "second"), F.col("value") - F.col("second_effect")
+    start = (
+        lookup(cells, _second_effects(cells), SECOND_LEVEL)
+        .groupBy(*FIRST_LEVEL)
+        .agg((F.count("*") + 1.0).alias("diagonal"), F.sum(unexplained).alias("residual"))
+        .withColumns({"open": F.lit(True), **dict.fromkeys(carried, zero)})
+    )
 
     def with_image(levels: DataFrame) -> DataFrame:
-        """Add the system's matrix times the scaled residual: a level's residual plus its partners' scaled ones."""
-        partners = levels.select(*keys, F.col("level").alias("partner"), scaled.alias("image"))
-        pulls = lookup(links, partners, [*keys, "partner"]).select(*keys, "level", "image")
+        """Add the system's matrix times the scaled residual: the residual less what the second factor takes up."""
+        moved = lookup(pairs, levels.where("open").select(*FIRST_LEVEL, scaled.alias("value")), FIRST_LEVEL)
+        taken_up = lookup(pairs, _second_effects(moved), SECOND_LEVEL)
+        pulls = taken_up.select(*FIRST_LEVEL, (-F.col("second_effect")).alias("image"))
         terms = levels.withColumn("image", residual).unionByName(pulls, allowMissingColumns=True)
-        sums = [F.sum(name).alias(name) for name in ("diagonal", "residual", "image", *carried)]
-        return terms.groupBy(*keys, "level").agg(*sums)
+        own = [F.max(name).alias(name) for name in ("open", "diagonal", "residual", *carried)]
+        return terms.groupBy(*FIRST_LEVEL).agg(F.sum("image").alias("image"), *own)
 
     def inner_products(levels: DataFrame) -> DataFrame:
         sums = [F.sum(residual * scaled).alias("error"), F.sum(F.col("image") * scaled).alias("curvature")]
-        return levels.groupBy(*keys).agg(*sums)
+        return levels.groupBy("group").agg(*sums)
 
     error = F.col("error")
+    # Spark orders NaN above every number, so a group with such a value would otherwise never close.
+    is_open = (error > TOLERANCE) & ~F.isnan(error)
     momentum = F.coalesce(F.try_divide(error, "earlier_error"), zero)
     correction = F.coalesce(F.try_divide(momentum * error, "earlier_stride"), zero)
-    stride = F.when(error > TOLERANCE, error / (F.col("curvature") - correction)).otherwise(0.0)
+    stride = F.when(is_open, error / (F.col("curvature") - correction)).otherwise(0.0)
     direction, product = scaled + momentum * F.col("direction"), F.col("image") + momentum * F.col("product")
     step = dict(zip(carried, [F.col("effect") + stride * direction, direction, product, error, stride], strict=True))
-    step["residual"] = residual - stride * product
+    step |= {"residual": residual - stride * product, "open": is_open}
 
-    iteration, solved = Iteration(), []
+    iteration = Iteration()
     levels = iteration.advance(with_image(start))
-    while True:
-        for _ in range(ITERATIONS_PER_CHECK):
-            stepped = lookup(levels, inner_products(levels), keys).withColumns(step)
-            levels = iteration.advance(with_image(stepped.select(*start.columns)))
-        errors = inner_products(levels)
-        converged, total = errors.agg(F.count_if(error <= TOLERANCE), F.count("*")).first()
-        if converged or not total:
-            done = lookup(levels, errors.where(error <= TOLERANCE), keys, "semi")
-            solved.append(materialize(done.select(*keys, "level", "effect")))
-            levels = lookup(levels, errors.where(error > TOLERANCE), keys, "semi")
-        if converged == total:
-            return reduce(DataFrame.union, solved)
+    while not levels.where("open").isEmpty():
+        stepped = lookup(levels, inner_products(levels), ["group"]).withColumns(step)
+        levels = iteration.advance(with_image(stepped.select(*start.columns)))
+    return levels.select(*FIRST_LEVEL, F.col("effect").alias("first_effect"))
