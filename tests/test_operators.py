@@ -159,6 +159,7 @@ def test_effects_match_a_direct_solution(spark, either_path):
     rng = random.Random(6)
     groups = {
         "large": [(a, str(b), rng.gauss(a / 4, 1)) for a in range(8) for b in range(8) if (a, b) != (0, 0)],
+        None: [(a, str(b), rng.gauss(a, 1)) for a in range(3) for b in range(10 * a, 10 * a + 25)],
         "apart": [(1, "1", 2.0), (2, "2", -1.0), (2, "3", 0.5)],
         "one": [(1, "1", 0.0)],
     }
