@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spindlebook.llm.columns import WHITE_SPACE, or_empty
 from spindlebook.llm.rows import pick_rows, row_key
 from spindlebook.operators.joins import lookup
-from spindlebook.storage import fixed_setting, materialize, output_folder
+from spindlebook.storage import fixed_setting, materialize, output_folder, same_place
 
 DIGEST = "text_sha256"
 
@@ -70,8 +70,7 @@ class DigestIndex:
         best = [F.col("best.doc_id").alias("best_id"), F.col("best.row_no").alias("best_row_no")]
         groups = materialize(groups.select(DIGEST, "group_size", *best))
 
-        unseen = self._meet(groups, "left_anti")
-        unseen.select(DIGEST, "best_id", F.lit(load_name)).write.insertInto(self.table)
+        self._append_unseen(groups.select(DIGEST, "best_id", F.lit(load_name)))
 
         is_entry = (F.col("load_name") == load_name) & F.col("keep_id").eqNullSafe(F.col("doc_id"))
         kept = is_entry & (F.col("row_no") == F.col("best_row_no"))
@@ -83,6 +82,21 @@ class DigestIndex:
         decided = self.add(docs, load_name, id_col=id_col, text_col=text_col)
         return pick_rows(docs, decided.where("kept"), id_col, text_col)
 
+    def compacted(self, folder: str | None = None, buckets: int | None = None) -> "DigestIndex":
+        """A copy of the index in another folder with one sorted file per bucket, where each load had added its own.
+
+        It may have more `buckets`, as a grown corpus needs. This index is left as it is. Running it again, also after
+        a failure or further loads, copies only the entries that the copy lacks.
+        """
+        if folder is not None and same_place(self.spark, str(folder), self.folder):
+            raise ValueError("An index is compacted into another folder than its own.")
+        copy = DigestIndex(self.spark, folder, buckets or self.buckets)
+        copy._append_unseen(self.entries())
+        return copy
+
+    def _append_unseen(self, entries: DataFrame) -> None:
+        self._meet(entries, "left_anti").write.insertInto(self.table)
+
     def _meet(self, groups: DataFrame, how: str) -> DataFrame:
         """Join bucket by bucket. The result is partitioned like the index, so appending it adds a file per bucket."""
         return groups.repartition(self.buckets, DIGEST).join(self.entries().hint("merge"), DIGEST, how)

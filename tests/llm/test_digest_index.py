@@ -60,6 +60,23 @@ def test_a_load_adds_one_sorted_file_per_bucket_and_the_index_is_not_shuffled(sp
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_compacted_index_has_one_sorted_file_per_bucket_and_knows_every_text(spark, tmp_path, buckets):
+    index = DigestIndex(spark, str(tmp_path / "grown"), buckets=3)
+    for first in (0, 100):
+        index.add(documents(spark, *[(n, f"text {n}") for n in range(first, first + 100)]), f"from {first}")
+    for _ in range(2):
+        compacted = index.compacted(str(tmp_path / "compact"), buckets)
+    files = [pq.read_table(path)[DIGEST].to_pylist() for path in tmp_path.glob("compact/*.parquet")]
+    assert len(files) == (buckets or 3) and all(digests == sorted(digests) for digests in files)
+    assert tuples(compacted.entries()) == tuples(index.entries())
+
+    decided = compacted.add(documents(spark, (900, "text 150"), (901, "new")), "later")
+    assert tuples(decided, *DECISION) == [(900, 150, 1, False), (901, 901, 1, True)]
+    with pytest.raises(ValueError, match="another folder"):
+        index.compacted(index.folder)
+
+
 def test_kept_rows_come_back_unchanged_and_once(spark):
     docs = with_clashing_columns(documents(spark, (1, "a", "en"), (1, "a", "de"), (1, "b"), (2, "b"), (None, None)))
     expected = with_clashing_columns(documents(spark, (1, "a", "de"), (1, "b"), (None, None)))
