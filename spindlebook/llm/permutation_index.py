@@ -17,20 +17,18 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spindlebook.llm.rows import bounded_sample
-from spindlebook.storage import Iteration, materialize
+from spindlebook.storage import Iteration, materialize, output_folder
 
 # Pivots are chosen from a sample of this many times their number.
 SAMPLE_PER_PIVOT = 2
 # A pivot's number is stored in two bytes.
 MAX_PIVOTS = 2**15
 VECTORS_AT_ONCE = 512
-# Reranking begins with this many candidates per wanted neighbour.
-FIRST_DEPTH = 16
 FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
 
 
@@ -96,6 +94,35 @@ class PermutationIndex:
         entries = steps.advance(rows.withColumn("permutation", _permutation(chosen, prefix)))
         return cls(entries, entries.count(), chosen, prefix)
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Self:
+        """The index that `save` left in a folder."""
+        stored = spark.read.parquet(f"{folder}/pivots").toArrow().sort_by("number")
+        entries, pivots = spark.read.parquet(f"{folder}/entries"), _matrix(stored["vector"].combine_chunks(), -1)
+        return cls(entries, entries.count(), pivots, stored["prefix"][0].as_py())
+
+    def save(self, folder: str) -> None:
+        """Keep the index beyond this application, in a folder that holds none yet.
+
+        The pivots are written last, so an interrupted save cannot be opened.
+        """
+        spark = self.entries.sparkSession
+        folder = output_folder(spark, folder, "permutation-index")
+        self.entries.write.parquet(f"{folder}/entries")
+        pivots = spark.createDataFrame(pa.table({"number": range(len(self.pivots)), "vector": list(self.pivots)}))
+        pivots.withColumn("prefix", F.lit(self.prefix)).coalesce(1).write.parquet(f"{folder}/pivots")
+
+    def recall(self, queries: DataFrame, k: int = 10, **options) -> float:
+        """The share of the queries' true `k` nearest that `search` finds with these options; 1 if there are none.
+
+        The truth comes from measuring the distance to every entry.
+        """
+        found = self.search(queries, k, **options).select("query_id", "vec_id", F.lit(True).alias("is_found"))
+        true = self.search(queries, k, **(options | {"first_depth": self.size + 1}))
+        met = true.join(found, ["query_id", "vec_id"], "left")
+        hits, wanted = met.agg(F.count("is_found"), F.count("*")).first()
+        return hits / wanted if wanted else 1.0
+
     def search(
         self,
         queries: DataFrame,
@@ -105,20 +132,25 @@ class PermutationIndex:
         vector_col: str = "embedding",
         shard_rows: int = 4096,
         block_rows: int = 4096,
+        first_depth: int = 16,
     ) -> DataFrame:
         """Each query's `k` nearest found, as `query_id`, `rank` from 1, `vec_id` and the exact `distance`.
 
         The entry with the query's own id is no candidate. Ties go to the smaller id; with fewer than `k` candidates
         all are returned, and with none or no queries there are no rows. The number of candidates has no limit: in
-        each shard the reranked part of the ranking doubles until doubling it finds no better neighbour.
+        each shard the reranked part of the ranking starts at `first_depth` per wanted neighbour, and doubles until
+        doubling it finds no better one. A greater `first_depth` buys recall with time.
         """
+        if min(k, first_depth) < 1:
+            raise ValueError("A search wants at least one neighbour, and one candidate for each.")
         asked = _one_per_id(_usable(queries, id_col, vector_col), self.pivots.shape[1])
         asked = materialize(asked.withColumn("permutation", _permutation(self.pivots, self.prefix)))
         shards, blocks = max(math.ceil(self.size / shard_rows), 1), max(math.ceil(asked.count() / block_rows), 1)
         pivots = len(self.pivots)
 
         def search_shard(entries: pa.Table, block: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(_search_shard(entries, block, pivots, k), FOUND_SCHEMA).combine_chunks()
+            batches = _search_shard(entries, block, pivots, k, first_depth * k)
+            return pa.Table.from_batches(batches, FOUND_SCHEMA).combine_chunks()
 
         entries = self.entries.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
         asked = asked.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
@@ -184,14 +216,14 @@ def _permutation(pivots: np.ndarray, prefix: int) -> Column:
     return F.arrow_udf(permutations, "array<smallint>")("vector")
 
 
-def _search_shard(entries: pa.Table, queries: pa.Table, pivots: int, k: int) -> Iterator[pa.RecordBatch]:
+def _search_shard(entries: pa.Table, queries: pa.Table, pivots: int, k: int, depth: int) -> Iterator[pa.RecordBatch]:
     if not entries.num_rows or not queries.num_rows:
         return
     ids, vectors, permutations = _arrays(entries.sort_by("id"))
     files = InvertedFiles.post(permutations, pivots)
     for query_id, query, permutation in zip(*_arrays(queries), strict=True):
         ranking = np.argsort(files.footrule(permutation), kind="stable")
-        rows, distances = _rerank(ranking[ids[ranking] != query_id], vectors, query, k)
+        rows, distances = _rerank(ranking[ids[ranking] != query_id], vectors, query, k, depth)
         yield pa.record_batch({"query_id": np.full(len(rows), query_id), "vec_id": ids[rows], "distance": distances})
 
 
@@ -200,9 +232,11 @@ def _arrays(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows["id"].to_numpy(), _matrix(vectors, -1), _matrix(permutations, -1, np.int16)
 
 
-def _rerank(ranking: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _rerank(
+    ranking: np.ndarray, vectors: np.ndarray, query: np.ndarray, k: int, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The `k` nearest rows and their distances, measuring down the ranking until its second half adds none of them."""
-    distances, depth = np.empty(0), FIRST_DEPTH * k
+    distances = np.empty(0)
     while True:
         further = vectors[ranking[len(distances) : depth]]
         distances = np.append(distances, np.sqrt(np.square(further - query).sum(axis=1)))

@@ -58,6 +58,19 @@ def test_recall_over_shards_and_blocks_when_a_third_of_the_vectors_crowd_togethe
     assert recall(found, vectors) >= 0.9
 
 
+def test_a_saved_index_finds_the_same_and_measures_its_own_recall(spark, tmp_path):
+    vectors = np.random.default_rng(2).normal(size=(600, 32))
+    rows = embeddings(spark, list(enumerate(vectors.tolist())))
+    queries, coarse = rows.where("vec_id % 20 = 0"), PermutationIndex.build(rows, pivots=16, prefix=4)
+    coarse.save(str(tmp_path))
+    reopened = PermutationIndex.open(spark, str(tmp_path))
+
+    found = tuples(coarse.search(queries, first_depth=1))
+    assert tuples(reopened.search(queries, first_depth=1)) == found
+    assert reopened.recall(queries, first_depth=1) == pytest.approx(recall(found, vectors))
+    assert reopened.recall(queries, k=1, first_depth=1) < 0.9
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     usable = [(10, [1.0, 0.0]), (13, [1.0, 2.0]), *[(12, [1.0, -2.0])] * 2, (11, [1.0, 0.0]), (11, [9.0, 9.0])]
