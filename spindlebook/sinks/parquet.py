@@ -4,6 +4,7 @@ A `scope` is a DataFrame of non-null key columns, the partition column among the
 written with it, is read more than once and should be cheap to compute.
 """
 
+import re
 import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
@@ -26,6 +27,8 @@ PLACEHOLDER = "is_placeholder"
 RECEIPT_PREFIX = "_RECEIPT_"
 # The batch number of compacted rows, which precedes all others.
 COMPACTED = -1
+# Spark names all files of one write by the same random id.
+WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 
 @dataclass(frozen=True)
@@ -139,6 +142,14 @@ class KeyedTable(_Table):
         combined = combine(lookup(touched, scope, scope.columns, "semi")).select(*self.schema.names)
         self._rewrite(touched, combined.unionByName(kept), receipt)
 
+    def compact(self, at_least: int = 2) -> None:
+        """Rewrite each partition that holds the files of `at_least` so many writes. Its rows stay as they are."""
+        self.recover()
+        crowded = [each for each in self._partitions(None) if self._count_writes(each) >= max(at_least, 2)]
+        if crowded:
+            stored = self._scan(self.schema, crowded)
+            self._rewrite(stored, stored)
+
     def receipts(self) -> set[str]:
         names = list_names(self.spark, self.path)
         return {name.removeprefix(RECEIPT_PREFIX) for name in names if name.startswith(RECEIPT_PREFIX)}
@@ -148,6 +159,10 @@ class KeyedTable(_Table):
         for emptied in (partition for partition, size in sizes.items() if size == 0):
             _no_rows(self.spark, self.schema).drop(self.partition).write.parquet(self._folder(emptied), "overwrite")
 
+    def _count_writes(self, partition: str) -> int:
+        names = list_names(self.spark, self._folder(partition))
+        return len({found[1] for found in map(WRITE_ID.match, names) if found})
+
     def _arrange(self, rows: DataFrame) -> DataFrame:
         return self._balance(rows).sortWithinPartitions(self.partition, *self.order)
 

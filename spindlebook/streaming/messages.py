@@ -63,7 +63,8 @@ def stream_report_job(
 
     def answer(deliveries: DataFrame, batch_id: int) -> None:
         if pace.is_compaction_due(batch_id):
-            store.compact(at_least=pace.compact_every)
+            for output in (store, service.outbox, service.status):
+                output.compact(at_least=pace.compact_every)
         service.answer_new(deliveries, Tables.read(spark, data_dir, options))
 
     run_streams(out_dir, pace, reports=each_batch(requests, answer))

@@ -45,6 +45,17 @@ def test_rows_for_new_partitions_are_added_without_staging(spark, table):
     assert tuples(table.read(), "amount") == [(1,), (2,), (3,), (4,), (6,)]
 
 
+def test_compaction_folds_the_files_of_often_written_partitions_only(spark, table):
+    for key in ("c", "d"):
+        table.write(rows_of(spark, (1, key, 0)), scope_of(spark, (1, key)))
+    table.write(rows_of(spark, (2, "b", 0)), scope_of(spark, (2, "b")))
+    rows, untouched = tuples(table.read()), sorted(Path(table.path, "day=2").iterdir())
+    table.compact(at_least=3)
+    assert tuples(table.read()) == rows
+    assert len(list(Path(table.path, "day=1").glob("*.parquet"))) == 1
+    assert sorted(Path(table.path, "day=2").iterdir()) == untouched
+
+
 def test_a_merge_that_dies_while_publishing_is_completed_and_not_applied_twice(spark, table, monkeypatch):
     overwrite = parquet._overwrite_partitions
 
