@@ -26,7 +26,7 @@ from spindlebook.plans.models import (
     peer_groups,
     setup_effects,
 )
-from spindlebook.plans.production import cells, lots, machine_days, programs, service, shop_load
+from spindlebook.plans.production import cells, equipment, lots, machine_days, programs, service, shop_load
 from spindlebook.plans.quality import collectors, coverage
 from spindlebook.plans.report import delivery, detail, outliers, requests, sections, settings, timeliness
 from spindlebook.plans.setups import audit, causes, distribution, fences, rates
@@ -71,6 +71,8 @@ QUERIES = _by_name(
     machine_days.machine_day_time_text,
     machine_days.machine_day_utilisation,
     machine_days.shift_output,
+    equipment.machine_day_effectiveness,
+    equipment.machine_reliability,
     shop_load.hourly_shop_load,
     shop_load.peak_running_machines,
     shop_load.shop_stoppages,
@@ -87,6 +89,7 @@ QUERIES = _by_name(
     coverage.silent_machine_days,
     collectors.overlapping_cycles,
     collectors.part_counter_gaps,
+    collectors.collector_delays,
     collectors.machine_name_history,
     cutting.tool_wear_trend,
     cutting.machining_drift_alarms,

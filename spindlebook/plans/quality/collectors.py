@@ -1,12 +1,13 @@
-"""What a machine's own sequence of cycles tells about its collector: overlaps, lost pieces and renaming."""
+"""What the sequence of cycles tells about a machine's collector: overlaps, lost pieces, delays and renaming."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spindlebook.functions.clock import to_clock_second
+from spindlebook.functions.clock import HOUR_S, to_clock_second
 from spindlebook.functions.nulls import all_present
 from spindlebook.operators.groups import Groups
 from spindlebook.operators.running import EarlierMax, Next, Previous
+from spindlebook.operators.spans import plausible_spans
 from spindlebook.plans.report.cycles import TIMELINE
 from spindlebook.sources.tables import read_table
 
@@ -60,6 +61,30 @@ def find_counter_gaps(cycles: DataFrame) -> DataFrame:
     )
 
 
+def measure_delays(cycles: DataFrame, late_s: int = HOUR_S) -> DataFrame:
+    """How many of each machine's cycles arrived `late_s` or more after their end, and by how much.
+
+    Arrivals have an order but no time. A cycle cannot have arrived before the latest start that its shop had already
+    delivered, so the delays are lower bounds. Of a machine's cycles that start in one second, the first counts.
+    """
+    spans = plausible_spans(cycles).where(all_present("ent_code", "mkey"))
+    spans = spans.select("ent_code", "mkey", "seq", "start_s", "end_s")
+    arrivals = Groups.of(spans, ["ent_code"], ["seq"], size=cycles.count()).with_running(clock_s=EarlierMax("start_s"))
+    delay = F.when(F.col("behind_s") >= late_s, F.col("behind_s"))
+    return (
+        arrivals.rows.groupBy("ent_code", "mkey", "start_s")
+        .agg(F.min_by(F.col("clock_s") - F.col("end_s"), "seq").alias("behind_s"))
+        .groupBy("ent_code", "mkey")
+        .agg(
+            F.count("*").alias("n_cycles"),
+            F.count(delay).alias("late_cycles"),
+            F.avg(delay).alias("mean_delay_s"),
+            F.max(delay).alias("longest_delay_s"),
+        )
+        .withColumn("late_share", F.col("late_cycles") / F.col("n_cycles"))
+    )
+
+
 def trace_names(cycles: DataFrame) -> DataFrame:
     """Each machine's names with the periods in which they held. A name that returns is a new version.
 
@@ -94,6 +119,11 @@ def part_counter_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_counter_gaps(read_table(spark, data_dir, "cycles"))
 
 
+def collector_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far each machine's collector falls behind, which is why reports go out incomplete."""
+    return measure_delays(read_table(spark, data_dir, "cycles"))
+
+
 def machine_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's history of names, which only its cycles record."""
     return trace_names(read_table(spark, data_dir, "cycles"))

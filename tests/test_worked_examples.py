@@ -329,3 +329,35 @@ def test_a_recovered_first_cycle_lets_the_former_one_be_flagged(run):
     cycles.append(cycle(30, "2024-03-06 08:00", ent_code="Acme"))
     found = run("loose_code_report_run", cycles=cycles, lot_summary=[figures(day=5), figures(day=6)])
     assert tuples(found) == [(1, DAY, 1, 8, 0, 1, 1, 1), (1, date(2024, 3, 6), 1, 1, 0, 0, 1, 0)]
+
+
+def test_a_stop_is_an_outlier_that_no_break_explains_and_a_resent_one_counts_once(run):
+    # The slow setups end at 09:50 and 10:00. The break takes 40 seconds off the first, which leaves it on the fence.
+    cycles = setups([9000, *[10] * 10, 50, 70])
+    cycles += [{**cycles[-1], "seq": 50}, *setups([9000, 10], first_seq=60, mkey=2), cycle(70, mkey=3)]
+    pause = (1, "BRK", 9 * 3600 + 49 * 60, 9 * 3600 + 49 * 60 + 50)
+    reliability = run("machine_reliability", cycles=cycles, work_times=[pause])
+    assert tuples(reliability) == [(1, 1, 720, 1, 60.0, 720.0), (1, 2, 60, 0, None, None)]
+
+
+def test_effectiveness_tells_standing_from_running_slowly(run):
+    usual = [cycle(1, "08:00:00"), cycle(2, "08:01:00"), cycle(3, "08:05:00"), cycle(4, "08:05:00")]
+    slow = [cycle(5, mkey=2, end_ts=at("08:02:00"), period_ms=120_000), cycle(6, "09:00:00", mkey=2, period_ms=0)]
+    unnamed_in_break = cycle(7, "08:03:00", mkey=3, program=None, period_ms=45_000)
+    pause = (1, "BRK", 8 * 3600 + 120, 8 * 3600 + 240)
+    days = run("machine_day_effectiveness", cycles=[*usual, *slow, unnamed_in_break], work_times=[pause])
+    assert tuples(days, "mkey", "n_cycles", "planned_s", "availability", "performance", "effectiveness") == [
+        (1, 3, 240, 0.75, 1.0, 0.75),
+        (2, 1, 120, 1.0, 0.5, 0.5),
+        (3, 1, 0, None, 1.0, None),
+    ]
+
+
+def test_a_cycle_is_late_from_an_hour_behind_its_own_shop_unless_it_is_resent(run):
+    on_time = [cycle(1, "20:00:00", ent_code="other", mkey=3), cycle(2, "06:00:00", mkey=2), cycle(3, "10:00:00")]
+    behind = [cycle(seq, start, mkey=2) for seq, start in enumerate(["08:59:01", "08:59", "07:59", "06:00"], 4)]
+    assert tuples(run("collector_delays", cycles=on_time + behind)) == [
+        ("acme", 1, 1, 0, None, None, 0.0),
+        ("acme", 2, 4, 2, 5400.0, 7200, 0.5),
+        ("other", 3, 1, 0, None, None, 0.0),
+    ]
