@@ -130,9 +130,9 @@ class PermutationIndex:
         *,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
-        shard_rows: int = 4096,
-        block_rows: int = 4096,
-        first_depth: int = 16,
+        shard_rows: int = 16_384,
+        block_rows: int = 16_384,
+        first_depth: int = 32,
     ) -> DataFrame:
         """Each query's `k` nearest found, as `query_id`, `rank` from 1, `vec_id` and the exact `distance`.
 

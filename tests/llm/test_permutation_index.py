@@ -53,9 +53,10 @@ def test_recall_over_shards_and_blocks_when_a_third_of_the_vectors_crowd_togethe
     vectors[::3] = vectors[0] + spread * vectors[::3]
     rows = embeddings(spark, list(enumerate(vectors.tolist())))
     index = PermutationIndex.build(rows)
-    found = tuples(index.search(rows.where("vec_id % 100 = 0"), block_rows=50))
-    assert index.size == 8000 and len(found) == 800
-    assert recall(found, vectors) >= 0.9
+    for division in ({"shard_rows": 4096, "block_rows": 50}, {}):
+        found = tuples(index.search(rows.where("vec_id % 100 = 0"), **division))
+        assert index.size == 8000 and len(found) == 800
+        assert recall(found, vectors) >= 0.9
 
 
 def test_a_saved_index_finds_the_same_and_measures_its_own_recall(spark, tmp_path):
