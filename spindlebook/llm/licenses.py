@@ -2,8 +2,9 @@
 
 Every rolling word k-gram of a text is hashed and joined to the places where it stands in a template. Each hit votes
 for a diagonal: its place in the text less its place in the template. A copy of a template puts all its votes on one
-diagonal, and every inserted or dropped word moves the rest to the next, so neighbouring diagonals are merged. The
-span under each merged band is then verified by its edit distance in words from the template.
+diagonal, and every inserted or dropped word moves the rest to the next. So each peak of the votes is merged with its
+neighbours, as far as the template allows edits. The span under that band is then trimmed of stray hits and verified
+by its edit distance in words from the template.
 
 Texts are read once and never shuffled; only the votes are.
 """
@@ -33,13 +34,12 @@ def scan_licenses(
     id_col: str = "doc_id",
     text_col: str = "text",
     gram_words: int = 2,
-    max_shift: int = 8,
 ) -> DataFrame:
     """Per row `doc_id`, `n_words` and `spans`: every place in its whole text that matches a template, in order.
 
     A span has `first_word` and `last_word`, counted from 0, `template`, `label` and `similarity`. Spans may overlap.
-    Case from A to Z and punctuation do not matter. Diagonals are merged if at most `max_shift` words apart, and never
-    farther than their template allows edits. A word only counts as matching within a matching k-gram of `gram_words`.
+    Case from A to Z and punctuation do not matter. A word only counts as matching within a matching k-gram of
+    `gram_words`. Copies of a template that are shifted by no more words than it allows edits count as one.
 
     Null and empty texts have no words and no spans. Rows with a null or repeated id are each scanned and returned.
     Other columns are ignored; no rows give no rows.
@@ -51,7 +51,7 @@ def scan_licenses(
         _words(or_empty(text_col)).alias("words"),
     )
     votes = materialize(_votes(texts, wordings, gram_words))
-    bands = _merged_diagonals(votes.where(F.col("template").isNotNull()), wordings, max_shift)
+    bands = _merged_diagonals(votes.where(F.col("template").isNotNull()), wordings, gram_words)
     found = _verified_spans(bands, wordings, gram_words).groupBy("row_no").agg(F.collect_list("span").alias("spans"))
 
     scanned = votes.where(F.col("place") == 0).select("row_no", "doc_id", "n_words").distinct()
@@ -117,34 +117,75 @@ def _votes(texts: DataFrame, wordings: DataFrame, gram_words: int) -> DataFrame:
     )
 
 
-def _merged_diagonals(votes: DataFrame, wordings: DataFrame, max_shift: int) -> DataFrame:
-    """A row per band of neighbouring diagonals of a text and template, with its `hits` in the order of the text."""
-    hits = F.collect_list(F.struct("place", "symbols")).alias("hits")
-    diagonals = votes.repartition("row_no").groupBy("row_no", "template", "diagonal").agg(hits)
-    diagonals = diagonals.join(F.broadcast(wordings.select("template", "max_edits")), "template")
-    in_order = Window.partitionBy("row_no", "template").orderBy("diagonal")
-    is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.least("max_edits", F.lit(max_shift))
-    banded = diagonals.withColumn("is_apart", is_apart).withColumn("band", F.count_if("is_apart").over(in_order))
-    merged_hits = F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits")
-    return banded.groupBy("row_no", "template", "band").agg(merged_hits)
+def _merged_diagonals(votes: DataFrame, wordings: DataFrame, gram_words: int) -> DataFrame:
+    """A row per band with enough votes for a match: its `diagonals`, and their `hits` in the order of the text.
+
+    A match never strays from its strongest diagonal by more than it has edits, so a band reaches that far from a peak.
+    Merging from neighbour to neighbour instead would let common phrases draw a band across the whole text.
+    """
+    diagonals = (
+        votes.repartition("row_no")
+        .groupBy("row_no", "template", "diagonal")
+        .agg(
+            F.count("*").alias("votes"),
+            F.min("place").cast("bigint").alias("first_word"),
+            (F.max("place") + gram_words - 1).cast("bigint").alias("last_word"),
+            F.collect_list(F.struct("place", "symbols")).alias("hits"),
+        )
+    )
+    min_votes = (F.size("words") - F.col("max_edits")) / gram_words
+    limits = wordings.select("template", "max_edits", min_votes.alias("min_votes"))
+    # On this scale every template's allowance is just under 1, so one frame serves them all.
+    scale = F.col("diagonal") / (F.col("max_edits") + 0.5)
+    nearby = Window.partitionBy("row_no", "template").orderBy("scaled").rangeBetween(-1, 1)
+    strength = F.struct("votes", (-F.col("diagonal")).alias("earliness"))
+    is_peak = (strength == F.max(strength).over(nearby)) & (F.sum("votes").over(nearby) >= F.col("min_votes"))
+    return (
+        diagonals.join(F.broadcast(limits), "template")
+        .withColumn("scaled", scale)
+        .withColumn("peak", F.when(is_peak, F.col("diagonal")))
+        .withColumn("peaks", F.collect_list("peak").over(nearby))
+        .withColumn("band", F.explode("peaks"))
+        .groupBy("row_no", "template", "band")
+        .agg(
+            F.collect_list(F.struct("diagonal", "votes", "first_word", "last_word")).alias("diagonals"),
+            F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"),
+        )
+    )
 
 
 def _verified_spans(bands: DataFrame, wordings: DataFrame, gram_words: int) -> DataFrame:
-    """Spell out the span under each band, word by word, and keep it if few edits turn it into the template."""
+    """Spell out the words under each band, and keep the span closest to the template if it needs few enough edits."""
 
     def up_to_next_hit(hit: Column, index: Column) -> Column:
         words = F.coalesce(F.get("hits", index + 1)["place"] - hit["place"], F.lit(gram_words))
         return F.rpad(hit["symbols"], words, UNKNOWN_WORD)
 
-    edits = F.levenshtein(F.array_join(F.transform("hits", up_to_next_hit), ""), "spelling")
-    span = F.struct(
-        F.col("hits")[0]["place"].cast("bigint").alias("first_word"),
-        (F.element_at("hits", -1)["place"] + gram_words - 1).cast("bigint").alias("last_word"),
-        "template",
-        "label",
-        (1 - F.col("edits") / F.char_length("spelling")).alias("similarity"),
+    def measured(first: Column, last: Column) -> Column:
+        words = F.substring("spelled", first - F.col("hits")[0]["place"] + 1, last - first + 1)
+        edits = F.levenshtein(words, "spelling")
+        return F.struct(edits.alias("edits"), first.alias("first_word"), last.alias("last_word"))
+
+    def starting_at(first: Column) -> Column:
+        return F.transform("ends", lambda last: measured(first, last))
+
+    spelled = bands.join(F.broadcast(wordings.drop("words")), "template").withColumns(
+        {"spelled": F.array_join(F.transform("hits", up_to_next_hit), ""), "ends": _outermost("last_word", 1)}
     )
-    has_enough_votes = F.size("hits") * gram_words >= F.char_length("spelling") - F.col("max_edits")
-    voted = bands.join(F.broadcast(wordings.drop("words")), "template").where(has_enough_votes)
-    verified = voted.withColumn("edits", edits).where(F.col("edits") <= F.col("max_edits"))
-    return verified.select("row_no", span.alias("span"))
+    closest = F.array_min(F.flatten(F.transform(_outermost("first_word", -1), starting_at)))
+    # As a generator it is computed once, and not again for the filter and for each of its fields.
+    verified = spelled.select("*", F.inline(F.array(closest))).where(F.col("edits") <= F.col("max_edits"))
+    similarity = (1 - F.col("edits") / F.char_length("spelling")).alias("similarity")
+    return verified.select("row_no", F.struct("first_word", "last_word", "template", "label", similarity).alias("span"))
+
+
+def _outermost(edge: str, direction: int) -> Column:
+    """The `edge` of each diagonal, unless one with more votes gets nearer to that end of the template."""
+
+    def reach(diagonal: Column) -> Column:
+        return direction * (diagonal[edge] - diagonal["diagonal"])
+
+    def stands_out(own: Column) -> Column:
+        return ~F.exists("diagonals", lambda other: (other["votes"] > own["votes"]) & (reach(other) > reach(own)))
+
+    return F.filter("diagonals", stands_out)[edge]

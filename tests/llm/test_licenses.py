@@ -1,5 +1,6 @@
 """License spans against a plain search, and with edited wordings."""
 
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ BASE_COLUMNS = ("doc_id", "n_words", "n_base", "first_word", "last_word", "base_
 # A wording of twenty different words, made up for the tests. It allows four edits.
 WORDS = [f"w{n}" for n in range(20)]
 NUMBERED = [Template("numbered", "test", " ".join(WORDS))]
+STRAY_WORDS = 400
 
 
 def plain_findings(doc_id, text):
@@ -30,6 +32,23 @@ def plain_findings(doc_id, text):
     return doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
+def fewest_edits(words, wording):
+    """The least edit distance from the wording to any span of the words."""
+    costs, least = list(range(len(wording) + 1)), len(wording)
+    for word in words:
+        earlier, costs = costs, [0]
+        for at, wanted in enumerate(wording):
+            costs.append(min(earlier[at] + (word != wanted), earlier[at + 1] + 1, costs[at] + 1))
+        least = min(least, costs[-1])
+    return least
+
+
+def stray_phrases(rng, wording):
+    """Pairs of words from all over the wording, between others."""
+    places = [rng.randrange(len(wording) - 1) for _ in range(STRAY_WORDS // 4)]
+    return [word for at in places for word in ("y", *wording[at : at + 2], "z")]
+
+
 def spans_of(spark, texts, templates):
     scanned = scan_licenses(documents(spark, *enumerate(texts)), templates).orderBy("doc_id").collect()
     return [[(span.first_word, span.last_word, round(span.similarity, 2)) for span in row.spans] for row in scanned]
@@ -61,10 +80,35 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified_by_edit_distance(sp
         (*WORDS[:16],): [(0, 15, 0.8)],
         (*WORDS[:15],): [],
         (*WORDS[:10], *"abcdef", *WORDS[10:]): [],
-        # Every word is there, on close diagonals, but out of order.
-        (*WORDS[2:4], *WORDS[:2], *WORDS[6:8], *WORDS[4:6], *WORDS[8:]): [],
+        # Every word is there, on close diagonals, but out of order. From "w0" on that takes four edits, and then six.
+        (*WORDS[2:4], *WORDS[:2], *WORDS[6:8], *WORDS[4:6], *WORDS[8:]): [(2, 19, 0.8)],
+        (*WORDS[2:4], *WORDS[:2], *WORDS[6:8], *WORDS[4:6], *WORDS[10:12], *WORDS[8:10], *WORDS[12:]): [],
     }
     assert spans_of(spark, map(" ".join, cases), NUMBERED) == list(cases.values())
+    assert [fewest_edits(words, WORDS) <= 4 for words in cases] == [bool(spans) for spans in cases.values()]
+
+
+@pytest.mark.parametrize("length", [30, 1500])
+def test_stray_phrases_around_a_copy_neither_hide_nor_stretch_it(spark, length):
+    rng = random.Random(length)
+    # The wording is made up, from so few words that the long one repeats many of its phrases.
+    wording = [f"w{rng.randrange(60)}" for _ in range(length)]
+    texts = [" ".join([*stray_phrases(rng, wording), *wording, *stray_phrases(rng, wording)]) for _ in range(10)]
+    found = spans_of(spark, texts, [Template("made up", "test", " ".join(wording))])
+    assert found == [[(STRAY_WORDS, STRAY_WORDS + length - 1, 1.0)]] * len(texts)
+
+
+def test_edited_copies_among_stray_phrases_score_like_a_search_of_every_span(spark):
+    rng, wording, texts = random.Random(5), [f"w{n}" for n in range(40)], []
+    for _ in range(150):
+        copy = list(wording)
+        # Edits leave two words between them, since a word alone is in no k-gram.
+        for at in sorted(rng.sample(range(2, 38, 3), rng.randrange(11)), reverse=True):
+            copy[at : at + 1] = rng.choice([[], ["x"], ["x", copy[at]]])
+        texts.append([*stray_phrases(rng, wording), *copy, *stray_phrases(rng, wording)])
+    found = spans_of(spark, map(" ".join, texts), [Template("numbered", "test", " ".join(wording))])
+    edits = [fewest_edits(words, wording) for words in texts]
+    assert [[span[2] for span in spans] for spans in found] == [[round(1 - n / 40, 2)] * (n <= 8) for n in edits]
 
 
 def test_every_notice_is_found_inside_prose_with_a_word_changed(spark):
