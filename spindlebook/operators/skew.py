@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spindlebook.operators.joins import broadcast_limit, lookup_with_nulls
@@ -83,14 +83,19 @@ class HotGroups:
     def cut(self, rows: DataFrame) -> DataFrame:
         """Add `HOT`, and as `BLOCK` the number of its group's cut points that lie at or before the row."""
         rows = self.join(rows, self.table.withColumn(HOT, F.lit(True)), self.keys, "left")
-        rows = rows.withColumns({BLOCK: F.lit(0), "_position": F.struct(*self.order)})
-        # A binary search that settles one bit of the block number at a time.
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            ahead = F.col(BLOCK) + (1 << bit)
-            is_past_cut = F.get("_cuts", ahead - 1) <= F.col("_position")
-            rows = rows.withColumn(BLOCK, F.when(is_past_cut, ahead).otherwise(F.col(BLOCK)))
-        return rows.drop("_cuts", "_position")
+        return with_block(rows, F.col("_cuts"), F.struct(*self.order), self.most_cuts)
 
     def join(self, rows: DataFrame, per_block: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         """Join a table with a row per hot group or block: by broadcast while those are few, and else by a shuffle."""
         return lookup_with_nulls(rows, F.broadcast(per_block) if self.is_small else per_block, keys, how)
+
+
+def with_block(rows: DataFrame, cuts: Column, position: Column, most_cuts: int) -> DataFrame:
+    """Add as `BLOCK` how many of `cuts`, a sorted array of up to `most_cuts`, lie at or before `position`."""
+    rows = rows.withColumns({BLOCK: F.lit(0), "_cuts": cuts, "_position": position})
+    # A binary search that settles one bit of the block number at a time.
+    for bit in reversed(range(most_cuts.bit_length())):
+        ahead = F.col(BLOCK) + (1 << bit)
+        is_past_cut = F.get("_cuts", ahead - 1) <= F.col("_position")
+        rows = rows.withColumn(BLOCK, F.when(is_past_cut, ahead).otherwise(F.col(BLOCK)))
+    return rows.drop("_cuts", "_position")
