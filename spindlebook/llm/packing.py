@@ -5,7 +5,8 @@ penalty. The cuts are chosen so that padding plus penalties is least. The best e
 minimum over a sliding window, which a monotone queue gives in constant time.
 
 Ranges of the order are packed side by side, each in stretches of bounded size that are solved exactly. Closing a
-stretch pads one sequence in several hundred.
+stretch pads one sequence in several hundred. Ranges and stretches follow from the documents alone, so that a
+training set can be made again, id for id, on another cluster.
 """
 
 from collections import deque
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spindlebook.llm.columns import decodable
-from spindlebook.llm.text_blocks import owners, text_blocks
+from spindlebook.llm.ranges import sort_into_ranges
+from spindlebook.llm.text_blocks import TextBlock, bounded_ranges, owners, raw_bytes
 from spindlebook.llm.token_ids import TokenEncoder
 
 ID_BYTES = 4
@@ -37,6 +39,7 @@ class Packer:
     Penalties are in padding tokens: a cut between sentences is worth `sentence_penalty` of them. A sentence of more
     than `run_on_tokens` may also be cut after every that many, at `run_on_penalty`, so that any text fits. Sequences
     are filled up with `pad_id`, except those whose length is a power of two, which batch with their like as they are.
+    `ranges` is the number of tasks, and by default grows with the bytes of text.
     """
 
     tokenizer_file: str
@@ -47,6 +50,7 @@ class Packer:
     run_on_penalty: int = 64
     run_on_tokens: int = 128
     stretch_bytes: int = 4 << 20
+    ranges: int | None = None
     id_col: str = "doc_id"
     text_col: str = "text"
 
@@ -54,9 +58,9 @@ class Packer:
         """A row per sequence: `sequence_id`, `n_tokens` without padding, `ids` as little-endian uint32, and `pieces`.
 
         A piece is `length` ids from `start` of the `doc_tokens` of `doc_id`, at `offset` in the sequence. Sequence ids
-        rise, with gaps, in the order of `order_by`: by default the id, nulls first, ties by a hash of the text. Spark
-        samples the borders of the ranges, so another run may cut elsewhere. An empty `order_by` keeps the order of
-        each partition and saves the shuffle.
+        rise, with gaps, in the order of `order_by`: by default the id, nulls first, ties by a hash of the text. The
+        same rows give the same sequences however they are partitioned, unless the copies of one row fill more than a
+        range. An empty `order_by` keeps the order of each partition and saves the shuffle.
 
         A null or empty text is the end id alone, and a long one spans as many sequences as it needs. Rows with a null
         or repeated id are each packed in full. Other columns are ignored; no rows give no sequences.
@@ -69,23 +73,33 @@ class Packer:
             *[F.col(name).alias(key) for key, name in keys.items()],
         )
         if keys:
-            # The partition of origin lets the copies of one row spread over several ranges.
-            ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
-            order = [*keys, "doc_id", *ties]
-            rows = rows.withColumns(ties).repartitionByRange(*order).sortWithinPartitions(*order)
+            hashed = rows.withColumn("text_hash", F.xxhash64("text"))
+            size = F.octet_length("text") + ID_BYTES
+            rows = sort_into_ranges(hashed, [*keys, "doc_id", "text_hash"], size, self.ranges)
         encoder = TokenEncoder(docs.sparkSession, self.tokenizer_file)
         sequences = rows.select("doc_id", "text").mapInArrow(partial(self._pack_range, encoder), SEQUENCE_SCHEMA)
         return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
     def _pack_range(self, encoder: TokenEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, doc_ids in self._stretches(batches):
+            text_ids, text_bounds = encoder.encode(block)
+            ids = np.insert(text_ids, text_bounds[1:], self.end_id)
+            doc_bounds = text_bounds + np.arange(len(text_bounds))
+            ends_sentence = np.insert(encoder.sentence_ends(text_ids), text_bounds[1:], False)
+            cuts = best_cuts(*self._candidates(doc_bounds, ends_sentence), self.window)
+            yield self._sequences(ids, cuts, doc_bounds, doc_ids)
+
+    def _stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[TextBlock, pa.Array]]:
+        """The texts and ids of each stretch. The last one of a batch stays open, so that batch sizes do not matter."""
+        unfinished = []
         for batch in batches:
-            for block in text_blocks(batch["text"], self.stretch_bytes):
-                text_ids, text_bounds = encoder.encode(block)
-                ids = np.insert(text_ids, text_bounds[1:], self.end_id)
-                doc_bounds = text_bounds + np.arange(len(text_bounds))
-                ends_sentence = np.insert(encoder.sentence_ends(text_ids), text_bounds[1:], False)
-                cuts = best_cuts(*self._candidates(doc_bounds, ends_sentence), self.window)
-                yield self._sequences(ids, cuts, doc_bounds, batch["doc_id"].slice(block.first_row))
+            rows = pa.concat_batches([*unfinished, batch])
+            # Counting the end ids keeps a run of empty texts from making one endless stretch.
+            offsets = raw_bytes(rows["text"])[1] + ID_BYTES * np.arange(len(rows) + 1)
+            stretches = [rows[first:end] for first, end in bounded_ranges(offsets, self.stretch_bytes)]
+            yield from map(_texts_and_ids, stretches[:-1])
+            unfinished = stretches[-1:]
+        yield from map(_texts_and_ids, unfinished)
 
     def _candidates(self, doc_bounds: np.ndarray, ends_sentence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ascending places where the stream may be cut, from its start to its end, and the penalty of each."""
@@ -129,6 +143,11 @@ class Packer:
         return ids.astype("<u4").tobytes() + self.pad_id.to_bytes(ID_BYTES, "little") * padding
 
 
+def _texts_and_ids(rows: pa.RecordBatch) -> tuple[TextBlock, pa.Array]:
+    data, offsets = raw_bytes(rows["text"])
+    return TextBlock(0, data[offsets[0] : offsets[-1]], offsets - offsets[0]), rows["doc_id"]
+
+
 def best_cuts(places: np.ndarray, penalties: np.ndarray, window: int) -> np.ndarray:
     """The `places`, from the first to the last and at most `window` apart, with the least padding plus penalties.
 

@@ -17,7 +17,7 @@ from spindlebook.llm.queries import END_ID, TOKENIZER_FILE, packed_pieces
 from spindlebook.llm.text_blocks import text_blocks
 from spindlebook.llm.token_ids import TokenEncoder
 from tests.llm.corpus import documents, prose, query_tables, with_clashing_columns
-from tests.support import physical_plan
+from tests.support import configured, physical_plan
 
 FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "\0", "'s", "'", ".", "12", "a", "the"]
 FRAGMENTS += ["é", "я", "語", "😀", "<", "<|endoftext|>"]
@@ -84,6 +84,15 @@ def test_odd_rows_come_back_whole_in_order_and_padded(spark, ids_of):
     assert packer.pack(documents(spark)).isEmpty()
 
 
+def test_the_same_rows_give_the_same_sequences_under_any_partitions_and_batches(spark):
+    rows = [(n // 2, prose(n // 2, n // 2 % 90)) for n in range(1200)] + [(None, prose(n, 9)) for n in range(50)]
+    packer = Packer(tokenizer_file(), END_ID, window=200, stretch_bytes=9000, ranges=5)
+    sequences = packer.pack(documents(spark, *rows)).collect()
+    elsewhere = {"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with configured(spark, elsewhere):
+        assert packer.pack(documents(spark, *reversed(rows)).repartition(11)).collect() == sequences
+
+
 def test_the_stored_order_can_be_kept_without_a_shuffle(spark, ids_of):
     sequences = Packer(tokenizer_file(), END_ID).pack(documents(spark, (2, "b"), (1, "a")).coalesce(1), order_by=[])
     assert "Exchange" not in physical_plan(sequences)
