@@ -43,12 +43,16 @@ class Letters(NamedTuple):
 
 
 class Spans(NamedTuple):
-    """Stretches in one language, by `text`, with their first code point, letters and scores in every language."""
+    """Stretches in one language, by `text`, with their first code point, letters and scores in every language.
+
+    Letters are `familiar` if some language uses their script.
+    """
 
     text: np.ndarray
     language: np.ndarray
     start: np.ndarray
     letters: np.ndarray
+    familiar: np.ndarray
     scores: np.ndarray
 
 
@@ -65,8 +69,9 @@ class LanguageModel(NamedTuple):
 
         The spans cover the text from code point `start` up to `end`. `lang` is the language of most letters; ties go
         to the one with more training text. `score` is its share of the letters times the probability of that
-        language for those spans. Letters of a script that no language uses fit all equally. A text that is null or
-        has no letter is `und` with score 0 and no spans, as is every text if no language was learned.
+        language for those spans. Letters of a script that no language uses stay in the span around them, but add to
+        no language's share. A text that is null or has no letter is `und` with score 0 and no spans, as is every text
+        if no language was learned.
         """
         block_bytes = SCORES_AT_ONCE // max(len(self.languages), 4)
 
@@ -101,12 +106,13 @@ class LanguageModel(NamedTuple):
         texts, undetermined = np.arange(len(text_bounds) - 1), len(self.languages)
 
         letters, evidence = np.zeros((2, len(texts), len(self.languages)))
-        np.add.at(letters, (spans.text, spans.language), spans.letters)
+        np.add.at(letters, (spans.text, spans.language), spans.familiar)
         main = letters.argmax(axis=1)
         is_main = spans.language == main[spans.text]
         np.add.at(evidence, spans.text[is_main], spans.scores[is_main])
         odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
-        share = letters[texts, main] / np.maximum(letters.sum(axis=1), 1)
+        all_letters = np.bincount(spans.text, spans.letters, len(texts))
+        share = letters[texts, main] / np.maximum(all_letters, 1)
 
         names = pa.array([*self.languages, UNDETERMINED])
         ends = np.minimum(np.append(spans.start, places[-1])[1:], text_bounds[spans.text + 1])
@@ -114,7 +120,7 @@ class LanguageModel(NamedTuple):
         listed = {"lang": names.take(spans.language), "start": spans.start - origins, "end": ends - origins}
         first_spans = np.searchsorted(spans.text, np.arange(len(text_bounds))).astype(np.int32)
         result = {
-            "lang": names.take(np.where(share > 0, main, undetermined)),
+            "lang": names.take(np.where(all_letters > 0, main, undetermined)),
             "score": share * odds[texts, main] / odds.sum(axis=1),
             "spans": pa.ListArray.from_arrays(first_spans, pa.record_batch(listed).to_struct_array()),
         }
@@ -122,7 +128,7 @@ class LanguageModel(NamedTuple):
 
     def _spans(self, segments: Segments, places: np.ndarray, scripts: np.ndarray) -> Spans:
         """Label the words that have letters, and join neighbours in one language. Words start at `places`."""
-        scores, letters = self._word_scores(segments.distinct, scripts)
+        scores, letters, familiar = self._word_scores(segments.distinct, scripts)
         lettered = np.flatnonzero(letters[segments.codes])
         words, bounds = segments.codes[lettered], np.searchsorted(lettered, segments.bounds)
         path = viterbi(scores, words, bounds, self.switch_penalty)
@@ -131,21 +137,22 @@ class LanguageModel(NamedTuple):
         opens_text = np.diff(texts, prepend=-1) != 0
         firsts = np.flatnonzero(opens_text | (path != np.roll(path, 1)))
         starts = places[np.where(opens_text[firsts], segments.bounds[texts[firsts]], lettered[firsts])]
-        sums = [np.add.reduceat(values.take(words, axis=0), firsts) for values in (letters, scores)]
+        sums = [np.add.reduceat(values.take(words, axis=0), firsts) for values in (letters, familiar, scores)]
         return Spans(texts[firsts], path[firsts], starts, *sums)
 
-    def _word_scores(self, words: pa.Array, scripts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's log likelihood in each language, relative to its best, and its number of letters."""
-        letters = _letters(words, scripts)
+    def _word_scores(self, words: pa.Array, scripts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's log likelihood in each language, relative to its best, its letters and its familiar ones."""
+        letters, is_used = _letters(words, scripts), self.candidates.any(axis=1)
         # The n-grams around a letter overlap, so their mean stands for it.
         likelihoods = sum(self.log_probabilities.take(row, axis=0) for row in letters.features) / len(letters.features)
-        barred = np.where(self.candidates.any(axis=1, keepdims=True), np.float32(RULED_OUT), np.float32(0))
+        barred = np.where(is_used[:, None], np.float32(RULED_OUT), np.float32(0))
         likelihoods = np.where(self.candidates.take(letters.script, axis=0), likelihoods, barred[letters.script])
 
         counts = np.bincount(letters.word, minlength=len(words))
         scores = np.zeros((len(words), len(self.languages)), np.float32)
         scores[counts > 0] = np.add.reduceat(likelihoods, (np.cumsum(counts) - counts)[counts > 0])
-        return scores - scores.max(axis=1, keepdims=True), counts
+        familiar = np.bincount(letters.word[is_used[letters.script]], minlength=len(words))
+        return scores - scores.max(axis=1, keepdims=True), counts, familiar
 
 
 def train_language_model(
@@ -225,9 +232,14 @@ def _count_features(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch
 
 
 def _words(block: TextBlock) -> Segments:
-    """Cut after white space, so that each word carries the white space that follows it."""
-    is_space = block.data <= 0x20
-    return block.cut(np.roll(is_space, 1) & ~is_space)
+    """Cut after white space, which so stays with its word, and where A to Z meet a script that needs no spaces."""
+    data = block.data
+    is_space, folded = data <= 0x20, data | 0x20
+    is_latin = (folded >= ord("a")) & (folded <= ord("z"))
+    # The first of the three bytes of a South or East Asian character in UTF-8.
+    is_asian = (data == 0xE0) | ((data >= 0xE3) & (data <= 0xED))
+    changes_script = (np.roll(is_latin, 1) & is_asian) | (np.roll(is_asian, 3) & is_latin)
+    return block.cut((np.roll(is_space, 1) & ~is_space) | changes_script)
 
 
 def _letters(words: pa.Array, scripts: np.ndarray) -> Letters:

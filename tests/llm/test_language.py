@@ -56,7 +56,21 @@ def test_a_script_rules_languages_out_even_for_unseen_letters(spark, model):
     unseen_cyrillic, unseen_latin, unknown_script = identified(spark, model, "щэфъ", "xqz", "한글")
     assert (unseen_cyrillic.lang, unseen_cyrillic.score) == ("cc", 1.0)
     assert unseen_latin.lang in ("aa", "bb")
-    assert (unknown_script.lang, unknown_script.score) == (model.languages[0], pytest.approx(1 / 3))
+    assert (unknown_script.lang, unknown_script.score) == (model.languages[0], 0)
+
+
+def test_a_few_familiar_words_do_not_carry_a_text_in_an_unknown_script_through_the_filter(spark, model):
+    text = "한글 " * 47 + "kalomi"
+    (found,) = identified(spark, model, text)
+    assert (found.lang, found.score) == ("aa", pytest.approx(0.06))
+    assert model.keep_identified(documents(spark, (1, text))).isEmpty()
+
+
+def test_a_span_ends_where_the_script_changes_without_a_space(spark):
+    unspaced = prose(0, 200, "山川田中").replace(" ", "")
+    taught = train_language_model(documents(spark, (1, speech("aa", 200), "aa"), (2, unspaced, "dd")))
+    (found,) = identified(spark, taught, "山川田中山川Kalo mitu田中山川")
+    assert [tuple(span) for span in found.spans] == [("dd", 0, 6), ("aa", 6, 15), ("dd", 15, 19)]
 
 
 def test_texts_without_letters_are_undetermined_and_long_ones_count_whole(spark, model):
