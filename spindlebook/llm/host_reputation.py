@@ -9,9 +9,11 @@ much the groups of that level really differ, by the beta-binomial method of mome
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spindlebook.llm.beta import MAX_TAIL, beta_lower_bound
 from spindlebook.llm.columns import ascii_lower, or_empty
 from spindlebook.operators.joins import lookup
 from spindlebook.storage import materialize
@@ -43,18 +45,21 @@ def judge_urls(
     url_col: str = "url",
     bad_col: str = "is_bad",
     max_bad_share: float = 0.4,
-    deviations: float = 1.645,
+    doubt: float = 0.05,
     long_suffixes: Collection[str] = LONG_SUFFIXES,
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `bad_share`, `bad_share_bound` and `verdict` to every page.
 
     The longest fitting rule decides, and of equally long ones the first. Without one, a page is blocked if its
-    host's posterior share of bad pages is above `max_bad_share` even after taking off `deviations` standard deviations.
+    host's share of bad pages is above `max_bad_share` even at `bad_share_bound`, the value that the share falls
+    below with a posterior probability of only `doubt`.
 
     `bad_col` is a page's labelled outcome, null if it has none; a host without labels is judged by its relatives.
     A URL that is null or lacks `://` has an empty host and path, and such pages are judged as one host. Repeated
     rows each count and are each returned. No pages give no rows. Columns named like the added ones are replaced.
     """
+    if not 0 < doubt <= MAX_TAIL:
+        raise ValueError(f"The doubt must be above 0 and at most {MAX_TAIL}.")
     url = or_empty(url_col)
     located = pages.select(
         F.struct("*").alias("row"),
@@ -62,9 +67,9 @@ def judge_urls(
         F.regexp_extract(url, HOST_AND_PATH, 2).alias("path"),
         F.col(bad_col).cast("boolean").alias("is_bad"),
     )
-    rated = lookup(located, host_reputation(located, long_suffixes), ["host"], "left")
-    bound = F.greatest(F.col("bad_share") - deviations * F.col("deviation"), F.lit(0.0))
-    rule = _longest_rule(rules)
+    hosts = host_reputation(located, long_suffixes).select("host", "bad_share", _lower_bound(doubt).alias("bound"))
+    rated = lookup(located, hosts, ["host"], "left")
+    rule, bound = _longest_rule(rules), F.col("bound")
     added = {
         "host": F.col("host"),
         "path": F.col("path"),
@@ -78,7 +83,7 @@ def judge_urls(
 
 
 def host_reputation(outcomes: DataFrame, long_suffixes: Collection[str] = LONG_SUFFIXES) -> DataFrame:
-    """From rows of `host` and `is_bad`, each host's posterior mean `bad_share` and its standard `deviation`."""
+    """From rows of `host` and `is_bad`, each host's posterior: `alpha`, `beta`, mean `bad_share` and `deviation`."""
     counts = outcomes.groupBy("host").agg(F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad"))
     hosts = materialize(counts.withColumns(_ancestors(F.col("host"), long_suffixes)))
     # The strengths and the means around which they are measured depend on each other, so the fit is repeated once.
@@ -89,7 +94,17 @@ def host_reputation(outcomes: DataFrame, long_suffixes: Collection[str] = LONG_S
     share = F.col("bad_weight") / F.col("weight")
     deviation = F.sqrt(share * (1 - share) / (F.col("weight") + 1))
     counted = ["host", "domain", "suffix", "labelled", "bad"]
-    return fitted.select(*counted, share.alias("bad_share"), deviation.alias("deviation"))
+    shape = [F.col("bad_weight").alias("alpha"), (F.col("weight") - F.col("bad_weight")).alias("beta")]
+    return fitted.select(*counted, *shape, share.alias("bad_share"), deviation.alias("deviation"))
+
+
+def _lower_bound(doubt: float) -> Column:
+    """The exact quantile, since the posterior of a host with few pages is too lopsided to be taken as normal."""
+
+    def bounds(alpha: pa.Array, beta: pa.Array) -> pa.Array:
+        return pa.array(beta_lower_bound(alpha.to_numpy(), beta.to_numpy(), doubt))
+
+    return F.arrow_udf(bounds, "double")("alpha", "beta")
 
 
 def _ancestors(host: Column, long_suffixes: Collection[str]) -> dict[str, Column]:

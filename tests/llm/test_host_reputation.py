@@ -2,9 +2,12 @@
 
 import math
 import random
+from statistics import NormalDist
 
+import numpy as np
 import pytest
 
+from spindlebook.llm.beta import MAX_TAIL, beta_lower_bound
 from spindlebook.llm.host_reputation import WEAKEST_PRIOR, host_reputation, judge_urls
 from spindlebook.llm.queries import URL_RULES, url_verdicts
 from tests.llm.corpus import query_tables, with_clashing_columns
@@ -63,6 +66,31 @@ def test_posteriors_match_a_calculation_by_hand(spark):
         assert (found[host].bad_share, found[host].deviation) == pytest.approx((share, deviation))
 
 
+@pytest.mark.parametrize("tail", [0.001, 0.05, MAX_TAIL])
+def test_bounds_match_the_closed_forms_the_binomial_sum_and_the_normal_limit(tail):
+    rng = np.random.default_rng(1)
+    shapes, ones = 10 ** rng.uniform(-4, 8, 2000), np.ones(2000)
+    assert beta_lower_bound(shapes, ones, tail) == pytest.approx(tail ** (1 / shapes), abs=1e-9)
+    assert beta_lower_bound(ones, shapes, tail) == pytest.approx(1 - (1 - tail) ** (1 / shapes), abs=1e-9)
+
+    alphas, betas = rng.integers(1, 400, (2, 100))
+    for a, n, x in zip(alphas, alphas + betas - 1, beta_lower_bound(alphas, betas, tail), strict=True):
+        at_least_a = sum(math.comb(n, k) * x**k * (1 - x) ** (n - k) for k in range(a, n + 1))
+        assert at_least_a == pytest.approx(tail, abs=1e-6)
+
+    alphas, betas = 10 ** rng.uniform(5, 8, (2, 2000))
+    means = alphas / (alphas + betas)
+    deviations = (beta_lower_bound(alphas, betas, tail) - means) / np.sqrt(means * (1 - means) / (alphas + betas))
+    assert deviations == pytest.approx(NormalDist().inv_cdf(tail), abs=0.02)
+
+
+def test_one_bad_page_is_not_enough_to_block_a_host(spark):
+    (row,) = judge_urls(pages(spark, [("http://a.test/", True)])).collect()
+    assert row.bad_share == pytest.approx(7 / 9) and 0.3 < row.bad_share_bound < 0.4 and row.verdict == "allow"
+    with pytest.raises(ValueError, match="doubt"):
+        judge_urls(pages(spark, []), doubt=0.5)
+
+
 def test_the_prior_strength_is_recovered_and_shrinking_beats_raw_shares(spark):
     rng = random.Random(3)
     truth = {f"h{n}.site{n % 10}.test": rng.betavariate(4, 16) for n in range(1500)}
