@@ -28,12 +28,13 @@ from spindlebook.plans.report.cycles import REPORT_KEY
 from spindlebook.plans.report.detail import CYCLE_DETAIL
 from spindlebook.plans.report.outliers import marked_detail
 from spindlebook.plans.report.sections import other_sections, summarised_days
-from spindlebook.sinks.csv import read_csv, write_csv
+from spindlebook.sinks.csv import csv_field, csv_line, read_csv, write_csv
 from spindlebook.sinks.messages import MESSAGE_KEY, with_publishing_day
+from spindlebook.sinks.sheets import SHEET_FILE, list_sheets, read_sheets, write_sheets
 from spindlebook.sources.options import STRICT, InputOptions
 from spindlebook.sources.schemas import BIGINT, BOOLEAN, LOT_SUMMARY, TEXT, columns
 from spindlebook.sources.tables import Tables
-from spindlebook.storage import materialize, output_folder
+from spindlebook.storage import exists, materialize, mounted_path, output_folder
 
 # The columns of each section in order, with their labels: what traces a line, what is visible, and the marks.
 TRACE = {"ent_id": "ent_id", "row_no": "row_no"}
@@ -44,6 +45,8 @@ SECTIONS = {
     "detail": TRACE | DETAIL_LABELS | STRIPE | {"is_lot_shaded": "is_lot_shaded", "is_outlier": "is_outlier"},
     "breaks": TRACE | {"report_date": "report_date", "ent_name": "ent_name"} | BREAK_TIMES | STRIPE,
 }
+SECTION_ROWS = ("summary_rows", "detail_rows", "break_rows")
+LINE_ORDER = ("section_no", "row_no")
 CELLS = [f"cell_{place}" for place in range(1 + max(map(len, SECTIONS.values())))]
 MARKS = columns(is_striped=BOOLEAN, is_lot_shaded=BOOLEAN, is_outlier=BOOLEAN)
 # Other columns are text, as is the machine number of both sections.
@@ -57,6 +60,7 @@ class ReportExports:
         self.spark = spark
         self.out_dir = out_dir
         self.path = f"{out_dir}/exports"
+        self.mount = mounted_path(spark, out_dir)
 
     def write(self, tables: Tables, wanted: DataFrame) -> DataFrame:
         """Export those of the `wanted` reports that exist, and return a row with the section sizes of each."""
@@ -70,11 +74,9 @@ class ReportExports:
 
         sections = zip(SECTIONS, (summary, detail, breaks), strict=True)
         lines = reduce(DataFrame.union, [_lines(name, rows, reports) for name, rows in sections])
-        folders, pages = ["report_date", "ent_id"], lines.withColumn("page", quotient(F.col("row_no"), LINES_PER_FILE))
-        sheets = in_reading_order(pages, tables.cycle_count, [*folders, "page"], then=["section_no", "row_no"])
-        cells = [F.get("cells", place).alias(name) for place, name in enumerate(CELLS)]
-        write_csv(sheets.select(*folders, *cells), self.path, folders, header=False)
-        return index_reports(reports, summary, breaks)
+        index = materialize(index_reports(reports, summary, breaks))
+        self._write_sheets(lines, index)
+        return index
 
     def bundle_path(self) -> Column:
         """The folder of the report of a row's enterprise and day. Very long sections go on in further files."""
@@ -82,26 +84,68 @@ class ReportExports:
 
     def read(self, bundles: DataFrame) -> DataFrame:
         """The lines found at each `bundle_path` of `bundles`, with their `section` and typed columns."""
-        few = distinct_texts(bundles, "bundle_path", FEW_KEYS)
-        schema = columns(**dict.fromkeys(CELLS, TEXT))
-        paths = [self.path] if few is None else [f"{self.out_dir}/{bundle}" for bundle in few]
-        sheets = read_csv(self.spark, paths, schema, header=False)
-        folder = F.regexp_extract("_metadata.file_path", "/(exports/report_date=[^/]*/ent_id=[^/]*)/[^/]*$", 1)
+        if self.mount is None:
+            sheets = self._read_from_store(bundles)
+        else:
+            sheets = read_sheets(bundles, self.mount, "bundle_path", CELLS)
         names = dict.fromkeys(name for labels in SECTIONS.values() for name in labels)
-        lines = sheets.where(F.col(CELLS[0]).isin(*SECTIONS)).select(
-            folder.alias("bundle_path"),
+        return sheets.where(F.col(CELLS[0]).isin(*SECTIONS)).select(
+            *bundles.columns,
             F.col(CELLS[0]).alias("section"),
             *[_cell_of(name).cast(TYPES.get(name, TEXT)).alias(name) for name in names],
         )
-        return lookup(lines, bundles, ["bundle_path"])
+
+    def _write_sheets(self, lines: DataFrame, index: DataFrame) -> None:
+        """Tasks write the sheets that are one file on a mounted file system, and Spark's writer takes the others."""
+        if self.mount is None:
+            self._write_pages(lines, index)
+            return
+        paged = self._paged_reports(index)
+        if not paged.isEmpty():
+            self._write_pages(lookup(lines, paged, REPORT_KEY, "semi"), paged)
+            lines = lookup(lines, paged, REPORT_KEY, "anti")
+        tasks = max(self.spark.sparkContext.defaultParallelism, _count_lines(index) // LINES_PER_FILE)
+        sheets = lines.repartition(tasks, *REPORT_KEY).sortWithinPartitions(*REPORT_KEY, *LINE_ORDER)
+        write_sheets(sheets.select(self.bundle_path().alias("bundle_path"), "line"), self.mount)
+
+    def _paged_reports(self, index: DataFrame) -> DataFrame:
+        """The reports whose whole folder must be replaced: they need several files, or did so in an earlier run."""
+        is_long = F.greatest(*SECTION_ROWS) >= LINES_PER_FILE
+        if not exists(self.spark, self.path):
+            return index.where(is_long)
+        short = index.where(~is_long).withColumn("bundle_path", self.bundle_path())
+        files = list_sheets(short, self.mount, "bundle_path", missing_ok=True)
+        were_long = files.where(F.col("file_name") != SHEET_FILE).select(*index.columns).distinct()
+        return materialize(index.where(is_long).union(were_long))
+
+    def _write_pages(self, lines: DataFrame, index: DataFrame) -> None:
+        folders, pages = ["report_date", "ent_id"], lines.withColumn("page", quotient(F.col("row_no"), LINES_PER_FILE))
+        sheets = in_reading_order(pages, _count_lines(index), [*folders, "page"], then=LINE_ORDER)
+        cells = [F.get("cells", place).alias(name) for place, name in enumerate(CELLS)]
+        write_csv(sheets.select(*folders, *cells), self.path, folders, header=False)
+
+    def _read_from_store(self, bundles: DataFrame) -> DataFrame:
+        few = distinct_texts(bundles, "bundle_path", FEW_KEYS)
+        paths = [self.path] if few is None else [f"{self.out_dir}/{bundle}" for bundle in few]
+        sheets = read_csv(self.spark, paths, columns(**dict.fromkeys(CELLS, TEXT)), header=False)
+        folder = F.regexp_extract("_metadata.file_path", "/(exports/report_date=[^/]*/ent_id=[^/]*)/[^/]*$", 1)
+        return lookup(sheets.select(folder.alias("bundle_path"), *CELLS), bundles, ["bundle_path"])
 
 
 def _lines(section: str, rows: DataFrame, reports: DataFrame) -> DataFrame:
-    """A section's lines as arrays of `cells`, and its labels as line 0 of every report."""
+    """A section's lines, both as an array of `cells` and as a `line` of CSV, and its labels as line 0 of every report."""
     labels, section_no = SECTIONS[section], F.lit(list(SECTIONS).index(section)).alias("section_no")
     cells = F.array(F.lit(section), *[F.col(name).cast("string") for name in labels]).alias("cells")
-    heads = reports.select(*REPORT_KEY, section_no, F.lit(0), F.lit(["section", *labels.values()]))
-    return rows.select(*REPORT_KEY, section_no, "row_no", cells).union(heads)
+    fields = [csv_field(F.col(name)) if rows.schema[name].dataType == TEXT else F.col(name) for name in labels]
+    line = csv_line([F.lit(section), *fields], len(CELLS)).alias("line")
+    head = ["section", *labels.values()]
+    head_line = csv_line([csv_field(F.lit(label)) for label in head], len(CELLS))
+    heads = reports.select(*REPORT_KEY, section_no, F.lit(0), F.lit(head), head_line)
+    return rows.select(*REPORT_KEY, section_no, "row_no", cells, line).union(heads)
+
+
+def _count_lines(index: DataFrame) -> int:
+    return index.agg(F.sum(sum(map(F.col, SECTION_ROWS)) + len(SECTIONS))).first()[0] or 0
 
 
 def _cell_of(name: str) -> Column:

@@ -3,7 +3,8 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Null is an empty field and empty text is "". Quotes are doubled, as spreadsheet programs expect.
@@ -17,6 +18,19 @@ DIALECT = {
 }
 
 
+def csv_field(text: Column) -> Column:
+    """Text as `write_csv` puts it in a line: quoted if it has to be."""
+    quote = F.lit('"')
+    quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    return F.when((text == "") | text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+
+
+def csv_line(fields: Sequence[Column], width: int) -> Column:
+    """A line of `fields`, filled up to `width` with nulls. Those that are text must come from `csv_field`."""
+    texts = [F.coalesce(field.cast("string"), F.lit("")) for field in fields]
+    return F.concat_ws(",", *texts, *[F.lit("")] * (width - len(fields)))
+
+
 def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = (), header: bool = True) -> None:
     """Write one file per partition. Taken by name, the files hold sorted rows in their order.
 

@@ -110,6 +110,13 @@ def same_place(spark: SparkSession, first: str, second: str) -> bool:
     return len({file_system.makeQualified(path).toString() for file_system, path in located}) == 1
 
 
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """The path by which the operating system opens a location; None if it is in a store such as HDFS or S3."""
+    file_system, path = _locate(spark, location)
+    uri = file_system.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def modified_at(spark: SparkSession, location: str) -> int | None:
     """When a file or folder last changed, in milliseconds; None if it does not exist."""
     file_system, path = _locate(spark, location)
