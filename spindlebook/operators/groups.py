@@ -3,6 +3,7 @@
 A Spark window sorts each group in a single task, and adaptive execution cannot split it. `Groups` cuts the
 groups that are too large for that into consecutive blocks, runs the window per block and stitches the blocks
 together from one summary row each. Without a hot group, the plan is the plain window or aggregation.
+The number of tasks follows the number of rows, so that many small groups do not fill a task either.
 
     timelines = Groups.of(cycles, keys=["mkey"], order=["start_ts", "seq"])
     timelines.with_running(place=RowNumber()).with_totals(median_ms=Quantiles("period_ms", 0.5)).rows
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from spindlebook.operators.joins import lookup_with_nulls
 from spindlebook.operators.quantiles import Quantiles
 from spindlebook.operators.running import Previous, RowNumber, Running, RunningSum
-from spindlebook.operators.skew import BLOCK, HOT, HotGroups, Sample
+from spindlebook.operators.skew import BLOCK, HOT, HotGroups, Sample, shuffle_partitions, task_count
 from spindlebook.storage import materialize
 
 Total = Column | Quantiles
@@ -40,6 +41,9 @@ class Groups:
     may_be_hot: bool = False
     sample: Sample | None = None
     hot: HotGroups | None = None
+    # How many tasks a shuffle of these rows needs, if Spark's own choice will not do; and the keys of the last one.
+    tasks: int | None = None
+    shuffled_by: Sequence[str] = ()
 
     @classmethod
     def of(
@@ -62,7 +66,7 @@ class Groups:
         size = rows.count() if size is None else size
         sample = Sample.take(rows, [*position, *regroup_by], [identity] if identity else position, size)
         hot = sample and sample.hot_groups(keys, order)
-        return cls(rows, keys, order, hot is not None, sample, hot)
+        return cls(rows, keys, order, hot is not None, sample, hot, task_count(rows.sparkSession, size))
 
     @property
     def rows(self) -> DataFrame:
@@ -85,7 +89,7 @@ class Groups:
     def regroup(self, keys: Sequence[str], order: Sequence[str]) -> Groups:
         """The same rows under other keys, which must include those first given to `of`."""
         if not self.may_be_hot:
-            return Groups(self.rows, keys, order)
+            return Groups(self.rows, keys, order, tasks=self.tasks, shuffled_by=self.shuffled_by)
         if self.sample and {*keys, *order} <= set(self.sample.drawn.columns):
             return replace(self, frame=self.rows, keys=keys, order=order, hot=self.sample.hot_groups(keys, order))
         return replace(Groups.of(materialize(self.rows), keys, order), may_be_hot=True)
@@ -101,9 +105,10 @@ class Groups:
         """
         ordinary, hot = self.split()
         shuffle = ordinary.repartitionByRange if in_ranges else ordinary.repartition
-        parts = [Groups(shuffle(*self.keys), self.keys, self.order)]
+        shuffled = shuffle(self.tasks, *self.keys) if self.tasks else shuffle(*self.keys)
+        parts = [Groups(shuffled, self.keys, self.order)]
         if hot is not None:
-            parts.append(self.with_rows(materialize(hot)))
+            parts.append(replace(self, frame=materialize(hot), shuffled_by=()))
         for step in steps:
             parts = [step(part) for part in parts]
         return reduce(DataFrame.unionByName, [part.rows for part in parts])
@@ -122,7 +127,7 @@ class Groups:
         """Add measures that follow the order of each group, such as `RowNumber` or `Previous`."""
         if not self.hot:
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
-            return self.with_columns(**{name: measure.over(window) for name, measure in measures.items()})
+            return self._with_windows({name: measure.over(window) for name, measure in measures.items()})
 
         rows, block_key = self.blocks(), [*self.keys, BLOCK]
         carried = {f"_carried_{name}": measure for name, measure in measures.items()}
@@ -136,9 +141,9 @@ class Groups:
         window = Window.partitionBy(*block_key, HOT).orderBy(*self.order)
         resumed = {name: measure.resume(window, F.col(f"_carried_{name}")) for name, measure in measures.items()}
         if BLOCK not in self.frame.columns:
-            rows = _spread(rows, block_key)
+            rows = _spread(rows, block_key, self.tasks)
         rows = self.hot.join(rows, carries, block_key, "left")
-        return self.with_rows(rows.withColumns(resumed).drop(*carried))
+        return replace(self, frame=rows.withColumns(resumed).drop(*carried), shuffled_by=())
 
     def with_run_no(self, name: str, value: str) -> Groups:
         """Number the stretches of equal `value` in each group from 1. Leading nulls are stretch 0."""
@@ -153,9 +158,9 @@ class Groups:
         """Add aggregates of the whole group to each of its rows: by a window, or else by a join."""
         if not self.hot:
             window = Window.partitionBy(*self.keys)
-            return self.with_columns(**{name: _aggregate(total).over(window) for name, total in totals.items()})
+            return self._with_windows({name: _aggregate(total).over(window) for name, total in totals.items()})
         per_group = materialize(self.totals(**totals).rows)
-        return self.with_rows(lookup_with_nulls(self.rows, per_group, self.keys, "left"))
+        return replace(self, frame=lookup_with_nulls(self.rows, per_group, self.keys, "left"), shuffled_by=())
 
     def totals(self, **totals: Total) -> Groups:
         """Reduce each group to one row of its keys and aggregates."""
@@ -167,6 +172,13 @@ class Groups:
             rows = rows.unionByName(_hot_totals(hot, self.keys, totals))
         return Groups(rows, self.keys, (), may_be_hot=self.may_be_hot)
 
+    def _with_windows(self, windows: dict[str, Column]) -> Groups:
+        """Add windows over whole groups, in enough tasks. An earlier shuffle serves if it kept each group together."""
+        if not self.tasks or (self.shuffled_by and {*self.shuffled_by} <= {*self.keys}):
+            return self.with_columns(**windows)
+        spread = self.frame.repartition(self.tasks, *self.keys)
+        return replace(self, frame=spread.withColumns(windows), shuffled_by=self.keys)
+
 
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "row_no", size: int | None = None
@@ -183,15 +195,13 @@ def _aggregate(total: Total) -> Column:
     return total.in_memory() if isinstance(total, Quantiles) else total
 
 
-def _spread(rows: DataFrame, block_key: Sequence[str]) -> DataFrame:
+def _spread(rows: DataFrame, block_key: Sequence[str], tasks: int | None) -> DataFrame:
     """Shuffle by block into a fixed number of partitions.
 
     Copies of one row compress so well that adaptive execution, which goes by bytes, would otherwise merge
     their blocks into one task again.
     """
-    conf = rows.sparkSession.conf
-    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *block_key)
+    return rows.repartition(tasks or shuffle_partitions(rows.sparkSession), *block_key)
 
 
 def _hot_totals(rows: DataFrame, keys: Sequence[str], totals: dict[str, Total]) -> DataFrame:

@@ -22,6 +22,10 @@ ALWAYS_HOT_ROWS = 4_000_000
 # At any size of table, the sampling rate is such that a group on the verge of being hot has this many sampled rows.
 SAMPLED_WHEN_HOT = 16
 
+TASK_ROWS_SETTING = "spark.spindlebook.taskRows"
+# Every window and aggregation of a stage holds the task's rows once more, at about 100 bytes each.
+TASK_ROWS = 400_000
+
 # True in the rows of hot groups and null in the others; and the row's block within its group, from 0.
 HOT = "_hot"
 BLOCK = "_block"
@@ -35,6 +39,23 @@ def hot_group_rows(spark: SparkSession, size: int) -> int:
     return min(max(size // spark.sparkContext.defaultParallelism, NEVER_HOT_ROWS), ALWAYS_HOT_ROWS)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, size: int) -> int | None:
+    """How many tasks must share `size` rows for each to hold a bounded number; None if any shuffle gives enough.
+
+    The session's own number does not follow the input, and adaptive execution merges partitions by their compressed
+    size, down to one per core.
+    """
+    needed = math.ceil(size / int(spark.conf.get(TASK_ROWS_SETTING, None) or TASK_ROWS))
+    usual = shuffle_partitions(spark)
+    return max(needed, usual) if needed > min(usual, spark.sparkContext.defaultParallelism) else None
+
+
 @dataclass(frozen=True)
 class Sample:
     """Evenly drawn rows of a table, kept in the shared folder."""

@@ -69,18 +69,25 @@ def measure_delays(cycles: DataFrame, late_s: int = HOUR_S) -> DataFrame:
     """
     spans = plausible_spans(cycles).where(all_present("ent_code", "mkey"))
     spans = spans.select("ent_code", "mkey", "seq", "start_s", "end_s")
-    arrivals = Groups.of(spans, ["ent_code"], ["seq"], size=cycles.count()).with_running(clock_s=EarlierMax("start_s"))
+    machine, behind = ["ent_code", "mkey"], (F.col("clock_s") - F.col("end_s")).alias("behind_s")
     delay = F.when(F.col("behind_s") >= late_s, F.col("behind_s"))
-    return (
-        arrivals.rows.groupBy("ent_code", "mkey", "start_s")
-        .agg(F.min_by(F.col("clock_s") - F.col("end_s"), "seq").alias("behind_s"))
-        .groupBy("ent_code", "mkey")
-        .agg(
+
+    def summarise(arrivals: DataFrame) -> DataFrame:
+        first_copies = arrivals.groupBy(*machine, "start_s").agg(F.min_by("behind_s", "seq").alias("behind_s"))
+        return first_copies.groupBy(*machine).agg(
             F.count("*").alias("n_cycles"),
             F.count(delay).alias("late_cycles"),
             F.avg(delay).alias("mean_delay_s"),
             F.max(delay).alias("longest_delay_s"),
         )
+
+    # Finding first copies takes memory per cycle, so it follows a shuffle by machine and not the window over a shop.
+    return (
+        Groups.of(spans, ["ent_code"], ["seq"], size=cycles.count(), regroup_by=["mkey"])
+        .with_running(clock_s=EarlierMax("start_s"))
+        .transform(lambda arrivals: arrivals.select(*machine, "seq", "start_s", behind))
+        .regroup(machine, ["seq"])
+        .pipe(lambda machines: machines.transform(summarise))
         .withColumn("late_share", F.col("late_cycles") / F.col("n_cycles"))
     )
 
