@@ -38,3 +38,7 @@ def shuffles(spark, name, data_dir):
 
 def test_delays_are_summarised_by_machine_after_the_window_over_a_shop(spark, busy_dir):
     assert shuffles(spark, "collector_delays", busy_dir) == [("ent_code, mkey", TASKS), ("ent_code", TASKS)]
+
+
+def test_trailing_baselines_take_one_shuffle_that_follows_the_input(spark, busy_dir):
+    assert shuffles(spark, "trailing_baseline_outliers", busy_dir) == [("ent_id, mkey", TASKS)]
