@@ -42,3 +42,11 @@ def test_delays_are_summarised_by_machine_after_the_window_over_a_shop(spark, bu
 
 def test_trailing_baselines_take_one_shuffle_that_follows_the_input(spark, busy_dir):
     assert shuffles(spark, "trailing_baseline_outliers", busy_dir) == [("ent_id, mkey", TASKS)]
+
+
+def test_the_audit_sample_is_the_same_in_more_tasks(spark, busy_dir):
+    expected = QUERIES["cycle_audit_sample"](spark, busy_dir).toArrow()
+    with configured(spark, {"spark.sql.shuffle.partitions": "2", TASK_ROWS_SETTING: str(CYCLES // TASKS)}):
+        sample = QUERIES["cycle_audit_sample"](spark, busy_dir)
+        assert sample.rdd.getNumPartitions() == TASKS
+        assert_same(sample.toArrow(), expected)
