@@ -50,3 +50,7 @@ def test_the_audit_sample_is_the_same_in_more_tasks(spark, busy_dir):
         sample = QUERIES["cycle_audit_sample"](spark, busy_dir)
         assert sample.rdd.getNumPartitions() == TASKS
         assert_same(sample.toArrow(), expected)
+
+
+def test_overlaps_take_one_shuffle_that_follows_the_input(spark, busy_dir):
+    assert shuffles(spark, "overlapping_cycles", busy_dir) == [("mkey", TASKS)]
