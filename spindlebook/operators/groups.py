@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spindlebook.operators.joins import lookup_with_nulls
+from spindlebook.operators.joins import lookup, lookup_with_nulls
 from spindlebook.operators.quantiles import Quantiles
 from spindlebook.operators.running import Previous, RowNumber, Running, RunningSum
 from spindlebook.operators.skew import BLOCK, HOT, HotGroups, Sample, shuffle_partitions, task_count
@@ -123,6 +123,18 @@ class Groups:
             return self.frame
         return self.hot.cut(self.frame) if self.hot else self.frame.withColumn(BLOCK, F.lit(0))
 
+    def look_up(self, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Join the rows to what `describe` adds to their distinct keys. It must keep the columns that it is given.
+
+        Groups that it drops, or that have a null key, are left out. The join gets as many tasks as the rows need.
+        Adaptive execution does not split a shuffle of a given size, so a hot group is joined block by block.
+        """
+        rows, keys = (self.blocks(), [*self.keys, BLOCK]) if self.hot else (self.frame, [*self.keys])
+        described = describe(rows.select(*keys).distinct())
+        if not self.tasks and not self.hot:
+            return lookup(rows, described, keys)
+        return _spread(rows, keys, self.tasks).join(_spread(described, keys, self.tasks), keys).drop(HOT, BLOCK)
+
     def with_running(self, **measures: Running) -> Groups:
         """Add measures that follow the order of each group, such as `RowNumber` or `Previous`."""
         if not self.hot:

@@ -33,8 +33,8 @@ def report_cycles(tables: Tables, wanted: DataFrame | None = None) -> DataFrame:
     if fits_broadcast(tables.enterprises) and fits_broadcast(tables.machines):
         return _identify(cycles, tables, wanted).withColumns(_durations())
     # Each of those joins would now shuffle all cycles, so the machines' days are joined instead and the cycles once.
-    machine_days = _identify(cycles.select(*CODED_MACHINE_DAY).distinct(), tables, wanted)
-    return lookup(cycles, machine_days, CODED_MACHINE_DAY).withColumns(_durations())
+    machine_days = Groups.of(cycles, CODED_MACHINE_DAY, ["seq"], size=tables.cycle_count, identity="seq")
+    return machine_days.look_up(lambda days: _identify(days, tables, wanted)).withColumns(_durations())
 
 
 def dated_cycles(tables: Tables) -> DataFrame:

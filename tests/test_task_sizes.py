@@ -4,12 +4,16 @@ import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from spindlebook.catalog import QUERIES
 from spindlebook.operators.skew import TASK_ROWS_SETTING
-from tests.support import assert_same, at, configured, cycle, physical_plan, stated_result, write_tables
+from spindlebook.plans.report.cycles import report_cycles
+from spindlebook.sources.tables import Tables
+from tests.support import assert_same, at, configured, cycle, physical_plan, stated_result, tuples, write_tables
 
 CYCLES, TASKS = 1200, 12
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +58,19 @@ def test_the_audit_sample_is_the_same_in_more_tasks(spark, busy_dir):
 
 def test_overlaps_take_one_shuffle_that_follows_the_input(spark, busy_dir):
     assert shuffles(spark, "overlapping_cycles", busy_dir) == [("mkey", TASKS)]
+
+
+def test_without_broadcasts_the_join_of_cycles_follows_the_input(spark, busy_dir):
+    with configured(spark, NO_BROADCASTS):
+        of_cycles = shuffles(spark, "trailing_baseline_outliers", busy_dir)[:2]
+    assert of_cycles == [("ent_id, mkey", TASKS), ("ent_code, report_date, mkey", TASKS)]
+
+
+def test_a_hot_machine_day_is_joined_whole_and_by_many_tasks(spark, tmp_path, hot_groups):
+    unmatched = [cycle(-1, mkey=None), cycle(-2, ent_code=None), cycle(-3, mkey=10), cycle(-4, ent_code="other")]
+    sharing_a_code = [(1, "acme", "Acme"), (2, "acme", "Acme East")]
+    data_dir = write_tables(tmp_path, cycles=[*map(cycle, range(CYCLES)), *unmatched], enterprises=sharing_a_code)
+    with configured(spark, {**NO_BROADCASTS, TASK_ROWS_SETTING: str(CYCLES // TASKS)}):
+        joined = report_cycles(Tables.read(spark, data_dir))
+        assert tuples(joined, "ent_id", "seq") == [(ent_id, seq) for ent_id in (1, 2) for seq in range(CYCLES)]
+        assert max(rows for _, rows in tuples(joined.groupBy(F.spark_partition_id()).count())) < CYCLES / 2
