@@ -21,11 +21,12 @@ def draw_audit_sample(tables: Tables, draws: int = 3, seed: int = 0) -> DataFram
     ticket = F.xxhash64(F.lit(seed), "seq").alias("ticket")
 
     def line_up(reports: Groups) -> Groups:
+        # The order of the draw also serves the count; the other way round, a task would sort its cycles once more.
         return (
             reports.transform(lambda cycles: cycles.select(*STRATUM, "seq", "idle_s", ticket))
             .regroup(STRATUM, ["ticket", "seq"])
-            .with_totals(stratum_rows=F.count("*"))
             .with_running(draw_no=RowNumber())
+            .with_totals(stratum_rows=F.count("*"))
         )
 
     size = F.col("stratum_rows")

@@ -10,7 +10,17 @@ from spindlebook.catalog import QUERIES
 from spindlebook.operators.skew import TASK_ROWS_SETTING
 from spindlebook.plans.report.cycles import report_cycles
 from spindlebook.sources.tables import Tables
-from tests.support import assert_same, at, configured, cycle, physical_plan, stated_result, tuples, write_tables
+from tests.support import (
+    SMALL_HOT_GROUPS,
+    assert_same,
+    at,
+    configured,
+    cycle,
+    physical_plan,
+    stated_result,
+    tuples,
+    write_tables,
+)
 
 CYCLES, TASKS = 1200, 12
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -74,3 +84,14 @@ def test_a_hot_machine_day_is_joined_whole_and_by_many_tasks(spark, tmp_path, ho
         joined = report_cycles(Tables.read(spark, data_dir))
         assert tuples(joined, "ent_id", "seq") == [(ent_id, seq) for ent_id in (1, 2) for seq in range(CYCLES)]
         assert max(rows for _, rows in tuples(joined.groupBy(F.spark_partition_id()).count())) < CYCLES / 2
+
+
+def test_the_audit_sample_draws_and_counts_in_one_sort(spark, busy_dir):
+    plan = physical_plan(QUERIES["cycle_audit_sample"](spark, busy_dir))
+    assert len(re.findall(r"Sort \[.*is_outlier", plan)) == 1
+
+
+def test_the_audit_sample_is_the_same_with_hot_groups_and_no_broadcasts(spark, busy_dir):
+    expected = QUERIES["cycle_audit_sample"](spark, busy_dir).toArrow()
+    with configured(spark, {**NO_BROADCASTS, **SMALL_HOT_GROUPS, TASK_ROWS_SETTING: str(CYCLES // TASKS)}):
+        assert_same(QUERIES["cycle_audit_sample"](spark, busy_dir).toArrow(), expected)
