@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spindlebook.functions.clock import HOUR_S, to_clock_second
 from spindlebook.functions.nulls import all_present
 from spindlebook.operators.groups import Groups
-from spindlebook.operators.running import EarlierMax, Next, Previous
+from spindlebook.operators.running import EarlierMax, Next, Previous, RowNumber
 from spindlebook.operators.spans import plausible_spans
 from spindlebook.plans.report.cycles import TIMELINE
 from spindlebook.sources.tables import read_table
@@ -27,13 +27,17 @@ def find_overlaps(cycles: DataFrame) -> DataFrame:
     # Of equal ends the lowest seq must win the maximum; the complement reverses the order without overflow.
     reach = F.struct(end, F.bitwise_not("seq").alias("reversed_seq"))
 
+    def drop_resends(machines: Groups) -> Groups:
+        # An aggregation would hold an entry per cycle, and for a hot machine in only as many tasks as the session has.
+        copies = machines.regroup(["mkey", "start_s", "end_s"], ["seq"])
+        return copies.with_running(copy_no=RowNumber()).where(F.col("copy_no") == 1)
+
     def look_back(machines: Groups) -> Groups:
-        first_copies = machines.transform(lambda rows: rows.groupBy("mkey", start, end).agg(F.min("seq").alias("seq")))
-        return first_copies.with_running(other=EarlierMax(reach))
+        return machines.regroup(["mkey"], ["start_s", "seq"]).with_running(other=EarlierMax(reach))
 
     return (
-        Groups.of(spans, ["mkey"], ["start_s", "seq"], size=cycles.count())
-        .pipe(look_back)
+        Groups.of(spans, ["mkey"], ["start_s", "seq"], size=cycles.count(), regroup_by=["end_s"])
+        .pipe(drop_resends, look_back)
         .where(start < other["end_s"])
         .select(
             "seq",

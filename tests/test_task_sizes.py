@@ -95,3 +95,8 @@ def test_the_audit_sample_is_the_same_with_hot_groups_and_no_broadcasts(spark, b
     expected = QUERIES["cycle_audit_sample"](spark, busy_dir).toArrow()
     with configured(spark, {**NO_BROADCASTS, **SMALL_HOT_GROUPS, TASK_ROWS_SETTING: str(CYCLES // TASKS)}):
         assert_same(QUERIES["cycle_audit_sample"](spark, busy_dir).toArrow(), expected)
+
+
+def test_a_hot_machine_is_searched_for_resends_in_tasks_that_follow_the_input(spark, busy_dir, hot_groups):
+    found = shuffles(spark, "overlapping_cycles", busy_dir)
+    assert {tasks for keys, tasks in found if keys == "mkey, start_s, end_s"} == {TASKS}
